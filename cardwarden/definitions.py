@@ -16,6 +16,10 @@ def _texts() -> dict[str, str]:
     return {path.stem: path.read_text("utf-8") for path in Path(__file__).parent.rglob("*.sql")}
 
 
+def definition_names() -> list[str]:
+    return sorted(_texts())
+
+
 def _uses(name: str) -> dict[str, list[str]]:
     """The definition and all that it builds on, each with what it uses directly."""
     listed = ", ".join(re.findall(r"^-- uses: (.+)$", _texts()[name], flags=re.MULTILINE))

@@ -4,7 +4,7 @@ Spark's ``unix_timestamp``, ``date_trunc`` and ``date_format`` read such a value
 zone, and so move times that fall into a daylight-saving gap. Nothing here depends on the zone.
 """
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,13 +22,22 @@ OPEN = f"timestamp_ntz'{OPEN_END}'"
 _EPOCH = "timestamp_ntz'1970-01-01 00:00:00'"
 
 
+def start_of_day(day: date) -> datetime:
+    return datetime(day.year, day.month, day.day)
+
+
+def end_of_day(day: date) -> datetime:
+    """The midnight that follows a day."""
+    return start_of_day(day) + timedelta(days=1)
+
+
 def moment(value: date | datetime) -> Column:
     """A timestamp literal; a date stands for its midnight."""
     return F.expr(f"timestamp_ntz'{value.isoformat()}'")
 
 
-def day_literal(day: date) -> Column:
-    return F.expr(f"date'{day.isoformat()}'")
+def day_literal(day: date | None) -> Column:
+    return F.expr(f"date'{day.isoformat()}'" if day else "date(null)")
 
 
 def midnight(day: str) -> Column:

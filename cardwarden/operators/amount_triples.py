@@ -20,19 +20,26 @@ from cardwarden.functions.times import MINUTE, epoch_second
 
 AMOUNT_LIMIT = 20 * MINUTE
 
-# More slots mean shorter lists to search, and more copies of each attempt.
-SLOTS_PER_LIMIT = 4
+# More slots per time limit mean shorter lists to search, and more copies of each attempt. Single
+# rejects are common and few rows search them; pairs are rare and every success searches them.
+SLOTS_FOR_REJECTS = 2
+SLOTS_FOR_PAIRS = 10
 
 
 def _with_latest_attempt(
-    probes: DataFrame, attempts: DataFrame, within: int, keys: Sequence[str], where: str = "true"
+    probes: DataFrame,
+    attempts: DataFrame,
+    within: int,
+    keys: Sequence[str],
+    slots_per_limit: int,
+    where: str = "true",
 ) -> DataFrame:
     """Add ``attempt``: the latest-begun one that each probe meeting the condition continues.
 
     Attempts have ``began``, ``first_amt``, ``ended`` and ``last_amt``. They are listed per card and
     time slot, newest first, leaving out any that a newer and larger one beats for the whole slot.
     """
-    width = max(within // SLOTS_PER_LIMIT, 1)
+    width = max(within // slots_per_limit, 1)
     slots = f"sequence(floor((ended + 1) / {width}), floor((began + {within - 1}) / {width}))"
     lists = (
         attempts.where(f"ended + 1 < began + {within}")
@@ -83,7 +90,7 @@ def falling_pairs(
         .selectExpr(*keys, "second as began", "first_amt", "second as ended", "first_amt last_amt")
     )
     return (
-        _with_latest_attempt(rejects, first_steps, within, keys)
+        _with_latest_attempt(rejects, first_steps, within, keys, SLOTS_FOR_REJECTS)
         .selectExpr(*keys, "second", "amt", "inline(array_compact(array(attempt)))")
         .groupBy(*keys, "began", "first_amt", F.col("second").alias("ended"))
         .agg(F.expr("max(amt) as last_amt"))
@@ -104,7 +111,7 @@ def with_latest_triple(
     """
     pairs = falling_pairs(facts if steps is None else steps, within, keys)
     timed = facts.withColumn("second", epoch_second("trans_date"))
-    return _with_latest_attempt(timed, pairs, within, keys, where=SUCCEEDED).selectExpr(
+    return _with_latest_attempt(timed, pairs, within, keys, SLOTS_FOR_PAIRS, SUCCEEDED).selectExpr(
         *facts.columns, "attempt", "second - attempt.began as amount_gap"
     )
 

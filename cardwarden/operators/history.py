@@ -7,8 +7,9 @@ A source yields at most one version per key and day, so a key's window grows wit
 days and not with the size of the source.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,10 +17,15 @@ from pyspark.sql import functions as F
 from cardwarden.functions.text import empty_to_null
 from cardwarden.functions.times import OPEN, change_time, moment, time_text
 from cardwarden.model import Dimension
-from cardwarden.operators.marks import batch_calendar, is_after_mark, with_calendar
+from cardwarden.operators.calendars import (
+    is_after_mark,
+    on_sender_days,
+    sender_calendars,
+    with_calendar,
+)
 
 # The batch day under which stored versions take part in a merge: before any real one.
-_STORED_DAY = "date'0000-01-01'"
+_STORED_DAY = f"date'{date.min}'"
 
 
 def current_rows(history: DataFrame, live_only: bool = False) -> DataFrame:
@@ -120,7 +126,7 @@ def merge_changes(
 
 
 def versions_from_audit_dates(copies: DataFrame, dimension: Dimension) -> DataFrame:
-    """Every version that ``merge_changes`` would make of daily copies, found in one shuffle.
+    """Every version that ``merge_changes`` would make of dated daily copies, found in one shuffle.
 
     The versions are not closed yet, and ``batch_dt`` is the day that made each.
     """
@@ -128,8 +134,7 @@ def versions_from_audit_dates(copies: DataFrame, dimension: Dimension) -> DataFr
     by_day = f"partition by {key} order by batch_dt"
     version = F.struct(change_time().alias("effective_from"), *dimension.attributes)
     events = (
-        with_calendar(copies, batch_calendar(copies, change_time()))
-        .withColumnsRenamed(dict(dimension.renames))
+        copies.withColumnsRenamed(dict(dimension.renames))
         .withColumn("version", F.when(is_after_mark(change_time()), version))
         .selectExpr(
             key,
@@ -190,21 +195,14 @@ def clean_snapshots(rows: DataFrame, dimension: Dimension, scope: Sequence[str]
     )
 
 
-def snapshot_changes(
-    snapshots: DataFrame,
-    calendar: DataFrame,
-    key: str,
-    attributes: Sequence[str],
-    scope: Sequence[str] = (),
-) -> DataFrame:
-    """Compare each full snapshot with the one before it in the calendar.
+def snapshot_changes(dated: DataFrame, keys: Sequence[str], attributes: Sequence[str]) -> DataFrame:
+    """Compare each of the dated full snapshots with the one before it.
 
     One row per key and ``batch_dt`` that differs. ``change_type`` is NEW, RETURNED, CHANGED or
     REMOVED; the structs ``old`` and ``new`` hold the attributes and are null where the key is
     unlisted. Other columns are those of the key's latest listed row.
     """
-    by_day = f"over (partition by {', '.join([*scope, key])} order by batch_dt)"
-    dated = with_calendar(snapshots, calendar, scope)
+    by_day = f"over (partition by {', '.join(keys)} order by batch_dt)"
     others = [column for column in dated.columns if column not in (*attributes, "batch_dt")]
     return (
         dated.selectExpr(*others, "batch_dt", f"struct({', '.join(attributes)}) as state")
@@ -231,12 +229,10 @@ def snapshot_changes(
 
 
 def versions_from_snapshots(
-    snapshots: DataFrame, calendar: DataFrame, dimension: Dimension, scope: Sequence[str] = ()
+    dated: DataFrame, dimension: Dimension, scope: Sequence[str] = ()
 ) -> DataFrame:
-    """A version, not yet closed, for each difference between consecutive snapshots."""
-    return snapshot_changes(
-        snapshots, calendar, dimension.key, dimension.attributes, scope
-    ).selectExpr(
+    """A version, not yet closed, for each difference between consecutive dated snapshots."""
+    return snapshot_changes(dated, [*scope, dimension.key], dimension.attributes).selectExpr(
         *scope,
         dimension.key,
         *_fields("coalesce(new, old)", dimension),
@@ -246,27 +242,19 @@ def versions_from_snapshots(
     )
 
 
-def merge_snapshots(
+def _merge_snapshots(
     history: DataFrame,
     snapshots: DataFrame,
     dimension: Dimension,
-    days: DataFrame | None = None,
+    add_dates: Callable[[DataFrame], DataFrame],
     scope: Sequence[str] = (),
 ) -> DataFrame:
-    """Merge one or more days of full snapshots, none older than the history, in one pass.
-
-    ``days`` lists the delivered ``batch_dt`` values and is needed only where a snapshot may be
-    empty. Merging the latest day again changes nothing.
-    """
-    days = (snapshots if days is None else days).selectExpr(
-        *scope, f"explode(array({_STORED_DAY}, batch_dt)) as batch_dt"
-    )
+    """The stored live versions are treated as one more snapshot, older than all the others."""
     listed = clean_snapshots(snapshots, dimension, scope)
     stored = current_rows(history).selectExpr("*", f"{_STORED_DAY} as batch_dt")
     live = stored.where("deleted_flg = 'N'").selectExpr(*listed.columns)
-    calendar = batch_calendar(days, scope=scope)
     versions = (
-        versions_from_snapshots(live.unionByName(listed), calendar, dimension, scope)
+        versions_from_snapshots(add_dates(live.union(listed)), dimension, scope)
         .where(f"batch_dt > {_STORED_DAY}")
         .unionByName(stored.drop("effective_to"))
     )
@@ -274,6 +262,26 @@ def merge_snapshots(
     return history.where(f"effective_to != {OPEN}").unionByName(merged)
 
 
+def merge_snapshots(
+    history: DataFrame, snapshots: DataFrame, dimension: Dimension, days: Collection[date]
+) -> DataFrame:
+    """Merge the full snapshots of one or more days, none older than the history, in one pass.
+
+    A day without rows deletes every key. Merging the latest day again changes nothing.
+    """
+    calendar = dict.fromkeys([date.min, *days])
+    return _merge_snapshots(history, snapshots, dimension, partial(with_calendar, calendar=calendar))
+
+
+def merge_sender_snapshots(
+    history: DataFrame, snapshots: DataFrame, dimension: Dimension, days: DataFrame, sender: str
+) -> DataFrame:
+    """``merge_snapshots`` for many senders at once, each with its own history and its own days."""
+    days = days.selectExpr(sender, f"explode(array({_STORED_DAY}, batch_dt)) as batch_dt")
+    add_dates = partial(on_sender_days, days=sender_calendars(days, sender), sender=sender)
+    return _merge_snapshots(history, snapshots, dimension, add_dates, [sender])
+
+
 def as_published(versions: DataFrame, key: str) -> DataFrame:
     """The history that daily reports saw: each instant as it was known on its own day.
 

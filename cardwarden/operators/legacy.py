@@ -6,12 +6,12 @@ behind may break every type-2 rule, so the merges touch only open rows and pass
 """
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardwarden.functions.times import OPEN, moment
+from cardwarden.functions.times import OPEN, end_of_day, moment
 from cardwarden.model import Dimension
 from cardwarden.operators.history import changed_rows, current_rows, new_keys, open_versions
 from cardwarden.operators.skew import spread_join
@@ -28,7 +28,7 @@ def _end_open_rows(history: DataFrame, listed: DataFrame, key: str, day: date) -
     )
     vanished = F.expr(f"_listed is null and {key} is not null and deleted_flg = 'N'")
     end = (
-        F.when(vanished, moment(day + timedelta(days=1)))
+        F.when(vanished, moment(end_of_day(day)))
         .when(F.expr("effective_from < superseded_at"), F.expr("superseded_at - interval 1 day"))
         .otherwise(F.col("effective_to"))
     )
@@ -67,7 +67,7 @@ def merge_snapshot(
     opened = (
         new_keys(snapshot, history, key)
         .unionByName(changed_rows(snapshot, history, key, tracked))
-        .withColumn("effective_from", moment(day + timedelta(days=1)))
+        .withColumn("effective_from", moment(end_of_day(day)))
         .selectExpr("*", f"{OPEN} as effective_to", "'N' as deleted_flg")
         .selectExpr(*history.columns)
     )

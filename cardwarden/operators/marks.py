@@ -4,21 +4,12 @@ A row is new only if it is dated strictly after the mark. Back-dated rows are th
 ``cardwarden.plans.quality`` lists them.
 """
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwarden.functions.times import change_time, moment
-from cardwarden.model import MARK_OWNER
-from cardwarden.operators.skew import spread_join
-
-
-def read_marks(marks: DataFrame, owner: str = MARK_OWNER) -> dict[str, datetime | None]:
-    """One owner's marks by table name."""
-    own = marks.where(F.col("schema_name") == owner)
-    return dict(own.selectExpr("table_name", "last_update_dt").collect())
 
 
 def rows_after_mark(rows: DataFrame, time: Column, mark: datetime | None) -> DataFrame:
@@ -43,48 +34,3 @@ def advance_marks(marks: DataFrame, reached: DataFrame) -> DataFrame:
         .groupBy("schema_name", "table_name")
         .agg(F.expr("max(last_update_dt) as last_update_dt"))
     )
-
-
-def batch_calendar(
-    rows: DataFrame, time: Column | None = None, scope: Sequence[str] = ()
-) -> DataFrame:
-    """One row per ``batch_dt`` with ``next_batch_dt`` and ``mark_dt``, the mark before that day.
-
-    It lets a job treat many days in one pass exactly as a day-by-day load would. With ``scope``,
-    each sender has a calendar of its own. The list built per sender has one entry per day.
-    """
-    time = F.expr("cast(null as timestamp_ntz)") if time is None else time
-    return (
-        rows.groupBy(*scope, "batch_dt")
-        .agg(F.max(time).alias("latest"))
-        .groupBy(*scope)
-        .agg(F.expr("sort_array(collect_list(struct(batch_dt, latest))) as days"))
-        .selectExpr(*scope, "days", "posexplode(days.batch_dt) as (position, batch_dt)")
-        .selectExpr(
-            *scope,
-            "batch_dt",
-            "get(days, position + 1).batch_dt as next_batch_dt",
-            "array_max(slice(days.latest, 1, position)) as mark_dt",
-        )
-    )
-
-
-def with_calendar(rows: DataFrame, calendar: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Attach each row's calendar entry. Only a single calendar is small enough to broadcast."""
-    if not scope:
-        days = F.broadcast(calendar.withColumnRenamed("batch_dt", "_day"))
-        return rows.join(days, F.expr("batch_dt = _day")).drop("_day")
-    return spread_join(
-        rows, calendar, scope[0], "*", how="inner", also_equal=[*scope[1:], "batch_dt"]
-    )
-
-
-def is_after_mark(time: Column) -> Column:
-    """Whether a row with its calendar entry counts as new. Never null."""
-    return time.isNotNull() & F.coalesce(time > F.col("mark_dt"), F.lit(True))
-
-
-def rows_after_running_mark(rows: DataFrame, time: Column) -> DataFrame:
-    """What ``rows_after_mark`` would keep of each day if the days were loaded one by one."""
-    dated = with_calendar(rows, batch_calendar(rows, time))
-    return dated.where(is_after_mark(time)).selectExpr(*rows.columns)

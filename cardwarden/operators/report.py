@@ -1,12 +1,20 @@
 """A day's fraud report, as corrected and as the legacy system literally computed it."""
 
 from dataclasses import replace
-from datetime import date, datetime, time, timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwarden.functions.times import BEGINNING, OPEN, day_literal, epoch_second, moment
+from cardwarden.functions.times import (
+    BEGINNING,
+    OPEN,
+    day_literal,
+    end_of_day,
+    epoch_second,
+    moment,
+    start_of_day,
+)
 from cardwarden.model import REPORT
 from cardwarden.operators.amount_triples import AMOUNT_LIMIT, with_latest_triple
 from cardwarden.operators.city_pairs import CITY_LIMIT, latest_partners
@@ -24,9 +32,9 @@ _RUN_START = "cast(run_dt as timestamp_ntz)"
 
 def report_window(facts: DataFrame, day: date, lookback: int = 0) -> DataFrame:
     """The facts of a day, and of the ``lookback`` seconds before it."""
-    start = datetime.combine(day, time()) - timedelta(seconds=lookback)
+    start = start_of_day(day) - timedelta(seconds=lookback)
     when = F.col("trans_date")
-    return facts.where((when >= moment(start)) & (when < moment(day + timedelta(days=1))))
+    return facts.where((when >= moment(start)) & (when < moment(end_of_day(day))))
 
 
 def hits(judged: DataFrame) -> DataFrame:
@@ -46,9 +54,8 @@ def fraud_report(tables: WarehouseTables, day: date) -> DataFrame:
 
     Only the day's facts, the hour before them and the versions valid then are shuffled.
     """
-    relevant = tables.with_histories(
-        lambda history: during(history, day - timedelta(days=1), day + timedelta(days=1))
-    )
+    start = start_of_day(day) - timedelta(seconds=LOOKBACK)
+    relevant = tables.with_histories(lambda history: during(history, start, end_of_day(day)))
     judged = judge(replace(relevant, facts=report_window(tables.facts, day, LOOKBACK)))
     return hits(report_window(judged, day)).selectExpr(*REPORT.columns)
 

@@ -21,13 +21,10 @@ FAULT_NAMES = "concat_ws(',', {})".format(", ".join(f"if({f}, '{f}', null)" for
 
 def check_transactions(raw: DataFrame) -> DataFrame:
     """Add the typed id, time and amount, and a flag for each that is present but unreadable."""
-    typed = raw.withColumns(
-        {
-            "trans_id": parse_id("transaction_id"),
-            "trans_date": parse_time("transaction_date"),
-            "amt": parse_amount("amount"),
-        }
-    )
+    # A generator of one row parses each field once. After a plain projection, the optimizer would
+    # copy the parsers into every later filter on the typed columns.
+    parsed = parse_id("transaction_id"), parse_time("transaction_date"), parse_amount("amount")
+    typed = raw.select("*", F.stack(F.lit(1), *parsed).alias("trans_id", "trans_date", "amt"))
     return typed.selectExpr(
         "*",
         *[

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwarden.functions.measures import SUCCEEDED, count_where, money_total
-from cardwarden.functions.times import HOUR, day_of, time_slot
+from cardwarden.functions.times import HOUR, day_literal, day_of, time_slot
 from cardwarden.model import CARDS, DISPUTES
 from cardwarden.operators.disputes import flag_confirmed
 from cardwarden.operators.report import hits
@@ -12,7 +12,6 @@ from cardwarden.operators.rules import HIT_COLUMNS
 from cardwarden.operators.temporal import join_as_of
 from cardwarden.plans.warehouse.bulk import HOLDER_LINKS, BulkLoad
 from cardwarden.plans.warehouse.histories import live_holders
-from cardwarden.sources.deliveries import last_day
 
 HIT = "event_type is not null"
 
@@ -183,14 +182,13 @@ def blacklist_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 def expiry_watchlist(spark: SparkSession, data_dir: str, horizon_days: int = 30) -> DataFrame:
     """The cards in use whose contract or holder's passport ends soon, before they raise hits."""
     bulk = BulkLoad(spark, data_dir)
-    today = F.lit(last_day(bulk.delivered(CARDS.source))).cast("date")
+    holders, today = live_holders(bulk), day_literal(bulk.last_day(CARDS.source))
     usage = bulk.facts.groupBy("card_num").agg(
         F.expr("count(*) as txn_count"), F.expr("max(trans_date) as last_used_dt")
     )
     ends = "stack(2, 'CONTRACT', valid_to, 'PASSPORT', passport_valid_to) as (reason, expires_on)"
     return (
-        live_holders(bulk)
-        .selectExpr("*", ends)
+        holders.selectExpr("*", ends)
         .withColumn("days_left", F.datediff("expires_on", today))
         .where(F.col("days_left").between(0, horizon_days))
         .selectExpr("card_num", "reason", "expires_on", "days_left", "client", "phone")

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwarden.model import REPORT, TERMINAL_DROPS, Table
-from cardwarden.operators.report import fraud_report, hits, order_report
+from cardwarden.operators.report import fraud_report, hits
 from cardwarden.operators.rules import with_labels
 from cardwarden.plans.warehouse.bulk import BulkLoad
-from cardwarden.plans.warehouse.loader import EXPORT, store_report
-from cardwarden.sources.deliveries import last_day
-from cardwarden.sources.export import export_text, read_text_export
+from cardwarden.plans.warehouse.loader import EXPORT, export_report, store_report
+from cardwarden.sources.export import read_text_export, read_workbook_export
 from cardwarden.sources.store import Store
 
 LITERAL_REPORT = Table("fraud_report_literal", REPORT.schema, "report_dt")
@@ -33,10 +32,10 @@ def fraud_report_daily(
     Other days stay as they are, and a rerun replaces its own day even if it finds nothing.
     """
     bulk, draft = BulkLoad(spark, data_dir), Store(spark, root).begin()
-    day = day or last_day(bulk.delivered(TERMINAL_DROPS))
+    tables, day = bulk.tables(), day or bulk.last_day(TERMINAL_DROPS)
     if day is None:
         return draft.read(REPORT, days=[])
-    stored = store_report(draft, fraud_report(bulk.tables(), day), day)
+    stored = store_report(draft, fraud_report(tables, day), day)
     draft.commit()
     return stored
 
@@ -56,10 +55,19 @@ def fraud_report_literal(spark: SparkSession, data_dir: str, root: str | None =
 def fraud_report_export(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Export the daily runs' cumulative report as labelled text files, and read them back."""
     draft = Store(spark, root).begin()
-    export_text(with_labels(BulkLoad(spark, data_dir).published_hits()), draft.new_folder(EXPORT))
+    export_report(draft, BulkLoad(spark, data_dir).published_hits())
     return read_text_export(spark, draft.commit().location(EXPORT))
 
 
+def fraud_report_workbooks(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
+    """Export the daily runs' cumulative report as labelled XLSX workbooks, and read them back."""
+    draft = Store(spark, root).begin()
+    export_report(draft, BulkLoad(spark, data_dir).published_hits(), "xlsx")
+    return read_workbook_export(spark, draft.commit().location(EXPORT))
+
+
 def report_restatement(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """List the transactions whose published label changes with hindsight.
 

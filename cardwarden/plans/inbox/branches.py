@@ -22,8 +22,9 @@ from cardwarden.model import (
     TERMINALS,
     Table,
 )
-from cardwarden.operators.history import merge_snapshots
-from cardwarden.operators.marks import advance_marks, batch_calendar, is_after_mark, with_calendar
+from cardwarden.operators.calendars import is_after_mark, on_sender_days, sender_calendars
+from cardwarden.operators.history import merge_sender_snapshots
+from cardwarden.operators.marks import advance_marks
 from cardwarden.session import materialize, run_together, work_folder
 from cardwarden.sources import inbox
 from cardwarden.sources.deliveries import read_table
@@ -31,7 +32,6 @@ from cardwarden.sources.files import read_files, write_files
 from cardwarden.sources.store import Draft, Store
 from cardwarden.sources.workbooks import bind_columns
 
-_SCOPE = ["folder"]
 _DAY = ["folder", "batch_dt"]
 
 
@@ -69,11 +69,11 @@ def schedule_days(readiness: DataFrame, marks: DataFrame) -> DataFrame:
 def _new_blacklist_entries(listed: DataFrame, marks: DataFrame) -> DataFrame:
     entered = midnight("entry_dt")
     calendar = (
-        batch_calendar(listed, entered, _SCOPE)
+        sender_calendars(listed, "folder", entered)
         .join(_mark(marks, BLACKLIST, "stored_dt"), "folder", "left")
         .selectExpr(*_DAY, "greatest(mark_dt, stored_dt) as mark_dt")
     )
-    new = with_calendar(listed, calendar, _SCOPE).where(is_after_mark(entered))
+    new = on_sender_days(listed, calendar, "folder").where(is_after_mark(entered))
     return new.withColumn("passport_num", empty_to_null("passport_num"))
 
 
@@ -105,7 +105,7 @@ def _day_totals(
 
 
 def _load_days(draft: Draft, drops: DataFrame, sheets: DataFrame, due: DataFrame) -> None:
-    drops, sheets = (with_calendar(rows, due, _SCOPE) for rows in (drops, sheets))
+    drops, sheets = (on_sender_days(rows, due, "folder") for rows in (drops, sheets))
     lines, marks = inbox.transaction_lines(drops), draft.read(BRANCH_MARKS)
     snapshots, listed = (
         bind_columns(inbox.of_kind(sheets, layout), layout)
@@ -118,7 +118,7 @@ def _load_days(draft: Draft, drops: DataFrame, sheets: DataFrame, due: DataFrame
             lambda: draft.append(BRANCH_FACTS, inbox.facts_in(lines)),
             lambda: draft.append(BRANCH_BLACKLIST, _new_blacklist_entries(listed, marks)),
             lambda: draft.replace(
-                BRANCH_TERMINALS, merge_snapshots(stored, snapshots, TERMINALS, due, _SCOPE)
+                BRANCH_TERMINALS, merge_sender_snapshots(stored, snapshots, TERMINALS, due, "folder")
             ),
             lambda: draft.append(inbox.BAD_LINES, inbox.bad_lines(lines)),
             lambda: draft.replace(inbox.TO_ARCHIVE, drops),

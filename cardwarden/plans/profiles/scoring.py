@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwarden.functions.measures import REJECTED
-from cardwarden.model import DISPUTES, TXN_DROPS
+from cardwarden.functions.times import day_literal
+from cardwarden.model import DISPUTES, TERMINALS, TXN_DROPS
 from cardwarden.operators.disputes import flag_confirmed
 from cardwarden.operators.habits import with_habits
 from cardwarden.operators.lookback import with_velocity
 from cardwarden.operators.skew import HotKeys
 from cardwarden.plans.warehouse.bulk import BulkLoad
 from cardwarden.session import materialize
-from cardwarden.sources.deliveries import last_day
 from cardwarden.sources.store import Store
 
 FRAUD_MODEL = "fraud_model"
@@ -75,9 +75,9 @@ def score_transactions(model: LogisticRegressionModel, described: DataFrame) ->
 def fraud_score_model(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Learn from the disputes on earlier batches, save the model, and score the latest batch."""
     bulk, draft = BulkLoad(spark, data_dir), Store(spark, root).begin()
-    hot, disputes = bulk.hot_keys("card_num", "terminal"), bulk.delivered(DISPUTES)
-    located = materialize(bulk.located(), "located")
-    is_latest = F.col("batch_dt") == F.lit(last_day(bulk.delivered(TXN_DROPS)))
+    hot = bulk.prepare([TERMINALS], ["card_num", "terminal"], TXN_DROPS)
+    located, disputes = materialize(bulk.located(), "located"), bulk.delivered(DISPUTES)
+    is_latest = F.col("batch_dt") == day_literal(bulk.last_day(TXN_DROPS))
 
     earlier = flag_confirmed(with_signals(located.where(~is_latest), hot), disputes)
     train_fraud_model(earlier).save(draft.new_folder(FRAUD_MODEL))

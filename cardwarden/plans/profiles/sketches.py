@@ -27,9 +27,10 @@ def approx_active_cards(spark: SparkSession, data_dir: str, root: str | None = N
     cumulative figures are unions of the stored sketches.
     """
     bulk, draft = BulkLoad(spark, data_dir), Store(spark, root).begin()
+    hot = bulk.prepare([TERMINALS], ["terminal"])
     new_facts = bulk.facts.where(~F.col("batch_dt").isin(draft.days(CARD_SKETCHES)))
     sketches = (
-        attach_city(new_facts, bulk.history(TERMINALS))
+        attach_city(new_facts, bulk.history(TERMINALS), hot)
         .dropna(subset=["card_num", "city"])
         .groupBy("city", "batch_dt")
         .agg(F.hll_sketch_agg("card_num", REGISTER_BITS).alias("cards"))

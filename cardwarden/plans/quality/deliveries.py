@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cardwarden.functions.measures import count_where, money_total
 from cardwarden.functions.times import BEGINNING, OPEN
-from cardwarden.model import ACCOUNTS, CARDS, CLIENTS, TERMINALS, TXN_DROPS, Dimension
+from cardwarden.model import ACCOUNTS, CARDS, CLIENTS, DIMENSIONS, TERMINALS, TXN_DROPS, Dimension
 from cardwarden.operators.temporal import PERIOD, from_the_beginning, join_as_of, overlay
 from cardwarden.operators.transactions import MALFORMED, check_transactions
 from cardwarden.plans.warehouse.bulk import BulkLoad
@@ -57,7 +57,7 @@ def reference_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     checked only where the link before it found a version.
     """
     bulk = BulkLoad(spark, data_dir)
-    hot = bulk.hot_keys("terminal", "card_num", "account_num", "client")
+    hot = bulk.prepare(DIMENSIONS, ["terminal", "card_num", "account_num", "client"])
     accounts = _link_states(bulk, ACCOUNTS, "account_num", "client")
     owners = overlay(accounts, _link_states(bulk, CLIENTS, "client"), "client", hot)
     cards = overlay(_link_states(bulk, CARDS, "card_num", "account_num"), owners, "account_num", hot)

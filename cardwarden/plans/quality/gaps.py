@@ -1,40 +1,41 @@
 """What loading by high-water mark leaves out, and how far the warehouse has drifted as a result."""
 
 from collections.abc import Callable
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwarden.functions.times import change_time, midnight
-from cardwarden.model import AUDITED_DIMENSIONS, BLACKLIST_DROPS, CLIENT_SOURCE, Dimension
+from cardwarden.model import AUDITED_DIMENSIONS, BLACKLIST_DROPS, CLIENT_SOURCE, Dimension, Table
+from cardwarden.operators.calendars import is_after_mark
 from cardwarden.operators.history import current_rows, snapshot_changes
-from cardwarden.operators.marks import batch_calendar, is_after_mark, with_calendar
 from cardwarden.plans.warehouse.bulk import BulkLoad
-from cardwarden.sources.deliveries import read_table
+from cardwarden.session import run_together
+from cardwarden.sources.deliveries import on_day
 
 
-def _latest_copy(copies: DataFrame) -> DataFrame:
-    return copies.where(F.col("batch_dt") == copies.selectExpr("max(batch_dt)").scalar())
+def _latest_copy(bulk: BulkLoad, source: Table) -> DataFrame:
+    return on_day(bulk.delivered(source), bulk.last_day(source))
 
 
-def _for_each_source(findings: Callable[[Dimension], DataFrame]) -> DataFrame:
+def _for_each_source(spark: SparkSession, check: Callable[[Dimension], DataFrame]) -> DataFrame:
+    findings = run_together(spark, [partial(check, dimension) for dimension in AUDITED_DIMENSIONS])
     named = [
-        findings(dimension).selectExpr(f"'{dimension.source.name}' as source_table", "*")
-        for dimension in AUDITED_DIMENSIONS
+        rows.selectExpr(f"'{dimension.source.name}' as source_table", "*")
+        for dimension, rows in zip(AUDITED_DIMENSIONS, findings)
     ]
     return reduce(DataFrame.union, named)
 
 
 def missed_source_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find real source changes that a load skips, as they are undated or not after its mark."""
+    bulk = BulkLoad(spark, data_dir)
 
     def missed(dimension: Dimension) -> DataFrame:
-        copies = read_table(spark, data_dir, dimension.source)
-        calendar = batch_calendar(copies, change_time())
-        copies = copies.withColumnsRenamed(dict(dimension.renames))
+        copies = bulk.dated(dimension.source).withColumnsRenamed(dict(dimension.renames))
         return (
-            snapshot_changes(copies, calendar, dimension.key, dimension.attributes)
+            snapshot_changes(copies, [dimension.key], dimension.attributes)
             .where(F.expr("change_type != 'REMOVED'") & ~is_after_mark(change_time()))
             .withColumn("change_dt", change_time())
             .selectExpr(
@@ -47,26 +48,26 @@ def missed_source_changes(spark: SparkSession, data_dir: str) -> DataFrame:
             )
         )
 
-    return _for_each_source(missed)
+    return _for_each_source(spark, missed)
 
 
 def missed_blacklist_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find listed passports that never reached the blacklist facts, and count their holders."""
-    drops, entered = read_table(spark, data_dir, BLACKLIST_DROPS), midnight("entry_dt")
+    bulk = BulkLoad(spark, data_dir)
     holders = (
-        _latest_copy(read_table(spark, data_dir, CLIENT_SOURCE))
+        _latest_copy(bulk, CLIENT_SOURCE)
         .groupBy("passport_num")
         .agg(F.expr("count(*) as client_count"))
     )
     return (
-        with_calendar(drops, batch_calendar(drops, entered))
+        bulk.dated(BLACKLIST_DROPS)
         .where("passport_num != ''")
         .groupBy("passport_num")
         .agg(
             F.expr("min(batch_dt) as first_batch_dt"),
             F.expr("min(entry_dt) as entry_dt"),
             F.expr("count(distinct batch_dt) as days_listed"),
-            F.bool_or(is_after_mark(entered)).alias("loaded"),
+            F.bool_or(is_after_mark(midnight("entry_dt"))).alias("loaded"),
         )
         .where("not loaded")
         .drop("loaded")
@@ -88,7 +89,7 @@ def history_source_drift(spark: SparkSession, data_dir: str) -> DataFrame:
             for name, column in sorted((dimension.source_name(c), c) for c in dimension.attributes)
         )
         return (
-            _latest_copy(bulk.delivered(dimension.source))
+            _latest_copy(bulk, dimension.source)
             .withColumnRenamed(dimension.source_name(dimension.key), "source_key")
             .join(stored, "source_key", "left")
             .selectExpr(
@@ -101,4 +102,4 @@ def history_source_drift(spark: SparkSession, data_dir: str) -> DataFrame:
             .where("differing_columns is distinct from ''")
         )
 
-    return _for_each_source(drifted)
+    return _for_each_source(spark, drifted)

@@ -1,14 +1,17 @@
 """The warehouse after all delivered days, derived in one pass instead of day by day."""
 
-from functools import cached_property
+from collections.abc import Callable, Sequence
+from datetime import date
+from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwarden.functions.text import empty_to_null
-from cardwarden.functions.times import midnight
+from cardwarden.functions.times import change_time, day_literal, midnight
 from cardwarden.model import (
     ACCOUNTS,
+    AUDITED_DIMENSIONS,
     BLACKLIST,
     BLACKLIST_DROPS,
     CARDS,
@@ -21,13 +24,14 @@ from cardwarden.model import (
     Table,
 )
 from cardwarden.operators import history
+from cardwarden.operators.calendars import Calendar, is_after_mark, read_calendar, with_calendar
 from cardwarden.operators.enrichment import attach_city, flag_listed, holder_timeline
-from cardwarden.operators.marks import batch_calendar, rows_after_running_mark
 from cardwarden.operators.report import LOOKBACK, RUN_KEYS, hits, judge_literally
 from cardwarden.operators.rules import WarehouseTables, judge
 from cardwarden.operators.skew import HotKeys, find_hot_keys
 from cardwarden.operators.transactions import type_transactions
-from cardwarden.sources.deliveries import Deliveries, read_table
+from cardwarden.session import run_together
+from cardwarden.sources.deliveries import DAILY_TABLES, SOURCE_TABLES, read_table
 
 # Each column by which one table refers to another, with the delivery and the column it comes from.
 _LINKS = {
@@ -39,6 +43,12 @@ _LINKS = {
 }
 HOLDER_LINKS = ("card_num", "account_num", "client", "passport_num")
 
+# The time by which each delivery that has a high-water mark is compared with it.
+_MARKED_BY: dict[Table, Callable[[], Column]] = {
+    BLACKLIST_DROPS: partial(midnight, "entry_dt"),
+    **dict.fromkeys(SOURCE_TABLES, change_time),
+}
+
 
 class BulkLoad:
     """Warehouse tables as lazy DataFrames over a folder of deliveries.
@@ -52,6 +62,7 @@ class BulkLoad:
         self.data_dir = data_dir
         self._delivered: dict[Table, DataFrame] = {}
         self._versions: dict[Dimension, DataFrame] = {}
+        self._calendars: dict[Table, Calendar] = {}
         self._hot: dict = {}
 
     def delivered(self, table: Table) -> DataFrame:
@@ -59,6 +70,23 @@ class BulkLoad:
             self._delivered[table] = read_table(self.spark, self.data_dir, table)
         return self._delivered[table]
 
+    def calendar(self, table: Table) -> Calendar:
+        if table not in self._calendars:
+            time = _MARKED_BY[table]() if table in _MARKED_BY else None
+            self._calendars[table] = read_calendar(self.delivered(table), time)
+        return self._calendars[table]
+
+    def last_day(self, table: Table) -> date | None:
+        return max(self.calendar(table), default=None)
+
+    def run_days(self) -> list[date]:
+        """The days for which anything was delivered, oldest first."""
+        return sorted({day for table in DAILY_TABLES for day in self.calendar(table)})
+
+    def dated(self, table: Table) -> DataFrame:
+        """A delivery's rows with ``next_batch_dt`` and ``mark_dt``."""
+        return with_calendar(self.delivered(table), self.calendar(table))
+
     def hot_keys(self, *links: str) -> HotKeys:
         """The hot values of the links, sampled from the deliveries as the cheapest to scan."""
         samples = {
@@ -70,6 +98,12 @@ class BulkLoad:
             self._hot.update(find_hot_keys(**samples))
         return self._hot
 
+    def prepare(self, dimensions: Sequence[Dimension], links: Sequence[str], *more: Table) -> HotKeys:
+        """Run the small jobs that precede a plan side by side, and return the links' hot keys."""
+        steps = [partial(self.versions, dimension) for dimension in dimensions]
+        steps += [partial(self.calendar, table) for table in more]
+        return run_together(self.spark, [partial(self.hot_keys, *links), *steps])[0]
+
     @cached_property
     def facts(self) -> DataFrame:
         return type_transactions(self.delivered(TXN_DROPS))
@@ -77,20 +111,24 @@ class BulkLoad:
     @cached_property
     def blacklist(self) -> DataFrame:
         return (
-            rows_after_running_mark(self.delivered(BLACKLIST_DROPS), midnight("entry_dt"))
+            self.dated(BLACKLIST_DROPS)
+            .where(is_after_mark(midnight("entry_dt")))
             .withColumn("passport_num", empty_to_null("passport_num"))
             .selectExpr(*BLACKLIST.columns)
         )
 
+    def terminal_snapshots(self) -> DataFrame:
+        """One cleaned and dated row per terminal and day."""
+        snapshots = history.clean_snapshots(self.delivered(TERMINAL_DROPS), TERMINALS)
+        return with_calendar(snapshots, self.calendar(TERMINAL_DROPS))
+
     def versions(self, dimension: Dimension) -> DataFrame:
         """Every version ever made, with the ``batch_dt`` that made it and without an end."""
         if dimension not in self._versions:
-            rows = self.delivered(dimension.source)
             if dimension == TERMINALS:
-                snapshots = history.clean_snapshots(rows, dimension)
-                made = history.versions_from_snapshots(snapshots, batch_calendar(rows), dimension)
+                made = history.versions_from_snapshots(self.terminal_snapshots(), dimension)
             else:
-                made = history.versions_from_audit_dates(rows, dimension)
+                made = history.versions_from_audit_dates(self.dated(dimension.source), dimension)
             self._versions[dimension] = made
         return self._versions[dimension]
 
@@ -100,17 +138,18 @@ class BulkLoad:
 
     def located(self) -> DataFrame:
         """The facts with their cities."""
-        return attach_city(self.facts, self.history(TERMINALS), self.hot_keys("terminal"))
+        hot = self.prepare([TERMINALS], ["terminal"])
+        return attach_city(self.facts, self.history(TERMINALS), hot)
 
     def holders(self) -> DataFrame:
         """The holder timeline, with the day on which each passport was blacklisted."""
-        hot = self.hot_keys(*HOLDER_LINKS)
+        hot = self.prepare(AUDITED_DIMENSIONS, HOLDER_LINKS, BLACKLIST_DROPS)
         clients = flag_listed(self.history(CLIENTS), self.blacklist, hot)
         return holder_timeline(self.history(CARDS), self.history(ACCOUNTS), clients, hot)
 
     def tables(self) -> WarehouseTables:
-        histories = [self.history(dimension) for dimension in DIMENSIONS]
-        return WarehouseTables(self.facts, self.blacklist, *histories, self.hot_keys(*_LINKS))
+        hot = self.prepare(DIMENSIONS, list(_LINKS), BLACKLIST_DROPS)
+        return WarehouseTables(self.facts, self.blacklist, *map(self.history, DIMENSIONS), hot)
 
     def judged(self) -> DataFrame:
         """Every fact judged with hindsight, against all that was delivered."""
@@ -118,21 +157,22 @@ class BulkLoad:
 
     def published_hits(self) -> DataFrame:
         """The facts that the daily runs report, each judged on what was loaded by its own day."""
+        hot = self.prepare(DIMENSIONS, list(_LINKS), BLACKLIST_DROPS, TXN_DROPS)
         reached = f"array(date(trans_date), date(trans_date + interval {LOOKBACK} seconds))"
         facts = self.facts.selectExpr("*", f"explode(array_distinct({reached})) as run_dt")
-        run_days = Deliveries(self.spark, self.data_dir).days()
         tables = WarehouseTables(
-            facts.where(F.expr("batch_dt <= run_dt") & F.col("run_dt").isin(run_days)),
+            facts.where(F.expr("batch_dt <= run_dt") & F.col("run_dt").isin(self.run_days())),
             self.blacklist.withColumn("entry_dt", F.expr("greatest(entry_dt, batch_dt)")),
             *[history.as_published(self.versions(dim), dim.key) for dim in DIMENSIONS],
-            self.hot_keys(*_LINKS),
+            hot,
         )
         return hits(judge(tables, RUN_KEYS).where("run_dt = date(trans_date)"))
 
     def literal_report(self) -> DataFrame:
         """The legacy report of every day with a terminal snapshot, with rule codes as types."""
-        days = Deliveries(self.spark, self.data_dir, [TERMINAL_DROPS]).days()
-        latest = F.least(F.expr("date(trans_date)"), F.lit(max(days, default=None)).cast("date"))
+        hot = self.prepare(DIMENSIONS, list(_LINKS), BLACKLIST_DROPS)
+        days = list(self.calendar(TERMINAL_DROPS))
+        latest = F.least(F.expr("date(trans_date)"), day_literal(self.last_day(TERMINAL_DROPS)))
         facts = self.facts.where(F.col("batch_dt") <= latest).withColumn(
             "run_dt", F.explode(F.sequence("batch_dt", latest))
         )
@@ -140,6 +180,6 @@ class BulkLoad:
             facts.where(F.col("run_dt").isin(days)),
             self.blacklist.withColumn("entry_dt", F.col("batch_dt")),
             *[history.as_stored(self.versions(dim), dim.key) for dim in DIMENSIONS],
-            self.hot_keys(*_LINKS),
+            hot,
         )
         return judge_literally(tables)

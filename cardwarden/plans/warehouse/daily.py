@@ -1,17 +1,39 @@
 """The daily run over all delivered days, and drills of what it guarantees."""
 
 from datetime import timedelta
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwarden.functions.times import OPEN, day_literal
-from cardwarden.model import MARK_OWNER, MARKS, REPORT, Table
-from cardwarden.plans.warehouse.loader import MARKED_TABLES, Warehouse, export_report
+from cardwarden.functions.times import OPEN, day_literal, end_of_day
+from cardwarden.model import (
+    AUDITED_DIMENSIONS,
+    BLACKLIST,
+    BLACKLIST_DROPS,
+    DIMENSIONS,
+    FACTS,
+    MARK_OWNER,
+    MARKS,
+    REPORT,
+    TERMINALS,
+    TXN_DROPS,
+    Table,
+)
+from cardwarden.operators.calendars import final_mark
+from cardwarden.operators.report import order_report
+from cardwarden.plans.warehouse.bulk import BulkLoad
+from cardwarden.plans.warehouse.loader import (
+    MARKED_TABLES,
+    Warehouse,
+    export_report,
+    store_transactions,
+)
+from cardwarden.session import run_together
 from cardwarden.sources.deliveries import Deliveries
 from cardwarden.sources.frames import empty_frame
-from cardwarden.sources.store import Snapshot
+from cardwarden.sources.mark_table import raise_marks
+from cardwarden.sources.store import Snapshot, Store
 
 MARK_LOG = Table("mark_log", "batch_dt date, table_name string, last_update_dt timestamp_ntz")
 
@@ -43,6 +65,39 @@ def daily_warehouse_run(spark: SparkSession, data_dir: str, root: str | None = N
     return Warehouse(spark, root).catch_up(Deliveries(spark, data_dir)).read(REPORT)
 
 
+def warehouse_bulk_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Fill an empty warehouse with all delivered days at once, and count its tables' rows.
+
+    The tables, marks and report equal those of running the days one by one, and daily runs can go
+    on from them. But each history is written once and not once per day.
+    """
+    bulk, draft = BulkLoad(spark, data_dir), Store(spark, root).begin()
+    if "loaded_through" in draft.progress:
+        raise ValueError(f"{draft.store.root} is not empty; continue it with daily runs")
+    report = order_report(bulk.published_hits())
+    latest_fact, *_ = run_together(
+        spark,
+        [
+            partial(store_transactions, draft, bulk.delivered(TXN_DROPS), days=()),
+            partial(draft.replace, REPORT, report),
+            partial(draft.replace, BLACKLIST, bulk.blacklist),
+            *[partial(draft.replace, dim.history, bulk.history(dim)) for dim in DIMENSIONS],
+        ],
+    )
+    last_snapshot = bulk.last_day(TERMINALS.source)
+    reached = {
+        FACTS.name: latest_fact,
+        BLACKLIST.name: final_mark(bulk.calendar(BLACKLIST_DROPS)),
+        TERMINALS.name: last_snapshot and end_of_day(last_snapshot),
+        **{dim.name: final_mark(bulk.calendar(dim.source)) for dim in AUDITED_DIMENSIONS},
+    }
+    raise_marks(draft, reached)
+    export_report(draft, draft.read(REPORT))
+    if days := bulk.run_days():
+        draft.commit(loaded_through=days[-1].isoformat())
+    return table_counts(draft.store.snapshot())
+
+
 def daily_run_restart(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Rehearse recovery from a stop in mid-day, and count the rows of the recovered tables.
 
@@ -78,10 +133,7 @@ def daily_run_atomic_commit(
         warehouse.catch_up(deliveries, through=day - timedelta(days=1))
         before = while_loading = reader.snapshot()
         if load := warehouse.begin_day(deliveries.inputs(day)):
-            load.load_tables()
-            load.advance_marks()
-            load.write_report()
-            export_report(load.draft)
+            warehouse.write_day(load)
             while_loading = reader.snapshot()
             load.commit()
     seen = {"rows_before": before, "rows_while_loading": while_loading}
@@ -100,11 +152,13 @@ def daily_run_atomic_commit(
 
 
 def load_marks_advance(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Load the pending days and return the six stored high-water marks after each of them."""
+    """Load the pending days, and return a log of the six high-water marks after each day."""
     deliveries, warehouse = Deliveries(spark, data_dir), Warehouse(spark, root, report=None)
     log = empty_frame(spark, MARK_LOG)
     for day in warehouse.pending_days(deliveries):
         marks = warehouse.run_day(deliveries.inputs(day)).read(MARKS)
         own = marks.where(F.col("schema_name") == MARK_OWNER)
         log = log.union(own.select(day_literal(day), "table_name", "last_update_dt"))
-    return log
+    draft = warehouse.store.begin()
+    draft.append(MARK_LOG, log)
+    return draft.commit().read(MARK_LOG)

@@ -15,22 +15,21 @@ from cardwarden.model import (
     Dimension,
     Table,
 )
+from cardwarden.operators.calendars import is_after_mark
 from cardwarden.operators.enrichment import holder_timeline
 from cardwarden.operators.history import (
-    clean_snapshots,
     close_versions,
     current_rows,
     snapshot_changes,
     validity_as_text,
     versions_from_snapshots,
 )
-from cardwarden.operators.marks import batch_calendar, rows_after_running_mark
 from cardwarden.operators.skew import spread_join
 from cardwarden.operators.temporal import PERIOD, fold_runs
 from cardwarden.plans.warehouse.bulk import BulkLoad
 from cardwarden.plans.warehouse.loader import Warehouse
 from cardwarden.session import run_together
-from cardwarden.sources.deliveries import Deliveries, read_table
+from cardwarden.sources.deliveries import Deliveries
 from cardwarden.sources.store import Store
 
 COMPACTED_CLIENTS = Table("dim_clients_compacted", f"{CLIENTS.history.schema}, version_count bigint")
@@ -79,18 +78,16 @@ def history_rebuild_from_copies(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
     """Write account history anew by comparing the daily copies, which finds undated changes too."""
-    copies = read_table(spark, data_dir, ACCOUNTS.source).withColumnsRenamed(dict(ACCOUNTS.renames))
-    versions = versions_from_snapshots(copies, batch_calendar(copies), ACCOUNTS)
+    copies = BulkLoad(spark, data_dir).dated(ACCOUNTS.source)
+    versions = versions_from_snapshots(copies.withColumnsRenamed(dict(ACCOUNTS.renames)), ACCOUNTS)
     rebuilt = close_versions(versions, [ACCOUNTS.key])
     return validity_as_text(Store(spark, root).save(REBUILT_ACCOUNTS, rebuilt))
 
 
 def terminal_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the terminals added, changed, removed or brought back from one snapshot to the next."""
-    drops = read_table(spark, data_dir, TERMINALS.source)
-    return snapshot_changes(
-        clean_snapshots(drops, TERMINALS), batch_calendar(drops), TERMINALS.key, TERMINALS.attributes
-    ).selectExpr(
+    snapshots = BulkLoad(spark, data_dir).terminal_snapshots()
+    return snapshot_changes(snapshots, [TERMINALS.key], TERMINALS.attributes).selectExpr(
         "terminal_id",
         "batch_dt",
         "change_type",
@@ -105,17 +102,17 @@ def terminal_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def change_feed(copies: DataFrame) -> DataFrame:
-    """An audited source's extracted rows as INSERT or UPDATE, and its vanished keys as DELETE."""
+    """Of dated copies: the extracted rows as INSERT or UPDATE, the vanished keys as DELETE."""
     keyed = copies.withColumnRenamed(copies.columns[0], "source_key")
-    extracted = rows_after_running_mark(keyed, change_time()).select(
+    extracted = keyed.where(is_after_mark(change_time())).select(
         "source_key",
         "batch_dt",
         F.expr("if(update_dt is null, 'INSERT', 'UPDATE') as change_type"),
         change_time().alias("change_dt"),
     )
-    listed = keyed.selectExpr("source_key", "batch_dt", "true as listed")
+    listed = keyed.selectExpr("source_key", "batch_dt", "next_batch_dt", "true as listed")
     deleted = (
-        snapshot_changes(listed, batch_calendar(keyed), "source_key", ["listed"])
+        snapshot_changes(listed, ["source_key"], ["listed"])
         .where("change_type = 'REMOVED'")
         .selectExpr("source_key", "batch_dt", "'DELETE'", "cast(batch_dt as timestamp_ntz)")
     )
@@ -124,11 +121,11 @@ def change_feed(copies: DataFrame) -> DataFrame:
 
 def source_change_feed(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Publish the daily changes of cards, accounts and clients, stored by source table and day."""
-    draft = Store(spark, root).begin()
+    bulk, draft = BulkLoad(spark, data_dir), Store(spark, root).begin()
 
     def publish(source: Table) -> DataFrame:
         table = Table(f"change_feed/{source.name}", CHANGE_FEED_SCHEMA, "batch_dt")
-        stored = draft.replace(table, change_feed(read_table(spark, data_dir, source)))
+        stored = draft.replace(table, change_feed(bulk.dated(source)))
         return stored.selectExpr(f"'{source.name}' as source_table", "*")
 
     feeds = run_together(spark, [partial(publish, dim.source) for dim in AUDITED_DIMENSIONS])
@@ -138,10 +135,10 @@ def source_change_feed(spark: SparkSession, data_dir: str, root: str | None = No
 
 def live_holders(bulk: BulkLoad) -> DataFrame:
     """Every live card with its live account and client, or nulls from the first broken link on."""
+    hot = bulk.prepare(AUDITED_DIMENSIONS, ["account_num", "client"])
     cards, accounts, clients = (
         current_rows(bulk.history(dimension), live_only=True) for dimension in AUDITED_DIMENSIONS
     )
-    hot = bulk.hot_keys("account_num", "client")
     owners = spread_join(
         accounts.selectExpr("account_num", "valid_to", "client"),
         clients.selectExpr("client_id as client", "passport_num", "passport_valid_to", "phone"),
@@ -161,6 +158,7 @@ def current_card_holders(spark: SparkSession, data_dir: str) -> DataFrame:
 def card_ownership_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unbroken periods in which each card belonged to one account, client and passport."""
     bulk = BulkLoad(spark, data_dir)
+    hot = bulk.prepare(AUDITED_DIMENSIONS, ["account_num", "client"])
 
     def unless_deleted(dimension: Dimension, column: str) -> DataFrame:
         value = f"if(deleted_flg = 'N', {column}, null) as {column}"
@@ -170,7 +168,7 @@ def card_ownership_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
         bulk.history(CARDS).where("deleted_flg = 'N'"),
         unless_deleted(ACCOUNTS, "client"),
         unless_deleted(CLIENTS, "passport_num"),
-        bulk.hot_keys("account_num", "client"),
+        hot,
     )
     state = ["account_num", "client", "passport_num"]
     return validity_as_text(fold_runs(timeline, "card_num", state)).selectExpr(

@@ -1,13 +1,12 @@
 """Taking over from the legacy loader: carrying its tables on, auditing and repairing them."""
 
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cardwarden.model import (
     AUDITED_DIMENSIONS,
     CARDS,
-    MARKS,
     STORED_CARDS,
     STORED_MARKS,
     STORED_TERMINALS,
@@ -19,31 +18,24 @@ from cardwarden.operators.history import validity_as_text
 from cardwarden.operators.legacy import audit_history, repair_history
 from cardwarden.operators.temporal import PERIOD
 from cardwarden.plans.warehouse.loader import Warehouse
-from cardwarden.session import run_together
 from cardwarden.sources.deliveries import SOURCE_TABLES, Deliveries, read_table
+from cardwarden.sources.mark_table import adopt_marks
 from cardwarden.sources.store import Store
 
 REPAIRED_CARDS = Table("dim_cards_repaired", CARDS.history.schema)
 
 
-def adopt(store: Store, inherited: dict[Table, DataFrame]) -> None:
-    """Copy inherited tables into a store that does not have them yet."""
-    draft = store.begin()
-    missing = {table: rows for table, rows in inherited.items() if not draft.has(table)}
-    if missing:
-        run_together(store.spark, [partial(draft.replace, *entry) for entry in missing.items()])
-        draft.commit()
-
-
 def _merge_first_day(
-    spark: SparkSession,
-    data_dir: str,
-    dimension: Dimension,
-    inherited: dict[Table, Table],
-    root: str | None,
+    spark: SparkSession, data_dir: str, dimension: Dimension, inherited: Table, root: str | None
 ) -> DataFrame:
+    """Copy the inherited state into the store unless it is there already, then merge one day."""
     warehouse = Warehouse(spark, root, report=None, legacy_dates=True)
-    adopt(warehouse.store, {new: read_table(spark, data_dir, old) for new, old in inherited.items()})
+    draft = warehouse.store.begin()
+    if not draft.has(dimension.history):
+        draft.replace(dimension.history, read_table(spark, data_dir, inherited))
+        if dimension in AUDITED_DIMENSIONS:
+            adopt_marks(draft, read_table(spark, data_dir, STORED_MARKS))
+        draft.commit()
     deliveries = Deliveries(spark, data_dir, [dimension.source])
     for day in deliveries.days()[:1]:
         warehouse.run_day(deliveries.inputs(day))
@@ -57,13 +49,12 @@ def terminal_history_merge(
 
     Only a new terminal or another address opens a version, which starts on the following day.
     """
-    return _merge_first_day(spark, data_dir, TERMINALS, {TERMINALS.history: STORED_TERMINALS}, root)
+    return _merge_first_day(spark, data_dir, TERMINALS, STORED_TERMINALS, root)
 
 
 def card_history_merge(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Merge the first day's card changes into a copy of the inherited history, from its mark."""
-    inherited = {CARDS.history: STORED_CARDS, MARKS: STORED_MARKS}
-    return _merge_first_day(spark, data_dir, CARDS, inherited, root)
+    return _merge_first_day(spark, data_dir, CARDS, STORED_CARDS, root)
 
 
 def source_histories_literal(

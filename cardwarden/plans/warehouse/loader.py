@@ -1,13 +1,14 @@
 """The stored warehouse and the load of one business day into it."""
 
 from collections.abc import Callable
-from datetime import date, datetime, time, timedelta
+from datetime import date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardwarden.functions.text import empty_to_null
-from cardwarden.functions.times import change_time, day_literal, midnight
+from cardwarden.functions.times import change_time, day_literal, end_of_day, midnight, start_of_day
 from cardwarden.model import (
     ACCOUNTS,
     BLACKLIST,
@@ -15,23 +16,22 @@ from cardwarden.model import (
     CLIENTS,
     DIMENSIONS,
     FACTS,
-    MARK_OWNER,
-    MARKS,
     QUARANTINE,
     REPORT,
     TERMINALS,
     Dimension,
 )
 from cardwarden.operators import history, legacy
-from cardwarden.operators.marks import advance_marks, high_water_mark, read_marks, rows_after_mark
+from cardwarden.operators.calendars import final_mark, read_calendar
+from cardwarden.operators.marks import high_water_mark, rows_after_mark
 from cardwarden.operators.report import LOOKBACK, fraud_report, literal_fraud_report, order_report
 from cardwarden.operators.rules import WarehouseTables, with_labels
 from cardwarden.operators.skew import find_hot_keys
 from cardwarden.operators.transactions import malformed_transactions, type_transactions
 from cardwarden.session import run_together
 from cardwarden.sources.deliveries import DayInputs, Deliveries
-from cardwarden.sources.export import export_text
-from cardwarden.sources.frames import constant_frame
+from cardwarden.sources.export import EXPORT_FORMATS
+from cardwarden.sources.mark_table import raise_marks, read_mark
 from cardwarden.sources.store import Days, Draft, Snapshot, Store
 
 MARKED_TABLES = (FACTS, BLACKLIST, *(dimension.history for dimension in DIMENSIONS))
@@ -41,8 +41,11 @@ Report = Callable[[WarehouseTables, date], DataFrame]
 REPORT_MODES: dict[str, Report] = {"default": fraud_report, "literal": literal_fraud_report}
 
 
-def store_transactions(draft: Draft, raw: DataFrame, days: Days) -> DataFrame:
-    """Replace the days' facts and quarantined rows with this delivery; return the facts."""
+def store_transactions(draft: Draft, raw: DataFrame, days: Days) -> datetime | None:
+    """Replace the days' facts and quarantined rows, and return the time of the latest fact.
+
+    The commit also notes that time for each batch, which lets later reports skip the batch.
+    """
     facts, _ = run_together(
         draft.spark,
         [
@@ -50,9 +53,10 @@ def store_transactions(draft: Draft, raw: DataFrame, days: Days) -> DataFrame:
             lambda: draft.replace_days(QUARANTINE, malformed_transactions(raw), days),
         ],
     )
-    for day in days:
-        draft.progress.get("latest_events", {}).pop(day.isoformat(), None)
-    return facts
+    latest = read_calendar(facts, F.col("trans_date"))
+    notes = {day.isoformat(): (last or datetime.min).isoformat() for day, last in latest.items()}
+    draft.progress.setdefault("latest_events", {}).update(notes)
+    return final_mark(latest)
 
 
 def store_report(draft: Draft, report: DataFrame, day: date) -> DataFrame:
@@ -60,20 +64,14 @@ def store_report(draft: Draft, report: DataFrame, day: date) -> DataFrame:
     return draft.replace_days(REPORT, order_report(report), [day + timedelta(days=1)])
 
 
-def store_marks(draft: Draft, reached: dict[str, datetime | date | None]) -> None:
-    """Raise the warehouse's marks for the named tables; all other marks stay."""
-    rows = [(MARK_OWNER, table, mark) for table, mark in reached.items()]
-    draft.replace(MARKS, advance_marks(draft.read(MARKS), constant_frame(draft.spark, MARKS, rows)))
-
-
-def export_report(draft: Draft) -> None:
-    """Export the whole cumulative report with its labels, in place of the previous export."""
-    export_text(with_labels(draft.read(REPORT)), draft.new_folder(EXPORT))
+def export_report(draft: Draft, report: DataFrame, file_format: str = "csv") -> None:
+    """Export a cumulative report with its labels. On commit it replaces the previous export."""
+    EXPORT_FORMATS[file_format](with_labels(report), draft.new_folder(EXPORT))
 
 
 def tables_for_report(state: Snapshot, day: date) -> WarehouseTables:
     """The stored tables, less the fact batches that are known to end before the day's patterns."""
-    earliest = (datetime.combine(day, time()) - timedelta(seconds=LOOKBACK)).isoformat()
+    earliest = (start_of_day(day) - timedelta(seconds=LOOKBACK)).isoformat()
     latest_events = state.progress.get("latest_events", {})
     batches = [
         batch
@@ -98,22 +96,19 @@ class DayLoad:
         self.inputs = inputs
         self.day = inputs.day
         self.legacy_dates = legacy_dates
-        self.marks = read_marks(draft.read(MARKS))
         self.reached = dict.fromkeys(table.name for table in MARKED_TABLES)
 
     def _dated(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("batch_dt", day_literal(self.day))
 
     def load_transactions(self) -> None:
-        facts = store_transactions(self.draft, self._dated(self.inputs.transactions), [self.day])
-        latest = self.reached[FACTS.name] = high_water_mark(facts, "trans_date")
-        latest_events = self.draft.progress.setdefault("latest_events", {})
-        latest_events[self.day.isoformat()] = (latest or datetime.min).isoformat()
+        raw = self._dated(self.inputs.transactions)
+        self.reached[FACTS.name] = store_transactions(self.draft, raw, [self.day])
 
     def load_blacklist(self) -> None:
         """The list is cumulative, so only the entries after the mark are new."""
         entered = midnight("entry_dt")
-        new = rows_after_mark(self.inputs.blacklist, entered, self.marks.get(BLACKLIST.name))
+        new = rows_after_mark(self.inputs.blacklist, entered, read_mark(self.draft, BLACKLIST.name))
         new = self._dated(new).withColumn("passport_num", empty_to_null("passport_num"))
         self.reached[BLACKLIST.name] = high_water_mark(self.draft.append(BLACKLIST, new), entered)
 
@@ -123,12 +118,12 @@ class DayLoad:
             snapshot = history.clean_snapshots(snapshot, TERMINALS)
             merged = legacy.merge_snapshot(stored, snapshot, TERMINALS, self.day, "terminal_address")
         else:
-            merged = history.merge_snapshots(stored, snapshot, TERMINALS)
+            merged = history.merge_snapshots(stored, snapshot, TERMINALS, [self.day])
         self.draft.replace(TERMINALS.history, merged)
-        self.reached[TERMINALS.name] = self.day + timedelta(days=1)
+        self.reached[TERMINALS.name] = end_of_day(self.day)
 
     def load_dimension(self, dimension: Dimension) -> None:
-        source, mark = self.inputs.sources[dimension], self.marks.get(dimension.name)
+        source, mark = self.inputs.sources[dimension], read_mark(self.draft, dimension.name)
         stored = self.draft.read(dimension.history)
         changes, keys = source.changes(mark), source.live_keys()
         if self.legacy_dates:
@@ -155,9 +150,9 @@ class DayLoad:
         run_together(self.draft.spark, steps)
 
     def advance_marks(self) -> None:
-        store_marks(self.draft, self.reached)
+        raise_marks(self.draft, self.reached)
 
-    def write_report(self, report: Report = fraud_report) -> None:
+    def write_report(self, report: Report) -> None:
         store_report(self.draft, report(tables_for_report(self.draft, self.day), self.day), self.day)
 
     def commit(self) -> Snapshot:
@@ -178,11 +173,13 @@ class Warehouse:
         root: str | None = None,
         report: Report | None = fraud_report,
         legacy_dates: bool = False,
+        export_format: str = "csv",
     ):
         if legacy_dates and report is fraud_report:
             raise ValueError("the default report needs histories without gaps or overlaps")
         self.store = Store(spark, root)
         self.report = report
+        self.export_format = export_format
         self.legacy_dates = legacy_dates
 
     def loaded_through(self) -> date | None:
@@ -197,6 +194,15 @@ class Warehouse:
             return None
         return DayLoad(draft, inputs, self.legacy_dates)
 
+    def write_day(self, load: DayLoad, export: bool = True) -> None:
+        """Carry out all steps of a day except the commit."""
+        load.load_tables()
+        load.advance_marks()
+        if self.report:
+            load.write_report(self.report)
+            if export:
+                export_report(load.draft, load.draft.read(REPORT), self.export_format)
+
     def run_day(self, inputs: DayInputs, export: bool = True) -> Snapshot:
         """Load, report and export one day, completely or not at all.
 
@@ -205,13 +211,7 @@ class Warehouse:
         load = self.begin_day(inputs)
         if load is None:
             return self.store.snapshot()
-        load.load_tables()
-        if self.report is None:
-            load.advance_marks()
-            return load.commit()
-        run_together(self.store.spark, [load.advance_marks, partial(load.write_report, self.report)])
-        if export:
-            export_report(load.draft)
+        self.write_day(load, export)
         return load.commit()
 
     def pending_days(self, deliveries: Deliveries) -> list[date]:

@@ -11,9 +11,17 @@ IS_UTF8 = "is_valid_utf8(string(file_bytes))"
 
 
 def read_delimited(spark: SparkSession, paths: str | list[str], layout: Table) -> DataFrame:
-    """Scan files of any size, each split over many tasks. A line that does not fit is an error."""
-    options = {"sep": ";", "header": True, "escape": '"', "mode": "FAILFAST"}
-    return spark.read.schema(layout.schema).options(**options).csv(paths)
+    """Scan files of any size, each split over many tasks.
+
+    ``misshapen_line`` is null, or holds a line that has another number of fields.
+    """
+    return spark.read.options(
+        sep=";",
+        header=True,
+        escape='"',
+        columnNameOfCorruptRecord="misshapen_line",
+        columnPruning=False,
+    ).csv(paths, f"{layout.schema}, misshapen_line string")
 
 
 def split_lines(files: DataFrame) -> DataFrame:

@@ -31,11 +31,7 @@ def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
 
 def on_day(rows: DataFrame, day: date | None) -> DataFrame:
     """The rows delivered for one day; none if there is no such day."""
-    return rows.where(F.lit(False) if day is None else F.col("batch_dt") == day_literal(day))
-
-
-def first_day(rows: DataFrame) -> date | None:
-    return rows.selectExpr("min(batch_dt)").collect()[0][0]
+    return rows.where(F.col("batch_dt") == day_literal(day))
 
 
 def last_day(rows: DataFrame) -> date | None:

@@ -1,11 +1,20 @@
-"""The fraud report as delimited text for its readers."""
+"""The fraud report as files for its readers: one subfolder per ``report_dt`` in a new folder."""
 
+from collections.abc import Iterator
+from itertools import chain, groupby, islice
+from operator import itemgetter
+
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from cardwarden.model import REPORT
+from cardwarden.sources import xlsx
+from cardwarden.sources.files import scan_files, write_files
+from cardwarden.sources.workbooks import bind_columns, decode_workbooks
 
-# A spreadsheet has 2**20 rows, and one is the header.
-ROWS_PER_FILE = 2**20 - 1
+# Few enough for a spreadsheet program to open each file.
+ROWS_PER_FILE = 500_000
 
 TEXT_FORMAT = {
     "header": True,
@@ -26,7 +35,7 @@ def in_file_order(report: DataFrame) -> DataFrame:
 
 
 def export_text(report: DataFrame, folder: str) -> None:
-    """Write one subfolder per ``report_dt`` into a new folder, each file with a header."""
+    """Write UTF-8 delimited text, each file with a header."""
     writer = in_file_order(report).write.partitionBy("report_dt")
     writer.options(**TEXT_FORMAT, maxRecordsPerFile=ROWS_PER_FILE).csv(folder)
 
@@ -36,3 +45,32 @@ def read_text_export(spark: SparkSession, folder: str) -> DataFrame:
     # Spark tells those two apart only if its null marker is something other than empty text.
     reader = spark.read.schema(REPORT.schema).options(**TEXT_FORMAT, nullValue="\0")
     return reader.csv(folder, multiLine=True)
+
+
+def export_workbooks(report: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE) -> None:
+    """Write XLSX workbooks with a header row. Each task builds those of its own rows."""
+    header = REPORT.columns
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task = TaskContext.get().partitionId()
+        rows = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
+        for day, day_rows in groupby(rows, itemgetter(header.index("report_dt"))):
+            for number, first in enumerate(day_rows):
+                content = xlsx.workbook(chain([header, first], islice(day_rows, rows_per_file - 1)))
+                path = f"report_dt={day}/part-{task:05d}-{number:03d}.xlsx"
+                yield pa.record_batch({"file_path": [path], "file_bytes": [content]})
+
+    workbooks = in_file_order(report).mapInArrow(build, "file_path string, file_bytes binary")
+    write_files(workbooks, folder)
+
+
+def read_workbook_export(spark: SparkSession, folder: str) -> DataFrame:
+    decoded = decode_workbooks(scan_files(spark, folder), len(REPORT.columns))
+    return bind_columns(decoded, REPORT).select(*REPORT.columns)
+
+
+def export_parquet(report: DataFrame, folder: str) -> None:
+    in_file_order(report).write.parquet(folder, partitionBy="report_dt")
+
+
+EXPORT_FORMATS = {"csv": export_text, "xlsx": export_workbooks, "parquet": export_parquet}

@@ -7,7 +7,7 @@ mount, HDFS, S3 or GCS.
 import posixpath
 import sys
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import chain, count
 
 import pyarrow as pa
@@ -83,17 +83,22 @@ def _empty_files(spark: SparkSession, folder: Folder) -> DataFrame:
     )
 
 
+def scan_files(spark: SparkSession, root: str, names: Sequence[str] = ("",)) -> DataFrame:
+    """The files with content below a folder, or below some of its entries."""
+    location = Folder(spark, root).location
+    paths = [f"{location}/{name}" for name in names]
+    scanned = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    return as_file_rows(scanned.where("length > 0"), location)
+
+
 def read_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every file below a folder."""
-    folder = Folder(spark, root)
-    scanned = spark.read.load(folder.location, "binaryFile", recursiveFileLookup=True)
-    with_content = as_file_rows(scanned.where("length > 0"), folder.location)
-    return with_content.union(_empty_files(spark, folder))
+    """Every file below a folder, empty ones included."""
+    return scan_files(spark, root).union(_empty_files(spark, Folder(spark, root)))
 
 
 def write_files(files: DataFrame, root: str) -> None:
     """Write each row as a file that appears whole. A retried task writes the same files again."""
-    location = Folder(files.sparkSession, root).location
+    location = Folder(files.sparkSession, root).create()
 
     def write(batch: pa.RecordBatch) -> None:
         system, base = _open(location)

@@ -17,6 +17,11 @@ class Folder:
     def _child(self, name: str):
         return self._path(f"{self.location}/{name}")
 
+    def create(self) -> str:
+        """Make the folder if it is missing, and return its location."""
+        self._fs.mkdirs(self._child(""))
+        return self.location
+
     def names(self, subfolder: str = "") -> list[str]:
         """The sorted entries of a subfolder; none if it does not exist."""
         path = self._child(subfolder)

@@ -3,12 +3,13 @@
 Every write goes to a new folder, ``<table>/write=<id>/[<day column>=<day>/]``, and nothing is
 overwritten or removed. A numbered commit file in ``_commits`` names the folders that make up each
 table. Readers follow the latest commit, so they see all of a load or none of it, and a load that
-fails leaves only folders that no commit names.
+fails leaves only folders that no commit names. A control table of a few rows, such as the marks, is
+kept in the commit file itself.
 """
 
 import json
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Iterable, Sequence
 from copy import deepcopy
 from datetime import date
 
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cardwarden.model import Table
 from cardwarden.session import work_folder
 from cardwarden.sources.folders import Folder
-from cardwarden.sources.frames import empty_frame
+from cardwarden.sources.frames import constant_frame, empty_frame
 
 # What Spark calls the folder of a null partition value.
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
@@ -63,18 +64,28 @@ class Store:
         """The tables as of a commit, by default the latest. Later commits do not change it."""
         version = self.version() if version is None else version
         if version == 0:
-            return Snapshot(self, 0, {}, {})
-        record = json.loads(self.folder.read_text(_commit_file(version)))
-        return Snapshot(self, version, record["tables"], record["progress"])
+            return Snapshot(self, 0, {"folders": {}, "control": {}, "progress": {}})
+        return Snapshot(self, version, json.loads(self.folder.read_text(_commit_file(version))))
 
     def begin(self) -> "Draft":
         """Start a set of changes on top of the latest commit."""
         base = self.snapshot()
-        return Draft(self, base.version, base.folders, base.progress)
+        return Draft(self, base.version, base.record)
 
     def read(self, table: Table) -> DataFrame:
         return self.snapshot().read(table)
 
+    def unused_folders(self) -> list[str]:
+        """The writes that the latest commit does not name: superseded, failed or still running.
+
+        The store never removes anything. This list is for the site's own retention job.
+        """
+        return [
+            f"{self.root}/{table}/{write}"
+            for table, folders in self.snapshot().folders.items()
+            for write in sorted(set(self.folder.names(table)) - {f.split("/")[0] for f in folders})
+        ]
+
     def save(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace one table in a commit of its own and return what was stored."""
         draft = self.begin()
@@ -85,15 +96,18 @@ class Store:
 class Snapshot:
     """One consistent state of a store, with the progress notes that its writer left."""
 
-    def __init__(self, store: Store, version: int, folders: dict[str, list[str]], progress: dict):
+    def __init__(self, store: Store, version: int, record: dict):
         self.store = store
         self.spark = store.spark
         self.version = version
-        self.folders = folders
-        self.progress = progress
+        self.record = record
+        self.folders: dict[str, list[str]] = record["folders"]
+        self.progress: dict = record["progress"]
 
     def read(self, table: Table, days: Days | None = None) -> DataFrame:
         """A table's rows, or those of some of its days. A table never written is empty."""
+        if table.name in self.record["control"]:
+            return constant_frame(self.spark, table, self.control_rows(table))
         folders = self.folders.get(table.name, [])
         if days is not None:
             wanted = set(days)
@@ -101,7 +115,11 @@ class Snapshot:
         return self._scan(table, folders)
 
     def has(self, table: Table) -> bool:
-        return table.name in self.folders
+        return table.name in self.folders or table.name in self.record["control"]
+
+    def control_rows(self, table: Table) -> list[list[str | None]]:
+        """The rows of a control table as text, without running a Spark job."""
+        return self.record["control"].get(table.name, [])
 
     def days(self, table: Table) -> set[date | None]:
         """The days for which a table has folders."""
@@ -147,6 +165,10 @@ class Draft(Snapshot):
         self.folders[table.name] += written
         return self._scan(table, written)
 
+    def replace_control_rows(self, table: Table, rows: Iterable[Sequence]) -> None:
+        texts = [[None if value is None else str(value) for value in row] for row in rows]
+        self.record["control"][table.name] = texts
+
     def forget(self, table: Table) -> None:
         """Take a table out of the store. Its files stay for the readers of earlier commits."""
         self.folders.pop(table.name, None)
@@ -162,13 +184,13 @@ class Draft(Snapshot):
 
     def commit(self, **progress) -> Snapshot:
         """Publish all changes at once, together with the given progress notes."""
-        record = deepcopy({"tables": self.folders, "progress": self.progress | progress})
+        record = deepcopy(self.record | {"progress": self.progress | progress})
         version = self.version + 1
         try:
             self.store.folder.publish_text(_commit_file(version), json.dumps(record, indent=1))
         except FileExistsError as error:
             raise ConcurrentCommitError(f"{self.store.root} has a commit {version}") from error
-        return Snapshot(self.store, version, record["tables"], record["progress"])
+        return Snapshot(self.store, version, record)
 
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
         write = f"write={uuid.uuid4().hex}"

@@ -1,6 +1,7 @@
 """Many XLSX workbooks as one table. Tasks only unpack the cells; Spark binds and types them."""
 
 from collections.abc import Iterator
+from datetime import datetime
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -8,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cardwarden.functions.text import parse_day
+from cardwarden.functions.text import parse_day, parse_time
+from cardwarden.functions.times import DAY
 from cardwarden.model import Table
 from cardwarden.sources import xlsx
 from cardwarden.sources.files import spread_files
@@ -55,12 +57,17 @@ def decode_workbooks(files: DataFrame, width: int) -> DataFrame:
 
 def _cell_value(position: int, data_type: str) -> Column:
     cell = f"cells[{position}]"
-    if data_type != "date":
+    days, zero = f"try_cast({cell} as decimal(30,15))", xlsx.DAY_ZERO
+    if data_type == "date":
+        from_number, from_text = f"date'{zero.date()}' + int(floor({days}))", parse_day(cell)
+    elif data_type == "timestamp_ntz":
+        seconds = f"cast(bigint(round({days} * {DAY})) as interval second)"
+        from_number, from_text = f"timestamp_ntz'{zero}' + {seconds}", parse_time(cell)
+    else:
         return F.expr(f"try_cast({cell} as {data_type})")
-    # A spreadsheet counts days from 1899-12-30; the bounds are those of the years 1 to 9999.
-    days = f"floor(try_cast({cell} as decimal(30,15)))"
-    serial = f"if({days} between -693593 and 2958465, date'1899-12-30' + int({days}), null)"
-    return F.when(F.expr(f"numeric[{position}]"), F.expr(serial)).otherwise(parse_day(cell))
+    real = f"floor({days}) between {(datetime.min - zero).days} and {(datetime.max - zero).days}"
+    is_number = F.expr(f"numeric[{position}]")
+    return F.when(is_number, F.expr(f"if({real}, {from_number}, null)")).otherwise(from_text)
 
 
 def _file_columns(decoded: DataFrame) -> list[str]:

@@ -1,12 +1,14 @@
-"""The part of the XLSX format that a task needs to read one workbook's first sheet."""
+"""The part of the XLSX format that a task needs to read or write one sheet."""
 
 import io
 import posixpath
 import re
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from datetime import date, datetime, timedelta
 from xml.etree import ElementTree
+from xml.sax.saxutils import escape
 
 # What a damaged archive or a missing or malformed part raises.
 UNREADABLE = (
@@ -20,6 +22,39 @@ UNREADABLE = (
     ValueError,
 )
 
+# A spreadsheet stores a date or a time as the number of days since this one.
+DAY_ZERO = datetime(1899, 12, 30)
+
+# The fixed parts of a workbook with one sheet, whose cell styles 1 and 2 show a date and a time.
+_OPENXML = "http://schemas.openxmlformats.org"
+_MAIN = f"{_OPENXML}/spreadsheetml/2006/main"
+_LINK = f"{_OPENXML}/officeDocument/2006/relationships"
+_LINKS = f'<Relationships xmlns="{_OPENXML}/package/2006/relationships">{{}}</Relationships>'
+_CONTENT = "application/vnd.openxmlformats-officedocument.spreadsheetml"
+_FIXED_PARTS = {
+    "[Content_Types].xml": f"""<Types xmlns="{_OPENXML}/package/2006/content-types">
+        <Default Extension="rels"
+            ContentType="application/vnd.openxmlformats-package.relationships+xml"/>
+        <Override PartName="/xl/workbook.xml" ContentType="{_CONTENT}.sheet.main+xml"/>
+        <Override PartName="/xl/worksheets/sheet1.xml" ContentType="{_CONTENT}.worksheet+xml"/>
+        <Override PartName="/xl/styles.xml" ContentType="{_CONTENT}.styles+xml"/></Types>""",
+    "_rels/.rels": _LINKS.format(
+        f'<Relationship Id="rId1" Type="{_LINK}/officeDocument" Target="xl/workbook.xml"/>'
+    ),
+    "xl/_rels/workbook.xml.rels": _LINKS.format(
+        f'<Relationship Id="rId1" Type="{_LINK}/worksheet" Target="worksheets/sheet1.xml"/>'
+        f'<Relationship Id="rId2" Type="{_LINK}/styles" Target="styles.xml"/>'
+    ),
+    "xl/workbook.xml": f"""<workbook xmlns="{_MAIN}" xmlns:r="{_LINK}">
+        <sheets><sheet name="Report" sheetId="1" r:id="rId1"/></sheets></workbook>""",
+    "xl/styles.xml": f"""<styleSheet xmlns="{_MAIN}">
+        <numFmts><numFmt numFmtId="164" formatCode="yyyy-mm-dd"/>
+            <numFmt numFmtId="165" formatCode="yyyy-mm-dd hh:mm:ss"/></numFmts>
+        <fonts><font/></fonts><fills><fill><patternFill/></fill></fills><borders><border/></borders>
+        <cellXfs><xf/><xf numFmtId="164" applyNumberFormat="1"/>
+            <xf numFmtId="165" applyNumberFormat="1"/></cellXfs></styleSheet>""",
+}
+
 
 def _links(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
     """The parts that a part refers to, by relationship id and by relationship type."""
@@ -67,9 +102,9 @@ def first_sheet(content: bytes, width: int) -> list[tuple[int, list[str | None],
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         if damaged := archive.testzip():
             raise zipfile.BadZipFile(f"{damaged} is damaged")
-        workbook = _links(archive, "")["officeDocument"]
-        links = _links(archive, workbook)
-        tab = ElementTree.fromstring(archive.read(workbook)).findall("{*}sheets/{*}sheet")[0]
+        book = _links(archive, "")["officeDocument"]
+        links = _links(archive, book)
+        tab = ElementTree.fromstring(archive.read(book)).findall("{*}sheets/{*}sheet")[0]
         sheet = [links[value] for name, value in tab.items() if name.endswith("}id")][0]
         shared = []
         if "sharedStrings" in links:
@@ -88,3 +123,28 @@ def first_sheet(content: bytes, width: int) -> list[tuple[int, list[str | None],
             if any(cells):
                 rows.append((number, cells, numeric))
         return rows
+
+
+def _cell(value: str | date | datetime | None) -> str:
+    if value is None:
+        return "<c/>"
+    if isinstance(value, datetime):
+        return f'<c s="2"><v>{(value - DAY_ZERO) / timedelta(days=1)}</v></c>'
+    if isinstance(value, date):
+        return f'<c s="1"><v>{(value - DAY_ZERO.date()).days}</v></c>'
+    unsafe = r"[\x00-\x08\x0b-\x1f￾￿]|_(?=x[0-9A-Fa-f]{4})"
+    text = re.sub(unsafe, lambda match: f"_x{ord(match[0]):04X}_", escape(value))
+    return f'<c t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>'
+
+
+def workbook(rows: Iterable[Sequence]) -> bytes:
+    """A workbook with the rows of text, dates and times on its only sheet."""
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+        for name, part in _FIXED_PARTS.items():
+            archive.writestr(name, part)
+        with io.TextIOWrapper(archive.open("xl/worksheets/sheet1.xml", "w"), "utf-8") as sheet:
+            sheet.write(f'<worksheet xmlns="{_MAIN}"><sheetData>')
+            sheet.writelines(f"<row>{''.join(map(_cell, row))}</row>" for row in rows)
+            sheet.write("</sheetData></worksheet>")
+    return content.getvalue()

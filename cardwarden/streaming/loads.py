@@ -1,6 +1,5 @@
 """Keeping facts, terminal history and hourly counts up to date from streams."""
 
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardwarden.functions.measures import REJECTED, SUCCEEDED, money_total
-from cardwarden.functions.times import day_literal, day_of, moment, start_of_hour
+from cardwarden.functions.times import day_of, moment, start_of_hour
 from cardwarden.model import (
     FACT_COLUMNS,
     FACT_SCHEMA,
@@ -23,7 +22,7 @@ from cardwarden.operators.history import merge_snapshots, validity_as_text
 from cardwarden.operators.transactions import type_transactions
 from cardwarden.session import run_together
 from cardwarden.sources import inbox
-from cardwarden.sources.deliveries import last_day, read_table
+from cardwarden.sources.deliveries import read_table
 from cardwarden.sources.files import BINARY_FILE_SCHEMA, as_file_rows, write_files
 from cardwarden.sources.folders import Folder
 from cardwarden.sources.store import Draft, Store
@@ -144,13 +143,11 @@ def stream_terminal_rejects(
 
 def merge_arrived_snapshots(draft: Draft, snapshots: DataFrame) -> None:
     """Merge whole daily snapshots in the order of their days, skipping days merged before."""
-    if merged_through := draft.progress.get("loaded_through"):
-        newer = F.col("batch_dt") > day_literal(date.fromisoformat(merged_through))
-        snapshots = snapshots.where(newer)
-    if latest := last_day(snapshots):
-        stored = draft.read(TERMINALS.history)
-        draft.replace(TERMINALS.history, merge_snapshots(stored, snapshots, TERMINALS))
-        draft.progress["loaded_through"] = latest.isoformat()
+    merged_through = draft.progress.get("loaded_through", "")
+    if days := [day for day in event_days(snapshots, "batch_dt") if day.isoformat() > merged_through]:
+        stored, new = draft.read(TERMINALS.history), snapshots.where(F.col("batch_dt").isin(days))
+        draft.replace(TERMINALS.history, merge_snapshots(stored, new, TERMINALS, days))
+        draft.progress["loaded_through"] = max(days).isoformat()
 
 
 def stream_terminal_history(

@@ -1,7 +1,5 @@
 """Finding, checking and reading the drops in a table of inbox files."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
 from cardwarden.model import BLACKLIST_FILE, INBOX_FILES, TERMINAL_FILE, TRANSACTION_FILE, Table
@@ -45,8 +43,7 @@ def _read_workbooks(
 ) -> DataFrame:
     workbooks = inbox.of_kind(_drops(spark, data_dir), layout)
     sheets = materialize(inbox.decode_sheets(workbooks), "sheets")
-    quarantine = replace(inbox.BAD_WORKBOOKS, name=f"{inbox.BAD_WORKBOOKS.name}/{layout.name}")
-    Store(spark, root).save(quarantine, unreadable_workbooks(sheets))
+    Store(spark, root).save(inbox.bad_workbooks(layout), unreadable_workbooks(sheets))
     return bind_columns(sheets, layout).select("file_path", "sheet_row", "batch_dt", *layout.columns)
 
 

@@ -13,7 +13,6 @@ from cardwarden.model import (
     BLACKLIST_DROPS,
     DIMENSIONS,
     FACTS,
-    MARK_OWNER,
     MARKS,
     REPORT,
     TERMINALS,
@@ -31,8 +30,8 @@ from cardwarden.plans.warehouse.loader import (
 )
 from cardwarden.session import run_together
 from cardwarden.sources.deliveries import Deliveries
-from cardwarden.sources.frames import empty_frame
-from cardwarden.sources.mark_table import raise_marks
+from cardwarden.sources.frames import constant_frame
+from cardwarden.sources.mark_table import raise_marks, read_mark
 from cardwarden.sources.store import Snapshot, Store
 
 MARK_LOG = Table("mark_log", "batch_dt date, table_name string, last_update_dt timestamp_ntz")
@@ -147,18 +146,17 @@ def daily_run_atomic_commit(
         .groupBy("table_name")
         .pivot("moment", list(seen))
         .sum("row_count")
-        .withColumn("loaded_through", F.lit(warehouse.loaded_through()).cast("date"))
+        .withColumn("loaded_through", day_literal(warehouse.loaded_through()))
     )
 
 
 def load_marks_advance(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Load the pending days, and return a log of the six high-water marks after each day."""
     deliveries, warehouse = Deliveries(spark, data_dir), Warehouse(spark, root, report=None)
-    log = empty_frame(spark, MARK_LOG)
+    log = []
     for day in warehouse.pending_days(deliveries):
-        marks = warehouse.run_day(deliveries.inputs(day)).read(MARKS)
-        own = marks.where(F.col("schema_name") == MARK_OWNER)
-        log = log.union(own.select(day_literal(day), "table_name", "last_update_dt"))
+        state = warehouse.run_day(deliveries.inputs(day))
+        log += [(day, table.name, read_mark(state, table.name)) for table in MARKED_TABLES]
     draft = warehouse.store.begin()
-    draft.append(MARK_LOG, log)
+    draft.append(MARK_LOG, constant_frame(spark, MARK_LOG, log))
     return draft.commit().read(MARK_LOG)

@@ -56,7 +56,8 @@ def _run_day(
         bind_columns(inbox.of_kind(sheets, layout), layout).select(*layout.columns)
         for layout in (TERMINAL_FILE, BLACKLIST_FILE)
     )
-    lines = read_delimited(spark, f"{inbox_dir}/{text_file}", TRANSACTION_FILE)
+    parsed = read_delimited(spark, f"{inbox_dir}/{text_file}", TRANSACTION_FILE)
+    lines = materialize(parsed, "lines")
     transactions = lines.where("misshapen_line is null").drop("misshapen_line")
     misshapen = lines.where("misshapen_line is not null").select(
         F.lit(text_file).alias("file_path"),

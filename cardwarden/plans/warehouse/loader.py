@@ -96,7 +96,7 @@ class DayLoad:
         self.inputs = inputs
         self.day = inputs.day
         self.legacy_dates = legacy_dates
-        self.reached = dict.fromkeys(table.name for table in MARKED_TABLES)
+        self.reached: dict[str, datetime | None] = {}
 
     def _dated(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("batch_dt", day_literal(self.day))

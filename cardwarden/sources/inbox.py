@@ -20,10 +20,14 @@ BAD_LINES = Table(
     "file_path string, line_number int, line string, reason string, batch_dt date",
     "batch_dt",
 )
-BAD_WORKBOOKS = Table("quarantine_workbooks", "file_path string, batch_dt date, error string")
 TO_ARCHIVE = Table("files_to_archive", "file_path string")
 
 
+def bad_workbooks(layout: Table) -> Table:
+    """Where the unreadable workbooks of one kind are listed."""
+    return Table(f"quarantine_{layout.name}_files", "file_path string, batch_dt date, error string")
+
+
 def discover_drops(files: DataFrame) -> DataFrame:
     """The files named like a drop, with their ``folder``, ``kind`` and, if dated, ``batch_dt``."""
     kinds = " ".join(

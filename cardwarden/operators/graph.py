@@ -8,7 +8,7 @@ to the shared working folder, which keeps plans short and survives lost executor
 import sys
 from collections.abc import Iterator
 from functools import reduce
-from itertools import count
+from itertools import count, cycle, islice
 
 import numpy as np
 import pandas as pd
@@ -178,35 +178,38 @@ def nearest_seeds(
 def spread_scores(
     edges: DataFrame, seeds: DataFrame, steps: int = 10, damping: float = 0.85
 ) -> DataFrame:
-    """Personalised PageRank: each ``node`` with its ``degree`` and its ``score`` after the steps.
+    """Personalised PageRank on a two-sided graph: each ``node``, its ``degree`` and its ``score``.
 
-    The seeds that have an edge share a base score of 1. In every step a node hands the damped part
-    of its score evenly to its neighbours, and the rest returns to the seeds. Edges must be
-    distinct. The steps form one plan, in which Spark shuffles the edges once and reuses them.
+    Edges must be distinct, and no node may occur in both ``a`` and ``b``. The seeds that occur in
+    ``a`` share a base score of 1. In every step a node hands the damped part of its score evenly to
+    its neighbours, and the rest returns to the seeds.
+
+    The score is a weighted sum of where a walk from the seeds stands after each step. That is on
+    one side at a time, so a step follows each edge in one direction only.
     """
-    links = both_directions(edges)
-    hot = find_hot_keys(node=links)
+    hot = find_hot_keys(a=edges, b=edges)
     nodes = materialize(
-        links.groupBy("node")
+        edges.selectExpr("stack(2, a, 'a', b, 'b') as (node, side)")
+        .groupBy("node", "side")
         .agg(F.expr("count(*) as degree"))
-        .join(seeds.selectExpr("node", "true as is_seed").distinct(), "node", "left"),
+        .join(seeds.selectExpr("node", "'a' side", "true is_seed").distinct(), ["node", "side"], "left"),
         "nodes",
     )
-    base = 1 / max(nodes.where("is_seed").count(), 1)
-    scores = nodes.where("is_seed").select("node", F.lit(base).alias("score"))
-    returned = scores.withColumn("score", (1 - damping) * F.col("score"))
-    shares = materialize(
-        spread_join(links, nodes, "node", "neighbour", hot, "inner").select(
-            "node", "neighbour", (damping / F.col("degree")).alias("share")
-        ),
-        "shares",
-    )
-    for _ in range(steps):
-        handed = spread_join(shares, scores, "node", "neighbour", hot, "inner")
-        scores = (
-            handed.selectExpr("neighbour as node", "score * share as score")
-            .union(returned)
-            .groupBy("node")
-            .agg(F.expr("sum(score) as score"))
+    starts = nodes.where("is_seed")
+    walks = [starts.select("node", "degree", F.lit(1 / max(starts.count(), 1)).alias("chance"))]
+    for here, there in islice(cycle(["ab", "ba"]), steps):
+        leaving = walks[-1].selectExpr(f"node as {here}", "chance / degree as chance")
+        arrived = (
+            spread_join(edges, leaving, here, there, hot, "inner")
+            .groupBy(F.col(there).alias("node"))
+            .agg(F.expr("sum(chance) as chance"))
         )
-    return nodes.join(scores, "node", "left").selectExpr("node", "degree", "nvl(score, 0) as score")
+        walks.append(materialize(arrived.join(nodes.select("node", "degree"), "node"), "walk"))
+
+    weights = [(1 - damping) * damping**step for step in range(steps)] + [damping**steps]
+    parts = [walk.select("node", "degree", F.col("chance") * w) for walk, w in zip(walks, weights)]
+    return (
+        reduce(DataFrame.union, parts, nodes.selectExpr("node", "degree", "0D as score"))
+        .groupBy("node", "degree")
+        .agg(F.expr("sum(score) as score"))
+    )

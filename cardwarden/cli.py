@@ -10,9 +10,9 @@ from pathlib import Path
 from cardwarden.catalog import jobs
 from cardwarden.model import ACCOUNTS, CARDS, CLIENTS, MARKS, REPORT
 from cardwarden.plans.inbox.branches import load_inbox
-from cardwarden.plans.warehouse.daily import table_counts
 from cardwarden.plans.warehouse.head_office import IncompleteDayError, run_drops
-from cardwarden.plans.warehouse.loader import EXPORT, REPORT_MODES, Warehouse, export_report
+from cardwarden.plans.warehouse.loader import Warehouse, default_report, literal_report
+from cardwarden.plans.warehouse.stored import EXPORT, export_report, table_counts
 from cardwarden.session import build_session
 from cardwarden.sources.database import Database, DatabaseTable
 from cardwarden.sources.deliveries import Deliveries
@@ -20,6 +20,8 @@ from cardwarden.sources.export import EXPORT_FORMATS
 from cardwarden.sources.store import Store
 from cardwarden.streaming.loads import ingest_drops
 
+REPORT_MODES = {"default": default_report, "literal": literal_report}
+
 
 def _warehouse(args: argparse.Namespace) -> Warehouse:
     if args.legacy_dates and args.mode != "literal":
@@ -54,7 +56,7 @@ def _run(args: argparse.Namespace) -> None:
 def _run_drops(args: argparse.Namespace) -> None:
     """Run the days whose three files wait in a folder, against the live source database."""
     warehouse, settings = _warehouse(args), json.loads(args.database.read_text("utf-8"))
-    database = Database(settings["url"], settings.get("options", {}), settings.get("slice_digits", 1))
+    database = Database(**settings["connection"])
     sources = {
         dimension: DatabaseTable(warehouse.store.spark, database, settings[name], dimension.source)
         for name, dimension in {"cards": CARDS, "accounts": ACCOUNTS, "clients": CLIENTS}.items()

@@ -1,6 +1,6 @@
 """The declared layout of every input and warehouse table."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 # The end date of a version that is still current.
@@ -9,7 +9,10 @@ OPEN_END = "5999-12-31 00:00:00"
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name, its columns as DDL, and the date column by which it is stored."""
+    """A table's name, its columns as DDL, and the date column by which it is stored.
+
+    A day column that is not among the columns only arranges the files; readers do not see it.
+    """
 
     name: str
     schema: str
@@ -91,7 +94,7 @@ class Dimension:
 
     history: Table
     source: Table
-    renames: Mapping[str, str] = field(default_factory=dict, compare=False)
+    renames: dict[str, str] = field(default_factory=dict, compare=False)
 
     @property
     def name(self) -> str:
@@ -111,20 +114,26 @@ class Dimension:
         return {new: old for old, new in self.renames.items()}.get(column, column)
 
 
-TERMINALS = Dimension(
-    Table("dim_terminals", f"{TERMINAL_FILE.schema}, {VALIDITY_SCHEMA}"), TERMINAL_DROPS
-)
+def _history(name: str, columns: str) -> Table:
+    """Versions that can no longer change are stored apart, by the day on which that became so."""
+    return Table(name, f"{columns}, {VALIDITY_SCHEMA}", day_column="settled_dt")
+
+
+# The days of a history that a merge reads and replaces: only the rows without a day.
+UNSETTLED = (None,)
+
+TERMINALS = Dimension(_history("dim_terminals", TERMINAL_FILE.schema), TERMINAL_DROPS)
 CARDS = Dimension(
-    Table("dim_cards", f"card_num string, account_num string, {VALIDITY_SCHEMA}"),
+    _history("dim_cards", "card_num string, account_num string"),
     CARD_SOURCE,
-    {"account": "account_num"},
+    renames={"account": "account_num"},
 )
 ACCOUNTS = Dimension(
-    Table("dim_accounts", f"account_num string, valid_to date, client string, {VALIDITY_SCHEMA}"),
+    _history("dim_accounts", "account_num string, valid_to date, client string"),
     ACCOUNT_SOURCE,
-    {"account": "account_num"},
+    renames={"account": "account_num"},
 )
-CLIENTS = Dimension(Table("dim_clients", f"{_CLIENT}, {VALIDITY_SCHEMA}"), CLIENT_SOURCE)
+CLIENTS = Dimension(_history("dim_clients", _CLIENT), CLIENT_SOURCE)
 
 # The dimensions whose source rows carry audit dates.
 AUDITED_DIMENSIONS = (CARDS, ACCOUNTS, CLIENTS)

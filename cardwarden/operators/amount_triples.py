@@ -45,16 +45,12 @@ def _with_latest_attempt(
         attempts.where(f"ended + 1 < began + {within}")
         .selectExpr("*", f"explode({slots}) as slot")
         .groupBy(*keys, "slot")
-        .agg(
-            F.expr(
-                "sort_array(collect_list(struct(began, last_amt, ended, first_amt)), false) as found"
-            )
-        )
+        .agg(F.expr("collect_list(struct(began, last_amt, ended, first_amt)) as found"))
         .selectExpr(
             *keys,
             f"slot * {width} as slot_start",
             f"""aggregate(
-                found,
+                sort_array(found, false),
                 struct(slice(found, 1, 0) as kept, cast(null as decimal(10,2)) as ceiling),
                 (best, a) -> if(a.last_amt <= best.ceiling, best, struct(
                     concat(best.kept, array(a)) as kept,
@@ -63,6 +59,8 @@ def _with_latest_attempt(
             ) as attempts""",
         )
     )
+    # Joining on the slot's start, not on the number that the lists were grouped by, puts a shuffle
+    # on both sides. Only then can Spark split a slot in which one card has very many probes.
     continued = f"a.ended < second and second - a.began < {within} and a.last_amt > amt"
     return (
         probes.selectExpr("*", f"floor(second / {width}) * {width} as slot_start")

@@ -16,6 +16,11 @@ from cardwarden.operators.skew import spread_join
 Calendar = dict[date, datetime | None]
 
 
+def distinct_days(rows: DataFrame, column: str) -> list[date | None]:
+    """The different days in a column. Their number does not grow with the number of rows."""
+    return [day for (day,) in rows.select(column).distinct().collect()]
+
+
 def _latest(time: Column | None) -> Column:
     return F.max(F.lit(None).cast("timestamp_ntz") if time is None else time).alias("latest")
 

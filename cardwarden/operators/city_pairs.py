@@ -32,6 +32,7 @@ def _uses_with_latest_partner(located: DataFrame, within: int, keys: Sequence[st
     whole = f"over ({in_order} rows between unbounded preceding and unbounded following)"
     so_far = f"over ({in_order} rows unbounded preceding)"
     earlier = f"over ({block} order by second range between unbounded preceding and 1 preceding)"
+    came_from = "if(previous.city != city, previous, null)"
     return (
         in_blocks(uses, within)
         .selectExpr("*", f"min(city) {whole} != max(city) {whole} as travels")
@@ -42,7 +43,7 @@ def _uses_with_latest_partner(located: DataFrame, within: int, keys: Sequence[st
             f"row_number() over ({in_order}) as position",
             f"lag(here) over ({in_order}) as previous",
         )
-        .selectExpr("*", f"last(if(previous.city != city, previous, null), true) {so_far} as origin")
+        .selectExpr("*", f"last({came_from}) ignore nulls {so_far} as origin")
         .selectExpr("*", f"max_by(struct(here, origin), position) {earlier} as before")
         .selectExpr("*", "if(before.here.city != city, before.here, before.origin) as other")
         .selectExpr(
@@ -89,6 +90,7 @@ def with_partner_summary(located: DataFrame, within: int = CITY_LIMIT) -> DataFr
     in_city = f"{block}, city order by moment"
     strictly_earlier = "range between unbounded preceding and 1 preceding"
     before = f"over ({block} order by moment {strictly_earlier})"
+    enter_and_leave = f"stack(2, second, txns, second + {within - 1}, -txns)"
     movements = (
         _uses_with_latest_partner(located, within, ["card_num"])
         .selectExpr("*", f"lag(struct(second, city)) over ({backwards}) as following")
@@ -97,7 +99,7 @@ def with_partner_summary(located: DataFrame, within: int = CITY_LIMIT) -> DataFr
             "min(if(following.city != city, following.second, null))"
             f" over ({backwards} rows unbounded preceding) as moves_on",
         )
-        .selectExpr("*", f"stack(2, second, txns, second + {within - 1}, -txns) as (moment, change)")
+        .selectExpr("*", f"{enter_and_leave} as (moment, change)")
     )
     summaries = (
         movements.selectExpr(

@@ -1,9 +1,11 @@
 """Cardholders' disputes as labels for transactions."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cardwarden.functions.text import parse_id
 from cardwarden.operators.skew import spread_join
+from cardwarden.session import materialize
 
 
 def flag_confirmed(facts: DataFrame, disputes: DataFrame) -> DataFrame:
@@ -14,6 +16,43 @@ def flag_confirmed(facts: DataFrame, disputes: DataFrame) -> DataFrame:
         .distinct()
         .selectExpr("trans_id", "true as confirmed")
     )
-    # Ids are close to unique, so only the facts without one need spreading.
+    # Only copies of a row share an id, and Spark splits such a group without being told of it.
     flagged = spread_join(facts, frauds, "trans_id", "trans_date", hot={"trans_id": {}})
     return flagged.fillna(False, subset="confirmed")
+
+
+def terminals_before_fraud(facts: DataFrame, disputes: DataFrame) -> DataFrame:
+    """The terminals with a *victim*: a card that used it before the card's first confirmed fraud.
+
+    ``expected_victims`` is what the terminal's number of cards would give at the overall rate, and
+    ``excess`` the surplus over that in Poisson standard deviations. A high one suggests a skimmer.
+    """
+    visits = materialize(
+        flag_confirmed(facts.dropna(subset=["card_num", "trans_date"]), disputes)
+        .groupBy("card_num", "terminal")
+        .agg(
+            F.expr("min(trans_date) as first_use_dt"),
+            F.expr("min(if(confirmed, trans_date, null)) as fraud_dt"),
+        ),
+        "visits",
+    )
+    defrauded = (
+        visits.where("fraud_dt is not null")
+        .groupBy("card_num")
+        .agg(F.expr("min(fraud_dt) as defrauded_dt"))
+    )
+    terminals = materialize(
+        spread_join(visits.where("terminal is not null"), defrauded, "card_num", "terminal")
+        .groupBy("terminal")
+        .agg(
+            F.expr("count(*) as card_count"),
+            F.expr("count_if(first_use_dt < defrauded_dt) as victim_count"),
+        ),
+        "terminals",
+    )
+    overall_rate = terminals.selectExpr("sum(victim_count) / sum(card_count)").scalar()
+    return (
+        terminals.where("victim_count > 0")
+        .withColumn("expected_victims", F.col("card_count") * overall_rate)
+        .selectExpr("*", "(victim_count - expected_victims) / sqrt(expected_victims) as excess")
+    )

@@ -85,10 +85,10 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         hot = find_hot_keys(a=edges, b=edges)
         for end in "ab":
             edges = spread_join(edges, groups.toDF(end, f"new_{end}"), end, "a, b", hot, "inner")
-        between = edges.where("new_a != new_b")
-        edges = materialize(
-            between.selectExpr("least(new_a, new_b) a", "greatest(new_a, new_b) b").distinct(), "edges"
+        between = edges.where("new_a != new_b").selectExpr(
+            "least(new_a, new_b) as a", "greatest(new_a, new_b) as b"
         )
+        edges = materialize(between.distinct(), "edges")
         if edges.isEmpty():
             break
 
@@ -117,7 +117,9 @@ def _search_in_memory(links: pd.DataFrame) -> pd.DataFrame:
         np.minimum.at(seed, neighbour[out], seed[node[out]])
         frontier = np.unique(neighbour[out])
     found = distance >= 0
-    return pd.DataFrame({"node": names[found], "distance": distance[found], "seed": names[seed[found]]})
+    return pd.DataFrame(
+        {"node": names[found], "distance": distance[found], "seed": names[seed[found]]}
+    )
 
 
 def _search_by_joins(links: DataFrame) -> DataFrame:
@@ -188,11 +190,12 @@ def spread_scores(
     one side at a time, so a step follows each edge in one direction only.
     """
     hot = find_hot_keys(a=edges, b=edges)
+    marked = seeds.selectExpr("node", "'a' as side", "true as is_seed").distinct()
     nodes = materialize(
         edges.selectExpr("stack(2, a, 'a', b, 'b') as (node, side)")
         .groupBy("node", "side")
         .agg(F.expr("count(*) as degree"))
-        .join(seeds.selectExpr("node", "'a' side", "true is_seed").distinct(), ["node", "side"], "left"),
+        .join(marked, ["node", "side"], "left"),
         "nodes",
     )
     starts = nodes.where("is_seed")

@@ -9,13 +9,20 @@ days and not with the size of the source.
 
 from collections.abc import Callable, Collection, Sequence
 from datetime import date, datetime
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwarden.functions.text import empty_to_null
-from cardwarden.functions.times import OPEN, change_time, moment, time_text
+from cardwarden.functions.times import (
+    OPEN,
+    change_time,
+    day_literal,
+    moment,
+    start_of_day,
+    time_text,
+)
 from cardwarden.model import Dimension
 from cardwarden.operators.calendars import (
     is_after_mark,
@@ -82,7 +89,7 @@ def close_versions(versions: DataFrame, keys: Sequence[str], made: str = "batch_
 def open_versions(changes: DataFrame, dimension: Dimension) -> DataFrame:
     """A live open version per extracted source row, whether or not any attribute changed."""
     return (
-        changes.withColumnsRenamed(dict(dimension.renames))
+        changes.withColumnsRenamed(dimension.renames)
         .withColumn("effective_from", change_time())
         .selectExpr("*", f"{OPEN} as effective_to", "'N' as deleted_flg")
         .selectExpr(*dimension.history.columns)
@@ -97,32 +104,30 @@ def soft_deletes(history: DataFrame, live_keys: DataFrame, key: str, day: date)
 
 
 def merge_changes(
-    history: DataFrame,
-    changes: DataFrame,
-    live_keys: DataFrame,
-    dimension: Dimension,
-    day: date,
-    mark: datetime | None = None,
+    history: DataFrame, changes: DataFrame, live_keys: DataFrame, dimension: Dimension, day: date
 ) -> DataFrame:
-    """Merge one day's extracted rows and deletions into a history.
-
-    All changes lie after ``mark``, so the versions that ended by then are final and skip the
-    shuffle. Merging the same day again changes nothing.
+    """Merge one day's extracted rows and deletions. Merging the day again changes nothing."""
+    live_keys = live_keys.withColumnsRenamed(dimension.renames)
+    in_order_made = [
+        history,
+        open_versions(changes, dimension),
+        soft_deletes(history, live_keys, dimension.key, day),
+    ]
+    versions = [rows.selectExpr("*", f"{made} as made") for made, rows in enumerate(in_order_made)]
+    merged = close_versions(reduce(DataFrame.unionByName, versions), [dimension.key], "made")
+    return merged.drop("made")
+
+
+def settle(history: DataFrame, day: date, mark: datetime | None) -> DataFrame:
+    """Set ``settled_dt`` to the day for the versions that no later merge can change.
+
+    These are the versions that ended by the start of the day and by the mark, after which all new
+    versions start. Merges need only the others, so their cost does not grow with a history's age.
     """
-    live_keys = live_keys.withColumnsRenamed(dict(dimension.renames))
-    final = F.lit(False)
-    if mark is not None:
-        final = (F.col("effective_to") <= moment(mark)) & F.expr(f"effective_to != {OPEN}")
-    versions = (
-        history.where(~final)
-        .selectExpr("*", "0 as made")
-        .unionByName(open_versions(changes, dimension).selectExpr("*", "1 as made"))
-        .unionByName(
-            soft_deletes(history, live_keys, dimension.key, day).selectExpr("*", "2 as made")
-        )
+    horizon = min(start_of_day(day), mark or datetime.min)
+    return history.withColumn(
+        "settled_dt", F.when(F.col("effective_to") <= moment(horizon), day_literal(day))
     )
-    merged = close_versions(versions, [dimension.key], "made").drop("made")
-    return merged.unionByName(history.where(final))
 
 
 def versions_from_audit_dates(copies: DataFrame, dimension: Dimension) -> DataFrame:
@@ -134,7 +139,7 @@ def versions_from_audit_dates(copies: DataFrame, dimension: Dimension) -> DataFr
     by_day = f"partition by {key} order by batch_dt"
     version = F.struct(change_time().alias("effective_from"), *dimension.attributes)
     events = (
-        copies.withColumnsRenamed(dict(dimension.renames))
+        copies.withColumnsRenamed(dimension.renames)
         .withColumn("version", F.when(is_after_mark(change_time()), version))
         .selectExpr(
             key,
@@ -269,8 +274,8 @@ def merge_snapshots(
 
     A day without rows deletes every key. Merging the latest day again changes nothing.
     """
-    calendar = dict.fromkeys([date.min, *days])
-    return _merge_snapshots(history, snapshots, dimension, partial(with_calendar, calendar=calendar))
+    add_dates = partial(with_calendar, calendar=dict.fromkeys([date.min, *days]))
+    return _merge_snapshots(history, snapshots, dimension, add_dates)
 
 
 def merge_sender_snapshots(

@@ -1,7 +1,7 @@
 """A day's fraud report, as corrected and as the legacy system literally computed it."""
 
 from dataclasses import replace
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,11 +30,14 @@ RUN_KEYS = ("card_num", "run_dt")
 _RUN_START = "cast(run_dt as timestamp_ntz)"
 
 
-def report_window(facts: DataFrame, day: date, lookback: int = 0) -> DataFrame:
-    """The facts of a day, and of the ``lookback`` seconds before it."""
-    start = start_of_day(day) - timedelta(seconds=lookback)
+def earliest_step(day: date) -> datetime:
+    """No fact or version before this time can bear on the day's report."""
+    return start_of_day(day) - timedelta(seconds=LOOKBACK)
+
+
+def report_window(facts: DataFrame, start: datetime, end: datetime) -> DataFrame:
     when = F.col("trans_date")
-    return facts.where((when >= moment(start)) & (when < moment(end_of_day(day))))
+    return facts.where((when >= moment(start)) & (when < moment(end)))
 
 
 def hits(judged: DataFrame) -> DataFrame:
@@ -45,8 +48,12 @@ def hits(judged: DataFrame) -> DataFrame:
 
 
 def order_report(report: DataFrame) -> DataFrame:
-    """Oldest event first. The sort is by ranges, so a large day spreads over many files."""
-    return report.orderBy("report_dt", "event_dt")
+    """Oldest event first. The sort is by ranges, so a large day spreads over many files.
+
+    Finding the ranges reads the input twice. Shuffling the few hits first keeps that from repeating
+    the joins over all facts.
+    """
+    return report.selectExpr(*REPORT.columns).hint("rebalance").orderBy("report_dt", "event_dt")
 
 
 def fraud_report(tables: WarehouseTables, day: date) -> DataFrame:
@@ -54,10 +61,10 @@ def fraud_report(tables: WarehouseTables, day: date) -> DataFrame:
 
     Only the day's facts, the hour before them and the versions valid then are shuffled.
     """
-    start = start_of_day(day) - timedelta(seconds=LOOKBACK)
-    relevant = tables.with_histories(lambda history: during(history, start, end_of_day(day)))
-    judged = judge(replace(relevant, facts=report_window(tables.facts, day, LOOKBACK)))
-    return hits(report_window(judged, day)).selectExpr(*REPORT.columns)
+    start, end = earliest_step(day), end_of_day(day)
+    relevant = tables.with_histories(lambda history: during(history, start, end))
+    judged = judge(replace(relevant, facts=report_window(tables.facts, start, end)))
+    return hits(report_window(judged, start_of_day(day), end)).selectExpr(*REPORT.columns)
 
 
 def literal_fraud_report(tables: WarehouseTables, day: date) -> DataFrame:
@@ -72,7 +79,7 @@ def literal_fraud_report(tables: WarehouseTables, day: date) -> DataFrame:
 
 
 def latest_first_steps(tables: WarehouseTables) -> DataFrame:
-    """Per ``run_dt``, the epoch second at which the last pattern of each kind began, on any card."""
+    """Per ``run_dt``, the epoch second in which any card's last pattern of each kind began."""
     located = attach_city(tables.facts, tables.terminals, tables.hot, at=_RUN_START)
     pairs = latest_partners(located, keys=RUN_KEYS).selectExpr("run_dt", "first_second city_second")
     triples = with_latest_triple(tables.facts, keys=RUN_KEYS).selectExpr(

@@ -93,3 +93,17 @@ def spread_join(
         copied.withColumnsRenamed(matched), on if condition is None else on & condition, how
     )
     return joined.drop("_salt", *matched.values())
+
+
+def join_alike(
+    left: DataFrame, right: DataFrame, columns: Sequence[str], how: str, condition: str = "true"
+) -> DataFrame:
+    """Join the rows that agree in all of the columns, null agreeing with null.
+
+    Only copies of one row make such a key hot. Both sides of this join come straight from a
+    shuffle, which is what Spark needs to split an oversized partition by itself.
+    """
+    matched = {column: f"_right_{column}" for column in columns}
+    alike = [f"{mine} <=> {theirs}" for mine, theirs in matched.items()]
+    on = F.expr(" and ".join([*alike, condition]))
+    return left.join(right.withColumnsRenamed(matched), on, how).drop(*matched.values())

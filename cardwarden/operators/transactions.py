@@ -14,6 +14,9 @@ _FAULTS = {
 }
 _TEXT_FIELDS = ("card_num", "oper_type", "oper_result", "terminal")
 
+# Of two facts with one id, the one that is greater in this order counts as the later.
+_DELIVERY = "struct(batch_dt, trans_date, amt, oper_result, card_num, oper_type, terminal)"
+
 # SQL over the flags: whether any is set, and the names of those that are.
 MALFORMED = f"({' or '.join(_FAULTS)})"
 FAULT_NAMES = "concat_ws(',', {})".format(", ".join(f"if({f}, '{f}', null)" for f in _FAULTS))
@@ -56,13 +59,40 @@ def latest_per_id(facts: DataFrame) -> DataFrame:
     Ties go to the greatest values, so the result depends neither on the order of the rows nor on
     how often they were merged.
     """
-    preference = "batch_dt, trans_date, amt, oper_result, card_num, oper_type, terminal"
     return (
         facts.where("trans_id is not null")
         .groupBy("trans_id")
         .agg(
-            F.expr(f"max(struct({preference})) as winner"),
+            F.expr(f"max({_DELIVERY}) as winner"),
             F.expr("min(first_batch_dt) as first_batch_dt"),
         )
         .selectExpr("trans_id", "winner.*", "first_batch_dt")
     )
+
+
+def corrections(facts: DataFrame) -> DataFrame:
+    """One row per id that came in several variants, comparing the first with the newest."""
+    changed = ", ".join(
+        f"if(first.{column} is distinct from newest.{column}, '{column}', null)"
+        for column in FACT_COLUMNS[1:]
+    )
+    return (
+        facts.where("trans_id is not null")
+        .groupBy(*FACT_COLUMNS)
+        .agg(F.expr("min(batch_dt) as batch_dt"))
+        .groupBy("trans_id")
+        .agg(
+            F.expr("count(*) as variants"),
+            F.expr(f"min({_DELIVERY}) as first"),
+            F.expr(f"max({_DELIVERY}) as newest"),
+        )
+        .where("variants > 1")
+        .selectExpr(
+            "trans_id",
+            "variants",
+            "first.batch_dt as first_batch_dt",
+            "newest.batch_dt as corrected_batch_dt",
+            f"concat_ws(',', {changed}) as changed_columns",
+            "newest.amt - first.amt as amt_change",
+        )
+    )

@@ -16,7 +16,8 @@ SELECT
     ) AS event_types,
     sum(turnover)::DECIMAL(20, 2) AS success_amt
 FROM (
-    SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY card_num ORDER BY trans_date) AS pauses
+    SELECT *,
+        count(*) FILTER (after_pause) OVER (PARTITION BY card_num ORDER BY trans_date) AS pauses
     FROM hits
 )
 GROUP BY card_num, pauses

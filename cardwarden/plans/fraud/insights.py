@@ -1,163 +1,53 @@
-"""What the hits add up to, for risk managers and investigators."""
+"""Analyses of all delivered days, judged with hindsight."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwarden.functions.measures import SUCCEEDED, count_where, money_total
-from cardwarden.functions.times import HOUR, day_literal, day_of, time_slot
+from cardwarden.functions.times import day_literal
 from cardwarden.model import CARDS, DISPUTES
-from cardwarden.operators.disputes import flag_confirmed
-from cardwarden.operators.report import hits
-from cardwarden.operators.rules import HIT_COLUMNS
+from cardwarden.operators import insights
+from cardwarden.operators.disputes import terminals_before_fraud
 from cardwarden.operators.temporal import join_as_of
 from cardwarden.plans.warehouse.bulk import HOLDER_LINKS, BulkLoad
 from cardwarden.plans.warehouse.histories import live_holders
 
-HIT = "event_type is not null"
-
 
 def fraud_rate_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turnover and share of hits by day and city, with daily and overall totals."""
-    by_city = (
-        BulkLoad(spark, data_dir)
-        .judged()
-        .where("trans_date is not null")
-        .groupBy(day_of("trans_date").alias("txn_day"), "city")
-        .agg(
-            F.expr("count(*) as txns"),
-            count_where(HIT).alias("hits"),
-            money_total(where=SUCCEEDED).alias("turnover"),
-            money_total(where=f"{SUCCEEDED} and {HIT}").alias("hit_turnover"),
-        )
-    )
-    grain = "case grouping_id() when 0 then 'CITY' when 1 then 'DAY' else 'ALL' end"
-    totals = by_city.rollup("txn_day", "city").agg(
-        F.expr(f"{grain} as grain"),
-        F.expr("sum(txns) as txn_count"),
-        F.expr("sum(hits) as hit_count"),
-        money_total("turnover").alias("success_amt"),
-        money_total("hit_turnover").alias("hit_success_amt"),
-    )
-    return totals.selectExpr("grain", "* except (grain)", "hit_count / txn_count as hit_rate")
+    return insights.rates_by_day_and_city(BulkLoad(spark, data_dir).judged())
 
 
 def rule_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each combination of rules fires, and so what the order of priority hides."""
-    return (
-        BulkLoad(spark, data_dir)
-        .judged()
-        .groupBy(*HIT_COLUMNS.values(), "event_type")
-        .agg(F.expr("count(*) as txn_count"), F.expr("count(distinct card_num) as card_count"))
-    )
+    return insights.rule_combinations(BulkLoad(spark, data_dir).judged())
 
 
 def rule_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision and recall of each rule, and of all together, against confirmed disputes."""
     bulk = BulkLoad(spark, data_dir)
-    labelled = flag_confirmed(bulk.judged(), bulk.delivered(DISPUTES))
-    counts = ", ".join(
-        f"struct('{code}', count_if({flag}), count_if(confirmed and {flag}))"
-        for code, flag in (HIT_COLUMNS | {"ANY": HIT}).items()
-    )
-    return (
-        labelled.selectExpr(f"array({counts}) as counts", "count_if(confirmed) as frauds")
-        .selectExpr("inline(counts) as (event_type, hit_count, confirmed_hits)", "frauds")
-        .selectExpr(
-            "* except (frauds)",
-            "try_divide(confirmed_hits, hit_count) as precision_rate",
-            "try_divide(confirmed_hits, frauds) as recall_rate",
-        )
-    )
+    return insights.precision_and_recall(bulk.judged(), bulk.delivered(DISPUTES))
 
 
 def repeat_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The passports reported on several days, with their longest run of consecutive days."""
-    # In a sorted list of days, a day minus its position is the same throughout a run.
-    runs = "transform(days, (day, position) -> day - position)"
-    return (
-        hits(BulkLoad(spark, data_dir).judged())
-        .where("passport is not null")
-        .groupBy("passport")
-        .agg(
-            F.expr("count(*) as hit_count"),
-            F.expr("sort_array(collect_set(report_dt)) as days"),
-            F.expr("count(distinct card_num) as card_count"),
-            F.expr("bigint(size(collect_set(event_type))) as rule_count"),
-            F.expr("min(event_dt) as first_event_dt"),
-            F.expr("max(event_dt) as last_event_dt"),
-        )
-        .where("size(days) >= 2")
-        .selectExpr("*", f"{runs} as runs")
-        .selectExpr(
-            "passport",
-            "hit_count",
-            "bigint(size(days)) as report_days",
-            "card_count",
-            "rule_count",
-            "first_event_dt",
-            "last_event_dt",
-            "array_max(transform(runs, (run, position) -> position + 2 - array_position(runs, run)))"
-            " as longest_streak",
-        )
-    )
+    return insights.recurring_passports(BulkLoad(spark, data_dir).judged())
 
 
 def riskiest_terminals(spark: SparkSession, data_dir: str, per_city: int = 10) -> DataFrame:
-    """Rank the terminals with the most hits in each city.
-
-    Spark keeps only each task's best per city before the shuffle, so a large city is no burden.
-    """
-    ranking = "partition by city order by hit_count desc, txn_count, terminal"
-    return (
-        BulkLoad(spark, data_dir)
-        .judged()
-        .where("city is not null")
-        .groupBy("city", "terminal")
-        .agg(
-            F.expr("count(*) as txn_count"),
-            count_where(HIT).alias("hit_count"),
-            F.expr(f"count(distinct if({HIT}, card_num, null)) as hit_cards"),
-        )
-        .where("hit_count > 0")
-        .selectExpr("city", f"row_number() over ({ranking}) as city_rank", "* except (city)")
-        .where(F.col("city_rank") <= per_city)
-    )
+    """Rank the terminals with the most hits in each city."""
+    return insights.rank_terminals(BulkLoad(spark, data_dir).judged(), per_city)
 
 
-def bundle_cases(reported: DataFrame, gap: int = HOUR) -> DataFrame:
-    """Bundle each card's hits into cases that end after ``gap`` seconds without a hit.
-
-    Hits within one slot of that length cannot lie a gap apart. They are merged first, so only one
-    row per card and slot is put in order, however many hits the card has.
-    """
-    in_order = "partition by card_num order by slot"
-    quiet = f"opened_dt - lag(closed_dt) over ({in_order}) >= interval {gap} seconds"
-    bursts = reported.groupBy("card_num", time_slot("event_dt", gap).alias("slot")).agg(
-        F.expr("min(event_dt) as opened_dt"),
-        F.expr("max(event_dt) as closed_dt"),
-        F.expr("count(*) as hits"),
-        money_total(where=SUCCEEDED).alias("turnover"),
-        *[F.expr(f"any(event_type = '{code}') as {flag}") for code, flag in HIT_COLUMNS.items()],
-    )
-    codes = ", ".join(f"if(any({flag}), '{code}', null)" for code, flag in HIT_COLUMNS.items())
-    return (
-        bursts.selectExpr("*", f"{quiet} as starts_case")
-        .selectExpr("*", f"count_if(starts_case) over ({in_order}) as case_number")
-        .groupBy("card_num", "case_number")
-        .agg(
-            F.expr("min(opened_dt) as opened_dt"),
-            F.expr("max(closed_dt) as closed_dt"),
-            F.expr("sum(hits) as hit_count"),
-            F.expr(f"concat_ws(',', {codes}) as event_types"),
-            money_total("turnover").alias("success_amt"),
-        )
-        .drop("case_number")
-    )
+def fraud_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One item for investigators per burst of hits on a card, until an hour passes without one."""
+    return insights.bundle_cases(BulkLoad(spark, data_dir).judged())
 
 
-def fraud_cases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One item for investigators per burst of hits on a card."""
-    return bundle_cases(hits(BulkLoad(spark, data_dir).judged()))
+def common_points_of_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find where card data may be stolen: terminals that many cards used before being defrauded."""
+    bulk = BulkLoad(spark, data_dir)
+    return terminals_before_fraud(bulk.facts, bulk.delivered(DISPUTES))
 
 
 def blacklist_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,7 +56,7 @@ def blacklist_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     listed = bulk.holders().where("listed_dt is not null")
     since = "cast(trans_date as date) >= listed_dt"
     return (
-        join_as_of(bulk.facts, listed, "card_num", bulk.hot_keys(*HOLDER_LINKS))
+        join_as_of(bulk.facts, listed, "card_num", bulk.prepare_joins(*HOLDER_LINKS))
         .where("listed_dt is not null")
         .groupBy("passport_num", "listed_dt")
         .agg(

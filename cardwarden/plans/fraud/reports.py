@@ -1,15 +1,17 @@
 """Building, rebuilding, exporting and comparing the cumulative fraud report."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwarden.model import REPORT, TERMINAL_DROPS, Table
+from cardwarden.operators.calendars import distinct_days
 from cardwarden.operators.report import fraud_report, hits
 from cardwarden.operators.rules import with_labels
+from cardwarden.operators.skew import join_alike
 from cardwarden.plans.warehouse.bulk import BulkLoad
-from cardwarden.plans.warehouse.loader import EXPORT, export_report, store_report
+from cardwarden.plans.warehouse.stored import EXPORT, export_report, store_report
 from cardwarden.sources.export import read_text_export, read_workbook_export
 from cardwarden.sources.store import Store
 
@@ -41,14 +43,25 @@ def fraud_report_daily(
 
 
 def fraud_report_backfill(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Rebuild the report of all days with hindsight, late transactions included."""
-    return Store(spark, root).save(BACKFILL, hits(BulkLoad(spark, data_dir).judged()))
+    """Rebuild the report with hindsight, late transactions included, and return its rows.
+
+    Every stored day for which a transaction was delivered is replaced, even if it has no hit left.
+    """
+    bulk, draft = BulkLoad(spark, data_dir), Store(spark, root).begin()
+    if draft.has(BACKFILL):
+        rebuilt = bulk.facts.selectExpr("cast(trans_date as date) + 1 as report_dt")
+        draft.forget_days(BACKFILL, distinct_days(rebuilt, "report_dt"))
+    stored = draft.append(BACKFILL, hits(bulk.judged()))
+    draft.commit()
+    return stored
 
 
 def fraud_report_literal(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Reproduce every day's legacy report, quirks included, for parity during a migration."""
-    draft = Store(spark, root).begin()
-    draft.replace_days(LITERAL_REPORT, with_labels(BulkLoad(spark, data_dir).literal_report()))
+    bulk, draft = BulkLoad(spark, data_dir), Store(spark, root).begin()
+    report = with_labels(bulk.literal_report())
+    report_days = [day + timedelta(days=1) for day in bulk.calendar(TERMINAL_DROPS)]
+    draft.replace_days(LITERAL_REPORT, report, report_days)
     return draft.commit().read(LITERAL_REPORT)
 
 
@@ -80,12 +93,11 @@ def report_restatement(spark: SparkSession, data_dir: str, root: str | None = No
     restated = hits(bulk.judged()).selectExpr(*judged_on, "event_type as restated_type")
     changed = (
         published.unionByName(restated, allowMissingColumns=True)
-        .groupBy(F.struct(*judged_on).alias("judged_on"))
-        .agg(F.expr("max(published_type) published_type"), F.expr("max(restated_type) restated_type"))
+        .groupBy(*judged_on)
+        .agg(*[F.max(label).alias(label) for label in ("published_type", "restated_type")])
         .where("published_type is distinct from restated_type")
     )
-    facts = bulk.facts.withColumn("judged_on", F.struct(*judged_on))
-    return Store(spark, root).save(CORRECTIONS, facts.join(changed, "judged_on"))
+    return Store(spark, root).save(CORRECTIONS, join_alike(bulk.facts, changed, judged_on, "inner"))
 
 
 def report_mode_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ TRANSACTION = ("trans_id", "trans_date", "card_num")
 def transactions_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transaction with the account and client that its card had at that moment."""
     bulk = BulkLoad(spark, data_dir)
-    hot = bulk.prepare(AUDITED_DIMENSIONS, ["card_num", "account_num", "client"])
+    hot = bulk.prepare_joins("card_num", "account_num", "client")
     timeline = holder_timeline(*map(bulk.history, AUDITED_DIMENSIONS), hot)
     holder = ("account_num", "valid_to", "client", "passport", "passport_valid_to", "fio", "phone")
     return enrich_transactions(bulk.facts, timeline, hot).selectExpr(*TRANSACTION, *holder)
@@ -28,7 +28,7 @@ def transactions_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_passport(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions made with a passport that was blacklisted or had expired by that day."""
     bulk = BulkLoad(spark, data_dir)
-    enriched = enrich_transactions(bulk.facts, bulk.holders(), bulk.hot_keys(*HOLDER_LINKS))
+    enriched = enrich_transactions(bulk.facts, bulk.holders(), bulk.prepare_joins(*HOLDER_LINKS))
     flagged = flag_passport(enriched).where("passport_hit")
     return flagged.selectExpr(*TRANSACTION, "passport", "blacklisted", "expired")
 
@@ -36,7 +36,7 @@ def rule_passport(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions made on an account whose contract had ended, and by how many days."""
     bulk = BulkLoad(spark, data_dir)
-    hot = bulk.prepare([CARDS, ACCOUNTS], ["card_num", "account_num"])
+    hot = bulk.prepare_joins("card_num", "account_num")
     timeline = holder_timeline(bulk.history(CARDS), bulk.history(ACCOUNTS), hot=hot)
     return (
         flag_contract(join_as_of(bulk.facts, timeline, "card_num", hot))

@@ -35,12 +35,12 @@ from cardwarden.sources.workbooks import bind_columns
 _DAY = ["folder", "batch_dt"]
 
 
-def _per_branch(table: Table) -> Table:
-    return Table(f"branch_{table.name}", f"folder string, {table.schema}", table.day_column)
+def _per_branch(table: Table, day_column: str | None = None) -> Table:
+    return Table(f"branch_{table.name}", f"folder string, {table.schema}", day_column)
 
 
-BRANCH_FACTS = _per_branch(FACTS)
-BRANCH_BLACKLIST = _per_branch(BLACKLIST)
+BRANCH_FACTS = _per_branch(FACTS, "batch_dt")
+BRANCH_BLACKLIST = _per_branch(BLACKLIST, "batch_dt")
 BRANCH_TERMINALS = _per_branch(TERMINALS.history)
 BRANCH_MARKS = Table("branch_load_marks", MARKS.schema)
 LOAD_LOG = Table(
@@ -112,14 +112,13 @@ def _load_days(draft: Draft, drops: DataFrame, sheets: DataFrame, due: DataFrame
         for layout in (TERMINAL_FILE, BLACKLIST_FILE)
     )
     stored = draft.read(BRANCH_TERMINALS)
+    merged = merge_sender_snapshots(stored, snapshots, TERMINALS, due, "folder")
     facts, entries, terminals, *_ = run_together(
         draft.spark,
         [
             lambda: draft.append(BRANCH_FACTS, inbox.facts_in(lines)),
             lambda: draft.append(BRANCH_BLACKLIST, _new_blacklist_entries(listed, marks)),
-            lambda: draft.replace(
-                BRANCH_TERMINALS, merge_sender_snapshots(stored, snapshots, TERMINALS, due, "folder")
-            ),
+            lambda: draft.replace(BRANCH_TERMINALS, merged),
             lambda: draft.append(inbox.BAD_LINES, inbox.bad_lines(lines)),
             lambda: draft.replace(inbox.TO_ARCHIVE, drops),
         ],
@@ -166,7 +165,7 @@ def load_inbox(store: Store, inbox_dir: str, archive_dir: str) -> DataFrame:
 
 
 def inbox_to_warehouse(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Unpack a table of inbox files into folders, then load and archive them; see ``load_inbox``."""
+    """Unpack a table of inbox files into folders, then load and archive each branch's days."""
     site = work_folder(spark, "inbox")
     write_files(read_table(spark, data_dir, INBOX_FILES), site)
     store = Store(spark, root)

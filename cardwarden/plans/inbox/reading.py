@@ -44,7 +44,8 @@ def _read_workbooks(
     workbooks = inbox.of_kind(_drops(spark, data_dir), layout)
     sheets = materialize(inbox.decode_sheets(workbooks), "sheets")
     Store(spark, root).save(inbox.bad_workbooks(layout), unreadable_workbooks(sheets))
-    return bind_columns(sheets, layout).select("file_path", "sheet_row", "batch_dt", *layout.columns)
+    rows = bind_columns(sheets, layout)
+    return rows.select("file_path", "sheet_row", "batch_dt", *layout.columns)
 
 
 def inbox_terminals_read(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -46,17 +46,20 @@ def linked_client_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         clients.select("client_id")
         .distinct()
         .join(spread_join(members, groups, "component", "client_id"), "client_id", "left")
-        .selectExpr("client_id", "nvl(group_id, client_id) group_id", "nvl(group_size, 1) group_size")
+        .selectExpr(
+            "client_id",
+            "coalesce(group_id, client_id) as group_id",
+            "coalesce(group_size, 1) as group_size",
+        )
     )
 
 
 def blacklist_link_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the shared phones or passports between each client and the nearest blacklisted one."""
     clients = read_table(spark, data_dir, CLIENT_SOURCE)
-    passports = read_table(spark, data_dir, BLACKLIST_DROPS).where("passport_num != ''")
-    listed = spread_join(
-        clients, passports.select("passport_num").distinct(), "passport_num", "client_id", how="semi"
-    )
+    blacklist = read_table(spark, data_dir, BLACKLIST_DROPS).where("passport_num != ''")
+    passports = blacklist.select("passport_num").distinct()
+    listed = spread_join(clients, passports, "passport_num", "client_id", how="left_semi")
     seeds = listed.selectExpr(f"{_CLIENT_NODE} as node").distinct()
     # A link between two clients is two edges, with the shared value between them.
     return (

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from cardwarden.functions.measures import REJECTED
 from cardwarden.functions.times import day_literal
-from cardwarden.model import DISPUTES, TERMINALS, TXN_DROPS
+from cardwarden.model import DISPUTES, TXN_DROPS
 from cardwarden.operators.disputes import flag_confirmed
 from cardwarden.operators.habits import with_habits
 from cardwarden.operators.lookback import with_velocity
-from cardwarden.operators.skew import HotKeys
+from cardwarden.operators.skew import HotKeys, find_hot_keys
 from cardwarden.plans.warehouse.bulk import BulkLoad
-from cardwarden.session import materialize
+from cardwarden.session import materialize, run_together
 from cardwarden.sources.store import Store
 
 FRAUD_MODEL = "fraud_model"
@@ -75,16 +75,20 @@ def score_transactions(model: LogisticRegressionModel, described: DataFrame) ->
 def fraud_score_model(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Learn from the disputes on earlier batches, save the model, and score the latest batch."""
     bulk, draft = BulkLoad(spark, data_dir), Store(spark, root).begin()
-    hot = bulk.prepare([TERMINALS], ["card_num", "terminal"], TXN_DROPS)
+    hot = find_hot_keys(card_num=bulk.delivered(TXN_DROPS))
     located, disputes = materialize(bulk.located(), "located"), bulk.delivered(DISPUTES)
     is_latest = F.col("batch_dt") == day_literal(bulk.last_day(TXN_DROPS))
 
-    earlier = flag_confirmed(with_signals(located.where(~is_latest), hot), disputes)
-    train_fraud_model(earlier).save(draft.new_folder(FRAUD_MODEL))
-    model = LogisticRegressionModel.load(draft.commit().location(FRAUD_MODEL))
+    def train() -> None:
+        earlier = flag_confirmed(with_signals(located.where(~is_latest), hot), disputes)
+        train_fraud_model(earlier).save(draft.new_folder(FRAUD_MODEL))
+
+    def describe_latest() -> DataFrame:
+        return materialize(with_signals(located, hot).where(is_latest), "latest")
 
-    scored = score_transactions(model, with_signals(located, hot).where(is_latest))
-    return flag_confirmed(scored, disputes).selectExpr(
+    _, latest = run_together(spark, [train, describe_latest])
+    model = LogisticRegressionModel.load(draft.commit().location(FRAUD_MODEL))
+    return flag_confirmed(score_transactions(model, latest), disputes).selectExpr(
         "trans_id", "trans_date", "card_num", "confirmed", "score"
     )
 
@@ -102,7 +106,7 @@ def transaction_anomaly_scores(
     judged = materialize(bulk.judged().selectExpr(*shown, "event_type"), "judged")
     ranking = f"partition by batch_dt order by anomaly_score desc, {', '.join(shown[1:])}"
     return (
-        with_habits(judged, bulk.hot_keys("card_num"))
+        with_habits(judged)
         .where("event_type is null and card_num is not null")
         .selectExpr("*", "pow(amount_z, 2) / 2 as amount_surprise")
         .selectExpr(

@@ -27,7 +27,7 @@ def approx_active_cards(spark: SparkSession, data_dir: str, root: str | None = N
     cumulative figures are unions of the stored sketches.
     """
     bulk, draft = BulkLoad(spark, data_dir), Store(spark, root).begin()
-    hot = bulk.prepare([TERMINALS], ["terminal"])
+    hot = bulk.prepare_joins("terminal")
     new_facts = bulk.facts.where(~F.col("batch_dt").isin(draft.days(CARD_SKETCHES)))
     sketches = (
         attach_city(new_facts, bulk.history(TERMINALS), hot)
@@ -85,8 +85,7 @@ def approx_heavy_keys(spark: SparkSession, data_dir: str, share: float = 0.003)
             F.expr(f"approx_top_k_combine(sketch, {TRACKED_VALUES}) as sketch"),
             F.expr("sum(total_count) as total_count"),
         )
-        .selectExpr(
-            "batch_dt", "key_type", f"inline({frequent}) as (key_value, approx_count)", "total_count"
-        )
+        .selectExpr("batch_dt", "key_type", f"inline({frequent})", "total_count")
+        .withColumnsRenamed({"item": "key_value", "count": "approx_count"})
         .where(F.col("approx_count") >= share * F.col("total_count"))
     )

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from cardwarden.functions.measures import count_where, money_total
 from cardwarden.functions.times import BEGINNING, OPEN
-from cardwarden.model import ACCOUNTS, CARDS, CLIENTS, DIMENSIONS, TERMINALS, TXN_DROPS, Dimension
+from cardwarden.model import ACCOUNTS, CARDS, CLIENTS, TERMINALS, TXN_DROPS, Dimension
 from cardwarden.operators.temporal import PERIOD, from_the_beginning, join_as_of, overlay
-from cardwarden.operators.transactions import MALFORMED, check_transactions
+from cardwarden.operators.transactions import MALFORMED, check_transactions, corrections
 from cardwarden.plans.warehouse.bulk import BulkLoad
 from cardwarden.sources.deliveries import read_table
 
@@ -41,6 +41,11 @@ def batch_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def transaction_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the transactions that were sent again with other values, and what changed in them."""
+    return corrections(BulkLoad(spark, data_dir).facts)
+
+
 def _link_states(bulk: BulkLoad, dimension: Dimension, link: str, *onward: str) -> DataFrame:
     """A history over all of time, keyed by the referring column, with its ``<link>_state``."""
     covered = from_the_beginning(bulk.history(dimension), dimension.key)
@@ -57,15 +62,16 @@ def reference_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     checked only where the link before it found a version.
     """
     bulk = BulkLoad(spark, data_dir)
-    hot = bulk.prepare(DIMENSIONS, ["terminal", "card_num", "account_num", "client"])
+    hot = bulk.prepare_joins("terminal", "card_num", "account_num", "client")
     accounts = _link_states(bulk, ACCOUNTS, "account_num", "client")
     owners = overlay(accounts, _link_states(bulk, CLIENTS, "client"), "client", hot)
-    cards = overlay(_link_states(bulk, CARDS, "card_num", "account_num"), owners, "account_num", hot)
+    cards = _link_states(bulk, CARDS, "card_num", "account_num")
+    holders = overlay(cards, owners, "account_num", hot)
 
     # A time at which no version can be valid is looked up before the key's first version.
     at = f"if(trans_date < {OPEN}, trans_date, {BEGINNING})"
     linked = join_as_of(bulk.facts, _link_states(bulk, TERMINALS, "terminal"), "terminal", hot, at)
-    linked = join_as_of(linked, cards, "card_num", hot, at)
+    linked = join_as_of(linked, holders, "card_num", hot, at)
 
     def check(name: str, link: str, after: str | None = None) -> str:
         status = f"if({link} is null, 'NO_KEY', coalesce({link}_state, 'UNKNOWN'))"

@@ -33,7 +33,7 @@ def missed_source_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     bulk = BulkLoad(spark, data_dir)
 
     def missed(dimension: Dimension) -> DataFrame:
-        copies = bulk.dated(dimension.source).withColumnsRenamed(dict(dimension.renames))
+        copies = bulk.dated(dimension.source).withColumnsRenamed(dimension.renames)
         return (
             snapshot_changes(copies, [dimension.key], dimension.attributes)
             .where(F.expr("change_type != 'REMOVED'") & ~is_after_mark(change_time()))

@@ -1,14 +1,15 @@
 """The warehouse after all delivered days, derived in one pass instead of day by day."""
 
-from collections.abc import Callable, Sequence
-from datetime import date
+from collections.abc import Callable
+from datetime import date, datetime
 from functools import cached_property, partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwarden.functions.text import empty_to_null
-from cardwarden.functions.times import change_time, day_literal, midnight
+from cardwarden.functions.times import change_time, day_literal, end_of_day, midnight
 from cardwarden.model import (
     ACCOUNTS,
     AUDITED_DIMENSIONS,
@@ -24,7 +25,13 @@ from cardwarden.model import (
     Table,
 )
 from cardwarden.operators import history
-from cardwarden.operators.calendars import Calendar, is_after_mark, read_calendar, with_calendar
+from cardwarden.operators.calendars import (
+    Calendar,
+    final_mark,
+    is_after_mark,
+    read_calendar,
+    with_calendar,
+)
 from cardwarden.operators.enrichment import attach_city, flag_listed, holder_timeline
 from cardwarden.operators.report import LOOKBACK, RUN_KEYS, hits, judge_literally
 from cardwarden.operators.rules import WarehouseTables, judge
@@ -33,13 +40,22 @@ from cardwarden.operators.transactions import type_transactions
 from cardwarden.session import run_together
 from cardwarden.sources.deliveries import DAILY_TABLES, SOURCE_TABLES, read_table
 
-# Each column by which one table refers to another, with the delivery and the column it comes from.
+
+class _Link(NamedTuple):
+    """A reference from one delivery's column to another delivery."""
+
+    origin: Table
+    column: str
+    target: Table
+
+
+# The links, each under the name of the key on which it is joined.
 _LINKS = {
-    "terminal": (TXN_DROPS, "terminal"),
-    "card_num": (TXN_DROPS, "card_num"),
-    "account_num": (CARDS.source, "account"),
-    "client": (ACCOUNTS.source, "client"),
-    "passport_num": (CLIENTS.source, "passport_num"),
+    "terminal": _Link(TXN_DROPS, "terminal", TERMINALS.source),
+    "card_num": _Link(TXN_DROPS, "card_num", CARDS.source),
+    "account_num": _Link(CARDS.source, "account", ACCOUNTS.source),
+    "client": _Link(ACCOUNTS.source, "client", CLIENTS.source),
+    "passport_num": _Link(CLIENTS.source, "passport_num", BLACKLIST_DROPS),
 }
 HOLDER_LINKS = ("card_num", "account_num", "client", "passport_num")
 
@@ -87,22 +103,31 @@ class BulkLoad:
         """A delivery's rows with ``next_batch_dt`` and ``mark_dt``."""
         return with_calendar(self.delivered(table), self.calendar(table))
 
-    def hot_keys(self, *links: str) -> HotKeys:
-        """The hot values of the links, sampled from the deliveries as the cheapest to scan."""
-        samples = {
-            link: self.delivered(table).selectExpr(f"{column} as {link}")
-            for link, (table, column) in _LINKS.items()
-            if link in links and link not in self._hot
+    def marks(self) -> dict[str, datetime | None]:
+        """The marks of the blacklist and of the four histories after the last day."""
+        last_snapshot = self.last_day(TERMINAL_DROPS)
+        return {
+            BLACKLIST.name: final_mark(self.calendar(BLACKLIST_DROPS)),
+            TERMINALS.name: last_snapshot and end_of_day(last_snapshot),
+            **{dim.name: final_mark(self.calendar(dim.source)) for dim in AUDITED_DIMENSIONS},
         }
-        if samples:
-            self._hot.update(find_hot_keys(**samples))
-        return self._hot
 
-    def prepare(self, dimensions: Sequence[Dimension], links: Sequence[str], *more: Table) -> HotKeys:
-        """Run the small jobs that precede a plan side by side, and return the links' hot keys."""
-        steps = [partial(self.versions, dimension) for dimension in dimensions]
-        steps += [partial(self.calendar, table) for table in more]
-        return run_together(self.spark, [partial(self.hot_keys, *links), *steps])[0]
+    def prepare_joins(self, *keys: str) -> HotKeys:
+        """Return the hot values of the join keys, sampled from the deliveries as they are.
+
+        The calendars of the joined tables are read at the same time, as each is a small job too.
+        """
+        if links := {key: _LINKS[key] for key in keys if key not in self._hot}:
+            samples = {
+                key: self.delivered(link.origin).selectExpr(f"{link.column} as {key}")
+                for key, link in links.items()
+            }
+            joined = {table for link in links.values() for table in (link.origin, link.target)}
+            steps = [partial(self.versions, dim) for dim in DIMENSIONS if dim.source in joined]
+            steps += [partial(self.calendar, table) for table in joined & {BLACKLIST_DROPS}]
+            hot, *_ = run_together(self.spark, [partial(find_hot_keys, **samples), *steps])
+            self._hot.update(hot)
+        return self._hot
 
     @cached_property
     def facts(self) -> DataFrame:
@@ -138,17 +163,17 @@ class BulkLoad:
 
     def located(self) -> DataFrame:
         """The facts with their cities."""
-        hot = self.prepare([TERMINALS], ["terminal"])
+        hot = self.prepare_joins("terminal")
         return attach_city(self.facts, self.history(TERMINALS), hot)
 
     def holders(self) -> DataFrame:
         """The holder timeline, with the day on which each passport was blacklisted."""
-        hot = self.prepare(AUDITED_DIMENSIONS, HOLDER_LINKS, BLACKLIST_DROPS)
+        hot = self.prepare_joins(*HOLDER_LINKS)
         clients = flag_listed(self.history(CLIENTS), self.blacklist, hot)
         return holder_timeline(self.history(CARDS), self.history(ACCOUNTS), clients, hot)
 
     def tables(self) -> WarehouseTables:
-        hot = self.prepare(DIMENSIONS, list(_LINKS), BLACKLIST_DROPS)
+        hot = self.prepare_joins(*_LINKS)
         return WarehouseTables(self.facts, self.blacklist, *map(self.history, DIMENSIONS), hot)
 
     def judged(self) -> DataFrame:
@@ -156,8 +181,12 @@ class BulkLoad:
         return judge(self.tables())
 
     def published_hits(self) -> DataFrame:
-        """The facts that the daily runs report, each judged on what was loaded by its own day."""
-        hot = self.prepare(DIMENSIONS, list(_LINKS), BLACKLIST_DROPS, TXN_DROPS)
+        """The facts that the daily runs report, each judged on what was loaded by its own day.
+
+        A fact takes part in the run of its own day and, from the last hour, as a pattern's step in
+        that of the next day, provided that it had been delivered by then.
+        """
+        hot = self.prepare_joins(*_LINKS)
         reached = f"array(date(trans_date), date(trans_date + interval {LOOKBACK} seconds))"
         facts = self.facts.selectExpr("*", f"explode(array_distinct({reached})) as run_dt")
         tables = WarehouseTables(
@@ -169,8 +198,11 @@ class BulkLoad:
         return hits(judge(tables, RUN_KEYS).where("run_dt = date(trans_date)"))
 
     def literal_report(self) -> DataFrame:
-        """The legacy report of every day with a terminal snapshot, with rule codes as types."""
-        hot = self.prepare(DIMENSIONS, list(_LINKS), BLACKLIST_DROPS)
+        """The legacy report of every day with a terminal snapshot, with rule codes as types.
+
+        A fact takes part in every run from its delivery to its own day, which is usually one.
+        """
+        hot = self.prepare_joins(*_LINKS)
         days = list(self.calendar(TERMINAL_DROPS))
         latest = F.least(F.expr("date(trans_date)"), day_literal(self.last_day(TERMINAL_DROPS)))
         facts = self.facts.where(F.col("batch_dt") <= latest).withColumn(

@@ -1,60 +1,28 @@
-"""The daily run over all delivered days, and drills of what it guarantees."""
+"""Running the whole warehouse over all delivered days."""
 
-from datetime import timedelta
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from cardwarden.functions.times import OPEN, day_literal, end_of_day
-from cardwarden.model import (
-    AUDITED_DIMENSIONS,
-    BLACKLIST,
-    BLACKLIST_DROPS,
-    DIMENSIONS,
-    FACTS,
-    MARKS,
-    REPORT,
-    TERMINALS,
-    TXN_DROPS,
-    Table,
-)
-from cardwarden.operators.calendars import final_mark
+from cardwarden.model import BLACKLIST, DIMENSIONS, FACTS, REPORT, TXN_DROPS, Dimension, Table
+from cardwarden.operators.history import settle
 from cardwarden.operators.report import order_report
 from cardwarden.plans.warehouse.bulk import BulkLoad
-from cardwarden.plans.warehouse.loader import (
+from cardwarden.plans.warehouse.loader import Warehouse
+from cardwarden.plans.warehouse.stored import (
     MARKED_TABLES,
-    Warehouse,
     export_report,
     store_transactions,
+    table_counts,
 )
 from cardwarden.session import run_together
 from cardwarden.sources.deliveries import Deliveries
 from cardwarden.sources.frames import constant_frame
 from cardwarden.sources.mark_table import raise_marks, read_mark
-from cardwarden.sources.store import Snapshot, Store
 
 MARK_LOG = Table("mark_log", "batch_dt date, table_name string, last_update_dt timestamp_ntz")
 
 
-def table_counts(state: Snapshot, tables=(*MARKED_TABLES, REPORT)) -> DataFrame:
-    """Rows per stored table; for a history, also its open versions and its deletions."""
-
-    def count(table: Table) -> DataFrame:
-        is_history = "deleted_flg" in table.columns
-        measures = {"open_rows": f"effective_to = {OPEN}", "deleted_rows": "deleted_flg = 'Y'"}
-        return state.read(table).selectExpr(
-            f"'{table.name}' as table_name",
-            "count(*) as row_count",
-            *[
-                f"{f'count_if({condition})' if is_history else 'bigint(null)'} as {name}"
-                for name, condition in measures.items()
-            ],
-        )
-
-    return reduce(DataFrame.union, map(count, tables))
-
-
 def daily_warehouse_run(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Run every delivered day that is not loaded yet and return the cumulative fraud report.
 
@@ -70,93 +38,38 @@ def warehouse_bulk_load(spark: SparkSession, data_dir: str, root: str | None = N
     The tables, marks and report equal those of running the days one by one, and daily runs can go
     on from them. But each history is written once and not once per day.
     """
-    bulk, draft = BulkLoad(spark, data_dir), Store(spark, root).begin()
-    if "loaded_through" in draft.progress:
+    bulk, draft = BulkLoad(spark, data_dir), Warehouse(spark, root).begin()
+    if draft.version > 0:
         raise ValueError(f"{draft.store.root} is not empty; continue it with daily runs")
-    report = order_report(bulk.published_hits())
-    latest_fact, *_ = run_together(
+    report, days, marks = bulk.published_hits(), bulk.run_days(), bulk.marks()
+    if not days:
+        return table_counts(draft)
+
+    def store_history(dimension: Dimension) -> None:
+        versions = settle(bulk.history(dimension), days[-1], marks[dimension.name])
+        draft.replace(dimension.history, versions)
+
+    marks[FACTS.name], *_ = run_together(
         spark,
         [
-            partial(store_transactions, draft, bulk.delivered(TXN_DROPS), days=()),
-            partial(draft.replace, REPORT, report),
+            partial(store_transactions, draft, bulk.delivered(TXN_DROPS), days),
+            partial(draft.replace, REPORT, order_report(report)),
             partial(draft.replace, BLACKLIST, bulk.blacklist),
-            *[partial(draft.replace, dim.history, bulk.history(dim)) for dim in DIMENSIONS],
+            *[partial(store_history, dimension) for dimension in DIMENSIONS],
         ],
     )
-    last_snapshot = bulk.last_day(TERMINALS.source)
-    reached = {
-        FACTS.name: latest_fact,
-        BLACKLIST.name: final_mark(bulk.calendar(BLACKLIST_DROPS)),
-        TERMINALS.name: last_snapshot and end_of_day(last_snapshot),
-        **{dim.name: final_mark(bulk.calendar(dim.source)) for dim in AUDITED_DIMENSIONS},
-    }
-    raise_marks(draft, reached)
+    raise_marks(draft, marks)
     export_report(draft, draft.read(REPORT))
-    if days := bulk.run_days():
-        draft.commit(loaded_through=days[-1].isoformat())
-    return table_counts(draft.store.snapshot())
-
-
-def daily_run_restart(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Rehearse recovery from a stop in mid-day, and count the rows of the recovered tables.
-
-    The last day is abandoned once its facts are written. A new loader, which knows only the
-    warehouse's folder, finds that day unfinished and finishes it; then the day is run once more.
-    """
-    deliveries, warehouse = Deliveries(spark, data_dir), Warehouse(spark, root)
-    for day in deliveries.days()[-1:]:
-        inputs = deliveries.inputs(day)
-        warehouse.catch_up(deliveries, through=day - timedelta(days=1))
-        stopped = warehouse.begin_day(inputs)
-        if stopped and inputs.transactions is not None:
-            stopped.load_transactions()
-
-        restarted = Warehouse(spark, warehouse.store.root)
-        restarted.catch_up(deliveries)
-        restarted.run_day(inputs)
-    return table_counts(warehouse.store.snapshot())
-
-
-def daily_run_atomic_commit(
-    spark: SparkSession, data_dir: str, root: str | None = None
-) -> DataFrame:
-    """Load all days and show, per table, what a concurrent reader sees of the last one.
-
-    The reader opens the warehouse before that day's load, again when every table is written but
-    not yet published, and after the commit. The first two counts are always equal.
-    """
-    deliveries, warehouse = Deliveries(spark, data_dir), Warehouse(spark, root)
-    reader = Warehouse(spark, warehouse.store.root).store
-    before = while_loading = reader.snapshot()
-    for day in deliveries.days()[-1:]:
-        warehouse.catch_up(deliveries, through=day - timedelta(days=1))
-        before = while_loading = reader.snapshot()
-        if load := warehouse.begin_day(deliveries.inputs(day)):
-            warehouse.write_day(load)
-            while_loading = reader.snapshot()
-            load.commit()
-    seen = {"rows_before": before, "rows_while_loading": while_loading}
-    seen["rows_after"] = reader.snapshot()
-    counts = [
-        table_counts(state, (*MARKED_TABLES, MARKS, REPORT)).withColumn("moment", F.lit(moment))
-        for moment, state in seen.items()
-    ]
-    return (
-        reduce(DataFrame.union, counts)
-        .groupBy("table_name")
-        .pivot("moment", list(seen))
-        .sum("row_count")
-        .withColumn("loaded_through", day_literal(warehouse.loaded_through()))
-    )
+    return table_counts(draft.commit(loaded_through=days[-1].isoformat()))
 
 
 def load_marks_advance(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Load the pending days, and return a log of the six high-water marks after each day."""
-    deliveries, warehouse = Deliveries(spark, data_dir), Warehouse(spark, root, report=None)
-    log = []
+    warehouse = Warehouse(spark, root, report=None, purpose="all tables but the report")
+    deliveries, log = Deliveries(spark, data_dir), []
     for day in warehouse.pending_days(deliveries):
         state = warehouse.run_day(deliveries.inputs(day))
         log += [(day, table.name, read_mark(state, table.name)) for table in MARKED_TABLES]
-    draft = warehouse.store.begin()
+    draft = warehouse.begin()
     draft.append(MARK_LOG, constant_frame(spark, MARK_LOG, log))
     return draft.commit().read(MARK_LOG)

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cardwarden.model import BLACKLIST, BLACKLIST_DROPS, FACTS, QUARANTINE, TXN_DROPS, Table
+from cardwarden.operators.calendars import distinct_days
 from cardwarden.operators.transactions import (
     latest_per_id,
     malformed_transactions,
     type_transactions,
 )
-from cardwarden.plans.warehouse.loader import Warehouse, store_transactions
+from cardwarden.plans.warehouse.loader import Warehouse
+from cardwarden.plans.warehouse.stored import store_transactions
 from cardwarden.sources.deliveries import Deliveries, on_day, read_table
 from cardwarden.sources.store import Store
 
@@ -47,8 +49,9 @@ def upsert_facts(store: Store, facts: DataFrame) -> None:
     """
     draft = store.begin()
     incoming = facts.where("trans_id is not null").selectExpr("*", "batch_dt as first_batch_dt")
-    known = draft.read(LATEST_FACTS).join(incoming.select("trans_id").distinct(), "trans_id", "semi")
-    touched = [day for (day,) in known.select("first_batch_dt").distinct().collect()]
+    ids = incoming.select("trans_id").distinct()
+    known = draft.read(LATEST_FACTS).join(ids, "trans_id", "left_semi")
+    touched = distinct_days(known, "first_batch_dt")
     merged = latest_per_id(draft.read(LATEST_FACTS, touched).unionByName(incoming))
     draft.forget_days(LATEST_FACTS, touched)
     draft.append(LATEST_FACTS, merged)
@@ -68,4 +71,5 @@ def transaction_fact_upsert(
 def blacklist_fact_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Turn the month-to-date blacklist into daily additions by its mark, and return them all."""
     deliveries = Deliveries(spark, data_dir, [BLACKLIST_DROPS])
-    return Warehouse(spark, root, report=None).catch_up(deliveries).read(BLACKLIST)
+    warehouse = Warehouse(spark, root, report=None, purpose=BLACKLIST.name)
+    return warehouse.catch_up(deliveries).read(BLACKLIST)

@@ -32,7 +32,9 @@ from cardwarden.session import run_together
 from cardwarden.sources.deliveries import Deliveries
 from cardwarden.sources.store import Store
 
-COMPACTED_CLIENTS = Table("dim_clients_compacted", f"{CLIENTS.history.schema}, version_count bigint")
+COMPACTED_CLIENTS = Table(
+    "dim_clients_compacted", f"{CLIENTS.history.schema}, version_count bigint"
+)
 REBUILT_ACCOUNTS = Table("dim_accounts_rebuilt", ACCOUNTS.history.schema)
 CHANGE_FEED_SCHEMA = "source_key string, batch_dt date, change_type string, change_dt timestamp_ntz"
 
@@ -42,7 +44,7 @@ def load_history(
 ) -> DataFrame:
     """Merge a dimension's pending days into its stored history, one commit per day."""
     deliveries = Deliveries(spark, data_dir, [dimension.source])
-    loaded = Warehouse(spark, root, report=None).catch_up(deliveries)
+    loaded = Warehouse(spark, root, report=None, purpose=dimension.name).catch_up(deliveries)
     return validity_as_text(loaded.read(dimension.history))
 
 
@@ -68,9 +70,8 @@ def client_history_load(spark: SparkSession, data_dir: str, root: str | None = N
 
 def history_compaction(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Write client history anew with the consecutive versions that change nothing folded."""
-    folded = fold_runs(
-        BulkLoad(spark, data_dir).history(CLIENTS), CLIENTS.key, [*CLIENTS.attributes, "deleted_flg"]
-    )
+    versions = BulkLoad(spark, data_dir).history(CLIENTS)
+    folded = fold_runs(versions, CLIENTS.key, [*CLIENTS.attributes, "deleted_flg"])
     return validity_as_text(Store(spark, root).save(COMPACTED_CLIENTS, folded))
 
 
@@ -79,7 +80,7 @@ def history_rebuild_from_copies(
 ) -> DataFrame:
     """Write account history anew by comparing the daily copies, which finds undated changes too."""
     copies = BulkLoad(spark, data_dir).dated(ACCOUNTS.source)
-    versions = versions_from_snapshots(copies.withColumnsRenamed(dict(ACCOUNTS.renames)), ACCOUNTS)
+    versions = versions_from_snapshots(copies.withColumnsRenamed(ACCOUNTS.renames), ACCOUNTS)
     rebuilt = close_versions(versions, [ACCOUNTS.key])
     return validity_as_text(Store(spark, root).save(REBUILT_ACCOUNTS, rebuilt))
 
@@ -135,7 +136,7 @@ def source_change_feed(spark: SparkSession, data_dir: str, root: str | None = No
 
 def live_holders(bulk: BulkLoad) -> DataFrame:
     """Every live card with its live account and client, or nulls from the first broken link on."""
-    hot = bulk.prepare(AUDITED_DIMENSIONS, ["account_num", "client"])
+    hot = bulk.prepare_joins("account_num", "client")
     cards, accounts, clients = (
         current_rows(bulk.history(dimension), live_only=True) for dimension in AUDITED_DIMENSIONS
     )
@@ -158,7 +159,7 @@ def current_card_holders(spark: SparkSession, data_dir: str) -> DataFrame:
 def card_ownership_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unbroken periods in which each card belonged to one account, client and passport."""
     bulk = BulkLoad(spark, data_dir)
-    hot = bulk.prepare(AUDITED_DIMENSIONS, ["account_num", "client"])
+    hot = bulk.prepare_joins("account_num", "client")
 
     def unless_deleted(dimension: Dimension, column: str) -> DataFrame:
         value = f"if(deleted_flg = 'N', {column}, null) as {column}"

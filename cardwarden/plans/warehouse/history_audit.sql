@@ -1,5 +1,6 @@
 WITH stored AS (
-    SELECT 'stored_card_hist' AS history_table, card_num AS history_key, effective_from, effective_to
+    SELECT 'stored_card_hist' AS history_table, card_num AS history_key,
+        effective_from, effective_to
     FROM stored_card_hist
     UNION ALL
     SELECT 'stored_terminal_hist', terminal_id, effective_from, effective_to

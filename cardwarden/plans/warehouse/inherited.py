@@ -25,17 +25,28 @@ from cardwarden.sources.store import Store
 REPAIRED_CARDS = Table("dim_cards_repaired", CARDS.history.schema)
 
 
-def _merge_first_day(
-    spark: SparkSession, data_dir: str, dimension: Dimension, inherited: Table, root: str | None
-) -> DataFrame:
-    """Copy the inherited state into the store unless it is there already, then merge one day."""
-    warehouse = Warehouse(spark, root, report=None, legacy_dates=True)
-    draft = warehouse.store.begin()
+def adopt_history(
+    warehouse: Warehouse, dimension: Dimension, history: DataFrame, marks: DataFrame | None = None
+) -> None:
+    """Start a dimension from a copy of another loader's history and marks, unless it has begun."""
+    draft = warehouse.begin()
     if not draft.has(dimension.history):
-        draft.replace(dimension.history, read_table(spark, data_dir, inherited))
-        if dimension in AUDITED_DIMENSIONS:
-            adopt_marks(draft, read_table(spark, data_dir, STORED_MARKS))
+        draft.replace(dimension.history, history.selectExpr("*", "date(null) as settled_dt"))
+        if marks is not None:
+            adopt_marks(draft, marks)
         draft.commit()
+
+
+def _merge_first_day(
+    data_dir: str,
+    root: str | None,
+    dimension: Dimension,
+    history: DataFrame,
+    marks: DataFrame | None = None,
+) -> DataFrame:
+    spark = history.sparkSession
+    warehouse = Warehouse(spark, root, report=None, legacy_dates=True, purpose=dimension.name)
+    adopt_history(warehouse, dimension, history, marks)
     deliveries = Deliveries(spark, data_dir, [dimension.source])
     for day in deliveries.days()[:1]:
         warehouse.run_day(deliveries.inputs(day))
@@ -49,19 +60,33 @@ def terminal_history_merge(
 
     Only a new terminal or another address opens a version, which starts on the following day.
     """
-    return _merge_first_day(spark, data_dir, TERMINALS, STORED_TERMINALS, root)
+    history = read_table(spark, data_dir, STORED_TERMINALS)
+    return _merge_first_day(data_dir, root, TERMINALS, history)
 
 
 def card_history_merge(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Merge the first day's card changes into a copy of the inherited history, from its mark."""
-    return _merge_first_day(spark, data_dir, CARDS, STORED_CARDS, root)
+    history, marks = (read_table(spark, data_dir, table) for table in (STORED_CARDS, STORED_MARKS))
+    return _merge_first_day(data_dir, root, CARDS, history, marks)
+
+
+def card_history_takeover(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Leave the legacy dates behind: repair the inherited card history and load on from its mark.
+
+    The result keeps the years before the first delivery, and has neither gaps nor overlaps.
+    """
+    history, marks = (read_table(spark, data_dir, table) for table in (STORED_CARDS, STORED_MARKS))
+    warehouse = Warehouse(spark, root, report=None, purpose=CARDS.name)
+    adopt_history(warehouse, CARDS, repair_history(history, CARDS), marks)
+    loaded = warehouse.catch_up(Deliveries(spark, data_dir, [CARDS.source]))
+    return validity_as_text(loaded.read(CARDS.history))
 
 
 def source_histories_literal(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
     """Load card, account and client history with the legacy dates and list all their versions."""
-    warehouse = Warehouse(spark, root, report=None, legacy_dates=True)
+    warehouse = Warehouse(spark, root, report=None, legacy_dates=True, purpose="source histories")
     loaded = warehouse.catch_up(Deliveries(spark, data_dir, SOURCE_TABLES))
     versions = [
         loaded.read(dimension.history).selectExpr(

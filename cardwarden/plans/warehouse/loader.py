@@ -1,91 +1,39 @@
-"""The stored warehouse and the load of one business day into it."""
+"""The load of one business day into the stored warehouse."""
 
 from collections.abc import Callable
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cardwarden.functions.text import empty_to_null
 from cardwarden.functions.times import change_time, day_literal, end_of_day, midnight, start_of_day
-from cardwarden.model import (
-    ACCOUNTS,
-    BLACKLIST,
-    CARDS,
-    CLIENTS,
-    DIMENSIONS,
-    FACTS,
-    QUARANTINE,
-    REPORT,
-    TERMINALS,
-    Dimension,
-)
+from cardwarden.model import BLACKLIST, FACTS, REPORT, TERMINALS, UNSETTLED, Dimension
 from cardwarden.operators import history, legacy
-from cardwarden.operators.calendars import final_mark, read_calendar
 from cardwarden.operators.marks import high_water_mark, rows_after_mark
-from cardwarden.operators.report import LOOKBACK, fraud_report, literal_fraud_report, order_report
-from cardwarden.operators.rules import WarehouseTables, with_labels
-from cardwarden.operators.skew import find_hot_keys
-from cardwarden.operators.transactions import malformed_transactions, type_transactions
+from cardwarden.operators.report import earliest_step, fraud_report, literal_fraud_report
+from cardwarden.plans.warehouse.stored import (
+    export_report,
+    store_report,
+    store_transactions,
+    stored_tables,
+)
 from cardwarden.session import run_together
 from cardwarden.sources.deliveries import DayInputs, Deliveries
-from cardwarden.sources.export import EXPORT_FORMATS
 from cardwarden.sources.mark_table import raise_marks, read_mark
-from cardwarden.sources.store import Days, Draft, Snapshot, Store
+from cardwarden.sources.store import Draft, Snapshot, Store
 
-MARKED_TABLES = (FACTS, BLACKLIST, *(dimension.history for dimension in DIMENSIONS))
-EXPORT = "report_export"
+# Builds one day's report rows from the stored tables.
+Report = Callable[[Snapshot, date], DataFrame]
 
-Report = Callable[[WarehouseTables, date], DataFrame]
-REPORT_MODES: dict[str, Report] = {"default": fraud_report, "literal": literal_fraud_report}
 
+def default_report(state: Snapshot, day: date) -> DataFrame:
+    since = earliest_step(day)
+    return fraud_report(stored_tables(state, facts_since=since, versions_since=since), day)
 
-def store_transactions(draft: Draft, raw: DataFrame, days: Days) -> datetime | None:
-    """Replace the days' facts and quarantined rows, and return the time of the latest fact.
 
-    The commit also notes that time for each batch, which lets later reports skip the batch.
-    """
-    facts, _ = run_together(
-        draft.spark,
-        [
-            lambda: draft.replace_days(FACTS, type_transactions(raw), days),
-            lambda: draft.replace_days(QUARANTINE, malformed_transactions(raw), days),
-        ],
-    )
-    latest = read_calendar(facts, F.col("trans_date"))
-    notes = {day.isoformat(): (last or datetime.min).isoformat() for day, last in latest.items()}
-    draft.progress.setdefault("latest_events", {}).update(notes)
-    return final_mark(latest)
-
-
-def store_report(draft: Draft, report: DataFrame, day: date) -> DataFrame:
-    """Put a day's hits under ``report_dt`` = the next day, in place of any earlier run's."""
-    return draft.replace_days(REPORT, order_report(report), [day + timedelta(days=1)])
-
-
-def export_report(draft: Draft, report: DataFrame, file_format: str = "csv") -> None:
-    """Export a cumulative report with its labels. On commit it replaces the previous export."""
-    EXPORT_FORMATS[file_format](with_labels(report), draft.new_folder(EXPORT))
-
-
-def tables_for_report(state: Snapshot, day: date) -> WarehouseTables:
-    """The stored tables, less the fact batches that are known to end before the day's patterns."""
-    earliest = (start_of_day(day) - timedelta(seconds=LOOKBACK)).isoformat()
-    latest_events = state.progress.get("latest_events", {})
-    batches = [
-        batch
-        for batch in state.days(FACTS)
-        if latest_events.get(batch.isoformat(), earliest) >= earliest
-    ]
-    facts = state.read(FACTS, batches)
-    cards, accounts, clients = (state.read(dim.history) for dim in (CARDS, ACCOUNTS, CLIENTS))
-    hot = find_hot_keys(
-        card_num=facts, terminal=facts, account_num=cards, client=accounts, passport_num=clients
-    )
-    return WarehouseTables(
-        facts, state.read(BLACKLIST), state.read(TERMINALS.history), cards, accounts, clients, hot
-    )
+def literal_report(state: Snapshot, day: date) -> DataFrame:
+    return literal_fraud_report(stored_tables(state, facts_since=start_of_day(day)), day)
 
 
 class DayLoad:
@@ -107,37 +55,42 @@ class DayLoad:
 
     def load_blacklist(self) -> None:
         """The list is cumulative, so only the entries after the mark are new."""
-        entered = midnight("entry_dt")
-        new = rows_after_mark(self.inputs.blacklist, entered, read_mark(self.draft, BLACKLIST.name))
-        new = self._dated(new).withColumn("passport_num", empty_to_null("passport_num"))
+        entered, mark = midnight("entry_dt"), read_mark(self.draft, BLACKLIST.name)
+        new = self._dated(rows_after_mark(self.inputs.blacklist, entered, mark))
+        new = new.withColumn("passport_num", empty_to_null("passport_num"))
         self.reached[BLACKLIST.name] = high_water_mark(self.draft.append(BLACKLIST, new), entered)
 
     def load_terminals(self) -> None:
-        stored, snapshot = self.draft.read(TERMINALS.history), self._dated(self.inputs.terminals)
+        """The list is a full snapshot, so changes and deletions are found by comparison."""
+        stored = self.draft.read(TERMINALS.history, UNSETTLED)
+        listed = self._dated(self.inputs.terminals)
         if self.legacy_dates:
-            snapshot = history.clean_snapshots(snapshot, TERMINALS)
-            merged = legacy.merge_snapshot(stored, snapshot, TERMINALS, self.day, "terminal_address")
+            listed = history.clean_snapshots(listed, TERMINALS)
+            merged = legacy.merge_snapshot(stored, listed, TERMINALS, self.day, "terminal_address")
         else:
-            merged = history.merge_snapshots(stored, snapshot, TERMINALS, [self.day])
-        self.draft.replace(TERMINALS.history, merged)
+            merged = history.merge_snapshots(stored, listed, TERMINALS, [self.day])
+        self.draft.replace_days(TERMINALS.history, self._settled(merged, datetime.max), UNSETTLED)
         self.reached[TERMINALS.name] = end_of_day(self.day)
 
     def load_dimension(self, dimension: Dimension) -> None:
+        """Changes are found by the mark, and deletions by the list of live keys."""
         source, mark = self.inputs.sources[dimension], read_mark(self.draft, dimension.name)
-        stored = self.draft.read(dimension.history)
-        changes, keys = source.changes(mark), source.live_keys()
-        if self.legacy_dates:
-            merged = legacy.merge_changes(stored, changes, keys, dimension, self.day)
-        else:
-            merged = history.merge_changes(stored, changes, keys, dimension, self.day, mark)
+        stored, changes = self.draft.read(dimension.history, UNSETTLED), source.changes(mark)
+        merge = legacy.merge_changes if self.legacy_dates else history.merge_changes
+        merged = merge(stored, changes, source.live_keys(), dimension, self.day)
+        versions = self._settled(merged, mark)
         _, self.reached[dimension.name] = run_together(
             self.draft.spark,
             [
-                lambda: self.draft.replace(dimension.history, merged),
+                lambda: self.draft.replace_days(dimension.history, versions, UNSETTLED),
                 lambda: high_water_mark(changes, change_time()),
             ],
         )
 
+    def _settled(self, merged: DataFrame, mark: datetime | None) -> DataFrame:
+        # A legacy key may have no open version, so its closed ones must stay in sight.
+        return history.settle(merged, self.day, None if self.legacy_dates else mark)
+
     def load_tables(self) -> None:
         """Load every input that was delivered. The tables are independent and load together."""
         files = {
@@ -152,9 +105,6 @@ class DayLoad:
     def advance_marks(self) -> None:
         raise_marks(self.draft, self.reached)
 
-    def write_report(self, report: Report) -> None:
-        store_report(self.draft, report(tables_for_report(self.draft, self.day), self.day), self.day)
-
     def commit(self) -> Snapshot:
         return self.draft.commit(loaded_through=self.day.isoformat())
 
@@ -162,34 +112,43 @@ class DayLoad:
 class Warehouse:
     """Facts, histories, marks and the cumulative report, kept in one store.
 
-    ``report`` builds a day's report, or is None for a warehouse that only loads. With
-    ``legacy_dates`` the histories follow the legacy loader's convention; they have gaps and
-    overlaps, so only the literal report can be built on them.
+    ``report`` is None for a warehouse that only loads. With ``legacy_dates`` the histories follow
+    the legacy loader's convention; they have gaps and overlaps, so only the literal report can be
+    built on them. A store keeps to the convention and the ``purpose`` of its first load, because
+    loads of different tables would take each other's days for their own.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         root: str | None = None,
-        report: Report | None = fraud_report,
+        report: Report | None = default_report,
         legacy_dates: bool = False,
         export_format: str = "csv",
+        purpose: str = "all tables",
     ):
-        if legacy_dates and report is fraud_report:
+        if legacy_dates and report is default_report:
             raise ValueError("the default report needs histories without gaps or overlaps")
         self.store = Store(spark, root)
         self.report = report
         self.export_format = export_format
         self.legacy_dates = legacy_dates
+        self.purpose = f"{purpose} with legacy dates" if legacy_dates else purpose
 
     def loaded_through(self) -> date | None:
         """The latest day that is completely loaded."""
         day = self.store.snapshot().progress.get("loaded_through")
         return day and date.fromisoformat(day)
 
+    def begin(self) -> Draft:
+        draft = self.store.begin()
+        if (kept_for := draft.progress.setdefault("purpose", self.purpose)) != self.purpose:
+            raise ValueError(f"{self.store.root} is kept for {kept_for}, not for {self.purpose}")
+        return draft
+
     def begin_day(self, inputs: DayInputs) -> DayLoad | None:
         """Start a day's load, unless the warehouse has already come that far."""
-        draft = self.store.begin()
+        draft = self.begin()
         if inputs.day.isoformat() <= draft.progress.get("loaded_through", ""):
             return None
         return DayLoad(draft, inputs, self.legacy_dates)
@@ -199,7 +158,7 @@ class Warehouse:
         load.load_tables()
         load.advance_marks()
         if self.report:
-            load.write_report(self.report)
+            store_report(load.draft, self.report(load.draft, load.day), load.day)
             if export:
                 export_report(load.draft, load.draft.read(REPORT), self.export_format)
 
@@ -215,9 +174,9 @@ class Warehouse:
         return load.commit()
 
     def pending_days(self, deliveries: Deliveries) -> list[date]:
-        """The delivered days that are not loaded yet, an interrupted one included."""
-        loaded = self.loaded_through()
-        return [day for day in deliveries.days() if loaded is None or day > loaded]
+        """The delivered days after the last one that was committed, an interrupted one included."""
+        loaded = self.begin().progress.get("loaded_through", "")
+        return [day for day in deliveries.days() if day.isoformat() > loaded]
 
     def catch_up(self, deliveries: Deliveries, through: date = date.max) -> Snapshot:
         """Run the pending days, oldest first, and export after the last of them."""

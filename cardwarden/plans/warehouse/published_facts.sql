@@ -28,7 +28,8 @@ SELECT
     CASE
         WHEN p.passport_valid_to < f.run_dt OR EXISTS (
             FROM blacklist_fact_load AS b
-            WHERE b.passport_num = p.passport_num AND b.batch_dt <= f.run_dt AND entry_dt <= f.run_dt
+            WHERE b.passport_num = p.passport_num
+                AND b.batch_dt <= f.run_dt AND entry_dt <= f.run_dt
         ) THEN 'PASSPORT'
         WHEN a.valid_to < f.run_dt THEN 'CONTRACT'
         WHEN fact IN (FROM moved) THEN 'CITY'

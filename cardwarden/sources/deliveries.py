@@ -80,7 +80,9 @@ class Deliveries:
 
     @cached_property
     def _delivered(self) -> set[tuple[str, date]]:
-        named = [rows.selectExpr(f"'{table.name}'", "batch_dt") for table, rows in self._rows.items()]
+        named = [
+            rows.selectExpr(f"'{table.name}'", "batch_dt") for table, rows in self._rows.items()
+        ]
         return {tuple(row) for row in reduce(DataFrame.union, named).distinct().collect()}
 
     def days(self) -> list[date]:

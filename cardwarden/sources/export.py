@@ -31,7 +31,7 @@ TEXT_FORMAT = {
 def in_file_order(report: DataFrame) -> DataFrame:
     """Bring each day's rows together, oldest event first. Spark splits a day that is large."""
     by_day = report.selectExpr(*REPORT.columns).hint("rebalance", "report_dt")
-    return by_day.sortWithinPartitions("report_dt", "event_dt")
+    return by_day.sortWithinPartitions("report_dt", *REPORT.columns[:-1])
 
 
 def export_text(report: DataFrame, folder: str) -> None:

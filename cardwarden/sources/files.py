@@ -8,15 +8,18 @@ import posixpath
 import sys
 import uuid
 from collections.abc import Callable, Iterator, Sequence
-from itertools import chain, count
+from functools import partial
+from itertools import count
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
+from cardwarden.model import Table
 from cardwarden.session import parallelism
 from cardwarden.sources.folders import Folder
+from cardwarden.sources.frames import constant_frame
 
 # Task code travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -63,23 +66,30 @@ def as_file_rows(scanned: DataFrame, location: str) -> DataFrame:
     )
 
 
-def _empty_files(spark: SparkSession, folder: Folder) -> DataFrame:
-    """Spark's file sources skip files without content, but an empty drop is still a drop."""
-    location = folder.location
+def _empty_files(spark: SparkSession, location: str) -> DataFrame:
+    """Spark's file sources skip files without content, but an empty drop is still a drop.
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    The top levels are listed one by one, and each time the folders found are dealt out anew.
+    """
+
+    def descend(batches: Iterator[pa.RecordBatch], recursive: bool) -> Iterator[pa.RecordBatch]:
         system, root = _open(location)
-        for name in chain.from_iterable(batch["file_path"].to_pylist() for batch in batches):
-            found = [system.get_file_info(f"{root}/{name}")]
-            if found[0].type == arrow_fs.FileType.Directory:
-                found = system.get_file_info(arrow_fs.FileSelector(found[0].path, recursive=True))
-            if empty := [entry for entry in found if entry.is_file and entry.size == 0]:
-                paths = [entry.path[len(root) + 1 :] for entry in empty]
-                yield pa.record_batch({"file_path": paths, "at": [e.mtime_ns for e in empty]})
-
-    entries = spark.createDataFrame(pa.table({"file_path": pa.array(folder.names(), pa.string())}))
-    return spread_files(entries).mapInArrow(search, "file_path string, at bigint").selectExpr(
-        "file_path", "cast(timestamp_micros(at div 1000) as timestamp_ntz)", "binary('')"
+        for batch in batches:
+            yield batch.filter(batch["modified_ns"].is_valid())
+            for folder in batch["file_path"].filter(batch["modified_ns"].is_null()).to_pylist():
+                below = arrow_fs.FileSelector(f"{root}/{folder}", recursive=recursive)
+                found = [e for e in system.get_file_info(below) if not e.is_file or e.size == 0]
+                paths = [entry.path[len(root) + 1 :] for entry in found]
+                times = [entry.mtime_ns if entry.is_file else None for entry in found]
+                yield pa.record_batch([paths, times], schema=batch.schema)
+
+    layout = Table("entries", "file_path string, modified_ns bigint")
+    entries = constant_frame(spark, layout, [("", None)])
+    for recursive in (False, False, True):
+        listing = partial(descend, recursive=recursive)
+        entries = spread_files(entries).mapInArrow(listing, layout.schema)
+    return entries.where("modified_ns is not null").selectExpr(
+        "file_path", "cast(timestamp_micros(modified_ns div 1000) as timestamp_ntz)", "binary('')"
     )
 
 
@@ -93,17 +103,19 @@ def scan_files(spark: SparkSession, root: str, names: Sequence[str] = ("",)) ->
 
 def read_files(spark: SparkSession, root: str) -> DataFrame:
     """Every file below a folder, empty ones included."""
-    return scan_files(spark, root).union(_empty_files(spark, Folder(spark, root)))
+    return scan_files(spark, root).union(_empty_files(spark, Folder(spark, root).location))
 
 
 def write_files(files: DataFrame, root: str) -> None:
-    """Write each row as a file that appears whole. A retried task writes the same files again."""
+    """Write each row as a file that appears whole. One that exists is kept, so retries are safe."""
     location = Folder(files.sparkSession, root).create()
 
     def write(batch: pa.RecordBatch) -> None:
         system, base = _open(location)
         for file in batch.to_pylist():
             target = _inside(base, file["file_path"])
+            if _exists(system, target):
+                continue
             hidden = f"{posixpath.dirname(target)}/.{uuid.uuid4().hex}"
             system.create_dir(posixpath.dirname(target))
             with system.open_output_stream(hidden) as stream:

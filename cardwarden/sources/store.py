@@ -34,6 +34,10 @@ def _commit_file(version: int) -> str:
     return f"_commits/{version:010d}.json"
 
 
+def _stored_types(table: Table) -> dict[str, str]:
+    return table.types | ({table.day_column: "date"} if table.day_column else {})
+
+
 def _day_of_folder(folder: str) -> date | None:
     value = folder.rpartition("=")[2]
     return None if value == _NULL_DAY else date.fromisoformat(value)
@@ -138,7 +142,8 @@ class Snapshot:
         if not folders:
             return empty_frame(self.spark, table)
         base = f"{self.store.root}/{table.name}"
-        reader = self.spark.read.schema(f"{table.schema}, write string").option("basePath", base)
+        layout = ", ".join(f"{name} {kind}" for name, kind in _stored_types(table).items())
+        reader = self.spark.read.schema(f"{layout}, write string").option("basePath", base)
         return reader.parquet(*[f"{base}/{name}" for name in folders]).selectExpr(*table.columns)
 
 
@@ -195,7 +200,7 @@ class Draft(Snapshot):
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
         write = f"write={uuid.uuid4().hex}"
         target = f"{table.name}/{write}"
-        rows.selectExpr(*table.columns).write.parquet(
+        rows.selectExpr(*_stored_types(table)).write.parquet(
             f"{self.store.root}/{target}", partitionBy=table.day_column
         )
         if table.day_column is None:

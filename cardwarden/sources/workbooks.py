@@ -18,7 +18,9 @@ from cardwarden.sources.files import spread_files
 # Task code travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(xlsx)
 
-_DECODED = Table("decoded", "sheet_row int, cells array<string>, numeric array<boolean>, error string")
+_DECODED = Table(
+    "decoded", "sheet_row int, cells array<string>, numeric array<boolean>, error string"
+)
 _DECODED_TYPES = (pa.int32(), pa.list_(pa.string()), pa.list_(pa.bool_()), pa.string())
 _ROWS_PER_BATCH = 10_000
 
@@ -76,7 +78,10 @@ def _file_columns(decoded: DataFrame) -> list[str]:
 
 def bind_columns(decoded: DataFrame, layout: Table) -> DataFrame:
     """Give the cells the declared names and types by position. What does not fit becomes null."""
-    cells = [_cell_value(i, kind).alias(name) for i, (name, kind) in enumerate(layout.types.items())]
+    cells = [
+        _cell_value(position, data_type).alias(name)
+        for position, (name, data_type) in enumerate(layout.types.items())
+    ]
     return decoded.where(f"array_max(slice(cells, 1, {len(cells)})) is not null").select(
         *_file_columns(decoded), "sheet_row", *cells
     )

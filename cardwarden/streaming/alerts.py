@@ -1,7 +1,9 @@
 """The fraud rules on a stream of transactions."""
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +16,7 @@ from cardwarden.operators.city_pairs import CITY_LIMIT, city_hits
 from cardwarden.operators.enrichment import attach_city, enrich_transactions
 from cardwarden.operators.report import hits
 from cardwarden.operators.rules import classify, flag_contract, flag_passport
-from cardwarden.operators.skew import find_hot_keys
+from cardwarden.operators.skew import find_hot_keys, join_alike
 from cardwarden.operators.transactions import type_transactions
 from cardwarden.plans.warehouse.bulk import BulkLoad
 from cardwarden.session import materialize
@@ -48,36 +50,32 @@ class PatternWatch:
     activity: Table
     alerts: Table
 
+    def _days_in_reach(self, stored: set[date], touched: set[date]) -> list[date]:
+        reach = timedelta(days=math.ceil(self.within / DAY))
+        return [day for day in stored if any(abs(day - other) <= reach for other in touched)]
+
     def _surroundings(self, stored: DataFrame, arrived: DataFrame) -> DataFrame:
+        """The stored activity that is close enough to share a pattern with an arrived fact."""
         slot = time_slot("trans_date", self.within)
         nearby = arrived.select("card_num", F.explode(F.sequence(slot - 1, slot + 1)).alias("slot"))
-        return (
-            stored.withColumn("slot", slot)
-            .join(nearby.distinct(), ["card_num", "slot"], "left_semi")
-            .selectExpr(*stored.columns)
-        )
+        slotted = stored.withColumn("slot", slot)
+        return join_alike(slotted, nearby.distinct(), nearby.columns, "left_semi").drop("slot")
 
     def observe(self, draft: Draft, facts: DataFrame) -> None:
         """Store the facts, and an alert for every fact whose pattern they complete."""
         before = draft.store.snapshot(draft.version)
-        usable = facts.dropna(subset=[c for c in self.activity.columns[1:] if c != "event_day"])
-        arrived = draft.append(self.activity, usable.withColumn("event_day", day_of("trans_date")))
-        touched = {day.toordinal() for day in draft.changed_days(self.activity, since=before)}
-        reach = range(-(self.within // DAY) - 1, self.within // DAY + 2)
-        days = [
-            day
-            for day in before.days(self.activity)
-            if any(day.toordinal() + offset in touched for offset in reach)
-        ]
+        needed = [column for column in self.activity.columns if column != "trans_id"]
+        steps = facts.withColumn("event_day", day_of("trans_date")).dropna(subset=needed)
+        arrived = draft.append(self.activity, steps)
+
+        touched = draft.changed_days(self.activity, since=before)
+        days = self._days_in_reach(before.days(self.activity), touched)
         earlier = self._surroundings(before.read(self.activity, days), arrived)
         context = arrived.selectExpr("*", "true as is_new").union(earlier.selectExpr("*", "false"))
-        same = " and ".join(f"hit.{column} <=> known.{column}" for column in self.alerts.columns)
-        new_alerts = self.rule(context, self.within).alias("hit").join(
-            before.read(self.alerts, days).distinct().alias("known"),
-            F.expr(f"{same} and not hit.is_new"),
-            "left_anti",
-        )
-        draft.append(self.alerts, new_alerts)
+
+        found, known = self.rule(context, self.within), before.read(self.alerts, days).distinct()
+        unreported = join_alike(found, known, known.columns, "left_anti", condition="not is_new")
+        draft.append(self.alerts, unreported)
 
 
 CITY_WATCH = PatternWatch(

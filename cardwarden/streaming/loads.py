@@ -1,5 +1,6 @@
 """Keeping facts, terminal history and hourly counts up to date from streams."""
 
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +17,12 @@ from cardwarden.model import (
     TERMINALS,
     TRANSACTION_FILE,
     TXN_DROPS,
+    UNSETTLED,
     Table,
 )
-from cardwarden.operators.history import merge_snapshots, validity_as_text
+from cardwarden.operators.calendars import distinct_days
+from cardwarden.operators.history import merge_snapshots, settle, validity_as_text
+from cardwarden.operators.skew import join_alike
 from cardwarden.operators.transactions import type_transactions
 from cardwarden.session import run_together
 from cardwarden.sources import inbox
@@ -26,9 +30,11 @@ from cardwarden.sources.deliveries import read_table
 from cardwarden.sources.files import BINARY_FILE_SCHEMA, as_file_rows, write_files
 from cardwarden.sources.folders import Folder
 from cardwarden.sources.store import Draft, Store
-from cardwarden.streaming.runner import event_days, replay, start_stream
+from cardwarden.streaming.runner import replay, start_stream
 
-FILE_FACTS = Table("file_transactions", f"file_path string, batch_dt date, {FACT_SCHEMA}", "batch_dt")
+FILE_FACTS = Table(
+    "file_transactions", f"file_path string, batch_dt date, {FACT_SCHEMA}", "batch_dt"
+)
 DISTINCT_FACTS = Table(
     "distinct_transactions", f"{FACT_SCHEMA}, first_batch_dt date, event_day date", "event_day"
 )
@@ -41,7 +47,7 @@ TERMINAL_HOURS = Table(
 
 
 def append_files(draft: Draft, files: DataFrame) -> None:
-    """Append the facts of transaction files, quarantine their bad lines, list them for archiving."""
+    """Append the transaction files' facts and bad lines, and list the files for archiving."""
     drops = inbox.of_kind(inbox.dated_drops(files), TRANSACTION_FILE)
     lines = inbox.transaction_lines(drops)
     run_together(
@@ -90,10 +96,9 @@ def stream_inbox_ingest(spark: SparkSession, data_dir: str, root: str | None = N
 def append_unseen(draft: Draft, raw: DataFrame) -> None:
     """Append the facts that are no copy of a stored one. Copies share their day of event."""
     facts = type_transactions(raw).withColumn("event_day", day_of("trans_date"))
-    seen = draft.read(DISTINCT_FACTS, event_days(facts, "event_day"))
-    same = F.expr(" and ".join(f"new.{column} <=> seen.{column}" for column in FACT_COLUMNS))
+    seen = draft.read(DISTINCT_FACTS, distinct_days(facts, "event_day"))
     new = facts.groupBy(*FACT_COLUMNS, "event_day").agg(F.expr("min(batch_dt) as first_batch_dt"))
-    draft.append(DISTINCT_FACTS, new.alias("new").join(seen.alias("seen"), same, "left_anti"))
+    draft.append(DISTINCT_FACTS, join_alike(new, seen, FACT_COLUMNS, "left_anti"))
 
 
 def stream_transaction_dedup(
@@ -121,7 +126,7 @@ def add_to_hours(draft: Draft, raw: DataFrame) -> None:
         )
     )
     updated = (
-        counted.unionByName(draft.read(TERMINAL_HOURS, event_days(counted, "event_day")))
+        counted.unionByName(draft.read(TERMINAL_HOURS, distinct_days(counted, "event_day")))
         .groupBy("terminal", "hour_start", "event_day")
         .agg(
             F.expr("sum(txn_count) as txn_count"),
@@ -144,9 +149,12 @@ def stream_terminal_rejects(
 def merge_arrived_snapshots(draft: Draft, snapshots: DataFrame) -> None:
     """Merge whole daily snapshots in the order of their days, skipping days merged before."""
     merged_through = draft.progress.get("loaded_through", "")
-    if days := [day for day in event_days(snapshots, "batch_dt") if day.isoformat() > merged_through]:
-        stored, new = draft.read(TERMINALS.history), snapshots.where(F.col("batch_dt").isin(days))
-        draft.replace(TERMINALS.history, merge_snapshots(stored, new, TERMINALS, days))
+    arrived = distinct_days(snapshots, "batch_dt")
+    if days := [day for day in arrived if day.isoformat() > merged_through]:
+        stored = draft.read(TERMINALS.history, UNSETTLED)
+        new = snapshots.where(F.col("batch_dt").isin(days))
+        merged = settle(merge_snapshots(stored, new, TERMINALS, days), max(days), datetime.max)
+        draft.replace_days(TERMINALS.history, merged, UNSETTLED)
         draft.progress["loaded_through"] = max(days).isoformat()
 
 

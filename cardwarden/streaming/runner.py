@@ -2,7 +2,6 @@
 
 import uuid
 from collections.abc import Callable, Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -43,11 +42,6 @@ def start_stream(
     )
 
 
-def event_days(rows: DataFrame, column: str) -> list[date | None]:
-    """The different days in a column. Their number is bounded by the calendar."""
-    return [day for (day,) in rows.select(column).distinct().collect()]
-
-
 def in_sittings(items: Sequence, sittings: int) -> list[Sequence]:
     """Cut a sequence into at most that many consecutive, non-empty parts."""
     bounds = [len(items) * n // sittings for n in range(sittings + 1)]

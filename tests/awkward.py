@@ -10,6 +10,7 @@ from datetime import date, datetime, timedelta
 from pathlib import Path
 
 from cardwarden import model
+from cardwarden.functions.times import start_of_day
 from tests.support import OPEN, write_table
 
 DAYS = [date(2024, 3, day) for day in (8, 9, 10, 12, 13)]
@@ -23,10 +24,6 @@ CITIES = ["Альфа", "Альфа", "Альфа", "альфа", "Бета ", "
 NAMES = ["Аа", "Бб ", 'О"Вв', "Гг;\r\nДд", "й", "\\", "", None]
 
 
-def _midnight(day: date) -> datetime:
-    return datetime(day.year, day.month, day.day)
-
-
 def _transactions(rng: random.Random) -> list[tuple]:
     def sometimes(value: str, *others: str) -> str | None:
         return rng.choice([None, "", *others]) if rng.random() < 0.04 else value
@@ -34,19 +31,19 @@ def _transactions(rng: random.Random) -> list[tuple]:
     rows = []
     for _ in range(1500):
         batch = rng.choice(DAYS[:-1])
-        moment = _midnight(batch) + timedelta(
+        when = start_of_day(batch) + timedelta(
             days=rng.choice([0, 0, 0, 0, 1, 1, -1, -2, 2]),
             hours=rng.choice([0, 0, 2, 8]),
             seconds=rng.randrange(-7, 8) * 300 + rng.choice([0, 0, 1, -1]),
         )
         row = (
             sometimes(str(rng.randrange(1200)), "12a", "1" * 19, "007"),
-            sometimes(str(moment), "2024-02-30 00:00:00", "2000-01-01 00:00:00"),
+            sometimes(str(when), "2024-02-30 00:00:00", "2000-01-01 00:00:00"),
             sometimes(f"{rng.randrange(1, 9)}0,00", "-1.005", "99999999,995", "1 000"),
-            sometimes(rng.choice([CARDS[0], CARDS[1], rng.choice(CARDS)]), "nobody", f"{CARDS[0]} "),
+            sometimes(rng.choice([*CARDS[:2], rng.choice(CARDS)]), "nobody", f"{CARDS[0]} "),
             sometimes(rng.choice(["PAYMENT", "WITHDRAW"])),
             sometimes(rng.choice(["SUCCESS", "REJECT"]), "reject", "SUCCESS "),
-            sometimes(rng.choice(TERMINALS) if moment.hour == 8 else TERMINALS[moment.day % 2], "?"),
+            sometimes(rng.choice(TERMINALS) if when.hour == 8 else TERMINALS[when.day % 2], "?"),
         )
         rows += [(*row, batch)] * rng.choice([1] * 9 + [2])
         if rng.random() < 0.05:
@@ -60,7 +57,7 @@ def _copies(rng: random.Random, keys: list[str], attributes, days: list[date]) -
     state = {key: (attributes(), created, None) for key in keys}
     rows = []
     for position, day in enumerate(days):
-        latest = _midnight(day) + timedelta(hours=[-5, -1, -24, 26, 8][position])
+        latest = start_of_day(day) + timedelta(hours=[-5, -1, -24, 26, 8][position])
         for key in keys:
             values, create_dt, update_dt = state[key]
             if rng.random() < 0.55:
@@ -76,9 +73,10 @@ def _copies(rng: random.Random, keys: list[str], attributes, days: list[date]) -
 
 
 def _inherited(rng: random.Random, keys: list, attributes) -> list[tuple]:
-    moments = [_midnight(DAYS[0]) + timedelta(hours=hours) for hours in (-90, -30, -29, -5, 0, 24)]
+    moments = [start_of_day(DAYS[0]) + timedelta(hours=n) for n in (-90, -30, -29, -5, 0, 24)]
+    ends = [OPEN] * 6 + moments
     return [
-        (key, *attributes(), rng.choice(moments), rng.choice([OPEN] * 6 + moments), rng.choice("NNY"))
+        (key, *attributes(), rng.choice(moments), rng.choice(ends), rng.choice("NNY"))
         for key in keys
         for _ in range(rng.randrange(5))
     ]
@@ -90,8 +88,11 @@ def write_awkward_deliveries(folder: Path, seed: int = 1) -> None:
     def expiry() -> date | None:
         return rng.choice([None, None, date(2030, 1, 1), date(2024, 4, 12), rng.choice(DAYS)])
 
+    def entry_date(day: date) -> date | None:
+        return rng.choice([None, *[day + timedelta(days=n) for n in (0, 0, -1, -3, day.day % 2)]])
+
     def place() -> tuple:
-        return rng.choice(["ATM", "ATM", None]), rng.choice(CITIES), rng.choice(["a", "A", "", None])
+        return tuple(map(rng.choice, (["ATM", "ATM", None], CITIES, ["a", "A", "", None])))
 
     def card() -> tuple:
         return (rng.choice([*ACCOUNTS, ACCOUNTS[0], "unknown", None]),)
@@ -104,7 +105,7 @@ def write_awkward_deliveries(folder: Path, seed: int = 1) -> None:
         phone = rng.choice([None, "", f"+0 {rng.randrange(40)}", rng.choice(PASSPORTS)])
         return (*rng.choices(NAMES, k=3), date(1980, 1, 1), passport, expiry(), phone)
 
-    usual = {terminal: ("POS", CITIES[number % 6], "a") for number, terminal in enumerate(TERMINALS)}
+    usual = {terminal: ("POS", CITIES[n % 6], "a") for n, terminal in enumerate(TERMINALS)}
     snapshots = [
         (terminal, *rng.choice([usual.get(terminal, place())] * 2 + [place()]), day)
         for day in DAYS[:3] + DAYS[4:]
@@ -112,9 +113,9 @@ def write_awkward_deliveries(folder: Path, seed: int = 1) -> None:
         for _ in range(rng.choice([0, 1, 1, 1, 2]))
     ]
     listings = [
-        (rng.choice([None, *[day + timedelta(days=n) for n in (0, 0, -1, -3, day.day % 2)]]), p, day)
+        (entry_date(day), passport, day)
         for day in DAYS[1:]
-        for p in rng.choices([*PASSPORTS, "", "", None], k=40)
+        for passport in rng.choices([*PASSPORTS, "", "", None], k=40)
     ]
     padded = [number.ljust(20) for number in CARDS]
     disputes = [

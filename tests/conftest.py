@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from cardwarden.session import build_session
+from cardwarden.sources.store import Store
 from tests.awkward import write_awkward_deliveries
 
 
@@ -28,13 +29,18 @@ def spark() -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def wide(spark) -> SparkSession:
-    """A session that neither broadcasts nor merges partitions, as on tables too large for either."""
+    """A session that neither broadcasts nor merges partitions, as on very large tables."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     return session
 
 
+@pytest.fixture
+def store(spark, tmp_path) -> Store:
+    return Store(spark, str(tmp_path / "a store"))
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Five days of realistic deliveries."""

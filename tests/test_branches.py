@@ -1,24 +1,27 @@
 """Loading branch folders. All drops are made up for the tests."""
 
 from datetime import date
+from itertools import groupby, takewhile
+from operator import attrgetter
+from posixpath import dirname
 
 import pytest
 
-from cardwarden.model import INBOX_FILES
+from cardwarden.model import BLACKLIST_DROPS, INBOX_FILES, TERMINAL_DROPS, TXN_DROPS
+from cardwarden.plans.inbox import reading
 from cardwarden.plans.inbox.branches import BRANCH_FACTS, inbox_to_warehouse, load_inbox
 from cardwarden.sources import inbox
 from cardwarden.sources.files import write_files
-from cardwarden.sources.store import Store
 from tests.drops import drop_day, files_below
-from tests.support import at, bag, frame, write_table
+from tests.support import bag, defined, frame, write_table
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2024, 1, day) for day in (1, 2, 3))
 LINE = "1;2024-01-01 10:00:00;1,50;card;PAYMENT;SUCCESS;T1"
 HELD = ("HELD", None, None, None, None, None)
 
 
-def test_branches_load_in_order_and_go_on_from_their_own_state(spark, tmp_path):
-    site, archive, store = tmp_path / "in box", tmp_path / "archive", Store(spark, f"{tmp_path}/store")
+def test_branches_load_in_order_and_go_on_from_their_own_state(tmp_path, store):
+    site, archive = tmp_path / "in box", tmp_path / "archive"
     north, south = site / "north", site / "deep" / "south"
     one, two, moved = ["T1", "POS", "a", "x"], ["T2", "POS", "a", "y"], ["T1", "POS", "b", "x"]
     listed = [[MONDAY, "p1"], [TUESDAY, "p2"], [None, "p3"], [WEDNESDAY, "p4"]]
@@ -66,8 +69,8 @@ def test_branches_load_in_order_and_go_on_from_their_own_state(spark, tmp_path):
     assert store.version() == version and len(files_below(north)) == 4
 
 
-def test_a_crash_before_archiving_loads_nothing_twice(spark, tmp_path, monkeypatch):
-    site, archive, store = tmp_path / "inbox", tmp_path / "archive", Store(spark, f"{tmp_path}/store")
+def test_a_crash_before_archiving_loads_nothing_twice(tmp_path, store, monkeypatch):
+    site, archive = tmp_path / "inbox", tmp_path / "archive"
     drop_day(site, MONDAY, [LINE])
     archive.mkdir()
     (archive / "transactions_01012024.csv.backup").write_text("an earlier file")
@@ -80,16 +83,40 @@ def test_a_crash_before_archiving_loads_nothing_twice(spark, tmp_path, monkeypat
         load_inbox(store, str(site), str(archive))
     assert len(files_below(site)) == 3
 
-    assert load_inbox(store, str(site), str(archive)).count() == store.read(BRANCH_FACTS).count() == 1
+    assert load_inbox(store, str(site), str(archive)).count() == 1
+    assert store.read(BRANCH_FACTS).count() == 1
     assert not files_below(site) and "transactions_01012024.csv.1.backup" in files_below(archive)
     assert (archive / "transactions_01012024.csv.backup").read_text() == "an earlier file"
 
 
-def test_a_table_of_files_is_unpacked_and_loaded(spark, tmp_path):
-    drop_day(tmp_path / "made", MONDAY, [LINE], [["T1"]], [[MONDAY]])
-    files = [(f"b/{f.name}", at("2024-01-02"), f.read_bytes()) for f in (tmp_path / "made").iterdir()]
-    write_table(tmp_path, INBOX_FILES, files)
-    assert bag(inbox_to_warehouse(spark, str(tmp_path))) == bag([("b", MONDAY, "LOADED", 1, 1.5, 1, 1, 0)])
+def test_sample_branches_get_what_each_would_get_if_loaded_alone(spark, sample_dir, tmp_path):
+    readers = {
+        TXN_DROPS: reading.inbox_transactions_read,
+        TERMINAL_DROPS: reading.inbox_terminals_read,
+        BLACKLIST_DROPS: reading.inbox_blacklist_read,
+    }
+    rows = {table: read(spark, sample_dir).collect() for table, read in readers.items()}
+    readiness = sorted(reading.inbox_day_readiness(spark, sample_dir).collect())
+    expected = {(day.folder, day.batch_dt): HELD for day in readiness}
+    for folder, days in groupby(readiness, attrgetter("folder")):
+        due = [day.batch_dt for day in takewhile(attrgetter("ready"), days)]
+        for table, delivered in rows.items():
+            own = [r for r in delivered if dirname(r.file_path) == folder and r.batch_dt in due]
+            write_table(tmp_path, table, [[row[name] for name in table.columns] for row in own])
+        facts, entries, versions = (
+            defined(str(tmp_path), name).to_pylist()
+            for name in ("transaction_fact_load", "blacklist_fact_load", "terminal_history")
+        )
+        for day in due:
+            amounts = [fact["amt"] or 0 for fact in facts if fact["batch_dt"] == day]
+            flags = [v["deleted_flg"] for v in versions if v["effective_from"].date() == day]
+            listed = sum(entry["batch_dt"] == day for entry in entries)
+            counts = len(amounts), sum(amounts), listed, flags.count("N"), flags.count("Y")
+            expected[folder, day] = ("LOADED", *counts)
+
+    assert {outcome[0] for outcome in expected.values()} == {"LOADED", "HELD"}
+    loaded = inbox_to_warehouse(spark, sample_dir)
+    assert bag(loaded) == bag(day + outcome for day, outcome in expected.items())
 
 
 def test_a_path_cannot_lead_out_of_the_folder(spark, tmp_path):

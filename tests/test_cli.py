@@ -8,7 +8,7 @@ import pytest
 from cardwarden import cli
 from cardwarden.model import ACCOUNTS, CARDS, CLIENTS, QUARANTINE
 from cardwarden.operators.rules import LABELS
-from cardwarden.plans.warehouse.loader import EXPORT
+from cardwarden.plans.warehouse.stored import EXPORT
 from cardwarden.sources import inbox
 from cardwarden.sources.database import embedded_database
 from cardwarden.sources.export import read_text_export, read_workbook_export
@@ -36,12 +36,14 @@ def settings_file(spark, tmp_path):
         for name, (dimension, row) in SOURCES.items():
             database.replace_rows(name, frame(spark, dimension.source, [row]).drop("batch_dt"))
         path = tmp_path / "database.json"
-        path.write_text(json.dumps({"url": database.url} | {name: name for name in SOURCES}))
+        path.write_text(json.dumps({"connection": {"url": database.url}} | {n: n for n in SOURCES}))
         yield path
 
 
 @pytest.mark.parametrize("style", [[], ["--mode=literal", "--legacy-dates"]], ids=["new", "legacy"])
-def test_drops_become_a_report_and_an_incomplete_day_waits(spark, tmp_path, settings_file, capsys, style):
+def test_drops_become_a_report_and_an_incomplete_day_waits(
+    spark, tmp_path, settings_file, capsys, style
+):
     site, store = tmp_path / "inbox", Store(spark, str(tmp_path / "warehouse"))
     lines = ['1;2024-01-01 10:00:00;1,50;card;"PAY;MENT";SUCCESS;T1', "2;soon;;;;;", "3;too short"]
     drop_day(site, MONDAY, lines, [["T1", "POS", "a", "x"]], [[MONDAY, "X1"]])

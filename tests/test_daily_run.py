@@ -8,27 +8,26 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from cardwarden.model import FACTS, MARKS, QUARANTINE, REPORT, STORED_MARKS
+from cardwarden.model import CARDS, FACTS, MARKS, QUARANTINE, REPORT, STORED_MARKS, TRANSACTION_FILE
+from cardwarden.operators.insights import bundle_cases
+from cardwarden.operators.rules import judge
 from cardwarden.plans.fraud.reports import CORRECTIONS, fraud_report_daily, report_restatement
-from cardwarden.plans.warehouse.daily import daily_run_atomic_commit, warehouse_bulk_load
+from cardwarden.plans.warehouse.daily import warehouse_bulk_load
+from cardwarden.plans.warehouse.drills import daily_run_atomic_commit
+from cardwarden.plans.warehouse.histories import card_history_load
 from cardwarden.plans.warehouse.inherited import card_history_merge
-from cardwarden.plans.warehouse.loader import (
-    EXPORT,
-    MARKED_TABLES,
-    Warehouse,
-    tables_for_report,
-)
-from cardwarden.sources.deliveries import DayInputs, Deliveries, read_table
+from cardwarden.plans.warehouse.loader import Warehouse
+from cardwarden.plans.warehouse.stored import EXPORT, MARKED_TABLES, stored_tables
+from cardwarden.sources.deliveries import DAILY_TABLES, DayInputs, Deliveries, read_table
 from cardwarden.sources.export import read_text_export
 from cardwarden.sources.store import Store
-from cardwarden.model import TRANSACTION_FILE
 from tests.awkward import DAYS
-from tests.support import bag, defined, frame
+from tests.support import at, bag, defined, frame
 
 ALL_TABLES = (*MARKED_TABLES, QUARANTINE, MARKS, REPORT)
 
 
-def power_cut(tables, day):
+def power_cut(state, day):
     raise InterruptedError
 
 
@@ -36,20 +35,29 @@ def power_cut(tables, day):
 def loaded(spark, awkward_dir, tmp_path_factory):
     """The same deliveries loaded in three ways, and what the reader of one of them saw."""
     roots = {way: str(tmp_path_factory.mktemp(way)) for way in ("daily", "interrupted", "bulk")}
+    deliveries = Deliveries(spark, awkward_dir)
 
     def interrupted():
-        deliveries, warehouse = Deliveries(spark, awkward_dir), Warehouse(spark, roots["interrupted"])
+        warehouse = Warehouse(spark, roots["interrupted"])
         before = warehouse.catch_up(deliveries, through=DAYS[1])
         with pytest.raises(InterruptedError):
             Warehouse(spark, roots["interrupted"], report=power_cut).catch_up(deliveries)
         assert warehouse.store.snapshot().record == before.record
         assert warehouse.pending_days(deliveries) == DAYS[2:]
-        assert set(before.folders[FACTS.name]) < set(warehouse.catch_up(deliveries).folders[FACTS.name])
+        after = warehouse.catch_up(deliveries)
+        assert set(before.folders[FACTS.name]) < set(after.folders[FACTS.name])
+
+    def in_bulk_and_then_daily(first_days):
+        for name in (f"{table.name}.parquet" for table in DAILY_TABLES):
+            rows = pq.read_table(f"{awkward_dir}/{name}", filters=[("batch_dt", "<=", DAYS[2])])
+            pq.write_table(rows, first_days / name)
+        warehouse_bulk_load(spark, str(first_days), roots["bulk"])
+        Warehouse(spark, roots["bulk"]).catch_up(deliveries)
 
     with ThreadPoolExecutor() as pool:
         runs = [
             pool.submit(daily_run_atomic_commit, spark, awkward_dir, roots["daily"]),
-            pool.submit(warehouse_bulk_load, spark, awkward_dir, roots["bulk"]),
+            pool.submit(in_bulk_and_then_daily, tmp_path_factory.mktemp("first_days")),
             pool.submit(interrupted),
         ]
     seen, *_ = (run.result() for run in runs)
@@ -83,9 +91,26 @@ def test_a_bulk_load_refuses_a_warehouse_in_use(spark, awkward_dir, loaded):
         warehouse_bulk_load(spark, awkward_dir, loaded["daily"].store.root)
 
 
+def test_a_store_is_not_shared_between_different_loads(spark, awkward_dir, loaded):
+    with pytest.raises(ValueError, match="kept for all tables"):
+        card_history_load(spark, awkward_dir, loaded["daily"].store.root)
+
+
+def test_settled_versions_are_not_written_again(loaded):
+    last, before = loaded["daily"], loaded["daily"].store.snapshot(len(DAYS) - 1)
+    assert len(before.days(CARDS.history)) > 1
+    assert last.changed_days(CARDS.history, since=before) == {None, DAYS[-1]}
+
+
+def test_analyses_run_on_the_stored_tables(awkward_dir, loaded):
+    cases = bundle_cases(judge(stored_tables(loaded["daily"])))
+    assert bag(cases) == bag(defined(awkward_dir, "fraud_cases"))
+
+
 def test_the_whole_report_is_exported_with_headers_and_in_order(spark, awkward_dir, loaded):
     location = loaded["daily"].location(EXPORT)
-    assert bag(read_text_export(spark, location)) == bag(defined(awkward_dir, "fraud_report_export"))
+    expected = defined(awkward_dir, "fraud_report_export")
+    assert bag(read_text_export(spark, location)) == bag(expected)
     files = list(Path(location.removeprefix("file:")).glob("report_dt=*/*.csv"))
     assert len(files) == len(DAYS)
     for file in files:
@@ -123,12 +148,12 @@ def test_a_report_reads_only_the_batches_that_reach_its_day(spark, tmp_path):
     for day, time in zip(DAYS, times):
         raw = frame(spark, TRANSACTION_FILE, [("1", time, "1", "card", "", "", "")])
         state = warehouse.run_day(DayInputs(day, transactions=raw))
-    read = tables_for_report(state, DAYS[3]).facts.select("batch_dt")
+    read = stored_tables(state, facts_since=at("2024-03-11 23:00:00")).facts.select("batch_dt")
     assert bag(read) == bag([(DAYS[0],), (DAYS[2],)])
 
 
-def test_a_merge_into_inherited_history_advances_only_its_own_mark(spark, awkward_dir, tmp_path):
-    merged = bag(card_history_merge(spark, awkward_dir, str(tmp_path)))
-    marks, inherited = Store(spark, str(tmp_path)).read(MARKS), read_table(spark, awkward_dir, STORED_MARKS)
-    assert [row[:2] for row in bag(marks) - bag(inherited)] == [("dwh", "dim_cards")]
-    assert bag(card_history_merge(spark, awkward_dir, str(tmp_path))) == merged
+def test_a_merge_into_inherited_history_advances_only_its_own_mark(spark, awkward_dir, store):
+    merged = bag(card_history_merge(spark, awkward_dir, store.root))
+    advanced = bag(store.read(MARKS)) - bag(read_table(spark, awkward_dir, STORED_MARKS))
+    assert [row[:2] for row in advanced] == [("dwh", "dim_cards")]
+    assert bag(card_history_merge(spark, awkward_dir, store.root)) == merged

@@ -9,7 +9,6 @@ from cardwarden.model import CLIENTS
 from cardwarden.plans.database.transfer import extract_source, extract_tables, stage_rows
 from cardwarden.sources.database import Database, embedded_database
 from cardwarden.sources.mark_table import read_mark
-from cardwarden.sources.store import Store
 from tests.support import at, bag, frame
 
 CHANGES, KEYS = extract_tables(CLIENTS)
@@ -27,8 +26,10 @@ def database(spark):
 
 
 @pytest.mark.parametrize("slice_digits", [0, 1, 2])
-def test_extracts_go_on_from_the_mark_however_they_are_divided(spark, tmp_path, database, slice_digits):
-    store, database = Store(spark, str(tmp_path)), replace(database, slice_digits=slice_digits)
+def test_extracts_go_on_from_the_mark_however_they_are_divided(
+    spark, store, database, slice_digits
+):
+    database = replace(database, slice_digits=slice_digits)
     old = [client("1", EARLY, None), client("22 ", EARLY, MARK), client("c", LATE, EARLY)]
     new = [client("30", LATE, None), client("", None, LATE)]
     skipped = [client("4", None, None), client("5", EARLY, MARK)]
@@ -48,7 +49,9 @@ def test_staging_binds_by_position_and_repeats_a_doubled_load(spark, database, m
     database.replace_rows("stg", frame(spark, "b string, a string", [("old", "day")]))
     rows = frame(spark, "a string, b string", [("x", None), ("x", None), ("x ", "😀")])
     attempts, load = iter([rows.union(rows), rows]), Database.replace_rows
-    monkeypatch.setattr(Database, "replace_rows", lambda db, name, _: load(db, name, next(attempts)))
+    monkeypatch.setattr(
+        Database, "replace_rows", lambda self, name, _: load(self, name, next(attempts))
+    )
 
     assert tuple(stage_rows(database, "stg", rows, row_count=3)) == (3, 2, 2, 5)
     assert bag(spark.read.jdbc(database.url, "stg").select("b", "a")) == bag(rows)

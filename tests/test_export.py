@@ -5,7 +5,8 @@ from cardwarden.sources import export, xlsx
 from tests.support import at, bag, frame
 
 # Text that is made up to trip a writer or a reader.
-TEXTS = [None, "  ", " a ", "+7", '"', 'a"b;c', "a\nb", "a\r\nb\r", "\\", "\\N", "#", "й", "<&>_x0041_"]
+TEXTS = [None, "  ", " a ", "+7", '"', 'a"b;c', "a\nb", "a\r\nb\r"]
+TEXTS += ["\\", "\\N", "#", "й", "<&>_x0041_"]
 
 
 def report_rows(texts):

@@ -31,7 +31,8 @@ def search(edges, seeds):
     found = frontier = {seed: (0, seed) for seed in seeds if seed in neighbours}
     while frontier:
         offers = [(n, (d + 1, s)) for node, (d, s) in frontier.items() for n in neighbours[node]]
-        frontier = {node: offer for node, offer in sorted(offers, reverse=True) if node not in found}
+        best_last = sorted(offers, reverse=True)
+        frontier = {node: offer for node, offer in best_last if node not in found}
         found = found | frontier
     return found
 
@@ -58,5 +59,6 @@ def test_small_and_large_components_are_searched_alike(spark):
 
 @pytest.mark.parametrize(("seed", "scores"), [("a", [0.625, 0.25, 0.125]), ("alone", [0, 0, 0])])
 def test_scores_after_two_steps(spark, seed, scores):
-    edges, seeds = frame(spark, EDGES, [("a", "b"), ("b", "c")]), frame(spark, "node string", [[seed]])
-    assert bag(spread_scores(edges, seeds, steps=2, damping=0.5)) == bag(zip("abc", [1, 2, 1], scores))
+    edges = frame(spark, EDGES, [("a", "b"), ("c", "b")])
+    scored = spread_scores(edges, frame(spark, "node string", [[seed]]), steps=2, damping=0.5)
+    assert bag(scored) == bag(zip("abc", [1, 2, 1], scores))

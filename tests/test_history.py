@@ -1,3 +1,4 @@
+import random
 from datetime import date, datetime, timedelta
 
 from hypothesis import HealthCheck, given, settings
@@ -9,18 +10,21 @@ from cardwarden.operators import history
 from cardwarden.operators.calendars import read_calendar, with_calendar
 from cardwarden.operators.legacy import audit_history, repair_history
 from cardwarden.operators.marks import advance_marks, extract_changes
+from cardwarden.plans.warehouse.inherited import card_history_takeover
 from cardwarden.sources.deliveries import read_table
-from tests.support import OPEN, bag, frame
+from tests.support import OPEN, at, bag, defined, frame, query
 
 DAYS = [date(2024, 1, day) for day in range(1, 8)]
 FIRST, SECOND, THIRD = map(start_of_day, DAYS[:3])
 
 
-def load_day_by_day(copies):
+def load_day_by_day(copies, inherited=(), mark=datetime.min):
     """The rules of an audited load, one day and one key at a time."""
-    versions, mark = {}, datetime.min
+    versions = {}
+    for key, value, start, _, flag in inherited:
+        versions.setdefault(key, {})[at(start)] = (value, flag)
     for day in sorted({row[-1] for row in copies}):
-        today = {key: (value, changed) for key, value, _, changed, batch in copies if batch == day}
+        today = {row[0]: (row[1], row[3] or row[2]) for row in copies if row[-1] == day}
         for key, (value, changed) in today.items():
             if changed and changed > mark:
                 versions.setdefault(key, {})[changed] = (value, "N")
@@ -36,9 +40,9 @@ def load_day_by_day(copies):
 
 
 @settings(max_examples=8, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
-@given(steps=st.lists(st.integers(0, 4), min_size=7, max_size=7), rng=st.randoms(use_true_random=True))
-def test_one_pass_equals_a_daily_load_however_the_source_clock_runs(spark, steps, rng):
-    clock, copies = FIRST - timedelta(days=2), []
+@given(steps=st.lists(st.integers(0, 4), min_size=7, max_size=7), seed=st.integers(0, 99))
+def test_one_pass_equals_a_daily_load_however_the_source_clock_runs(spark, steps, seed):
+    rng, clock, copies = random.Random(seed), FIRST - timedelta(days=2), []
     for day, step in zip(DAYS, steps):
         clock += timedelta(hours=12 * step)
         for key in range(300):
@@ -53,6 +57,14 @@ def test_one_pass_equals_a_daily_load_however_the_source_clock_runs(spark, steps
     assert bag(closed.select(*CARDS.history.columns)) == bag(load_day_by_day(copies))
 
 
+def test_a_takeover_goes_on_from_the_repaired_history_and_its_mark(spark, awkward_dir):
+    copies = list(bag(query(awkward_dir, "FROM card_source")))
+    [(*_, mark)] = bag(query(awkward_dir, "FROM stored_marks WHERE schema_name = 'dwh'"))
+    loaded = load_day_by_day(copies, bag(defined(awkward_dir, "history_repair")), mark)
+    expected = [(key, value, str(start), str(end), flag) for key, value, start, end, flag in loaded]
+    assert bag(card_history_takeover(spark, awkward_dir)) == bag(expected)
+
+
 def test_merging_changes_twice_changes_nothing(spark):
     stored = [(key, "old", FIRST, OPEN, "N") for key in ("kept", "updated", "deleted")]
     stored += [("back", "old", FIRST, SECOND, "N"), ("back", "old", SECOND, OPEN, "Y")]
@@ -78,9 +90,8 @@ def test_merging_changes_twice_changes_nothing(spark):
     ]
     changes, keys = extract_changes(source, SECOND), source.select("card_num")
     for before in (stored, expected):
-        merged = history.merge_changes(
-            frame(spark, CARDS.history, before), changes, keys, CARDS, DAYS[2], mark=SECOND
-        )
+        rows = frame(spark, CARDS.history, before)
+        merged = history.merge_changes(rows, changes, keys, CARDS, DAYS[2])
         assert bag(merged) == bag(expected)
 
 
@@ -89,9 +100,10 @@ def test_snapshots_merge_twice_alike_and_an_empty_one_deletes_all(spark):
         return terminal, "POS", city, "street", start, end, flag
 
     def merge(stored, listed, day):
-        snapshot = [(terminal, "POS", city, "street", day) for terminal, city in listed]
-        stored, snapshot = frame(spark, TERMINALS.history, stored), frame(spark, TERMINALS.source, snapshot)
-        return bag(history.merge_snapshots(stored, snapshot, TERMINALS, [day]))
+        rows = [(terminal, "POS", city, "street", day) for terminal, city in listed]
+        snapshot = frame(spark, TERMINALS.source, rows)
+        versions = frame(spark, TERMINALS.history, stored)
+        return bag(history.merge_snapshots(versions, snapshot, TERMINALS, [day]))
 
     stored = [version("same", "a", FIRST, OPEN), version("moved", "a", FIRST, OPEN)]
     merged = [stored[0], version("moved", "a", FIRST, SECOND), version("moved", None, SECOND, OPEN)]
@@ -111,7 +123,7 @@ def test_a_repaired_history_passes_the_audit_and_needs_no_more_repair(spark, awk
 
 
 def test_marks_never_fall(spark):
-    old = [("a", "rises", FIRST), ("a", "stays", SECOND), ("a", "idle", FIRST), ("b", "rises", None)]
-    reached = [("a", "rises", THIRD), ("a", "stays", FIRST), ("a", "idle", None), ("a", "new", FIRST)]
+    old = [("a", "up", FIRST), ("a", "stays", SECOND), ("a", "idle", FIRST), ("b", "up", None)]
+    reached = [("a", "up", THIRD), ("a", "stays", FIRST), ("a", "idle", None), ("a", "new", FIRST)]
     advanced = advance_marks(frame(spark, MARKS, old), frame(spark, MARKS, reached))
     assert bag(advanced) == bag([reached[0], *old[1:], reached[3]])

@@ -5,10 +5,9 @@ import zipfile
 from collections import defaultdict
 from datetime import date, timedelta
 
-from cardwarden.model import INBOX_FILES
+from cardwarden.model import BLACKLIST_FILE, INBOX_FILES
 from cardwarden.plans.inbox import reading
 from cardwarden.sources import inbox, xlsx
-from cardwarden.sources.store import Store
 from tests.drops import read_lines, read_sheet, sample_drops, transaction_file
 from tests.support import at, bag, write_table
 
@@ -21,15 +20,17 @@ NAMES = {
 
 
 def inbox_with(folder, files):
-    write_table(folder, INBOX_FILES, [(path, at("2024-03-01"), data) for path, data in files.items()])
+    rows = [(path, at("2024-03-01"), content) for path, content in files.items()]
+    write_table(folder, INBOX_FILES, rows)
     return str(folder)
 
 
 def workbook_with(rows_xml):
-    content = io.BytesIO()
-    with zipfile.ZipFile(io.BytesIO(xlsx.workbook([]))) as old, zipfile.ZipFile(content, "w") as new:
-        for name in old.namelist():
-            new.writestr(name, old.read(name).decode().replace("<sheetData>", f"<sheetData>{rows_xml}"))
+    blank, content = zipfile.ZipFile(io.BytesIO(xlsx.workbook([]))), io.BytesIO()
+    with zipfile.ZipFile(content, "w") as filled:
+        for name in blank.namelist():
+            part = blank.read(name).decode()
+            filled.writestr(name, part.replace("<sheetData>", f"<sheetData>{rows_xml}"))
     return content.getvalue()
 
 
@@ -41,16 +42,23 @@ def test_drops_are_known_by_their_names_alone(spark, tmp_path):
         "a_29022024.csv/transactions.csv": ("a_29022024.csv", "transactions", None),
         "a/terminals_129022024.xlsx": ("a", "terminals", None),
     }
-    others = ["a/~$terminals_29022024.xlsx", "a/terminals_29022024.csv", "a/Terminals_29022024.xlsx"]
-    others += ["a/transactions_29022024.csv.tmp", "terminals/x.xlsx", "a/passport-blacklist.xlsx"]
-    found = reading.inbox_discovery(spark, inbox_with(tmp_path, dict.fromkeys([*drops, *others], b"xy")))
+    others = [
+        "a/~$terminals_29022024.xlsx",
+        "a/terminals_29022024.csv",
+        "a/Terminals_29022024.xlsx",
+        "a/transactions_29022024.csv.tmp",
+        "a/passport-blacklist.xlsx",
+        "terminals/x.xlsx",
+    ]
+    files = dict.fromkeys([*drops, *others], b"xy")
+    found = reading.inbox_discovery(spark, inbox_with(tmp_path, files))
     assert bag(found) == bag((path, *described, 2) for path, described in drops.items())
 
 
-def test_lines_are_read_or_quarantined(spark, tmp_path):
+def test_lines_are_read_or_quarantined(spark, tmp_path, store):
     long_field = '""' * 100_000
     read = {
-        " 1 ;;\"\";4;5;6;7\r": [" 1 ", None, None, "4", "5", "6", "7"],
+        ' 1 ;;"";4;5;6;7\r': [" 1 ", None, None, "4", "5", "6", "7"],
         '"a;""b""";2"x;3;4;5;6;': ['a;"b"', '2"x', "3", "4", "5", "6", None],
         f'1;2;3;4;5;6;"{long_field}"': ["1", "2", "3", "4", "5", "6", '"' * 100_000],
         ";;;;;;": [None] * 7,
@@ -60,15 +68,14 @@ def test_lines_are_read_or_quarantined(spark, tmp_path):
         "transactions_29022024.csv": b"\xef\xbb\xbf" + transaction_file(*read, "", "\r", *refused),
         "other/transactions_29022024.csv": transaction_file("1;2;3;4;5;6;7") + b"\xff",
     }
-    root = str(tmp_path / "store")
-    rows = reading.inbox_transactions_read(spark, inbox_with(tmp_path, files), root)
+    rows = reading.inbox_transactions_read(spark, inbox_with(tmp_path, files), store.root)
 
     assert bag(rows.drop("file_path", "batch_dt")) == bag(read.values())
-    quarantined = Store(spark, root).read(inbox.BAD_LINES)
+    quarantined = store.read(inbox.BAD_LINES)
     assert bag(quarantined.select("line", "reason")) == bag(refused.items())
 
 
-def test_cells_keep_their_places_and_dates_must_be_real(spark, tmp_path):
+def test_cells_keep_their_places_and_dates_must_be_real(spark, tmp_path, store):
     def inline(text):
         return f'<c t="inlineStr"><is><t>{text}</t></is></c>'
 
@@ -78,17 +85,18 @@ def test_cells_keep_their_places_and_dates_must_be_real(spark, tmp_path):
             <rPh><t>hint</t></rPh></is></c></row>
         <row r="5"><c r="C5"><v>1</v></c><c r="AA5"><v>1</v></c></row>
         <row>{inline("2024-02-29")}{inline("")}</row>
-        <row>{inline("45351")}</row><row>{inline("2024-02-30")}</row><row><c><v>1e99</v></c></row>"""
+        <row>{inline("45351")}</row><row>{inline("2024-02-30")}</row>
+        <row><c><v>1e99</v></c></row>"""
     )
     name = "passport_blacklist_29022024.xlsx"
     files = {name: sheet, f"cut/{name}": sheet[:-30], f"empty/{name}": b""}
     files[f"torn/{name}"] = workbook_with(f'<row r="2">{inline("lost")}</row><row>')
-    root = str(tmp_path / "store")
-    rows = reading.inbox_blacklist_read(spark, inbox_with(tmp_path, files), root)
+    rows = reading.inbox_blacklist_read(spark, inbox_with(tmp_path, files), store.root)
 
     dated = [(2, DAY, "0012"), (3, None, " ab "), (6, DAY, None)]
-    assert bag(rows.drop("file_path", "batch_dt")) == bag(dated + [(n, None, None) for n in (7, 8, 9)])
-    quarantined = Store(spark, root).read(inbox.bad_workbooks(reading.BLACKLIST_FILE))
+    undated = [(number, None, None) for number in (7, 8, 9)]
+    assert bag(rows.drop("file_path", "batch_dt")) == bag(dated + undated)
+    quarantined = store.read(inbox.bad_workbooks(BLACKLIST_FILE))
     assert {row.file_path for row in quarantined.collect()} == files.keys() - {name}
 
 

@@ -1,14 +1,19 @@
 """Estimates against exact figures, and models against labels that they did not see."""
 
+import shutil
 from bisect import bisect_left, bisect_right
+from decimal import Decimal
+from math import log, sqrt
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from cardwarden.definitions import sql_definition
+from cardwarden.operators.habits import with_habits
 from cardwarden.plans.profiles import scoring, segments, sketches
 from cardwarden.sources.store import Store
-from tests.support import bag, query
+from tests.support import at, bag, frame, query
 
 
 def over(folder, name, sql):
@@ -16,32 +21,37 @@ def over(folder, name, sql):
     return list(bag(query(folder, f"WITH source AS ({sql_definition(name)}) {sql}")).elements())
 
 
-def test_active_cards_are_within_five_percent(spark, sample_dir, tmp_path):
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+def test_active_cards_are_within_five_percent(spark, data_dir, tmp_path):
     uses = over(
-        sample_dir,
+        data_dir,
         "located_facts",
         """SELECT city, batch_dt, count(DISTINCT card_num) OVER (PARTITION BY city, batch_dt),
             count(DISTINCT card_num) OVER (PARTITION BY city ORDER BY batch_dt)
         FROM source WHERE city IS NOT NULL AND card_num IS NOT NULL""",
     )
     exact = {row[:2]: row[2:] for row in uses}
-    estimates = sketches.approx_active_cards(spark, sample_dir, str(tmp_path)).collect()
+    estimates = sketches.approx_active_cards(spark, data_dir, str(tmp_path)).collect()
 
     assert bag(row[:2] for row in estimates) == bag(exact)
     for row in estimates:
         assert row[2:] == pytest.approx(exact[row[:2]], rel=0.05, abs=2)
 
     before = Store(spark, str(tmp_path)).snapshot()
-    assert bag(sketches.approx_active_cards(spark, sample_dir, str(tmp_path))) == bag(estimates)
+    assert bag(sketches.approx_active_cards(spark, data_dir, str(tmp_path))) == bag(estimates)
     assert before.store.snapshot().folders == before.folders
 
 
-def test_quantiles_lie_at_the_right_ranks(spark, sample_dir):
-    groups = {}
-    for city, oper_type, amt in over(sample_dir, "located_facts", "SELECT city, oper_type, amt FROM source"):
+def test_quantiles_lie_at_the_right_ranks(spark, data_dir):
+    groups, facts = {}, over(data_dir, "located_facts", "SELECT city, oper_type, amt FROM source")
+    for city, oper_type, amt in facts:
         if None not in (city, oper_type, amt):
             groups.setdefault((city, oper_type), []).append(amt)
-    estimates = sketches.approx_amount_quantiles(spark, sample_dir).collect()
+    estimates = sketches.approx_amount_quantiles(spark, data_dir).collect()
 
     assert bag(row[:3] for row in estimates) == bag((*key, len(v)) for key, v in groups.items())
     for row in estimates:
@@ -51,15 +61,15 @@ def test_quantiles_lie_at_the_right_ranks(spark, sample_dir):
             assert lowest <= highest and lowest - slack <= share * row.txn_count <= highest + slack
 
 
-def test_heavy_keys_are_all_found_and_no_light_ones(spark, sample_dir):
+def test_heavy_keys_are_all_found_and_no_light_ones(spark, data_dir):
     counts = over(
-        sample_dir,
+        data_dir,
         "transaction_fact_load",
         """SELECT batch_dt, kind, key, count(*), sum(count(*)) OVER (PARTITION BY batch_dt, kind)
         FROM (UNPIVOT source ON card_num AS 'CARD', terminal AS 'TERMINAL' INTO NAME kind VALUE key)
         GROUP BY batch_dt, kind, key""",
     )
-    reported = {row[:3]: row[3:] for row in sketches.approx_heavy_keys(spark, sample_dir).collect()}
+    reported = {row[:3]: row[3:] for row in sketches.approx_heavy_keys(spark, data_dir).collect()}
 
     assert reported.keys() <= {row[:3] for row in counts}
     for *key, count, total in counts:
@@ -100,7 +110,8 @@ def test_segments_explain_the_cards_and_fit_new_ones(spark, sample_dir, tmp_path
     expected = over(
         sample_dir,
         "transaction_fact_load",
-        """SELECT card_num, avg(ln(1 + abs(amt))), avg(coalesce(oper_type = 'WITHDRAW', false)::INT),
+        """SELECT card_num, avg(ln(1 + abs(amt))),
+            avg(coalesce(oper_type = 'WITHDRAW', false)::INT),
             avg(coalesce(oper_result = 'REJECT', false)::INT), avg((hour(trans_date) < 6)::INT)
         FROM source WHERE card_num IS NOT NULL AND trans_date IS NOT NULL AND amt IS NOT NULL
         GROUP BY card_num""",
@@ -132,3 +143,36 @@ def test_anomalies_pass_the_rules_and_are_often_disputed(spark, sample_dir):
     assert bag((row.batch_rank,) for row in ranked) == bag([(n,) for n in range(1, 51)] * 5)
     base_rate = sum(confirmed.values()) / len(confirmed)
     assert sum(confirmed[row.trans_id] for row in ranked) / len(ranked) > 5 * base_rate
+
+
+def test_habits_leave_each_transaction_out_of_its_own_baseline(spark):
+    noon, night = at("2024-01-01 12:00:00"), at("2024-01-01 03:00:00")
+    usual, odd = ("card", noon, Decimal(9), "home"), ("card", night, Decimal(-999), "away")
+    blanks = [("card", None, None, None), ("new", noon, Decimal(5), "home"), (None, *usual[1:])]
+    layout = "card_num string, trans_date timestamp_ntz, amt decimal(10,2), city string"
+    located = frame(spark, layout, [usual, usual, usual, odd, *blanks])
+    scored = {row[:4]: row[4:] for row in bag(with_habits(located))}
+
+    # The three usual amounts do not vary, so only the assumed variance remains: 3 / (3 + 3).
+    assert scored[odd] == pytest.approx((log(100) / sqrt(0.5), log(5), log(5)))
+    assert scored[usual][1:] == pytest.approx((log(5 / 3), log(5 / 3)))
+    assert {scored[blank] for blank in blanks} == {(0, 0, 0)}
+
+
+def test_scores_ignore_ids_and_disputes_of_the_scored_day(spark, awkward_dir, tmp_path):
+    shutil.copytree(awkward_dir, tmp_path, dirs_exist_ok=True)
+    last_day = "batch_dt = (SELECT max(batch_dt) FROM txn_drops)"
+    well_formed = "regexp_full_match(transaction_id, '[0-9]{1,18}')"
+    other_id = f"if({last_day} AND {well_formed}, '99999', transaction_id)"
+    changed = {
+        "txn_drops": f"SELECT * REPLACE ({other_id} AS transaction_id) FROM txn_drops",
+        "disputes": "FROM disputes UNION ALL SELECT -1, '99999', NULL, 'FRAUD'",
+    }
+    for name, sql in changed.items():
+        pq.write_table(query(awkward_dir, sql), tmp_path / f"{name}.parquet")
+
+    before, after = (
+        sorted(row.score for row in scoring.fraud_score_model(spark, folder).collect())
+        for folder in (awkward_dir, str(tmp_path))
+    )
+    assert after == pytest.approx(before) and 0 < before[0] < before[-1] < 1

@@ -57,15 +57,16 @@ CONTRACT_ENDS = {"both ended": EVE, "lapsed": EVE, "last day": DAY}
 def tables(spark):
     """Each card has an account, a client, a passport and a phone of the card's own name."""
     names = {case[0] for case in CASES} - {"unknown"}
-    always, until_today, from_today = (
-        (start, end, "N") for start, end in ((LONG_AGO, OPEN), (LONG_AGO, MIDNIGHT), (MIDNIGHT, OPEN))
-    )
+    always = (LONG_AGO, OPEN, "N")
+    until_today, from_today = (LONG_AGO, MIDNIGHT, "N"), (MIDNIGHT, OPEN, "N")
+    terminals = [(name, "POS", f"city of {name}", "", *always) for name in ("T1", "T2")]
     facts = [
         (number, at(f"2024-01-{time}"), card, "PAYMENT", Decimal(amt), result, terminal, DAY)
         for number, (card, time, terminal, amt, result, *_) in enumerate(CASES)
     ]
     accounts = [(name, CONTRACT_ENDS.get(name, FAR), name, *always) for name in names - {"renewed"}]
-    accounts += [("renewed", EVE, "renewed", *until_today), ("renewed", FAR, "renewed", *from_today)]
+    accounts += [("renewed", EVE, "renewed", *until_today)]
+    accounts += [("renewed", FAR, "renewed", *from_today)]
     clients = [
         (name, "Last", "First", None, None, name, PASSPORT_ENDS.get(name, FAR), name, *period)
         for name in names
@@ -74,7 +75,7 @@ def tables(spark):
     return WarehouseTables(
         frame(spark, FACTS, facts),
         frame(spark, BLACKLIST, [(name, EVE, EVE) for name in names if "listed" in name] * 2),
-        frame(spark, TERMINALS.history, [(t, "POS", f"city {t}", "", *always) for t in ("T1", "T2")]),
+        frame(spark, TERMINALS.history, terminals),
         frame(spark, CARDS.history, [(name.ljust(20), name, *always) for name in names]),
         frame(spark, ACCOUNTS.history, accounts),
         frame(spark, CLIENTS.history, clients),
@@ -87,7 +88,7 @@ def report_row(card, time, event_type):
 
 
 def test_default_report(tables):
-    expected = [report_row(card, time, code) for card, time, *_, codes, _ in CASES for code in codes]
+    expected = [report_row(card, time, c) for card, time, *_, codes, _ in CASES for c in codes]
     assert bag(fraud_report(tables, DAY)) == bag(expected)
 
 

@@ -1,8 +1,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-from cardwarden.operators.skew import find_hot_keys, spread_join
-from tests.support import bag
+from cardwarden.operators.amount_triples import amount_hits
+from cardwarden.operators.city_pairs import with_city_gap
+from cardwarden.operators.lookback import with_velocity
+from cardwarden.operators.skew import find_hot_keys, join_alike, spread_join
+from tests.support import bag, physical_plan
 
 ROWS = 60_000
 
@@ -29,3 +32,30 @@ def test_half_of_all_rows_are_spread_and_joined_exactly(wide, hot_key, hot_paylo
 def test_even_keys_are_not_salted(spark):
     even = spark.range(ROWS).selectExpr("id % 1000 as key")
     assert find_hot_keys(key=even, id=spark.range(0)) == {"key": {}, "id": {}}
+
+
+def join_own_counts(facts):
+    keys = ["card_num", "trans_date"]
+    return join_alike(facts, facts.groupBy(*keys).count(), keys, "left")
+
+
+@pytest.mark.parametrize("operator", [with_city_gap, amount_hits, with_velocity, join_own_counts])
+def test_spark_can_split_a_flood_of_copies_in_every_join_back(spark, operator):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "1.5")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    numbers = session.range(ROWS, numPartitions=24).selectExpr("id", "if(id % 3 > 0, 0, id) as n")
+    facts = numbers.selectExpr(
+        "xxhash64(id) as trans_id",
+        "string(n % 500) as card_num",
+        "timestamp_ntz'2024-01-01' + cast(n div 30 as interval second) as trans_date",
+        "string(n % 7) as city",
+        "cast(pmod(hash(n), 100) as decimal(10,2)) as amt",
+        "if(n % 11 < 6, 'SUCCESS', 'REJECT') as oper_result",
+    )
+    result = operator(facts)
+    assert result.toArrow().num_rows > 0
+    assert "skew=true" in physical_plan(result)

@@ -6,7 +6,7 @@ from pyspark.errors import PySparkException
 from cardwarden.model import MARKS, Table
 from cardwarden.session import materialize
 from cardwarden.sources.mark_table import adopt_marks, raise_marks, read_mark
-from cardwarden.sources.store import ConcurrentCommitError, Store
+from cardwarden.sources.store import ConcurrentCommitError
 from tests.support import at, bag, frame, physical_plan
 
 PLAIN = Table("plain", "value bigint")
@@ -14,11 +14,6 @@ DAILY = Table("daily", "value bigint, day date", "day")
 MONDAY, TUESDAY = date(2024, 1, 1), date(2024, 1, 2)
 
 
-@pytest.fixture
-def store(spark, tmp_path):
-    return Store(spark, str(tmp_path / "a store"))
-
-
 def test_changes_appear_together_and_earlier_readers_keep_their_view(spark, store):
     store.save(PLAIN, frame(spark, PLAIN, [(1,)]))
     reader, draft = store.snapshot(), store.begin()

@@ -7,7 +7,6 @@ from pyspark.errors import StreamingQueryException
 from cardwarden.model import FACTS, TERMINAL_DROPS, TERMINALS, TXN_DROPS, Table
 from cardwarden.sources import inbox
 from cardwarden.sources.deliveries import read_table
-from cardwarden.sources.store import Store
 from cardwarden.streaming import alerts, loads
 from cardwarden.streaming.runner import start_stream
 from tests.drops import drop_day, files_below, read_lines, sample_drops
@@ -17,8 +16,8 @@ NUMBERS = Table("numbers", "value bigint")
 
 
 @pytest.mark.parametrize("crash_point", ["before the commit", "after the commit"])
-def test_a_batch_counts_once_wherever_the_stream_crashes(spark, tmp_path, crash_point):
-    store, crashes = Store(spark, str(tmp_path / "store")), {crash_point}
+def test_a_batch_counts_once_wherever_the_stream_crashes(spark, tmp_path, store, crash_point):
+    crashes = {crash_point}
     write_table(tmp_path / "landing", NUMBERS, [(1,), (2,)])
     stream = spark.readStream.schema(NUMBERS.schema).parquet(str(tmp_path / "landing"))
 
@@ -60,16 +59,16 @@ def test_replaying_again_sends_nothing_twice(spark, awkward_dir, tmp_path):
     assert bag(loads.stream_terminal_rejects(spark, awkward_dir, str(tmp_path))) == first
 
 
-def test_snapshots_that_arrive_again_change_nothing(spark, awkward_dir, tmp_path):
-    draft, snapshots = Store(spark, str(tmp_path)).begin(), read_table(spark, awkward_dir, TERMINAL_DROPS)
+def test_snapshots_that_arrive_again_change_nothing(spark, awkward_dir, store):
+    draft, snapshots = store.begin(), read_table(spark, awkward_dir, TERMINAL_DROPS)
     loads.merge_arrived_snapshots(draft, snapshots)
-    merged = draft.location(TERMINALS.name)
+    merged = list(draft.folders[TERMINALS.name])
     loads.merge_arrived_snapshots(draft, snapshots.where("batch_dt < '2024-03-10'"))
-    assert draft.location(TERMINALS.name) == merged
+    assert draft.folders[TERMINALS.name] == merged
 
 
-def test_files_are_archived_once_their_rows_are_stored(spark, tmp_path):
-    site, archive, store = tmp_path / "inbox", tmp_path / "archive", Store(spark, f"{tmp_path}/store")
+def test_files_are_archived_once_their_rows_are_stored(tmp_path, store):
+    site, archive = tmp_path / "inbox", tmp_path / "archive"
     for number in (1, 2):
         drop_day(site / "branch", date(2024, 1, number), [f"{number};;;;;;", "made-up bad line"])
         (site / f"transactions {number}.csv").write_text("header\n9;;;;;;")

@@ -6,7 +6,6 @@ import pytest
 from cardwarden.model import FACTS, QUARANTINE, TXN_DROPS
 from cardwarden.operators.transactions import malformed_transactions, type_transactions
 from cardwarden.plans.warehouse.facts import LATEST_FACTS, transaction_fact_load, upsert_facts
-from cardwarden.sources.store import Store
 from tests.support import at, bag, frame, physical_plan, write_table
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2024, 1, day) for day in (1, 2, 3))
@@ -66,25 +65,23 @@ def test_later_filters_do_not_parse_again(spark, awkward_dir):
     assert plan.count("RLIKE") == 3
 
 
-def test_reloading_a_day_replaces_only_that_day(spark, tmp_path):
-    root = str(tmp_path / "store")
-    first = [raw_row(MONDAY, amount="1"), raw_row(TUESDAY, amount="2"), raw_row(TUESDAY, amount="x")]
+def test_reloading_a_day_replaces_only_that_day(spark, tmp_path, store):
+    first = [raw_row(day, amount=text) for day, text in zip([MONDAY, TUESDAY, TUESDAY], "12x")]
     write_table(tmp_path / "first", TXN_DROPS, first)
     write_table(tmp_path / "corrected", TXN_DROPS, [raw_row(TUESDAY, amount="3")] * 2)
 
-    transaction_fact_load(spark, str(tmp_path / "first"), root)
-    assert Store(spark, root).read(QUARANTINE).count() == 1
-    facts = transaction_fact_load(spark, str(tmp_path / "corrected"), root)
+    transaction_fact_load(spark, str(tmp_path / "first"), store.root)
+    assert store.read(QUARANTINE).count() == 1
+    facts = transaction_fact_load(spark, str(tmp_path / "corrected"), store.root)
 
     assert bag(facts.select("batch_dt", "amt")) == bag([(MONDAY, 1), (TUESDAY, 3), (TUESDAY, 3)])
-    assert Store(spark, root).read(QUARANTINE).isEmpty()
+    assert store.read(QUARANTINE).isEmpty()
 
 
-def test_upserts_may_come_in_any_order_and_leave_other_days_alone(spark, tmp_path):
+def test_upserts_may_come_in_any_order_and_leave_other_days_alone(spark, store):
     def fact(trans_id, amt, day):
         return trans_id, None, "card", None, amt and Decimal(amt), None, None, day
 
-    store = Store(spark, str(tmp_path))
     tuesday = frame(spark, FACTS, [fact(1, None, TUESDAY), fact(1, 5, TUESDAY)])
     upsert_facts(store, frame(spark, FACTS, [fact(3, 1, WEDNESDAY), fact(None, 1, WEDNESDAY)]))
     untouched = store.read(LATEST_FACTS).inputFiles()

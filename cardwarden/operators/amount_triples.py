@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from cardwarden.functions.measures import REJECTED, SUCCEEDED
 from cardwarden.functions.times import MINUTE, epoch_second
+from cardwarden.operators.lookback import CARD, join_back
+from cardwarden.operators.skew import HotKeys
 
 AMOUNT_LIMIT = 20 * MINUTE
 
@@ -26,56 +28,61 @@ SLOTS_FOR_REJECTS = 2
 SLOTS_FOR_PAIRS = 10
 
 
-def _with_latest_attempt(
-    probes: DataFrame,
-    attempts: DataFrame,
-    within: int,
-    keys: Sequence[str],
-    slots_per_limit: int,
-    where: str = "true",
+def _attempts_by_slot(
+    attempts: DataFrame, within: int, keys: Sequence[str], width: int
 ) -> DataFrame:
-    """Add ``attempt``: the latest-begun one that each probe meeting the condition continues.
+    """Per card and time slot, the attempts that can still be continued in it, newest first.
 
-    Attempts have ``began``, ``first_amt``, ``ended`` and ``last_amt``. They are listed per card and
-    time slot, newest first, leaving out any that a newer and larger one beats for the whole slot.
+    Attempts have ``began``, ``first_amt``, ``ended`` and ``last_amt``. One is left out if a newer
+    one ended before the slot on an amount at least as large, as that one would always be preferred.
     """
-    width = max(within // slots_per_limit, 1)
     slots = f"sequence(floor((ended + 1) / {width}), floor((began + {within - 1}) / {width}))"
-    lists = (
+    return (
         attempts.where(f"ended + 1 < began + {within}")
         .selectExpr("*", f"explode({slots}) as slot")
-        .groupBy(*keys, "slot")
+        .groupBy(*keys, F.expr(f"slot * {width} as slot_start"))
         .agg(F.expr("collect_list(struct(began, last_amt, ended, first_amt)) as found"))
         .selectExpr(
             *keys,
-            f"slot * {width} as slot_start",
-            f"""aggregate(
+            "slot_start",
+            """aggregate(
                 sort_array(found, false),
                 struct(slice(found, 1, 0) as kept, cast(null as decimal(10,2)) as ceiling),
                 (best, a) -> if(a.last_amt <= best.ceiling, best, struct(
                     concat(best.kept, array(a)) as kept,
-                    if(a.ended < slot * {width}, a.last_amt, best.ceiling) as ceiling)),
+                    if(a.ended < slot_start, a.last_amt, best.ceiling) as ceiling)),
                 best -> best.kept
             ) as attempts""",
         )
     )
-    # Joining on the slot's start, not on the number that the lists were grouped by, puts a shuffle
-    # on both sides. Only then can Spark split a slot in which one card has very many probes.
+
+
+def _with_latest_attempt(
+    probes: DataFrame,
+    attempts: DataFrame,
+    within: int,
+    keys: Sequence[str],
+    hot: HotKeys | None,
+    slots_per_limit: int,
+    where: str = "true",
+) -> DataFrame:
+    """Add ``attempt``: the latest-begun one that each probe meeting the condition continues."""
+    width = max(within // slots_per_limit, 1)
+    slotted = probes.selectExpr("*", f"floor(second / {width}) * {width} as slot_start")
+    lists = _attempts_by_slot(attempts, within, keys, width)
     continued = f"a.ended < second and second - a.began < {within} and a.last_amt > amt"
-    return (
-        probes.selectExpr("*", f"floor(second / {width}) * {width} as slot_start")
-        .join(lists, [*keys, "slot_start"], "left")
-        .selectExpr(
-            *probes.columns,
-            f"if({where}, get(filter(attempts, a -> {continued}), 0), null) as attempt",
-        )
+    return join_back(slotted, lists, keys, hot, second="slot_start").selectExpr(
+        *probes.columns, f"if({where}, get(filter(attempts, a -> {continued}), 0), null) as attempt"
     )
 
 
 def falling_pairs(
-    facts: DataFrame, within: int = AMOUNT_LIMIT, keys: Sequence[str] = ("card_num",)
+    facts: DataFrame,
+    within: int = AMOUNT_LIMIT,
+    keys: Sequence[str] = CARD,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
-    """Each reject with the latest larger reject before it, reduced to one row per two seconds."""
+    """Each reject with the latest larger one before it; one row per first and last second."""
     rejects = (
         facts.where(REJECTED)
         .select(*keys, epoch_second("trans_date").alias("second"), "amt")
@@ -88,7 +95,7 @@ def falling_pairs(
         .selectExpr(*keys, "second as began", "first_amt", "second as ended", "first_amt last_amt")
     )
     return (
-        _with_latest_attempt(rejects, first_steps, within, keys, SLOTS_FOR_REJECTS)
+        _with_latest_attempt(rejects, first_steps, within, keys, hot, SLOTS_FOR_REJECTS)
         .selectExpr(*keys, "second", "amt", "inline(array_compact(array(attempt)))")
         .groupBy(*keys, "began", "first_amt", F.col("second").alias("ended"))
         .agg(F.expr("max(amt) as last_amt"))
@@ -98,7 +105,8 @@ def falling_pairs(
 def with_latest_triple(
     facts: DataFrame,
     within: int = AMOUNT_LIMIT,
-    keys: Sequence[str] = ("card_num",),
+    keys: Sequence[str] = CARD,
+    hot: HotKeys | None = None,
     steps: DataFrame | None = None,
 ) -> DataFrame:
     """Add the latest-begun triple that each fact completes; nulls where it completes none.
@@ -107,14 +115,15 @@ def with_latest_triple(
     rejects by ``began``, ``first_amt``, ``ended`` and ``last_amt``, with times in epoch seconds.
     The rejects are looked for in ``steps``, by default the facts themselves.
     """
-    pairs = falling_pairs(facts if steps is None else steps, within, keys)
+    pairs = falling_pairs(facts if steps is None else steps, within, keys, hot)
     timed = facts.withColumn("second", epoch_second("trans_date"))
-    return _with_latest_attempt(timed, pairs, within, keys, SLOTS_FOR_PAIRS, SUCCEEDED).selectExpr(
-        *facts.columns, "attempt", "second - attempt.began as amount_gap"
-    )
+    completed = _with_latest_attempt(timed, pairs, within, keys, hot, SLOTS_FOR_PAIRS, SUCCEEDED)
+    return completed.selectExpr(*facts.columns, "attempt", "second - attempt.began as amount_gap")
 
 
-def amount_hits(facts: DataFrame, within: int = AMOUNT_LIMIT) -> DataFrame:
+def amount_hits(
+    facts: DataFrame, within: int = AMOUNT_LIMIT, hot: HotKeys | None = None
+) -> DataFrame:
     """The transactions that complete a triple. Several triples never multiply a row."""
-    completed = with_latest_triple(facts.where(SUCCEEDED), within, steps=facts)
+    completed = with_latest_triple(facts.where(SUCCEEDED), within, hot=hot, steps=facts)
     return completed.where("amount_gap is not null")

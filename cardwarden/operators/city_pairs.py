@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwarden.functions.times import HOUR, epoch_second, from_epoch_second
-from cardwarden.operators.lookback import block_of, in_blocks
+from cardwarden.operators.lookback import CARD, block_of, in_blocks, join_back
+from cardwarden.operators.skew import HotKeys
 
 CITY_LIMIT = HOUR
 
@@ -53,7 +54,7 @@ def _uses_with_latest_partner(located: DataFrame, within: int, keys: Sequence[st
 
 
 def latest_partners(
-    located: DataFrame, within: int = CITY_LIMIT, keys: Sequence[str] = ("card_num",)
+    located: DataFrame, within: int = CITY_LIMIT, keys: Sequence[str] = CARD
 ) -> DataFrame:
     """One row per card, ``second`` and ``city`` with a partner, and its latest one's second."""
     return (
@@ -64,22 +65,27 @@ def latest_partners(
 
 
 def with_city_gap(
-    located: DataFrame, within: int = CITY_LIMIT, keys: Sequence[str] = ("card_num",)
+    located: DataFrame,
+    within: int = CITY_LIMIT,
+    keys: Sequence[str] = CARD,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Add ``city_gap``, the seconds since the latest partner; null where there is none."""
-    return (
-        located.withColumn("second", epoch_second("trans_date"))
-        .join(latest_partners(located, within, keys), [*keys, "second", "city"], "left")
-        .selectExpr(*located.columns, "second - first_second as city_gap")
-    )
+    timed = located.withColumn("second", epoch_second("trans_date"))
+    paired = join_back(timed, latest_partners(located, within, keys), [*keys, "city"], hot)
+    return paired.selectExpr(*located.columns, "second - first_second as city_gap")
 
 
-def city_hits(located: DataFrame, within: int = CITY_LIMIT) -> DataFrame:
+def city_hits(
+    located: DataFrame, within: int = CITY_LIMIT, hot: HotKeys | None = None
+) -> DataFrame:
     """The transactions that have a partner. Several partners never multiply a row."""
-    return with_city_gap(located, within).where("city_gap is not null")
+    return with_city_gap(located, within, hot=hot).where("city_gap is not null")
 
 
-def with_partner_summary(located: DataFrame, within: int = CITY_LIMIT) -> DataFrame:
+def with_partner_summary(
+    located: DataFrame, within: int = CITY_LIMIT, hot: HotKeys | None = None
+) -> DataFrame:
     """The transactions that have partners, with how many, where and when.
 
     Each use enters the look-back period once and leaves it once. The partners are all that is in
@@ -91,8 +97,9 @@ def with_partner_summary(located: DataFrame, within: int = CITY_LIMIT) -> DataFr
     strictly_earlier = "range between unbounded preceding and 1 preceding"
     before = f"over ({block} order by moment {strictly_earlier})"
     enter_and_leave = f"stack(2, second, txns, second + {within - 1}, -txns)"
+    # moves_on is the first second, from a use onwards, in which the card is in another city.
     movements = (
-        _uses_with_latest_partner(located, within, ["card_num"])
+        _uses_with_latest_partner(located, within, CARD)
         .selectExpr("*", f"lag(struct(second, city)) over ({backwards}) as following")
         .selectExpr(
             "*",
@@ -101,6 +108,8 @@ def with_partner_summary(located: DataFrame, within: int = CITY_LIMIT) -> DataFr
         )
         .selectExpr("*", f"{enter_and_leave} as (moment, change)")
     )
+    earliest = "if(oldest.city != city, oldest.second, oldest.moves_on)"
+    # present counts a city's uses in the period; the city is among the partners' while it is not 0.
     summaries = (
         movements.selectExpr(
             "*",
@@ -125,12 +134,10 @@ def with_partner_summary(located: DataFrame, within: int = CITY_LIMIT) -> DataFr
             "city",
             "partner_count",
             "partner_cities",
-            from_epoch_second("if(oldest.city != city, oldest.second, oldest.moves_on)").alias(
-                "earliest_partner_dt"
-            ),
+            from_epoch_second(earliest).alias("earliest_partner_dt"),
             from_epoch_second("partner.second").alias("latest_partner_dt"),
             F.col("partner.city").alias("latest_partner_city"),
         )
     )
     timed = located.withColumn("second", epoch_second("trans_date"))
-    return timed.join(summaries, ["card_num", "second", "city"]).drop("second")
+    return join_back(timed, summaries, [*CARD, "city"], hot, "inner").drop("second")

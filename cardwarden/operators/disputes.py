@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwarden.functions.text import parse_id
-from cardwarden.operators.skew import spread_join
+from cardwarden.operators.skew import HotKeys, spread_join
 from cardwarden.session import materialize
 
 
-def flag_confirmed(facts: DataFrame, disputes: DataFrame) -> DataFrame:
+def flag_confirmed(facts: DataFrame, disputes: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Add ``confirmed``: some dispute found the transaction to be fraud. Rows never multiply."""
     frauds = (
         disputes.where("outcome = 'FRAUD'")
@@ -16,19 +16,20 @@ def flag_confirmed(facts: DataFrame, disputes: DataFrame) -> DataFrame:
         .distinct()
         .selectExpr("trans_id", "true as confirmed")
     )
-    # Only copies of a row share an id, and Spark splits such a group without being told of it.
-    flagged = spread_join(facts, frauds, "trans_id", "trans_date", hot={"trans_id": {}})
+    flagged = spread_join(facts, frauds, "trans_id", "trans_date", hot)
     return flagged.fillna(False, subset="confirmed")
 
 
-def terminals_before_fraud(facts: DataFrame, disputes: DataFrame) -> DataFrame:
+def terminals_before_fraud(
+    facts: DataFrame, disputes: DataFrame, hot: HotKeys | None = None
+) -> DataFrame:
     """The terminals with a *victim*: a card that used it before the card's first confirmed fraud.
 
     ``expected_victims`` is what the terminal's number of cards would give at the overall rate, and
     ``excess`` the surplus over that in Poisson standard deviations. A high one suggests a skimmer.
     """
     visits = materialize(
-        flag_confirmed(facts.dropna(subset=["card_num", "trans_date"]), disputes)
+        flag_confirmed(facts.dropna(subset=["card_num", "trans_date"]), disputes, hot)
         .groupBy("card_num", "terminal")
         .agg(
             F.expr("min(trans_date) as first_use_dt"),
@@ -42,7 +43,7 @@ def terminals_before_fraud(facts: DataFrame, disputes: DataFrame) -> DataFrame:
         .agg(F.expr("min(fraud_dt) as defrauded_dt"))
     )
     terminals = materialize(
-        spread_join(visits.where("terminal is not null"), defrauded, "card_num", "terminal")
+        spread_join(visits.where("terminal is not null"), defrauded, "card_num", "terminal", hot)
         .groupBy("terminal")
         .agg(
             F.expr("count(*) as card_count"),

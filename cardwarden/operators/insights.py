@@ -11,6 +11,7 @@ from cardwarden.functions.times import HOUR, day_of, time_slot
 from cardwarden.operators.disputes import flag_confirmed
 from cardwarden.operators.report import hits
 from cardwarden.operators.rules import HIT_COLUMNS
+from cardwarden.operators.skew import HotKeys
 
 _HIT = "event_type is not null"
 
@@ -48,14 +49,16 @@ def rule_combinations(judged: DataFrame) -> DataFrame:
     )
 
 
-def precision_and_recall(judged: DataFrame, disputes: DataFrame) -> DataFrame:
+def precision_and_recall(
+    judged: DataFrame, disputes: DataFrame, hot: HotKeys | None = None
+) -> DataFrame:
     """One row per rule on its own and one for ANY, measured against the confirmed disputes."""
     counts = ", ".join(
         f"struct('{code}', count_if({flag}), count_if(confirmed and {flag}))"
         for code, flag in (HIT_COLUMNS | {"ANY": _HIT}).items()
     )
     return (
-        flag_confirmed(judged, disputes)
+        flag_confirmed(judged, disputes, hot)
         .selectExpr(f"array({counts}) as counts", "count_if(confirmed) as frauds")
         .selectExpr("inline(counts) as (event_type, hit_count, confirmed_hits)", "frauds")
         .selectExpr(

@@ -6,15 +6,24 @@ also receives the seconds just before it, which makes it self-contained; its siz
 length and not on the traffic. Times are compared in whole seconds.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwarden.functions.measures import REJECTED, count_where, money_total
 from cardwarden.functions.times import HOUR, MINUTE, epoch_second
+from cardwarden.operators.skew import HotKeys, spread_join
+
+# The columns in which the steps of a pattern must agree, unless the caller names more.
+CARD = ("card_num",)
 
 # A block is this many look-back periods long, so one row in as many is copied to the next block.
 PERIODS_PER_BLOCK = 8
 
+# A burst is one card's activity within a period of this length.
+BURST_SECONDS = 10 * MINUTE
+
 
 def block_of(second: str, reach: int) -> str:
     """SQL for the number of the block that a second belongs to."""
@@ -27,8 +36,38 @@ def in_blocks(seconds: DataFrame, reach: int) -> DataFrame:
     return seconds.selectExpr("*", f"explode(sequence({own}, {reached})) as block")
 
 
+def _with_burst(rows: DataFrame, second: str) -> DataFrame:
+    burst = f"xxhash64(card_num, floor({second} / {BURST_SECONDS}))"
+    return rows.selectExpr("*", f"if(card_num is null or {second} is null, null, {burst}) as burst")
+
+
+def bursts(facts: DataFrame) -> DataFrame:
+    """The facts with their ``burst``, for ``find_hot_keys``."""
+    return _with_burst(facts.withColumn("second", epoch_second("trans_date")), "second")
+
+
+def join_back(
+    rows: DataFrame,
+    summaries: DataFrame,
+    keys: Sequence[str],
+    hot: HotKeys | None,
+    how: str = "left",
+    second: str = "second",
+) -> DataFrame:
+    """Give transactions the summary for their keys and their second.
+
+    Time alone spreads a busy card over the tasks. Only a hot burst needs a salt: a flood of copies
+    of one row, say, or an attack that lasts a minute.
+    """
+    left, right = _with_burst(rows, second), _with_burst(summaries, second)
+    return spread_join(left, right, "burst", "second", hot, how, [*keys, second]).drop("burst")
+
+
 def with_velocity(
-    facts: DataFrame, within: int = HOUR, rejects_within: int = 20 * MINUTE
+    facts: DataFrame,
+    within: int = HOUR,
+    rejects_within: int = 20 * MINUTE,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Add each card's strictly earlier activity to its facts; nulls without a card or a time.
 
@@ -86,4 +125,4 @@ def with_velocity(
         )
         .where("wanted")
     )
-    return timed.join(activity, ["card_num", "second"], "left").drop("second", "wanted")
+    return join_back(timed, activity, CARD, hot).drop("second", "wanted")

@@ -82,7 +82,7 @@ def latest_first_steps(tables: WarehouseTables) -> DataFrame:
     """Per ``run_dt``, the epoch second in which any card's last pattern of each kind began."""
     located = attach_city(tables.facts, tables.terminals, tables.hot, at=_RUN_START)
     pairs = latest_partners(located, keys=RUN_KEYS).selectExpr("run_dt", "first_second city_second")
-    triples = with_latest_triple(tables.facts, keys=RUN_KEYS).selectExpr(
+    triples = with_latest_triple(tables.facts, keys=RUN_KEYS, hot=tables.hot).selectExpr(
         "run_dt", "attempt.began as amount_second"
     )
     return (

@@ -14,6 +14,7 @@ from cardwarden.operators.enrichment import (
     flag_listed,
     holder_timeline,
 )
+from cardwarden.operators.lookback import CARD
 from cardwarden.operators.skew import HotKeys
 
 # The rule codes in order of priority, with the wording that the report's readers expect.
@@ -77,14 +78,15 @@ def flag_contract(enriched: DataFrame) -> DataFrame:
     return enriched.selectExpr("*", "(valid_to < cast(trans_date as date)) is true as contract_hit")
 
 
-def judge(tables: WarehouseTables, keys: Sequence[str] = ("card_num",)) -> DataFrame:
+def judge(tables: WarehouseTables, keys: Sequence[str] = CARD) -> DataFrame:
     """Every fact with its city, its holder, the four ``*_hit`` flags and ``event_type``.
 
     A sequence rule flags the transaction that completes the pattern; its steps must agree in
     ``keys``. The holder's wide columns are joined last, so that they are never shuffled.
     """
-    located = with_city_gap(attach_city(tables.facts, tables.terminals, tables.hot), keys=keys)
-    patterns = with_latest_triple(located, keys=keys, steps=tables.facts).selectExpr(
+    located = attach_city(tables.facts, tables.terminals, tables.hot)
+    paired = with_city_gap(located, keys=keys, hot=tables.hot)
+    patterns = with_latest_triple(paired, keys=keys, hot=tables.hot, steps=tables.facts).selectExpr(
         *tables.facts.columns,
         "city",
         "city_gap is not null as city_hit",

@@ -9,7 +9,7 @@ from cardwarden.model import CARDS, DISPUTES
 from cardwarden.operators import insights
 from cardwarden.operators.disputes import terminals_before_fraud
 from cardwarden.operators.temporal import join_as_of
-from cardwarden.plans.warehouse.bulk import HOLDER_LINKS, BulkLoad
+from cardwarden.plans.warehouse.bulk import HOLDER_JOINS, RULE_JOINS, BulkLoad
 from cardwarden.plans.warehouse.histories import live_holders
 
 
@@ -26,7 +26,8 @@ def rule_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision and recall of each rule, and of all together, against confirmed disputes."""
     bulk = BulkLoad(spark, data_dir)
-    return insights.precision_and_recall(bulk.judged(), bulk.delivered(DISPUTES))
+    hot = bulk.prepare_joins(*RULE_JOINS, "trans_id")
+    return insights.precision_and_recall(bulk.judged(), bulk.delivered(DISPUTES), hot)
 
 
 def repeat_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +48,8 @@ def fraud_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 def common_points_of_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find where card data may be stolen: terminals that many cards used before being defrauded."""
     bulk = BulkLoad(spark, data_dir)
-    return terminals_before_fraud(bulk.facts, bulk.delivered(DISPUTES))
+    hot = bulk.prepare_joins("trans_id")
+    return terminals_before_fraud(bulk.facts, bulk.delivered(DISPUTES), hot)
 
 
 def blacklist_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +58,7 @@ def blacklist_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     listed = bulk.holders().where("listed_dt is not null")
     since = "cast(trans_date as date) >= listed_dt"
     return (
-        join_as_of(bulk.facts, listed, "card_num", bulk.prepare_joins(*HOLDER_LINKS))
+        join_as_of(bulk.facts, listed, "card_num", bulk.prepare_joins(*HOLDER_JOINS))
         .where("listed_dt is not null")
         .groupBy("passport_num", "listed_dt")
         .agg(

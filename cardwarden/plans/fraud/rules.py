@@ -11,7 +11,7 @@ from cardwarden.operators.enrichment import enrich_transactions, holder_timeline
 from cardwarden.operators.lookback import with_velocity
 from cardwarden.operators.rules import flag_contract, flag_passport
 from cardwarden.operators.temporal import join_as_of
-from cardwarden.plans.warehouse.bulk import HOLDER_LINKS, BulkLoad
+from cardwarden.plans.warehouse.bulk import HOLDER_JOINS, BulkLoad
 
 TRANSACTION = ("trans_id", "trans_date", "card_num")
 
@@ -28,7 +28,7 @@ def transactions_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_passport(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions made with a passport that was blacklisted or had expired by that day."""
     bulk = BulkLoad(spark, data_dir)
-    enriched = enrich_transactions(bulk.facts, bulk.holders(), bulk.prepare_joins(*HOLDER_LINKS))
+    enriched = enrich_transactions(bulk.facts, bulk.holders(), bulk.prepare_joins(*HOLDER_JOINS))
     flagged = flag_passport(enriched).where("passport_hit")
     return flagged.selectExpr(*TRANSACTION, "passport", "blacklisted", "expired")
 
@@ -52,19 +52,22 @@ def rule_contract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions made less than an hour after the card was used in another city."""
-    located = BulkLoad(spark, data_dir).located()
-    return city_hits(located).selectExpr(*TRANSACTION, "terminal", "city")
+    bulk = BulkLoad(spark, data_dir)
+    hot = bulk.prepare_joins("terminal", "burst")
+    return city_hits(bulk.located(), hot=hot).selectExpr(*TRANSACTION, "terminal", "city")
 
 
 def rule_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     """The successes that follow two rejects at falling amounts within twenty minutes."""
-    return amount_hits(BulkLoad(spark, data_dir).facts).selectExpr(*TRANSACTION, "amt")
+    bulk = BulkLoad(spark, data_dir)
+    return amount_hits(bulk.facts, hot=bulk.prepare_joins("burst")).selectExpr(*TRANSACTION, "amt")
 
 
 def city_pair_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each different-city hit: how often, where and when the card was used before it."""
-    located = BulkLoad(spark, data_dir).located().selectExpr(*TRANSACTION, "city")
-    return with_partner_summary(located).selectExpr(
+    bulk = BulkLoad(spark, data_dir)
+    hot = bulk.prepare_joins("terminal", "burst")
+    return with_partner_summary(bulk.located(), hot=hot).selectExpr(
         *TRANSACTION,
         "city",
         "partner_count",
@@ -77,7 +80,8 @@ def city_pair_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def amount_triple_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each amount-guessing hit: the two rejects of the shortest attempt that led to it."""
-    return amount_hits(BulkLoad(spark, data_dir).facts).select(
+    bulk = BulkLoad(spark, data_dir)
+    return amount_hits(bulk.facts, hot=bulk.prepare_joins("burst")).select(
         *TRANSACTION,
         "amt",
         from_epoch_second("attempt.began").alias("first_dt"),
@@ -113,8 +117,9 @@ def rule_limit_sweep(
     Each rule runs once, with its longest limit; a hit's shortest pattern settles the others.
     """
     bulk = BulkLoad(spark, data_dir)
-    moves = city_hits(bulk.located(), max(city_minutes) * MINUTE)
-    guesses = amount_hits(bulk.facts, max(amount_minutes) * MINUTE)
+    hot = bulk.prepare_joins("terminal", "burst")
+    moves = city_hits(bulk.located(), max(city_minutes) * MINUTE, hot)
+    guesses = amount_hits(bulk.facts, max(amount_minutes) * MINUTE, hot)
     return _alerts_by_limit(moves, "CITY", "city_gap", city_minutes).union(
         _alerts_by_limit(guesses, "AMOUNT", "amount_gap", amount_minutes)
     )
@@ -122,8 +127,9 @@ def rule_limit_sweep(
 
 def card_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction with its card's activity in the hour before, for new rules and scores."""
-    facts = BulkLoad(spark, data_dir).facts.dropna(subset=["card_num", "trans_date"])
-    return with_velocity(facts).selectExpr(
+    bulk = BulkLoad(spark, data_dir)
+    facts = bulk.facts.dropna(subset=["card_num", "trans_date"])
+    return with_velocity(facts, hot=bulk.prepare_joins("burst")).selectExpr(
         *TRANSACTION,
         "recent_txns as txns_1h",
         "recent_amt as amt_1h",

@@ -76,9 +76,10 @@ def blacklist_link_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def terminal_risk_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spread suspicion from the cards caught guessing amounts to their terminals, and onwards."""
-    facts = BulkLoad(spark, data_dir).facts
+    bulk = BulkLoad(spark, data_dir)
+    facts, hot = bulk.facts, bulk.prepare_joins("burst")
     uses = facts.selectExpr("'C' || card_num as a", "'T' || terminal as b").dropna().distinct()
-    caught = amount_hits(facts).selectExpr("'C' || card_num as node")
+    caught = amount_hits(facts, hot=hot).selectExpr("'C' || card_num as node")
     return spread_scores(materialize(uses, "uses"), caught).selectExpr(
         "if(startswith(node, 'C'), 'CARD', 'TERMINAL') as node_type",
         f"{_KEY('node')} as node_id",

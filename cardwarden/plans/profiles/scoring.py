@@ -10,7 +10,7 @@ from cardwarden.functions.times import day_literal
 from cardwarden.model import DISPUTES, TXN_DROPS
 from cardwarden.operators.disputes import flag_confirmed
 from cardwarden.operators.habits import with_habits
-from cardwarden.operators.lookback import with_velocity
+from cardwarden.operators.lookback import bursts, with_velocity
 from cardwarden.operators.skew import HotKeys, find_hot_keys
 from cardwarden.plans.warehouse.bulk import BulkLoad
 from cardwarden.session import materialize, run_together
@@ -39,7 +39,7 @@ SIGNALS = (
 def with_signals(located: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Add ``signals``, a number with one bit for each answer."""
     bits = " + ".join(f"if({signal}, {1 << bit}L, 0)" for bit, signal in enumerate(SIGNALS))
-    described = with_habits(with_velocity(located), hot, baseline=located)
+    described = with_habits(with_velocity(located, hot=hot), hot, baseline=located)
     return described.selectExpr(*located.columns, f"{bits} as signals")
 
 
@@ -75,12 +75,12 @@ def score_transactions(model: LogisticRegressionModel, described: DataFrame) ->
 def fraud_score_model(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Learn from the disputes on earlier batches, save the model, and score the latest batch."""
     bulk, draft = BulkLoad(spark, data_dir), Store(spark, root).begin()
-    hot = find_hot_keys(card_num=bulk.delivered(TXN_DROPS))
     located, disputes = materialize(bulk.located(), "located"), bulk.delivered(DISPUTES)
+    hot = find_hot_keys(card_num=located, trans_id=located, burst=bursts(located))
     is_latest = F.col("batch_dt") == day_literal(bulk.last_day(TXN_DROPS))
 
     def train() -> None:
-        earlier = flag_confirmed(with_signals(located.where(~is_latest), hot), disputes)
+        earlier = flag_confirmed(with_signals(located.where(~is_latest), hot), disputes, hot)
         train_fraud_model(earlier).save(draft.new_folder(FRAUD_MODEL))
 
     def describe_latest() -> DataFrame:
@@ -88,7 +88,7 @@ def fraud_score_model(spark: SparkSession, data_dir: str, root: str | None = Non
 
     _, latest = run_together(spark, [train, describe_latest])
     model = LogisticRegressionModel.load(draft.commit().location(FRAUD_MODEL))
-    return flag_confirmed(score_transactions(model, latest), disputes).selectExpr(
+    return flag_confirmed(score_transactions(model, latest), disputes, hot).selectExpr(
         "trans_id", "trans_date", "card_num", "confirmed", "score"
     )
 

@@ -3,12 +3,11 @@
 from collections.abc import Callable
 from datetime import date, datetime
 from functools import cached_property, partial
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwarden.functions.text import empty_to_null
+from cardwarden.functions.text import empty_to_null, parse_id, parse_time
 from cardwarden.functions.times import change_time, day_literal, end_of_day, midnight
 from cardwarden.model import (
     ACCOUNTS,
@@ -18,6 +17,7 @@ from cardwarden.model import (
     CARDS,
     CLIENTS,
     DIMENSIONS,
+    DISPUTES,
     TERMINAL_DROPS,
     TERMINALS,
     TXN_DROPS,
@@ -33,6 +33,7 @@ from cardwarden.operators.calendars import (
     with_calendar,
 )
 from cardwarden.operators.enrichment import attach_city, flag_listed, holder_timeline
+from cardwarden.operators.lookback import bursts
 from cardwarden.operators.report import LOOKBACK, RUN_KEYS, hits, judge_literally
 from cardwarden.operators.rules import WarehouseTables, judge
 from cardwarden.operators.skew import HotKeys, find_hot_keys
@@ -40,24 +41,18 @@ from cardwarden.operators.transactions import type_transactions
 from cardwarden.session import run_together
 from cardwarden.sources.deliveries import DAILY_TABLES, SOURCE_TABLES, read_table
 
-
-class _Link(NamedTuple):
-    """A reference from one delivery's column to another delivery."""
-
-    origin: Table
-    column: str
-    target: Table
-
-
-# The links, each under the name of the key on which it is joined.
-_LINKS = {
-    "terminal": _Link(TXN_DROPS, "terminal", TERMINALS.source),
-    "card_num": _Link(TXN_DROPS, "card_num", CARDS.source),
-    "account_num": _Link(CARDS.source, "account", ACCOUNTS.source),
-    "client": _Link(ACCOUNTS.source, "client", CLIENTS.source),
-    "passport_num": _Link(CLIENTS.source, "passport_num", BLACKLIST_DROPS),
+# The join keys, each with the delivery that refers by it and the delivery referred to.
+_JOINS = {
+    "terminal": (TXN_DROPS, TERMINAL_DROPS),
+    "burst": (TXN_DROPS, TXN_DROPS),
+    "card_num": (TXN_DROPS, CARDS.source),
+    "account_num": (CARDS.source, ACCOUNTS.source),
+    "client": (ACCOUNTS.source, CLIENTS.source),
+    "passport_num": (CLIENTS.source, BLACKLIST_DROPS),
+    "trans_id": (TXN_DROPS, DISPUTES),
 }
-HOLDER_LINKS = ("card_num", "account_num", "client", "passport_num")
+HOLDER_JOINS = ("card_num", "account_num", "client", "passport_num")
+RULE_JOINS = ("terminal", "burst", *HOLDER_JOINS)
 
 # The time by which each delivery that has a high-water mark is compared with it.
 _MARKED_BY: dict[Table, Callable[[], Column]] = {
@@ -112,17 +107,22 @@ class BulkLoad:
             **{dim.name: final_mark(self.calendar(dim.source)) for dim in AUDITED_DIMENSIONS},
         }
 
+    def _referring_rows(self, key: str) -> DataFrame:
+        """Delivered rows with a join key: cheaper to sample than the tables made of them."""
+        rows = self.delivered(_JOINS[key][0])
+        if key == "burst":
+            return bursts(rows.withColumn("trans_date", parse_time("transaction_date")))
+        if key == "trans_id":
+            return rows.withColumn(key, parse_id("transaction_id"))
+        return rows.withColumnsRenamed(CARDS.renames)
+
     def prepare_joins(self, *keys: str) -> HotKeys:
-        """Return the hot values of the join keys, sampled from the deliveries as they are.
+        """Return the hot values of the join keys.
 
         The calendars of the joined tables are read at the same time, as each is a small job too.
         """
-        if links := {key: _LINKS[key] for key in keys if key not in self._hot}:
-            samples = {
-                key: self.delivered(link.origin).selectExpr(f"{link.column} as {key}")
-                for key, link in links.items()
-            }
-            joined = {table for link in links.values() for table in (link.origin, link.target)}
+        if samples := {key: self._referring_rows(key) for key in keys if key not in self._hot}:
+            joined = {table for key in samples for table in _JOINS[key]}
             steps = [partial(self.versions, dim) for dim in DIMENSIONS if dim.source in joined]
             steps += [partial(self.calendar, table) for table in joined & {BLACKLIST_DROPS}]
             hot, *_ = run_together(self.spark, [partial(find_hot_keys, **samples), *steps])
@@ -168,12 +168,12 @@ class BulkLoad:
 
     def holders(self) -> DataFrame:
         """The holder timeline, with the day on which each passport was blacklisted."""
-        hot = self.prepare_joins(*HOLDER_LINKS)
+        hot = self.prepare_joins(*HOLDER_JOINS)
         clients = flag_listed(self.history(CLIENTS), self.blacklist, hot)
         return holder_timeline(self.history(CARDS), self.history(ACCOUNTS), clients, hot)
 
     def tables(self) -> WarehouseTables:
-        hot = self.prepare_joins(*_LINKS)
+        hot = self.prepare_joins(*RULE_JOINS)
         return WarehouseTables(self.facts, self.blacklist, *map(self.history, DIMENSIONS), hot)
 
     def judged(self) -> DataFrame:
@@ -186,7 +186,7 @@ class BulkLoad:
         A fact takes part in the run of its own day and, from the last hour, as a pattern's step in
         that of the next day, provided that it had been delivered by then.
         """
-        hot = self.prepare_joins(*_LINKS)
+        hot = self.prepare_joins(*RULE_JOINS)
         reached = f"array(date(trans_date), date(trans_date + interval {LOOKBACK} seconds))"
         facts = self.facts.selectExpr("*", f"explode(array_distinct({reached})) as run_dt")
         tables = WarehouseTables(
@@ -202,7 +202,7 @@ class BulkLoad:
 
         A fact takes part in every run from its delivery to its own day, which is usually one.
         """
-        hot = self.prepare_joins(*_LINKS)
+        hot = self.prepare_joins(*RULE_JOINS)
         days = list(self.calendar(TERMINAL_DROPS))
         latest = F.least(F.expr("date(trans_date)"), day_literal(self.last_day(TERMINAL_DROPS)))
         facts = self.facts.where(F.col("batch_dt") <= latest).withColumn(

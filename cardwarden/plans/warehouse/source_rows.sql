@@ -12,12 +12,12 @@ WITH copies AS (
             passport_valid_to::VARCHAR, phone],
         create_dt, update_dt, batch_dt
     FROM client_source
+), marked AS (
+    SELECT *, coalesce(update_dt, create_dt) AS change_dt, (
+        SELECT max(coalesce(update_dt, create_dt)) FROM copies
+        WHERE source_table = today.source_table AND batch_dt < today.batch_dt
+    ) AS mark_dt
+    FROM copies AS today
 )
-SELECT
-    *, coalesce(update_dt, create_dt) AS change_dt,
-    max(coalesce(update_dt, create_dt)) OVER (
-        PARTITION BY source_table ORDER BY batch_dt
-        RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING
-    ) AS mark_dt,
-    change_dt IS NOT NULL AND (mark_dt IS NULL OR change_dt > mark_dt) AS extracted
-FROM copies
+SELECT *, change_dt IS NOT NULL AND (mark_dt IS NULL OR change_dt > mark_dt) AS extracted
+FROM marked

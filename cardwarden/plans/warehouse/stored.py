@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cardwarden.functions.times import OPEN, start_of_day
 from cardwarden.model import BLACKLIST, DIMENSIONS, FACTS, QUARANTINE, REPORT, Table
 from cardwarden.operators.calendars import final_mark, read_calendar
+from cardwarden.operators.lookback import bursts
 from cardwarden.operators.report import order_report
 from cardwarden.operators.rules import WarehouseTables, with_labels
 from cardwarden.operators.skew import find_hot_keys
@@ -67,7 +68,12 @@ def stored_tables(
     facts = state.read(FACTS, batches)
     terminals, cards, accounts, clients = (versions(dim.history) for dim in DIMENSIONS)
     hot = find_hot_keys(
-        card_num=facts, terminal=facts, account_num=cards, client=accounts, passport_num=clients
+        terminal=facts,
+        burst=bursts(facts),
+        card_num=facts,
+        account_num=cards,
+        client=accounts,
+        passport_num=clients,
     )
     return WarehouseTables(facts, state.read(BLACKLIST), terminals, cards, accounts, clients, hot)
 

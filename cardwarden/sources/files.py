@@ -17,7 +17,6 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from cardwarden.model import Table
-from cardwarden.session import parallelism
 from cardwarden.sources.folders import Folder
 from cardwarden.sources.frames import constant_frame
 
@@ -53,8 +52,8 @@ def _for_each(rows: DataFrame, action: Callable[[pa.RecordBatch], None]) -> None
 
 
 def spread_files(files: DataFrame) -> DataFrame:
-    """Deal files out over all tasks. Their size says too little about the work that each takes."""
-    return files.repartition(parallelism(files.sparkSession), "file_path")
+    """Deal files out over the tasks, however few of them the scan had."""
+    return files.repartition("file_path")
 
 
 def as_file_rows(scanned: DataFrame, location: str) -> DataFrame:

@@ -14,9 +14,10 @@ from cardwarden.model import TERMINALS, TXN_DROPS, Table
 from cardwarden.operators.amount_triples import AMOUNT_LIMIT, amount_hits
 from cardwarden.operators.city_pairs import CITY_LIMIT, city_hits
 from cardwarden.operators.enrichment import attach_city, enrich_transactions
+from cardwarden.operators.lookback import bursts
 from cardwarden.operators.report import hits
 from cardwarden.operators.rules import classify, flag_contract, flag_passport
-from cardwarden.operators.skew import find_hot_keys, join_alike
+from cardwarden.operators.skew import HotKeys, find_hot_keys, join_alike
 from cardwarden.operators.transactions import type_transactions
 from cardwarden.plans.warehouse.bulk import BulkLoad
 from cardwarden.session import materialize
@@ -45,7 +46,7 @@ class PatternWatch:
     makes the new alerts those hits that are not stored yet, and any new copies of stored ones.
     """
 
-    rule: Callable[[DataFrame, int], DataFrame]
+    rule: Callable[[DataFrame, int, HotKeys], DataFrame]
     within: int
     activity: Table
     alerts: Table
@@ -73,7 +74,8 @@ class PatternWatch:
         earlier = self._surroundings(before.read(self.activity, days), arrived)
         context = arrived.selectExpr("*", "true as is_new").union(earlier.selectExpr("*", "false"))
 
-        found, known = self.rule(context, self.within), before.read(self.alerts, days).distinct()
+        found = self.rule(context, self.within, find_hot_keys(burst=bursts(arrived)))
+        known = before.read(self.alerts, days).distinct()
         unreported = join_alike(found, known, known.columns, "left_anti", condition="not is_new")
         draft.append(self.alerts, unreported)
 

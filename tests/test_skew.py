@@ -1,7 +1,9 @@
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
-from cardwarden.operators.amount_triples import amount_hits
+from cardwarden.operators.amount_triples import with_latest_triple
 from cardwarden.operators.city_pairs import with_city_gap
 from cardwarden.operators.lookback import with_velocity
 from cardwarden.operators.skew import find_hot_keys, join_alike, spread_join
@@ -10,6 +12,12 @@ from tests.support import bag, physical_plan
 ROWS = 60_000
 
 
+def partition_sizes(rows):
+    """All columns are fetched, so that no join can be optimized away."""
+    tasks = rows.withColumn("task", F.spark_partition_id()).toArrow()["task"]
+    return Counter(tasks.to_pylist()).values()
+
+
 @pytest.mark.parametrize(
     ("hot_key", "hot_payload"),
     [("'7'", "id"), ("'7'", "0"), ("null", "id")],
@@ -25,7 +33,7 @@ def test_half_of_all_rows_are_spread_and_joined_exactly(wide, hot_key, hot_paylo
     joined = spread_join(left, right, "key", spread_by="payload")
 
     assert bag(joined) == bag(left.join(right, "key", "left"))
-    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    sizes = partition_sizes(joined)
     assert max(sizes) < 0.3 * sum(sizes)
 
 
@@ -34,21 +42,10 @@ def test_even_keys_are_not_salted(spark):
     assert find_hot_keys(key=even, id=spark.range(0)) == {"key": {}, "id": {}}
 
 
-def join_own_counts(facts):
-    keys = ["card_num", "trans_date"]
-    return join_alike(facts, facts.groupBy(*keys).count(), keys, "left")
-
-
-@pytest.mark.parametrize("operator", [with_city_gap, amount_hits, with_velocity, join_own_counts])
-def test_spark_can_split_a_flood_of_copies_in_every_join_back(spark, operator):
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
-    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "1.5")
-    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
-    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+def flooded_facts(session):
+    """Two thirds of the rows are one card's, in one second and one city, for one amount."""
     numbers = session.range(ROWS, numPartitions=24).selectExpr("id", "if(id % 3 > 0, 0, id) as n")
-    facts = numbers.selectExpr(
+    return numbers.selectExpr(
         "xxhash64(id) as trans_id",
         "string(n % 500) as card_num",
         "timestamp_ntz'2024-01-01' + cast(n div 30 as interval second) as trans_date",
@@ -56,6 +53,22 @@ def test_spark_can_split_a_flood_of_copies_in_every_join_back(spark, operator):
         "cast(pmod(hash(n), 100) as decimal(10,2)) as amt",
         "if(n % 11 < 6, 'SUCCESS', 'REJECT') as oper_result",
     )
-    result = operator(facts)
-    assert result.toArrow().num_rows > 0
-    assert "skew=true" in physical_plan(result)
+
+
+@pytest.mark.parametrize("operator", [with_city_gap, with_latest_triple, with_velocity])
+def test_a_flood_within_one_second_is_spread(wide, operator):
+    sizes = partition_sizes(operator(flooded_facts(wide)))
+    assert sum(sizes) == ROWS and max(sizes) < 0.3 * ROWS
+
+
+def test_spark_can_split_a_flood_when_alike_rows_are_joined(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "1.5")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    facts, keys = flooded_facts(session), ["card_num", "trans_date"]
+    joined = join_alike(facts, facts.groupBy(*keys).count(), keys, "left")
+    assert joined.toArrow().num_rows == ROWS
+    assert "skew=true" in physical_plan(joined)

@@ -17,14 +17,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwarden.operators.skew import find_hot_keys, spread_join
-from cardwarden.session import materialize, work_folder
+from cardwarden.session import materialize, parallelism, work_folder
 
 # Task code travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The most edges that a task holds in memory at once.
+# How many edges a task can comfortably hold in memory.
 EDGES_PER_TASK = 1_000_000
 
+_FOUND_SCHEMA = "node string, distance int, seed string"
+
 
 def both_directions(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("stack(2, a, b, b, a) as (node, neighbour)")
@@ -125,23 +127,22 @@ def _search_in_memory(links: pd.DataFrame) -> pd.DataFrame:
 def _search_by_joins(links: DataFrame) -> DataFrame:
     """Breadth-first search with one join per level, for components of any size."""
     spark, folder = links.sparkSession, work_folder(links.sparkSession, "levels")
-    schema = "node string, distance int, seed string"
     hot = find_hot_keys(node=links)
     frontier = links.where("is_seed").selectExpr("node", "0 as distance", "node as seed").distinct()
     levels = []
     for level in count():
         levels.append(f"{folder}/{level}")
         frontier.write.parquet(levels[-1])
-        frontier = spark.read.schema(schema).parquet(levels[-1])
+        frontier = spark.read.schema(_FOUND_SCHEMA).parquet(levels[-1])
         if frontier.isEmpty():
-            return spark.read.schema(schema).parquet(*levels)
+            return spark.read.schema(_FOUND_SCHEMA).parquet(*levels)
         # A neighbour that was reached before lies in one of the last two levels.
         frontier = (
             spread_join(links, frontier, "node", "neighbour", hot, "inner")
             .groupBy("neighbour")
             .agg(F.expr("min(seed) as seed"))
             .selectExpr("neighbour as node", f"{level + 1} as distance", "seed")
-            .join(spark.read.schema(schema).parquet(*levels[-2:]), "node", "left_anti")
+            .join(spark.read.schema(_FOUND_SCHEMA).parquet(*levels[-2:]), "node", "left_anti")
         )
 
 
@@ -164,13 +165,15 @@ def nearest_seeds(
         .agg(F.expr("count(*) as size"), F.expr("any(is_seed) as seeded"))
         .where("seeded")
     )
-    limit = edges_per_task // 4
+    # Components are packed by hash, which fills the groups unevenly, so they aim at a quarter.
+    limit = max(edges_per_task // 4, 1)
     total, largest = sizes.selectExpr("nvl(sum(size), 0)", "nvl(max(size), 0)").collect()[0]
+    groups = max(total // limit + 1, parallelism(edges.sparkSession))
     sized = spread_join(links, sizes, "component", "node, neighbour", how="inner")
     found = (
         sized.where(f"size <= {limit}")
-        .groupBy(F.expr(f"pmod(xxhash64(component), {total // max(limit, 1) + 1})"))
-        .applyInPandas(_search_in_memory, "node string, distance int, seed string")
+        .groupBy(F.expr(f"pmod(xxhash64(component), {groups})"))
+        .applyInPandas(_search_in_memory, _FOUND_SCHEMA)
     )
     if largest <= limit:
         return found

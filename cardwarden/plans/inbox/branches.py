@@ -28,7 +28,7 @@ from cardwarden.operators.marks import advance_marks
 from cardwarden.session import materialize, run_together, work_folder
 from cardwarden.sources import inbox
 from cardwarden.sources.deliveries import read_table
-from cardwarden.sources.files import read_files, write_files
+from cardwarden.sources.files import list_files, with_content, write_files
 from cardwarden.sources.store import Draft, Store
 from cardwarden.sources.workbooks import bind_columns
 
@@ -149,7 +149,8 @@ def load_inbox(store: Store, inbox_dir: str, archive_dir: str) -> DataFrame:
     day that the branch has already passed. The loaded days of all runs are listed as LOADED.
     """
     inbox.archive_committed(store, inbox_dir, archive_dir)
-    drops = materialize(inbox.dated_drops(read_files(store.spark, inbox_dir)), "drops")
+    waiting = inbox.dated_drops(list_files(store.spark, inbox_dir))
+    drops = materialize(with_content(waiting, inbox_dir), "drops")
     sheets = materialize(inbox.decode_sheets(drops), "sheets")
     draft = store.begin()
     readiness = inbox.day_readiness(drops, sheets)

@@ -13,65 +13,53 @@ from cardwarden.plans.warehouse.loader import Warehouse
 from cardwarden.session import materialize
 from cardwarden.sources import inbox
 from cardwarden.sources.delimited import read_delimited
-from cardwarden.sources.deliveries import AuditedSource, DayInputs
-from cardwarden.sources.files import scan_files
+from cardwarden.sources.deliveries import AuditedSource, DayInputs, on_day
+from cardwarden.sources.files import with_content
 from cardwarden.sources.folders import Folder
 from cardwarden.sources.frames import constant_frame
 from cardwarden.sources.workbooks import bind_columns, unreadable_workbooks
 
+_WORKBOOKS = (TERMINAL_FILE, BLACKLIST_FILE)
+
 
 class IncompleteDayError(RuntimeError):
     """A day lacks one of its three files, has one twice, or has one that cannot be read."""
 
 
-def waiting_days(spark: SparkSession, inbox_dir: str) -> dict[date, dict[str, list[str]]]:
-    """The names of the dated drops directly in a folder, by day and kind, oldest day first."""
+def _waiting_drops(spark: SparkSession, inbox_dir: str) -> DataFrame:
+    """The dated drops directly in the folder: three for each day that waits."""
     names = [[name] for name in Folder(spark, inbox_dir).names()]
-    drops = inbox.dated_drops(constant_frame(spark, Table("names", "file_path string"), names))
+    return inbox.dated_drops(constant_frame(spark, Table("names", "file_path string"), names))
+
+
+def _names_by_day(drops: DataFrame) -> dict[date, dict[str, list[str]]]:
     days = defaultdict(lambda: {layout.name: [] for layout in inbox.EXTENSIONS})
     for day, kind, name in sorted(drops.select("batch_dt", "kind", "file_path").collect()):
         days[day][kind].append(name)
-    return dict(days)
+    return days
 
 
-def _read_sheets(spark: SparkSession, inbox_dir: str, names: list[str]) -> DataFrame:
-    workbooks = scan_files(spark, inbox_dir, names)
-    sheets = materialize(inbox.decode_sheets(inbox.dated_drops(workbooks)), "sheets")
-    errors = [f"{row.file_path}: {row.error}" for row in unreadable_workbooks(sheets).collect()]
-    if errors or workbooks.count() < len(names):
-        raise IncompleteDayError("; ".join(errors) or f"one of {names} is empty")
-    return sheets
+def _read_workbooks(drops: DataFrame, inbox_dir: str) -> list[DataFrame]:
+    workbooks = with_content(inbox.of_kind(drops, *_WORKBOOKS), inbox_dir)
+    sheets = materialize(inbox.decode_sheets(workbooks), "sheets")
+    if unreadable := unreadable_workbooks(sheets).collect():
+        raise IncompleteDayError("; ".join(f"{row.file_path}: {row.error}" for row in unreadable))
+    return [
+        bind_columns(inbox.of_kind(sheets, layout), layout).select(*layout.columns)
+        for layout in _WORKBOOKS
+    ]
 
 
-def _run_day(
-    warehouse: Warehouse,
-    inbox_dir: str,
-    day: date,
-    names: Mapping[str, str],
-    sources: Mapping[Dimension, AuditedSource],
-) -> None:
-    spark, text_file = warehouse.store.spark, names[TRANSACTION_FILE.name]
-    sheets = _read_sheets(spark, inbox_dir, [names[TERMINAL_FILE.name], names[BLACKLIST_FILE.name]])
-    terminals, blacklist = (
-        bind_columns(inbox.of_kind(sheets, layout), layout).select(*layout.columns)
-        for layout in (TERMINAL_FILE, BLACKLIST_FILE)
+def _read_transactions(spark: SparkSession, inbox_dir: str, name: str) -> list[DataFrame]:
+    """The file's rows of seven fields, and its other lines."""
+    lines = materialize(read_delimited(spark, f"{inbox_dir}/{name}", TRANSACTION_FILE), "lines")
+    misshapen = lines.where("misshapen_line is not null").selectExpr(
+        "int(null) as line_number", "misshapen_line as line", "'bad_field_count' as reason"
     )
-    parsed = read_delimited(spark, f"{inbox_dir}/{text_file}", TRANSACTION_FILE)
-    lines = materialize(parsed, "lines")
-    transactions = lines.where("misshapen_line is null").drop("misshapen_line")
-    misshapen = lines.where("misshapen_line is not null").select(
-        F.lit(text_file).alias("file_path"),
-        F.expr("int(null) as line_number"),
-        F.expr("misshapen_line as line"),
-        F.expr("'bad_field_count' as reason"),
-        day_literal(day).alias("batch_dt"),
-    )
-    if load := warehouse.begin_day(DayInputs(day, transactions, terminals, blacklist, sources)):
-        warehouse.write_day(load)
-        load.draft.append(inbox.BAD_LINES, misshapen)
-        consumed = constant_frame(spark, inbox.TO_ARCHIVE, [[name] for name in names.values()])
-        load.draft.append(inbox.TO_ARCHIVE, consumed)
-        load.commit()
+    return [
+        lines.where("misshapen_line is null").drop("misshapen_line"),
+        misshapen.withColumn("file_path", F.lit(name)),
+    ]
 
 
 def run_drops(
@@ -79,20 +67,26 @@ def run_drops(
     inbox_dir: str,
     archive_dir: str,
     sources: Mapping[Dimension, AuditedSource],
-) -> list[date]:
-    """Run each new day whose files wait in a folder, archive them, and return the days run.
+) -> None:
+    """Run each new day whose files wait in a folder, oldest first, and archive the files.
 
     An incomplete day raises ``IncompleteDayError`` before anything of it is written, and the days
     after it wait. Files of a day that the warehouse has passed stay where they are.
     """
     store, loaded = warehouse.store, warehouse.loaded_through()
     inbox.archive_committed(store, inbox_dir, archive_dir)
-    waiting = waiting_days(store.spark, inbox_dir)
-    new_days = [day for day in waiting if loaded is None or day > loaded]
-    for day in new_days:
-        if any(len(names) != 1 for names in waiting[day].values()):
-            raise IncompleteDayError(f"{day} needs one file of each kind, but has {waiting[day]}")
-        names = {kind: name for kind, (name,) in waiting[day].items()}
-        _run_day(warehouse, inbox_dir, day, names, sources)
-        inbox.archive_committed(store, inbox_dir, archive_dir)
-    return new_days
+    waiting = _waiting_drops(store.spark, inbox_dir)
+    for day, names in _names_by_day(waiting).items():
+        if loaded and day <= loaded:
+            continue
+        if any(len(of_one_kind) != 1 for of_one_kind in names.values()):
+            raise IncompleteDayError(f"{day} needs one file of each kind, but has {names}")
+        drops, [text_file] = on_day(waiting, day), names[TRANSACTION_FILE.name]
+        terminals, blacklist = _read_workbooks(drops, inbox_dir)
+        transactions, misshapen = _read_transactions(store.spark, inbox_dir, text_file)
+        if load := warehouse.begin_day(DayInputs(day, transactions, terminals, blacklist, sources)):
+            warehouse.write_day(load)
+            load.draft.append(inbox.BAD_LINES, misshapen.withColumn("batch_dt", day_literal(day)))
+            load.draft.append(inbox.TO_ARCHIVE, drops)
+            load.commit()
+            inbox.archive_committed(store, inbox_dir, archive_dir)

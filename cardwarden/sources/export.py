@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardwarden.model import REPORT
 from cardwarden.sources import xlsx
-from cardwarden.sources.files import scan_files, write_files
+from cardwarden.sources.files import list_files, with_content, write_files
 from cardwarden.sources.workbooks import bind_columns, decode_workbooks
 
 # Few enough for a spreadsheet program to open each file.
@@ -65,7 +65,8 @@ def export_workbooks(report: DataFrame, folder: str, rows_per_file: int = ROWS_P
 
 
 def read_workbook_export(spark: SparkSession, folder: str) -> DataFrame:
-    decoded = decode_workbooks(scan_files(spark, folder), len(REPORT.columns))
+    workbooks = with_content(list_files(spark, folder).where("file_path like '%.xlsx'"), folder)
+    decoded = decode_workbooks(workbooks, len(REPORT.columns))
     return bind_columns(decoded, REPORT).select(*REPORT.columns)
 
 

@@ -1,13 +1,16 @@
 """Whole files as rows of ``file_path``, ``arrived_at`` and ``file_bytes``, handled by executors.
 
-Paths are relative to a root folder. Tasks reach it through ``pyarrow.fs``, so it may be a shared
-mount, HDFS, S3 or GCS.
+Spark's own file sources gather the complete listing in one process and skip empty files. An inbox
+may hold too many files for that, and an empty drop is still a drop.
+
+Paths are relative to a root folder. Tasks reach it through ``pyarrow.fs``, which knows shared
+mounts, HDFS and the common object stores.
 """
 
 import posixpath
 import sys
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import count
 
@@ -23,7 +26,11 @@ from cardwarden.sources.frames import constant_frame
 # Task code travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+Batches = Iterator[pa.RecordBatch]
+
+# During a listing, an entry without a time is a folder.
+_ENTRIES = Table("entries", "file_path string, modified_ns bigint")
+_BYTES_PER_BATCH = 16 * 2**20
 
 
 def _open(location: str) -> tuple[arrow_fs.FileSystem, str]:
@@ -42,67 +49,66 @@ def _exists(system: arrow_fs.FileSystem, path: str) -> bool:
     return system.get_file_info(path).type != arrow_fs.FileType.NotFound
 
 
-def _for_each(rows: DataFrame, action: Callable[[pa.RecordBatch], None]) -> None:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _for_each(files: DataFrame, action: Callable[[pa.RecordBatch], None]) -> None:
+    def run(batches: Batches) -> Batches:
         for batch in batches:
             action(batch)
         yield from ()
 
-    rows.mapInArrow(run, "done boolean").write.format("noop").mode("append").save()
+    spread_files(files).mapInArrow(run, "done boolean").write.format("noop").mode("append").save()
 
 
 def spread_files(files: DataFrame) -> DataFrame:
-    """Deal files out over the tasks, however few of them the scan had."""
-    return files.repartition("file_path")
-
-
-def as_file_rows(scanned: DataFrame, location: str) -> DataFrame:
-    """Rename the columns of Spark's ``binaryFile`` source, with paths relative to its folder."""
-    return scanned.selectExpr(
-        f"substring(path, {len(location) + 2}) as file_path",
-        "cast(modificationTime as timestamp_ntz) as arrived_at",
-        "content as file_bytes",
-    )
+    """Deal files out over all cores. The size of their rows says little about the work to come."""
+    return files.repartition(files.sparkSession.sparkContext.defaultParallelism, "file_path")
 
 
-def _empty_files(spark: SparkSession, location: str) -> DataFrame:
-    """Spark's file sources skip files without content, but an empty drop is still a drop.
+def list_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every file below a folder, without its content.
 
     The top levels are listed one by one, and each time the folders found are dealt out anew.
     """
+    location = Folder(spark, root).location
 
-    def descend(batches: Iterator[pa.RecordBatch], recursive: bool) -> Iterator[pa.RecordBatch]:
-        system, root = _open(location)
+    def descend(batches: Batches, recursive: bool) -> Batches:
+        system, base = _open(location)
         for batch in batches:
             yield batch.filter(batch["modified_ns"].is_valid())
             for folder in batch["file_path"].filter(batch["modified_ns"].is_null()).to_pylist():
-                below = arrow_fs.FileSelector(f"{root}/{folder}", recursive=recursive)
-                found = [e for e in system.get_file_info(below) if not e.is_file or e.size == 0]
-                paths = [entry.path[len(root) + 1 :] for entry in found]
+                below = arrow_fs.FileSelector(f"{base}/{folder}", recursive=recursive)
+                found = system.get_file_info(below)
+                paths = [entry.path[len(base) + 1 :] for entry in found]
                 times = [entry.mtime_ns if entry.is_file else None for entry in found]
                 yield pa.record_batch([paths, times], schema=batch.schema)
 
-    layout = Table("entries", "file_path string, modified_ns bigint")
-    entries = constant_frame(spark, layout, [("", None)])
+    entries = constant_frame(spark, _ENTRIES, [("", None)])
     for recursive in (False, False, True):
         listing = partial(descend, recursive=recursive)
-        entries = spread_files(entries).mapInArrow(listing, layout.schema)
+        entries = spread_files(entries.mapInArrow(listing, _ENTRIES.schema))
     return entries.where("modified_ns is not null").selectExpr(
-        "file_path", "cast(timestamp_micros(modified_ns div 1000) as timestamp_ntz)", "binary('')"
+        "file_path", "cast(timestamp_micros(modified_ns div 1000) as timestamp_ntz) as arrived_at"
     )
 
 
-def scan_files(spark: SparkSession, root: str, names: Sequence[str] = ("",)) -> DataFrame:
-    """The files with content below a folder, or below some of its entries."""
-    location = Folder(spark, root).location
-    paths = [f"{location}/{name}" for name in names]
-    scanned = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
-    return as_file_rows(scanned.where("length > 0"), location)
+def with_content(files: DataFrame, root: str) -> DataFrame:
+    """Read the listed files and add their ``file_bytes``."""
+    location = Folder(files.sparkSession, root).location
 
+    def read(batches: Batches) -> Batches:
+        system, base = _open(location)
+        for batch in batches:
+            contents, size = [], 0
+            for done, path in enumerate(batch["file_path"].to_pylist(), start=1):
+                with system.open_input_file(_inside(base, path)) as file:
+                    contents.append(file.read())
+                size += len(contents[-1])
+                if size >= _BYTES_PER_BATCH or done == len(batch):
+                    rows = batch[done - len(contents) : done]
+                    yield rows.append_column("file_bytes", pa.array(contents, pa.binary()))
+                    contents, size = [], 0
 
-def read_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every file below a folder, empty ones included."""
-    return scan_files(spark, root).union(_empty_files(spark, Folder(spark, root).location))
+    schema = files.selectExpr("*", "binary(null) as file_bytes").schema
+    return spread_files(files).mapInArrow(read, schema)
 
 
 def write_files(files: DataFrame, root: str) -> None:
@@ -121,7 +127,7 @@ def write_files(files: DataFrame, root: str) -> None:
                 stream.write(file["file_bytes"])
             system.move(hidden, target)
 
-    _for_each(spread_files(files.select("file_path", "file_bytes")), write)
+    _for_each(files.select("file_path", "file_bytes"), write)
 
 
 def archive_files(files: DataFrame, root: str, archive: str, suffix: str = ".backup") -> None:
@@ -137,8 +143,8 @@ def archive_files(files: DataFrame, root: str, archive: str, suffix: str = ".bac
         for path in batch["file_path"].to_pylist():
             if _exists(system, current := _inside(source_root, path)):
                 stem = _inside(target_root, path)
-                names = (f"{stem}{f'.{n}' if n else ''}{suffix}" for n in count())
+                names = (f"{stem}.{n}{suffix}" if n else stem + suffix for n in count())
                 system.create_dir(posixpath.dirname(stem))
                 system.move(current, next(name for name in names if not _exists(system, name)))
 
-    _for_each(spread_files(files.select("file_path")), move)
+    _for_each(files.select("file_path"), move)

@@ -27,7 +27,7 @@ from cardwarden.operators.transactions import type_transactions
 from cardwarden.session import run_together
 from cardwarden.sources import inbox
 from cardwarden.sources.deliveries import read_table
-from cardwarden.sources.files import BINARY_FILE_SCHEMA, as_file_rows, write_files
+from cardwarden.sources.files import spread_files, write_files
 from cardwarden.sources.folders import Folder
 from cardwarden.sources.store import Draft, Store
 from cardwarden.streaming.runner import replay, start_stream
@@ -48,16 +48,17 @@ TERMINAL_HOURS = Table(
 
 def append_files(draft: Draft, files: DataFrame) -> None:
     """Append the transaction files' facts and bad lines, and list the files for archiving."""
-    drops = inbox.of_kind(inbox.dated_drops(files), TRANSACTION_FILE)
+    drops = spread_files(inbox.of_kind(inbox.dated_drops(files), TRANSACTION_FILE)).persist()
     lines = inbox.transaction_lines(drops)
-    run_together(
-        draft.spark,
-        [
-            lambda: draft.append(FILE_FACTS, inbox.facts_in(lines)),
-            lambda: draft.append(inbox.BAD_LINES, inbox.bad_lines(lines)),
-            lambda: draft.append(inbox.TO_ARCHIVE, drops),
-        ],
-    )
+    tables = {
+        FILE_FACTS: inbox.facts_in(lines),
+        inbox.BAD_LINES: inbox.bad_lines(lines),
+        inbox.TO_ARCHIVE: drops,
+    }
+    try:
+        run_together(draft.spark, [partial(draft.append, *entry) for entry in tables.items()])
+    finally:
+        drops.unpersist()
 
 
 def ingest_drops(
@@ -66,16 +67,16 @@ def ingest_drops(
     """Watch a folder tree, load each transaction file once, and archive it after the commit."""
     location = Folder(store.spark, inbox_dir).location
     # Spark would ignore a file dated a week before the newest, but a late drop must still count.
-    scanned = store.spark.readStream.load(
+    files = store.spark.readStream.load(
         location,
         format="binaryFile",
-        schema=BINARY_FILE_SCHEMA,
+        schema="path string, modificationTime timestamp, length bigint, content binary",
         recursiveFileLookup=True,
         pathGlobFilter=f"{TRANSACTION_FILE.name}*{inbox.EXTENSIONS[TRANSACTION_FILE]}",
         maxFileAge="36500d",
-    )
+    ).selectExpr(f"substring(path, {len(location) + 2}) as file_path", "content as file_bytes")
     archive = partial(inbox.archive_committed, store, inbox_dir, archive_dir)
-    return start_stream(as_file_rows(scanned, location), store, append_files, trigger, archive)
+    return start_stream(files, store, append_files, trigger, after_commit=archive)
 
 
 def stream_inbox_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

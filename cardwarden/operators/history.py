@@ -7,14 +7,13 @@ A source yields at most one version per key and day, so a key's window grows wit
 days and not with the size of the source.
 """
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Sequence
 from datetime import date, datetime
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwarden.functions.text import empty_to_null
 from cardwarden.functions.times import (
     OPEN,
     change_time,
@@ -24,15 +23,12 @@ from cardwarden.functions.times import (
     time_text,
 )
 from cardwarden.model import Dimension
-from cardwarden.operators.calendars import (
-    is_after_mark,
-    on_sender_days,
-    sender_calendars,
-    with_calendar,
-)
+from cardwarden.operators.calendars import is_after_mark
+
 
-# The batch day under which stored versions take part in a merge: before any real one.
-_STORED_DAY = f"date'{date.min}'"
+def attributes_in(struct: str, dimension: Dimension) -> list[str]:
+    """SQL that unpacks a dimension's attributes from a struct."""
+    return [f"{struct}.{column} as {column}" for column in dimension.attributes]
 
 
 def current_rows(history: DataFrame, live_only: bool = False) -> DataFrame:
@@ -130,161 +126,64 @@ def settle(history: DataFrame, day: date, mark: datetime | None) -> DataFrame:
     )
 
 
-def versions_from_audit_dates(copies: DataFrame, dimension: Dimension) -> DataFrame:
-    """Every version that ``merge_changes`` would make of dated daily copies, found in one shuffle.
-
-    The versions are not closed yet, and ``batch_dt`` is the day that made each.
-    """
-    key = dimension.key
-    by_day = f"partition by {key} order by batch_dt"
+def _extractions_and_absences(copies: DataFrame, dimension: Dimension) -> DataFrame:
+    """The days on which a key gets a ``version``, or after which it ``vanishes``."""
     version = F.struct(change_time().alias("effective_from"), *dimension.attributes)
-    events = (
+    listed_next = f"lead(batch_dt) over (partition by {dimension.key} order by batch_dt)"
+    return (
         copies.withColumnsRenamed(dimension.renames)
         .withColumn("version", F.when(is_after_mark(change_time()), version))
         .selectExpr(
-            key,
+            dimension.key,
             "batch_dt",
             "next_batch_dt",
             "version",
-            f"lead(batch_dt) over ({by_day}) is distinct from next_batch_dt as vanishes",
+            f"{listed_next} is distinct from next_batch_dt as vanishes",
         )
         .where("version is not null or vanishes")
     )
-    # Only a key's first absence after an extraction can delete it, and only if that version does
-    # not start before the key's latest deletion, which the fold below tracks.
-    doomed = f"coalesce(version, lag(if(vanishes, null, version)) over ({by_day}))"
-    attempt = "struct(doomed.effective_from as started, deleted_from)"
-    deletions = (
-        events.selectExpr("*", f"if(vanishes, {doomed}, null) as doomed")
-        .selectExpr(
-            "*",
-            "greatest(doomed.effective_from, cast(next_batch_dt as timestamp_ntz)) as deleted_from",
-        )
-        .selectExpr(
-            "*",
-            f"""aggregate(
-                collect_list(if(doomed is null, null, {attempt}))
-                    over ({by_day} rows between unbounded preceding and 1 preceding),
-                cast(null as timestamp_ntz),
-                (latest, earlier) -> if(earlier.started < latest, latest, earlier.deleted_from)
-            ) as latest_deletion""",
-        )
-    )
-    return (
-        deletions.selectExpr(
-            key,
-            """stack(2,
-                version, version.effective_from, 'N', batch_dt,
-                if(doomed.effective_from < latest_deletion, null, doomed), deleted_from, 'Y',
-                    next_batch_dt
-            ) as (state, effective_from, deleted_flg, batch_dt)""",
-        )
-        .where("state is not null")
-        .selectExpr(key, *_fields("state", dimension), "effective_from", "deleted_flg", "batch_dt")
-    )
 
 
-def clean_snapshots(rows: DataFrame, dimension: Dimension, scope: Sequence[str] = ()) -> DataFrame:
-    """One row per key and ``batch_dt`` of a text snapshot.
+def _with_deletions(events: DataFrame, key: str) -> DataFrame:
+    """Add the version that an absence has ``deleted``, if any, and from when.
 
-    Empty text is null and rows without a key are ignored. Of a key's several rows the greatest
-    stays, comparing from the last attribute to the first.
+    Only a key's first absence after an extraction can delete it. Even that does not if the version
+    starts before the key's latest deletion, which then still stands; the fold tracks that one.
     """
-    texts = [dimension.key, *dimension.attributes]
+    by_day = f"partition by {key} order by batch_dt"
+    exposed = f"coalesce(version, lag(if(vanishes, null, version)) over ({by_day}))"
+    deleted_from = "greatest(exposed.effective_from, cast(next_batch_dt as timestamp_ntz))"
+    latest_deletion = f"""aggregate(
+        collect_list(if(exposed is null, null, struct(exposed.effective_from, deleted_from)))
+            over ({by_day} rows between unbounded preceding and 1 preceding),
+        cast(null as timestamp_ntz),
+        (latest, earlier) -> if(earlier.effective_from < latest, latest, earlier.deleted_from)
+    )"""
     return (
-        rows.withColumns({column: empty_to_null(column) for column in texts})
-        .where(f"{dimension.key} is not null")
-        .groupBy(*scope, dimension.key, "batch_dt")
-        .agg(F.expr(f"max(struct({', '.join(reversed(dimension.attributes))})) as state"))
-        .selectExpr(*scope, dimension.key, *_fields("state", dimension), "batch_dt")
+        events.selectExpr("*", f"if(vanishes, {exposed}, null) as exposed")
+        .selectExpr("*", f"{deleted_from} as deleted_from")
+        .selectExpr("*", f"if(exposed.effective_from < {latest_deletion}, null, exposed) deleted")
     )
 
 
-def snapshot_changes(dated: DataFrame, keys: Sequence[str], attributes: Sequence[str]) -> DataFrame:
-    """Compare each of the dated full snapshots with the one before it.
+def versions_from_audit_dates(copies: DataFrame, dimension: Dimension) -> DataFrame:
+    """Every version that ``merge_changes`` would make of dated daily copies, found in one shuffle.
 
-    One row per key and ``batch_dt`` that differs. ``change_type`` is NEW, RETURNED, CHANGED or
-    REMOVED; the structs ``old`` and ``new`` hold the attributes and are null where the key is
-    unlisted. Other columns are those of the key's latest listed row.
+    The versions are not closed yet, and ``batch_dt`` is the day that made each.
     """
-    by_day = f"over (partition by {', '.join(keys)} order by batch_dt)"
-    others = [column for column in dated.columns if column not in (*attributes, "batch_dt")]
+    key, attributes = dimension.key, attributes_in("state", dimension)
     return (
-        dated.selectExpr(*others, "batch_dt", f"struct({', '.join(attributes)}) as state")
-        .selectExpr(
-            "*",
-            f"lag(next_batch_dt) {by_day} = batch_dt as stayed",
-            f"lag(state) {by_day} as previous",
-            f"lead(batch_dt) {by_day} is distinct from next_batch_dt as vanishes",
-        )
+        _with_deletions(_extractions_and_absences(copies, dimension), key)
         .selectExpr(
-            *others,
+            key,
             """stack(2,
-                batch_dt,
-                case when stayed is null then 'NEW'
-                     when not stayed then 'RETURNED'
-                     when previous != state then 'CHANGED' end,
-                if(stayed, previous, null),
-                state,
-                next_batch_dt, if(vanishes, 'REMOVED', null), state, null
-            ) as (batch_dt, change_type, old, new)""",
+                version, version.effective_from, 'N', batch_dt,
+                deleted, deleted_from, 'Y', next_batch_dt
+            ) as (state, effective_from, deleted_flg, batch_dt)""",
         )
-        .where("change_type is not null")
-    )
-
-
-def versions_from_snapshots(
-    dated: DataFrame, dimension: Dimension, scope: Sequence[str] = ()
-) -> DataFrame:
-    """A version, not yet closed, for each difference between consecutive dated snapshots."""
-    return snapshot_changes(dated, [*scope, dimension.key], dimension.attributes).selectExpr(
-        *scope,
-        dimension.key,
-        *_fields("coalesce(new, old)", dimension),
-        "cast(batch_dt as timestamp_ntz) as effective_from",
-        "if(change_type = 'REMOVED', 'Y', 'N') as deleted_flg",
-        "batch_dt",
-    )
-
-
-def _merge_snapshots(
-    history: DataFrame,
-    snapshots: DataFrame,
-    dimension: Dimension,
-    add_dates: Callable[[DataFrame], DataFrame],
-    scope: Sequence[str] = (),
-) -> DataFrame:
-    """The stored live versions are treated as one more snapshot, older than all the others."""
-    listed = clean_snapshots(snapshots, dimension, scope)
-    stored = current_rows(history).selectExpr("*", f"{_STORED_DAY} as batch_dt")
-    live = stored.where("deleted_flg = 'N'").selectExpr(*listed.columns)
-    versions = (
-        versions_from_snapshots(add_dates(live.union(listed)), dimension, scope)
-        .where(f"batch_dt > {_STORED_DAY}")
-        .unionByName(stored.drop("effective_to"))
+        .where("state is not null")
+        .selectExpr(key, *attributes, "effective_from", "deleted_flg", "batch_dt")
     )
-    merged = close_versions(versions, [*scope, dimension.key]).drop("batch_dt")
-    return history.where(f"effective_to != {OPEN}").unionByName(merged)
-
-
-def merge_snapshots(
-    history: DataFrame, snapshots: DataFrame, dimension: Dimension, days: Collection[date]
-) -> DataFrame:
-    """Merge the full snapshots of one or more days, none older than the history, in one pass.
-
-    A day without rows deletes every key. Merging the latest day again changes nothing.
-    """
-    add_dates = partial(with_calendar, calendar=dict.fromkeys([date.min, *days]))
-    return _merge_snapshots(history, snapshots, dimension, add_dates)
-
-
-def merge_sender_snapshots(
-    history: DataFrame, snapshots: DataFrame, dimension: Dimension, days: DataFrame, sender: str
-) -> DataFrame:
-    """``merge_snapshots`` for many senders at once, each with its own history and its own days."""
-    days = days.selectExpr(sender, f"explode(array({_STORED_DAY}, batch_dt)) as batch_dt")
-    add_dates = partial(on_sender_days, days=sender_calendars(days, sender), sender=sender)
-    return _merge_snapshots(history, snapshots, dimension, add_dates, [sender])
 
 
 def as_published(versions: DataFrame, key: str) -> DataFrame:
@@ -315,7 +214,3 @@ def as_stored(versions: DataFrame, key: str) -> DataFrame:
             "effective_from": F.expr("cast(batch_dt as timestamp_ntz)"),
         }
     ).drop("batch_dt")
-
-
-def _fields(struct: str, dimension: Dimension) -> list[str]:
-    return [f"{struct}.{column} as {column}" for column in dimension.attributes]

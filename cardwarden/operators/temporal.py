@@ -98,6 +98,21 @@ def fold_runs(periods: DataFrame, key: str, attributes: Sequence[str]) -> DataFr
     )
 
 
+def with_latest_change(history: DataFrame, key: str, watched: Sequence[str]) -> DataFrame:
+    """Add when a watched attribute last changed, and which did; nulls if none has so far."""
+    in_order = f"over (partition by {key} order by effective_from)"
+    differing = ", ".join(
+        f"if(lag(struct({column})) {in_order} != struct({column}), '{column}', null)"
+        for column in watched
+    )
+    change = "struct(effective_from as changed_dt, _differing as changed_columns)"
+    return (
+        history.selectExpr("*", f"concat_ws(',', {differing}) as _differing")
+        .selectExpr("*", f"max(if(_differing != '', {change}, null)) {in_order} as _latest")
+        .selectExpr(*history.columns, "_latest.*")
+    )
+
+
 def next_starts(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each key's different ``effective_from`` values, with the following one as ``next_from``.
 

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from cardwarden.functions.measures import SUCCEEDED, count_where, money_total
 from cardwarden.functions.times import day_literal
-from cardwarden.model import CARDS, DISPUTES
+from cardwarden.model import ACCOUNTS, CARDS, CLIENTS, DISPUTES
 from cardwarden.operators import insights
 from cardwarden.operators.disputes import terminals_before_fraud
-from cardwarden.operators.temporal import join_as_of
+from cardwarden.operators.enrichment import holder_timeline
+from cardwarden.operators.temporal import join_as_of, with_latest_change
 from cardwarden.plans.warehouse.bulk import HOLDER_JOINS, RULE_JOINS, BulkLoad
 from cardwarden.plans.warehouse.histories import live_holders
 
@@ -71,6 +72,30 @@ def blacklist_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def spending_after_detail_change(spark: SparkSession, data_dir: str, hours: int = 24) -> DataFrame:
+    """Total what a client's cards spent just after the client's phone or passport changed.
+
+    Hijacking an account often begins so. A transaction counts for the latest change before it.
+    """
+    bulk = BulkLoad(spark, data_dir)
+    hot = bulk.prepare_joins("card_num", "account_num", "client")
+    clients = with_latest_change(bulk.history(CLIENTS), CLIENTS.key, ["passport_num", "phone"])
+    holders = holder_timeline(bulk.history(CARDS), bulk.history(ACCOUNTS), clients, hot)
+    recent = f"changed_dt + interval {hours} hours"
+    return (
+        join_as_of(bulk.facts, holders.where(f"effective_from < {recent}"), "card_num", hot)
+        .where(f"trans_date < {recent}")
+        .groupBy("client", "changed_dt", "changed_columns")
+        .agg(
+            F.expr("min(trans_date) as first_use_dt"),
+            F.expr("count(distinct card_num) as card_count"),
+            F.expr("count(*) as txn_count"),
+            money_total(where=f"{SUCCEEDED} and oper_type = 'PAYMENT'").alias("paid_amt"),
+            money_total(where=f"{SUCCEEDED} and oper_type = 'WITHDRAW'").alias("withdrawn_amt"),
+        )
+    )
+
+
 def expiry_watchlist(spark: SparkSession, data_dir: str, horizon_days: int = 30) -> DataFrame:
     """The cards in use whose contract or holder's passport ends soon, before they raise hits."""
     bulk = BulkLoad(spark, data_dir)

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from cardwarden.model import REPORT, TERMINAL_DROPS, Table
 from cardwarden.operators.calendars import distinct_days
-from cardwarden.operators.report import fraud_report, hits
+from cardwarden.operators.report import fraud_report, hits, order_report
 from cardwarden.operators.rules import with_labels
 from cardwarden.operators.skew import join_alike
-from cardwarden.plans.warehouse.bulk import BulkLoad
+from cardwarden.plans.warehouse.bulk import RULE_JOINS, BulkLoad
 from cardwarden.plans.warehouse.stored import EXPORT, export_report, store_report
+from cardwarden.session import materialize, run_together
 from cardwarden.sources.export import read_text_export, read_workbook_export
 from cardwarden.sources.store import Store
 
@@ -84,20 +85,31 @@ def fraud_report_workbooks(
 def report_restatement(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """List the transactions whose published label changes with hindsight.
 
-    The corrections are stored as a table of their own; a report in the same store is not touched.
+    The corrections are stored beside the published report, which is never changed. A store that has
+    no report yet first gets the one that the daily runs publish.
     """
-    bulk = BulkLoad(spark, data_dir)
+    bulk, draft = BulkLoad(spark, data_dir), Store(spark, root).begin()
+    bulk.prepare_joins(*RULE_JOINS)
     # Facts that agree in these columns get the same labels.
     judged_on = ["card_num", "trans_date", "terminal", "amt", "oper_result", "batch_dt"]
-    published = bulk.published_hits().selectExpr(*judged_on, "event_type as published_type")
-    restated = hits(bulk.judged()).selectExpr(*judged_on, "event_type as restated_type")
+    published, restated = run_together(
+        spark,
+        [
+            lambda: materialize(bulk.published_hits().select(*judged_on, *REPORT.columns), "hits"),
+            lambda: materialize(hits(bulk.judged()).select(*judged_on, "event_type"), "hits"),
+        ],
+    )
+    if not draft.has(REPORT):
+        draft.replace(REPORT, order_report(published))
     changed = (
-        published.unionByName(restated, allowMissingColumns=True)
+        published.selectExpr(*judged_on, "event_type as published_type", "null as restated_type")
+        .union(restated.selectExpr(*judged_on, "null", "event_type"))
         .groupBy(*judged_on)
         .agg(*[F.max(label).alias(label) for label in ("published_type", "restated_type")])
         .where("published_type is distinct from restated_type")
     )
-    return Store(spark, root).save(CORRECTIONS, join_alike(bulk.facts, changed, judged_on, "inner"))
+    draft.replace(CORRECTIONS, join_alike(bulk.facts, changed, judged_on, "inner"))
+    return draft.commit().read(CORRECTIONS)
 
 
 def report_mode_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

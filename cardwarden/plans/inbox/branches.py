@@ -23,8 +23,8 @@ from cardwarden.model import (
     Table,
 )
 from cardwarden.operators.calendars import is_after_mark, on_sender_days, sender_calendars
-from cardwarden.operators.history import merge_sender_snapshots
 from cardwarden.operators.marks import advance_marks
+from cardwarden.operators.snapshots import merge_sender_snapshots
 from cardwarden.session import materialize, run_together, work_folder
 from cardwarden.sources import inbox
 from cardwarden.sources.deliveries import read_table

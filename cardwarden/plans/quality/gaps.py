@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from cardwarden.functions.times import change_time, midnight
 from cardwarden.model import AUDITED_DIMENSIONS, BLACKLIST_DROPS, CLIENT_SOURCE, Dimension, Table
 from cardwarden.operators.calendars import is_after_mark
-from cardwarden.operators.history import current_rows, snapshot_changes
+from cardwarden.operators.history import current_rows
+from cardwarden.operators.snapshots import snapshot_changes
 from cardwarden.plans.warehouse.bulk import BulkLoad
 from cardwarden.session import run_together
 from cardwarden.sources.deliveries import on_day

@@ -37,6 +37,7 @@ from cardwarden.operators.lookback import bursts
 from cardwarden.operators.report import LOOKBACK, RUN_KEYS, hits, judge_literally
 from cardwarden.operators.rules import WarehouseTables, judge
 from cardwarden.operators.skew import HotKeys, find_hot_keys
+from cardwarden.operators.snapshots import clean_snapshots, versions_from_snapshots
 from cardwarden.operators.transactions import type_transactions
 from cardwarden.session import run_together
 from cardwarden.sources.deliveries import DAILY_TABLES, SOURCE_TABLES, read_table
@@ -144,14 +145,14 @@ class BulkLoad:
 
     def terminal_snapshots(self) -> DataFrame:
         """One cleaned and dated row per terminal and day."""
-        snapshots = history.clean_snapshots(self.delivered(TERMINAL_DROPS), TERMINALS)
+        snapshots = clean_snapshots(self.delivered(TERMINAL_DROPS), TERMINALS)
         return with_calendar(snapshots, self.calendar(TERMINAL_DROPS))
 
     def versions(self, dimension: Dimension) -> DataFrame:
         """Every version ever made, with the ``batch_dt`` that made it and without an end."""
         if dimension not in self._versions:
             if dimension == TERMINALS:
-                made = history.versions_from_snapshots(self.terminal_snapshots(), dimension)
+                made = versions_from_snapshots(self.terminal_snapshots(), dimension)
             else:
                 made = history.versions_from_audit_dates(self.dated(dimension.source), dimension)
             self._versions[dimension] = made

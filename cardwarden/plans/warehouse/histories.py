@@ -17,14 +17,9 @@ from cardwarden.model import (
 )
 from cardwarden.operators.calendars import is_after_mark
 from cardwarden.operators.enrichment import holder_timeline
-from cardwarden.operators.history import (
-    close_versions,
-    current_rows,
-    snapshot_changes,
-    validity_as_text,
-    versions_from_snapshots,
-)
+from cardwarden.operators.history import close_versions, current_rows, validity_as_text
 from cardwarden.operators.skew import spread_join
+from cardwarden.operators.snapshots import snapshot_changes, versions_from_snapshots
 from cardwarden.operators.temporal import PERIOD, fold_runs
 from cardwarden.plans.warehouse.bulk import BulkLoad
 from cardwarden.plans.warehouse.loader import Warehouse

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cardwarden.model import (
     AUDITED_DIMENSIONS,
     CARDS,
+    REPORT,
     STORED_CARDS,
     STORED_MARKS,
     STORED_TERMINALS,
@@ -17,7 +18,7 @@ from cardwarden.model import (
 from cardwarden.operators.history import validity_as_text
 from cardwarden.operators.legacy import audit_history, repair_history
 from cardwarden.operators.temporal import PERIOD
-from cardwarden.plans.warehouse.loader import Warehouse
+from cardwarden.plans.warehouse.loader import Warehouse, literal_report
 from cardwarden.sources.deliveries import SOURCE_TABLES, Deliveries, read_table
 from cardwarden.sources.mark_table import adopt_marks
 from cardwarden.sources.store import Store
@@ -100,6 +101,16 @@ def source_histories_literal(
     return validity_as_text(reduce(DataFrame.union, versions))
 
 
+def legacy_warehouse_run(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Run all pending days wholly the legacy way, and return the cumulative report.
+
+    The histories get the legacy dates, the report is the literal one built on them, and it is
+    exported as workbooks. A site can so replace its loader before any of its readers change.
+    """
+    warehouse = Warehouse(spark, root, literal_report, legacy_dates=True, export_format="xlsx")
+    return warehouse.catch_up(Deliveries(spark, data_dir)).read(REPORT)
+
+
 def history_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the cards and terminals whose inherited history breaks the type-2 rules."""
     histories = [

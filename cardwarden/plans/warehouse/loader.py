@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cardwarden.functions.text import empty_to_null
 from cardwarden.functions.times import change_time, day_literal, end_of_day, midnight, start_of_day
 from cardwarden.model import BLACKLIST, FACTS, REPORT, TERMINALS, UNSETTLED, Dimension
-from cardwarden.operators import history, legacy
+from cardwarden.operators import history, legacy, snapshots
 from cardwarden.operators.marks import high_water_mark, rows_after_mark
 from cardwarden.operators.report import earliest_step, fraud_report, literal_fraud_report
 from cardwarden.plans.warehouse.stored import (
@@ -65,10 +65,10 @@ class DayLoad:
         stored = self.draft.read(TERMINALS.history, UNSETTLED)
         listed = self._dated(self.inputs.terminals)
         if self.legacy_dates:
-            listed = history.clean_snapshots(listed, TERMINALS)
+            listed = snapshots.clean_snapshots(listed, TERMINALS)
             merged = legacy.merge_snapshot(stored, listed, TERMINALS, self.day, "terminal_address")
         else:
-            merged = history.merge_snapshots(stored, listed, TERMINALS, [self.day])
+            merged = snapshots.merge_snapshots(stored, listed, TERMINALS, [self.day])
         self.draft.replace_days(TERMINALS.history, self._settled(merged, datetime.max), UNSETTLED)
         self.reached[TERMINALS.name] = end_of_day(self.day)
 

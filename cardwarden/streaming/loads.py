@@ -21,8 +21,9 @@ from cardwarden.model import (
     Table,
 )
 from cardwarden.operators.calendars import distinct_days
-from cardwarden.operators.history import merge_snapshots, settle, validity_as_text
+from cardwarden.operators.history import settle, validity_as_text
 from cardwarden.operators.skew import join_alike
+from cardwarden.operators.snapshots import merge_snapshots
 from cardwarden.operators.transactions import type_transactions
 from cardwarden.session import run_together
 from cardwarden.sources import inbox

@@ -10,6 +10,7 @@ from cardwarden.operators import history
 from cardwarden.operators.calendars import read_calendar, with_calendar
 from cardwarden.operators.legacy import audit_history, repair_history
 from cardwarden.operators.marks import advance_marks, extract_changes
+from cardwarden.operators.snapshots import merge_snapshots
 from cardwarden.plans.warehouse.inherited import card_history_takeover
 from cardwarden.sources.deliveries import read_table
 from tests.support import OPEN, at, bag, defined, frame, query
@@ -103,7 +104,7 @@ def test_snapshots_merge_twice_alike_and_an_empty_one_deletes_all(spark):
         rows = [(terminal, "POS", city, "street", day) for terminal, city in listed]
         snapshot = frame(spark, TERMINALS.source, rows)
         versions = frame(spark, TERMINALS.history, stored)
-        return bag(history.merge_snapshots(versions, snapshot, TERMINALS, [day]))
+        return bag(merge_snapshots(versions, snapshot, TERMINALS, [day]))
 
     stored = [version("same", "a", FIRST, OPEN), version("moved", "a", FIRST, OPEN)]
     merged = [stored[0], version("moved", "a", FIRST, SECOND), version("moved", None, SECOND, OPEN)]

@@ -8,25 +8,43 @@ from cardwarden.session import build_session
 from cardwarden.sources.store import Store
 from tests.awkward import write_awkward_deliveries
 
+# The tests run thousands of tiny stages, for which compiling code and reserving memory cost more
+# than the work itself.
+TINY_STAGES = {
+    "spark.sql.codegen.wholeStage": "false",
+    "spark.sql.codegen.factoryMode": "NO_CODEGEN",
+    "spark.buffer.pageSize": "1m",
+    "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+    "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": "-Xms2g -Xmn768m -XX:+UseParallelGC -XX:TieredStopAtLevel=1 "
+    "-XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m",
+}
+
+# No result may depend on the session's zone, which has daylight saving time, or on the JVM's.
+ODD_ZONES = {
+    "spark.sql.session.timeZone": "America/New_York",
+    "spark.driver.defaultJavaOptions": "-Duser.timezone=Asia/Tokyo",
+}
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    """A session in a zone with daylight saving time, which no result may depend on."""
-    session = build_session(
-        "local[*]",
-        {
-            "spark.sql.shuffle.partitions": "8",
-            "spark.sql.session.timeZone": "America/New_York",
-            "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 "
-            "-XX:ReservedCodeCacheSize=512m -Duser.timezone=Asia/Tokyo",
-        },
-    )
+    settings = {"spark.sql.shuffle.partitions": "8"} | TINY_STAGES | ODD_ZONES
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def compiled(spark) -> SparkSession:
+    """A session that generates code, as in production."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.codegen.wholeStage", "true")
+    session.conf.set("spark.sql.codegen.factoryMode", "FALLBACK")
+    return session
+
+
 @pytest.fixture(scope="session")
 def wide(spark) -> SparkSession:
     """A session that neither broadcasts nor merges partitions, as on very large tables."""

@@ -57,5 +57,9 @@ def test_staging_binds_by_position_and_repeats_a_doubled_load(spark, database, m
     assert bag(spark.read.jdbc(database.url, "stg").select("b", "a")) == bag(rows)
 
 
+def test_the_jvm_is_not_in_utc_so_that_shifted_times_would_show(spark):
+    assert spark.sparkContext._jvm.java.time.ZoneId.systemDefault().getId() == "Asia/Tokyo"
+
+
 def test_connection_settings_stay_out_of_logs():
     assert "secret" not in repr(Database("jdbc:example:user/secret@host", {"password": "secret"}))

@@ -32,14 +32,19 @@ def rates_by_day_and_city(judged: DataFrame) -> DataFrame:
         )
     )
     grain = "case grouping_id() when 0 then 'CITY' when 1 then 'DAY' else 'ALL' end"
-    totals = by_city.rollup("txn_day", "city").agg(
+    # Spark rolls up no rows to no rows, so a row of zeros makes sure of the overall total.
+    zeros = judged.sparkSession.sql("select 0L as txns, 0L as hits")
+    padded = by_city.unionByName(zeros, allowMissingColumns=True)
+    totals = padded.rollup("txn_day", "city").agg(
         F.expr(f"{grain} as grain"),
         F.expr("sum(txns) as txn_count"),
         F.expr("sum(hits) as hit_count"),
         money_total("turnover").alias("success_amt"),
         money_total("hit_turnover").alias("hit_success_amt"),
     )
-    return totals.selectExpr("grain", "* except (grain)", "hit_count / txn_count as hit_rate")
+    return totals.where("txn_count > 0 or grain = 'ALL'").selectExpr(
+        "grain", "* except (grain)", "try_divide(hit_count, txn_count) as hit_rate"
+    )
 
 
 def rule_combinations(judged: DataFrame) -> DataFrame:

@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardwarden.model import ACCOUNTS, BLACKLIST, CARDS, CLIENTS, FACTS, TERMINALS
+from cardwarden.operators.insights import rates_by_day_and_city
 from cardwarden.operators.report import fraud_report, literal_fraud_report
-from cardwarden.operators.rules import LABELS, WarehouseTables, classify
+from cardwarden.operators.rules import LABELS, WarehouseTables, classify, judge
 from tests.support import OPEN, at, bag, frame
 
 EVE, DAY, NEXT_DAY, FAR = date(2024, 1, 1), date(2024, 1, 2), date(2024, 1, 3), date(2030, 1, 1)
@@ -97,6 +98,11 @@ def test_literal_report(tables):
     assert bag(literal_fraud_report(tables, DAY)) == bag(expected)
 
 
+def test_the_overall_total_is_there_without_any_facts(tables):
+    rates = rates_by_day_and_city(judge(tables).where("false"))
+    assert bag(rates) == bag([("ALL", None, None, 0, 0, 0, 0, None)])
+
+
 def test_classify_takes_the_first_rule_that_is_true(spark):
     label = classify({"unknowable": "id > null", "big": F.col("id") > 1, "positive": "id > 0"})
     assert [row[0] for row in spark.range(3).select(label).collect()] == [None, "positive", "big"]

@@ -1,6 +1,6 @@
 """Components, distances and score propagation on undirected graphs.
 
-A graph is a DataFrame of edges with the text columns ``a`` and ``b``. Any node may be a hub, so
+A graph is a DataFrame of edges with the columns ``a`` and ``b``. Any node may be a hub, so
 per-node results come from aggregates and are joined back with salting. Every iteration is written
 to the shared working folder, which keeps plans short and survives lost executors.
 """
@@ -73,12 +73,12 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     def lead(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         return map(_leaders, _chunks(frames, edges_per_task))
 
-    contractions = []
+    kind, contractions = dict(edges.dtypes)["a"], []
     for iteration in count():
         ranks = [f"xxhash64({iteration}, {end}) as {end}_rank" for end in "ab"]
         groups = materialize(
             edges.selectExpr("a", "b", *ranks)
-            .mapInPandas(lead, "node string, leader string")
+            .mapInPandas(lead, f"node {kind}, leader {kind}")
             .groupBy("node")
             .agg(F.expr(f"min_by(leader, xxhash64({iteration}, leader)) as component")),
             "groups",

@@ -33,7 +33,8 @@ _ENTRIES = Table("entries", "file_path string, modified_ns bigint")
 _BYTES_PER_BATCH = 16 * 2**20
 
 
-def _open(location: str) -> tuple[arrow_fs.FileSystem, str]:
+def open_location(location: str) -> tuple[arrow_fs.FileSystem, str]:
+    """The file system and the path by which a task reaches a ``Folder``'s location."""
     if location.startswith("file:"):
         return arrow_fs.LocalFileSystem(), location.removeprefix("file:")
     return arrow_fs.FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
@@ -71,7 +72,7 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     location = Folder(spark, root).location
 
     def descend(batches: Batches, recursive: bool) -> Batches:
-        system, base = _open(location)
+        system, base = open_location(location)
         for batch in batches:
             yield batch.filter(batch["modified_ns"].is_valid())
             for folder in batch["file_path"].filter(batch["modified_ns"].is_null()).to_pylist():
@@ -95,7 +96,7 @@ def with_content(files: DataFrame, root: str) -> DataFrame:
     location = Folder(files.sparkSession, root).location
 
     def read(batches: Batches) -> Batches:
-        system, base = _open(location)
+        system, base = open_location(location)
         for batch in batches:
             contents, size = [], 0
             for done, path in enumerate(batch["file_path"].to_pylist(), start=1):
@@ -116,7 +117,7 @@ def write_files(files: DataFrame, root: str) -> None:
     location = Folder(files.sparkSession, root).create()
 
     def write(batch: pa.RecordBatch) -> None:
-        system, base = _open(location)
+        system, base = open_location(location)
         for file in batch.to_pylist():
             target = _inside(base, file["file_path"])
             if _exists(system, target):
@@ -139,7 +140,7 @@ def archive_files(files: DataFrame, root: str, archive: str, suffix: str = ".bac
     source, target = (Folder(files.sparkSession, path).location for path in (root, archive))
 
     def move(batch: pa.RecordBatch) -> None:
-        (system, source_root), (_, target_root) = _open(source), _open(target)
+        (system, source_root), (_, target_root) = open_location(source), open_location(target)
         for path in batch["file_path"].to_pylist():
             if _exists(system, current := _inside(source_root, path)):
                 stem = _inside(target_root, path)

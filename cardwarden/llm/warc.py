@@ -205,7 +205,7 @@ def _read_fields(stream: BinaryIO) -> dict[str, str]:
     fields, name = {}, ""
     while line := stream.readline(_LONGEST_LINE).decode(errors="replace").rstrip("\r\n"):
         if line[0] in " \t" and name:
-            fields[name] += f" {line.strip()}"
+            fields[name] = f"{fields[name]} {line.strip()}".strip()
         else:
             label, _, value = line.partition(":")
             fields[name := label.lower()] = value.strip()

@@ -10,9 +10,10 @@ is the only shuffle, and the result does not depend on how the input was partiti
 """
 
 from bisect import bisect_left, bisect_right, insort
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate, count
+from itertools import accumulate, count, islice
 from operator import attrgetter
 from typing import NamedTuple
 
@@ -37,6 +38,9 @@ _BYTES_PER_DOCUMENT = 200
 # A pool only outgrows its planned size this far if a row is repeated very often.
 _OVERFLOW = 8
 
+# How many pieces are tried for an exact fit, which saves a cut.
+_LOOKAHEAD = 32
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -66,6 +70,7 @@ class TierQueues:
     def __init__(self, tiers: tuple[int, ...], lengths: list[int]):
         self._tiers, longest = tiers, tiers[-1]
         self.waiting: dict[int, list[Piece]] = {tier: [] for tier in tiers}
+        self._lengths = Counter()
         pieces = [
             Piece(min(longest, length - start), row, start)
             for row, length in enumerate(lengths)
@@ -79,13 +84,31 @@ class TierQueues:
 
     def _route(self, piece: Piece) -> None:
         insort(self.waiting[self._tiers[bisect_left(self._tiers, piece.length)]], piece)
+        self._lengths[piece.length] += 1
 
-    def _take(self, gap: int) -> Piece:
-        """The longest piece that fits. If none does, the shortest is cut and its rest waits on."""
+    def _pop(self, queue: list[Piece], position: int) -> Piece:
+        self._lengths[queue[position].length] -= 1
+        return queue.pop(position)
+
+    def _fitting(self, gap: int) -> Iterator[tuple[list[Piece], int]]:
+        """The places of the pieces that fit a gap, longest first."""
         for queue in reversed(self.waiting.values()):
-            if fitting := bisect_right(queue, gap, key=attrgetter("length")):
-                return queue.pop(fitting - 1)
-        piece = next(queue for queue in self.waiting.values() if queue).pop(0)
+            for position in reversed(range(bisect_right(queue, gap, key=attrgetter("length")))):
+                yield queue, position
+
+    def _take(self, gap: int) -> Piece:
+        """A long piece that fits, if possible one that closes the gap alone or with one other.
+
+        If none fits, the shortest is cut and its rest waits on.
+        """
+        candidates = list(islice(self._fitting(gap), _LOOKAHEAD))
+        for queue, position in candidates:
+            rest = gap - queue[position].length
+            if not rest or self._lengths[rest] > (2 * rest == gap):
+                return self._pop(queue, position)
+        if candidates:
+            return self._pop(*candidates[0])
+        piece = self._pop(next(filter(None, self.waiting.values())), 0)
         self._route(Piece(piece.length - gap, piece.row, piece.start + gap))
         return piece._replace(length=gap)
 

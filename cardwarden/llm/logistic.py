@@ -42,7 +42,7 @@ def fit_paired_logistic(
     labels: np.ndarray,
     changes: SparseRows,
     change_costs: np.ndarray,
-    sparsity: float,
+    sparsity: np.ndarray,
     shrinkage: float,
 ) -> tuple[np.ndarray, float, float]:
     """Feature weights, the weight of the size, and the bias, by projected Adam steps.

@@ -54,16 +54,18 @@ class Training:
     """How a model is fitted.
 
     At most ``max_examples`` labelled documents are used, chosen by a hash of their id, and at most
-    ``max_terms`` terms. A term must be more frequent in toxic documents with a G statistic of
-    ``min_evidence``. ``sparsity`` and ``shrinkage`` weigh the L1 and L2 penalties against the loss
-    of one example, and ``pairing`` weighs the squared score change of one mention.
+    ``max_terms`` terms. A term must multiply the odds of toxicity by ``min_odds_ratio``, with a
+    G statistic of ``min_evidence``; the default is the 1 % level. ``sparsity`` and ``shrinkage``
+    weigh the L1 and L2 penalties against the loss of one example, and ``pairing`` weighs the squared
+    change of the logit by one swap.
     """
 
     max_examples: int = 50_000
     max_terms: int = 2_000
-    min_evidence: float = 10.0
+    min_odds_ratio: float = 4.0
+    min_evidence: float = 6.63
     sparsity: float = 1.0
-    shrinkage: float = 0.05
+    shrinkage: float = 0.02
     pairing: float = 2.0
     identity_groups: Sequence[Sequence[str]] = IDENTITY_GROUPS
 
@@ -141,10 +143,11 @@ def _sample(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     return texts.join(F.broadcast(stored(chosen, "toxicity-labels")), "doc_id")
 
 
-def _select_terms(examples: DataFrame, training: Training) -> list[str]:
+def _select_terms(examples: DataFrame, training: Training) -> dict[str, float]:
+    """The terms that point to toxicity, each with its G statistic."""
     toxic, total = examples.agg(F.count_if("toxic"), F.count("*")).first()
     if toxic in (0, total):
-        return []
+        return {}
 
     def cell(observed: Column, expected: Column) -> Column:
         return F.when(observed > 0, 2 * observed * F.log(observed / expected)).otherwise(0)
@@ -154,18 +157,20 @@ def _select_terms(examples: DataFrame, training: Training) -> list[str]:
         return cell(hits, documents * rate) + cell(documents - hits, documents * (1 - rate))
 
     hits, documents = F.col("hits"), F.col("documents")
+    odds_with = (hits + 0.5) / (documents - hits + 0.5)
+    odds_without = (toxic - hits + 0.5) / (total - documents - (toxic - hits) + 0.5)
     terms = batched(_term_lister, "array<string>", F.col("text"))
     best = (
         examples.select("toxic", F.explode(terms).alias("term"))
         .groupBy("term")
         .agg(F.count_if("toxic").alias("hits"), F.count("*").alias("documents"))
-        .where(hits * total > documents * toxic)
+        .where(odds_with > training.min_odds_ratio * odds_without)
         .withColumn("g", deviance(hits, documents) + deviance(toxic - hits, total - documents))
         .where(F.col("g") >= training.min_evidence)
         .orderBy(F.desc("g"), "term")
         .take(training.max_terms)
     )
-    return [row["term"] for row in best]
+    return {row["term"]: row["g"] for row in best}
 
 
 def _matrix(lists: pa.ChunkedArray, width: int) -> SparseRows:
@@ -180,7 +185,8 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
     Only texts are features. Without toxic examples the model rejects nothing.
     """
     examples = _sample(docs, labels, training.max_examples)
-    terms = _select_terms(examples, training)
+    evidence = _select_terms(examples, training)
+    terms = list(evidence)
     example = batched(
         lambda: Encoder(terms, training.identity_groups).example, _EXAMPLE, F.col("text")
     )
@@ -194,13 +200,15 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
     )
     swaps = encoded.select(F.inline("e.swaps")).groupBy("lost", "won").count()
     swaps = swaps.orderBy("lost", "won").toArrow()
+    # An adaptive lasso: a term that chance could explain pays in full, a well-attested one little.
+    doubt = (training.min_evidence / np.array(list(evidence.values()))) ** 4
     weights, size_weight, bias = fit_paired_logistic(
         _matrix(rows["terms"], len(terms)),
         rows["size"].to_numpy(),
         rows["toxic"].to_numpy(),
         changes=_matrix(swaps["lost"], len(terms)) - _matrix(swaps["won"], len(terms)),
         change_costs=training.pairing * swaps["count"].to_numpy(),
-        sparsity=training.sparsity,
+        sparsity=training.sparsity * doubt,
         shrinkage=training.shrinkage,
     )
     used = {term: weight for term, weight in zip(terms, weights.tolist()) if weight}

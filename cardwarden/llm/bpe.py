@@ -4,8 +4,8 @@ A sequence of tokens is the BPE encoding of its text exactly if every two neighb
 which means that their joint text encodes to just those two. So every prefix of a word has one
 possible last token: among the tokens that end there, the one that is compatible with the last token
 of the prefix before it. An Aho-Corasick automaton lists those tokens through its suffix links, and
-the stored tokens, read backwards, are the encoding. No merge is ever replayed, so the time is linear
-in the length of a word, however long it is.
+the stored tokens, read backwards, are the encoding. No merge is ever replayed, so the time is
+linear in the length of a word, however long it is.
 
 Both directions are column functions and need no shuffle.
 """
@@ -24,7 +24,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from cardwarden.llm.columns import batched, vectorised
 from cardwarden.llm.memo import Memo
-from cardwarden.llm.vocabulary import byte_alphabet, share_tokenizer
+from cardwarden.llm.vocabulary import BYTE_ALPHABET, PLAIN_WORD, share_tokenizer, spell_bytes
 
 _BYTES = 256
 
@@ -50,7 +50,7 @@ class MergeTable:
     """The tokens that merging can produce, numbered bytes first and then in order of merging."""
 
     def __init__(self, merges: list):
-        self.texts = list(byte_alphabet())
+        self.texts = list(BYTE_ALPHABET)
         self._parts: list[tuple[int, int] | None] = [None] * _BYTES
         self._merged: dict[tuple[int, int], int] = {}
         numbers = {text: number for number, text in enumerate(self.texts)}
@@ -98,7 +98,8 @@ class Encoder:
         self._around_added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         self._split = ByteLevel(add_prefix_space=False).pre_tokenize_str
         self._compatible = Memo(lambda pair: table.compatible(*divmod(pair, 2**32)), 300_000)
-        self._after_space = Memo(lambda chunk: self._encode_chunk(" " + chunk), 340_000)
+        self._after_space = Memo(self._encode_after_space)
+        self._punctuation = Memo(self._encode_chunk, 1_000)
 
     def _encode_word(self, word: str) -> list[int]:
         lengths, compatible = self._lengths, self._compatible
@@ -122,6 +123,15 @@ class Encoder:
             ids.fromlist(self._encode_word(word))
         return ids.tobytes()
 
+    def _encode_after_space(self, chunk: str) -> bytes:
+        """A plain word needs no splitting, and is encoded once whatever punctuation follows."""
+        plain = PLAIN_WORD.fullmatch(chunk)
+        if not plain:
+            return self._encode_chunk(" " + chunk)
+        if plain[2]:
+            return self._after_space[plain[1]] + self._punctuation[plain[2]]
+        return array("i", self._encode_word(spell_bytes(" " + chunk))).tobytes()
+
     def __call__(self, text: str | None) -> np.ndarray:
         encoded = []
         for position, part in enumerate(self._around_added.split(text or "")):
@@ -136,7 +146,7 @@ class Encoder:
 
 class Decoder:
     def __init__(self, config: dict):
-        byte_of = {letter: byte for byte, letter in enumerate(byte_alphabet())}
+        byte_of = {letter: byte for byte, letter in enumerate(BYTE_ALPHABET)}
         spelling = {token["id"]: token["content"].encode() for token in config["added_tokens"]}
         for text, token in config["model"]["vocab"].items():
             if token not in spelling:

@@ -1,12 +1,16 @@
 """Tokenizer files in the JSON format of the ``tokenizers`` library."""
 
 import os
+import re
 from itertools import count
 from pathlib import Path
 
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
+# Latin-1 letters and the punctuation after them, which all Unicode versions split and fold alike.
+PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,:;!?]*)")
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer file in a folder, by default the one named by ``TOKENIZER_DIR``."""
@@ -18,7 +22,7 @@ def share_tokenizer(path: str) -> Broadcast:
     return SparkSession.active().sparkContext.broadcast(Path(path).read_text("utf-8"))
 
 
-def byte_alphabet() -> str:
+def _byte_alphabet() -> str:
     """The character that stands for each byte in a byte-level vocabulary.
 
     Visible Latin-1 characters stand for themselves. The other bytes take the code points from 256.
@@ -26,3 +30,11 @@ def byte_alphabet() -> str:
     spare = count(256)
     visible = [chr(byte).isprintable() and byte != 0x20 for byte in range(256)]
     return "".join(chr(byte if visible[byte] else next(spare)) for byte in range(256))
+
+
+BYTE_ALPHABET = _byte_alphabet()
+
+
+def spell_bytes(text: str) -> str:
+    """A text as a byte-level vocabulary writes it."""
+    return text.encode().decode("latin-1").translate(BYTE_ALPHABET)

@@ -4,7 +4,6 @@ Such a tokenizer encodes each word on its own, so the ``tokenizers`` library is
 words that a task has not met before.
 """
 
-import re
 import struct
 
 from pyspark.sql import Column
@@ -12,10 +11,7 @@ from tokenizers import Tokenizer
 
 from cardwarden.llm.columns import batched
 from cardwarden.llm.memo import Memo
-from cardwarden.llm.vocabulary import byte_alphabet, share_tokenizer
-
-# Latin-1 letters and the punctuation after them. Their case folds alike in every Unicode version.
-_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,:;!?]*)")
+from cardwarden.llm.vocabulary import PLAIN_WORD, share_tokenizer, spell_bytes
 
 # Python takes these four separators for white space, and the tokenizer does not.
 _SEPARATORS = "\x1c\x1d\x1e\x1f"
@@ -31,7 +27,6 @@ class WordEncoder:
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._merge = self._tokenizer.model.tokenize
-        self._alphabet = byte_alphabet()
         self._known = Memo(self._encode_word)
         if self(_PROBE) != self._encode_fully(_PROBE):
             raise ValueError("the tokenizer does not encode lower-cased words one by one")
@@ -41,15 +36,14 @@ class WordEncoder:
 
     def _encode_word(self, word: str) -> bytes:
         """A plain word goes straight to the merges, which saves most of the library's time."""
-        plain = _PLAIN_WORD.fullmatch(word)
+        plain = PLAIN_WORD.fullmatch(word)
         if not plain:
             return self._encode_fully(word)
         letters = plain[1].lower()
         if letters != word:
             return self._known[letters] + self._known[plain[2]]
-        if not word.isascii():
-            word = word.encode().decode("latin-1").translate(self._alphabet)
-        return _packed([token.id for token in self._merge(word)])
+        tokens = self._merge(word if word.isascii() else spell_bytes(word))
+        return _packed([token.id for token in tokens])
 
     def __call__(self, text: str | None) -> bytes:
         text = text or ""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cardwarden.llm import bpe, jobs
-from cardwarden.llm.vocabulary import byte_alphabet, tokenizer_file
+from cardwarden.llm.vocabulary import BYTE_ALPHABET, tokenizer_file
 from tests.llm.corpus import ODD_DOCUMENTS
 from tests.support import bag
 
@@ -42,8 +42,10 @@ def test_any_text_is_encoded_like_the_library(encoder, library, text):
 
 
 def test_overlapping_and_unreachable_merges(config):
-    merges = [["b", "a"], ["a", "a"], ["a", "b"], ["ab", "a"], ["aa", "aa"], ["aa", "a"], ["b", "b"]]
-    tokens = [*byte_alphabet(), *map("".join, merges)]
+    merges = [
+        ["b", "a"], ["a", "a"], ["a", "b"], ["ab", "a"], ["aa", "aa"], ["aa", "a"], ["b", "b"]
+    ]
+    tokens = [*BYTE_ALPHABET, *map("".join, merges)]
     model = config["model"] | {"merges": merges, "vocab": {t: n for n, t in enumerate(tokens)}}
     small = config | {"model": model, "added_tokens": []}
     ours, theirs = bpe.Encoder(small), Tokenizer.from_str(json.dumps(small))
@@ -62,7 +64,9 @@ def test_odd_documents_survive_a_round_trip(odd_docs, library, path):
 
 def test_ids_that_are_no_text_decode_like_the_library(spark, library, path):
     lists = [[158, 224], [50256, 64, 10**6], [255, 64, 172, 253]]
-    rows = spark.createDataFrame([(ids,) for ids in [*lists, [None, -1, 64], None]], "i array<long>")
+    rows = spark.createDataFrame(
+        [(ids,) for ids in [*lists, [None, -1, 64], None]], "i array<long>"
+    )
     expected = [library.decode(ids, skip_special_tokens=False) for ids in lists]
     assert [r[0] for r in rows.select(bpe.decode(rows.i, path)).collect()] == [*expected, "a", ""]
 

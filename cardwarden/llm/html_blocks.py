@@ -1,7 +1,7 @@
 """Reading a page into blocks of text, each with the hashes of the subtrees around it.
 
-The reader is as tolerant as pages need it to be: tags may be left open or closed without having been
-opened, and nesting may have any depth. Inline tags do not interrupt a block.
+The reader is as tolerant as pages need it to be: tags may be left open or closed without having
+been opened, and nesting may have any depth. Inline tags do not interrupt a block.
 """
 
 import re
@@ -71,7 +71,9 @@ class Element:
 def _new_element(tag: str, attributes: str, parent: Element) -> Element:
     zone, names, hidden = _LANDMARKS.get(tag, PAGE), set(), False
     if attributes:
-        values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
+        values = {
+            name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())
+        }
         naming = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
         names = set(re.findall("[a-z]+", _LAYOUT_SWITCH.sub("", naming))) & _FURNITURE_NAMES
         hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
@@ -132,7 +134,7 @@ class _Tree:
             pass
 
     def leave(self) -> str:
-        """Close the current element. Its hash covers its tag, its texts and its children's hashes."""
+        """Close the current element. Its hash covers its tag, texts and children's hashes."""
         element, parent = self.current, self.current.parent
         element.hash = xxhash.xxh3_64_intdigest("\0".join([element.tag, *element.content])) - 2**63
         if parent:

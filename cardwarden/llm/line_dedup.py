@@ -2,8 +2,8 @@
 
 Of every ``window`` consecutive lines, the one with the least hash is a fingerprint. Two equal runs
 of that many lines are therefore sure to share one. Positions with the same fingerprint are joined,
-and each is extended backwards and forwards to a whole window. Positions whose extensions agree are a
-match, which is charged to all but the earliest of them, so no pairs are listed. The matches of a
+and each is extended backwards and forwards to a whole window. Positions whose extensions agree are
+a match, which is charged to all but the earliest of them, so no pairs are listed. The matches of a
 longer run overlap and merge into that run.
 
 A line is deleted exactly if it lies in ``window`` consecutive lines that also start at an earlier

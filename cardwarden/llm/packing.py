@@ -2,8 +2,9 @@
 
 Attention costs the square of a sequence's length, so short documents should not be trained in long
 windows. A document is routed to the shortest tier that holds it. The tiers are packed from the
-longest down, and each fills its gaps from the shorter ones. The sequences of a tier are then grouped
-into steps in which every rank has the same number of tokens and nearly the same attention cost.
+longest down, and each fills its gaps from the shorter ones. The sequences of a tier are then
+grouped into steps in which every rank has the same number of tokens and nearly the same attention
+cost.
 
 Spark deals the documents by hash into pools of a bounded size, which also mixes their sources. That
 is the only shuffle, and the result does not depend on how the input was partitioned.

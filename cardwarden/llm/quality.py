@@ -162,7 +162,9 @@ def thresholds(sketches: DataFrame, policy: Policy = Policy()) -> DataFrame:
     )
 
 
-def apply_thresholds(measured: DataFrame, limits: DataFrame, policy: Policy = Policy()) -> DataFrame:
+def apply_thresholds(
+    measured: DataFrame, limits: DataFrame, policy: Policy = Policy()
+) -> DataFrame:
     """Add ``base_failed``, ``failed_rules`` and ``kept``. An unknown group fails no rule."""
 
     def broken(rule: Rule) -> Column:

@@ -1,8 +1,9 @@
 """Document fingerprints from closed syncmers (Edgar, 2021), and positional matching.
 
-A k-mer is ``k`` consecutive UTF-8 bytes. It is a closed syncmer if, of its inner substrings of ``s``
-bytes, the first or the last has the least hash. The choice depends on nothing outside the k-mer, so
-a passage has the same anchors wherever it stands, and any ``2 * k - s - 1`` bytes hold at least one.
+A k-mer is ``k`` consecutive UTF-8 bytes. It is a closed syncmer if, of its inner substrings of
+``s`` bytes, the first or the last has the least hash. The choice depends on nothing outside the
+k-mer, so a passage has the same anchors wherever it stands, and any ``2 * k - s - 1`` bytes hold at
+least one.
 
 A fingerprint lists a text's anchors in order, each as its position and its hash. Copied text shows
 as anchors that are shifted by the same distance, which chance matches are not.
@@ -106,7 +107,9 @@ def compare(text: Column, *others: Column, scheme: Scheme = Scheme()) -> Column:
     return batched(lambda: partial(compared, RollingHash(scheme.k)), returns, text, *others)
 
 
-def borrowed_passages(docs: DataFrame, min_anchors: int = 8, scheme: Scheme = Scheme()) -> DataFrame:
+def borrowed_passages(
+    docs: DataFrame, min_anchors: int = 8, scheme: Scheme = Scheme()
+) -> DataFrame:
     """Trace text to the document that had it first.
 
     Each anchor is matched with its first occurrence in the corpus, so no pairs of copies are

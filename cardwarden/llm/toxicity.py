@@ -1,9 +1,9 @@
 """A toxicity classifier that does not learn to distrust the mention of a group.
 
 Groups are named more often in abuse than elsewhere, so a plain classifier takes their names for
-insults and rejects neutral text about them. Counterfactual logit pairing (Garg et al., 2019) removes
-that: in every labelled sentence each identity term is swapped for the others of its kind and for a
-neutral word, and training penalises the change in the score.
+insults and rejects neutral text about them. Counterfactual logit pairing (Garg et al., 2019)
+removes that: in every labelled sentence each identity term is swapped for the others of its kind
+and for a neutral word, and training penalises the change in the score.
 
 The model is a logistic regression on the counts of words and of their beginnings, which cover
 inflections. Spark counts and selects the terms, encodes the examples and aggregates the swaps. Only
@@ -46,7 +46,9 @@ THRESHOLD = 0.5
 _WORD = re.compile(r"\w+")
 _SENTENCE_END = re.compile(r"[.!?\n]+")
 _STEM_LENGTHS = (4, 5, 6, 7)
-_EXAMPLE = "struct<terms array<int>, size double, swaps array<struct<lost array<int>, won array<int>>>>"
+_EXAMPLE = """struct<
+    terms array<int>, size double, swaps array<struct<lost array<int>, won array<int>>>
+>"""
 
 
 @dataclass(frozen=True)
@@ -56,8 +58,8 @@ class Training:
     At most ``max_examples`` labelled documents are used, chosen by a hash of their id, and at most
     ``max_terms`` terms. A term must multiply the odds of toxicity by ``min_odds_ratio``, with a
     G statistic of ``min_evidence``; the default is the 1 % level. ``sparsity`` and ``shrinkage``
-    weigh the L1 and L2 penalties against the loss of one example, and ``pairing`` weighs the squared
-    change of the logit by one swap.
+    weigh the L1 and L2 penalties against the loss of one example, and ``pairing`` weighs the
+    squared change of the logit by one swap.
     """
 
     max_examples: int = 50_000

@@ -51,7 +51,9 @@ CHUNKS = pa.schema(
     }
 )
 
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _NO_URL = "about:blank"
 _URL_PUNCTUATION = "!#$%&'()*+,/:;=?@[]"
@@ -270,7 +272,7 @@ def read_archives(files: DataFrame, folder: str, chunk_bytes: int = CHUNK_BYTES)
 
 
 def list_records(chunks: DataFrame) -> DataFrame:
-    """One row per record. A revisit gets the size, digest and page id (``refers_to``) of its target.
+    """One row per record. A revisit gets its target's size, digest and page id (``refers_to``).
 
     Those are null if the target is not among the chunks.
     """

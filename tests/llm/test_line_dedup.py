@@ -30,7 +30,8 @@ def test_a_run_is_extended_both_ways_and_kept_where_it_came_first(spark):
         (4, "x\nx\nx\nx\nx"),
     ]
     expected = [(2, "own\nend"), rows[1], rows[2], (4, "x")]
-    assert bag(delete_repeated_runs(documents(spark, rows)).select("doc_id", "text")) == bag(expected)
+    cleaned = delete_repeated_runs(documents(spark, rows))
+    assert bag(cleaned.select("doc_id", "text")) == bag(expected)
 
 
 @pytest.mark.parametrize("window", [1, 3, 5])

@@ -47,7 +47,9 @@ def test_all_but_the_last_sequence_and_step_are_full(lengths):
     layout = Layout((8, 16, 32), ranks=2)
     steps = list(plan_steps(lengths, layout))
     sequences = [(tier, pieces) for tier, step in steps for pieces in step]
-    tokens = [(p.row, p.start + n) for _, pieces in sequences for p in pieces for n in range(p.length)]
+    tokens = [
+        (p.row, p.start + n) for _, pieces in sequences for p in pieces for n in range(p.length)
+    ]
     assert sorted(tokens) == [(row, n) for row, length in enumerate(lengths) for n in range(length)]
     gaps = [tier - sum(piece.length for piece in pieces) for tier, pieces in sequences]
     assert min(gaps, default=0) >= 0 and sum(map(bool, gaps)) <= 1

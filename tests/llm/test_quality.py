@@ -30,7 +30,8 @@ def formula(seed: int) -> str:
 def test_overlapping_repeats_count_each_word_once(spark):
     rng = random.Random(1)
     rows = [(n, "".join(rng.choices(["a ", "b\n", "a\t"], k=n))) for n in range(90)]
-    assert counts_of(quality.judge_quality(documents(spark, rows))) == bag(counted(*r) for r in rows)
+    judged = quality.judge_quality(documents(spark, rows))
+    assert counts_of(judged) == bag(counted(*row) for row in rows)
 
 
 def test_odd_documents(odd_docs):
@@ -52,7 +53,8 @@ def test_thresholds_follow_the_source_and_fall_back_to_the_language(wide):
         (4, formula(4), "rare language", "maths"),
     ]
     rejected = quality.judge_quality(documents(wide, rows)).where("not kept").collect()
-    assert {row.doc_id: row.failed_rules for row in rejected} == dict.fromkeys((1, 2, 4), ["symbols"])
+    reasons = {row.doc_id: row.failed_rules for row in rejected}
+    assert reasons == dict.fromkeys((1, 2, 4), ["symbols"])
 
 
 def test_sketches_of_two_deliveries_merge(spark):

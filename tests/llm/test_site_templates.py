@@ -13,13 +13,14 @@ from tests.llm.corpus import PAGES, prose, with_clashing_columns
 from tests.support import bag, frame
 
 MARKED_UP = {
-    "<p>a &amp;amp; b&#233;\n\t<b>c</b><i>d</i><br>e<p>1 < 2 &lt;p&gt;": "a &amp; bé cd e\n\n1 < 2 <p>",
+    "<p>a &amp;amp; b&#233;\n\t<b>c</b><i>d</i><br>e<p>f": "a &amp; bé cd e\n\nf",
+    "<p>1 < 2 &lt;p&gt;": "1 < 2 <p>",
     "<title>t</title><script>a='</p><p>x'</SCRIPT ><style>p{}</style><!-- <p>c --><p>body": "body",
     '<p title="a>b" data-x=\'>\'>text</p></div></p><hr>after': "text\n\nafter",
     "<header><h1>Site</h1></header><nav>n</nav><p>text</p><aside>s</aside><footer>f": "text",
     '<div id="cookie-notice">c</div><div class="ad">a</div><div class="read">text</div>': "text",
     "<p>text<button>Go</button> more</p><form><label>Mail</label></form><p hidden>h": "text more",
-    "<ul><li><a href=/>Home</a><li><a href=/b>Blog</a></ul><p>see <a href=/>it</a> now": "see it now",
+    "<ul><li><a href=/>Home</a><li><a href=/b>B</a></ul><p>see <a href=/>it</a> now": "see it now",
     "<p>teaser</p><article><header><h1>T</h1></header><ul><li>a<li>b</ul></article>": "T\n\na\n\nb",
     "<main><p>text</p><div class=comments><article>a longer comment</article></div></main>": "text",
     '<form><div class="page has-sidebar"><main>all the text</main></div></form>': "all the text",

@@ -107,8 +107,8 @@ def test_a_character_that_a_repeat_cuts_goes_whole(spark):
 
 def test_the_job_matches_counting_all_windows(compiled, sample_dir, sample_docs):
     expected = [
-        (n, len(data), gone.sum(), sum(g for g, _ in groupby(gone)), sha256(data[~gone]).hexdigest())
-        for n, data, gone in removed_bytes(sample_docs, 400)
+        (n, len(data), cut.sum(), sum(g for g, _ in groupby(cut)), sha256(data[~cut]).hexdigest())
+        for n, data, cut in removed_bytes(sample_docs, 400)
     ]
     assert bag(jobs.removed_repeats(compiled, sample_dir)) == bag(expected)
 

@@ -21,7 +21,7 @@ ODD_PAGES = [
     (7, "https://a.example/short", "x" * 99),
     (8, "https://a.example/null", None),
     (9, "", ""),
-    (10, "https://ü.example/a b\r\nWARC-Type: x", "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n\0"),
+    (10, "http://ü.example/a b\r\nWARC-Type: x", "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n\0"),
     (11, "https://a.example/long", prose(1, 60_000)),
     (12, "https://a.example/long", prose(1, 60_000)),
 ]

@@ -36,6 +36,11 @@ def in_blocks(seconds: DataFrame, reach: int) -> DataFrame:
     return seconds.selectExpr("*", f"explode(sequence({own}, {reached})) as block")
 
 
+def in_slots(seconds: DataFrame, width: int) -> DataFrame:
+    """Add ``slot_start``, the first second of the period of that width in which a row lies."""
+    return seconds.selectExpr("*", f"floor(second / {width}) * {width} as slot_start")
+
+
 def _with_burst(rows: DataFrame, second: str) -> DataFrame:
     burst = f"xxhash64(card_num, floor({second} / {BURST_SECONDS}))"
     return rows.selectExpr("*", f"if(card_num is null or {second} is null, null, {burst}) as burst")
@@ -57,10 +62,10 @@ def join_back(
     """Give transactions the summary for their keys and their second.
 
     Time alone spreads a busy card over the tasks. Only a hot burst needs a salt: a flood of copies
-    of one row, say, or an attack that lasts a minute.
+    of one row, say, or an attack that lasts a minute. Its rows are told apart by all their columns.
     """
     left, right = _with_burst(rows, second), _with_burst(summaries, second)
-    return spread_join(left, right, "burst", "second", hot, how, [*keys, second]).drop("burst")
+    return spread_join(left, right, "burst", "*", hot, how, [*keys, second]).drop("burst")
 
 
 def with_velocity(

@@ -1,6 +1,7 @@
 """Joins that stay balanced when a few keys hold most of the rows."""
 
 import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -14,37 +15,46 @@ HotKeys = Mapping[str, Mapping[int, int]]
 
 SAMPLE_RATE = 0.02
 MIN_SAMPLED_ROWS = 10
-MAX_HOT_KEYS = 256
-PIECES_PER_TASK = 4
+
+# A value is hot if it has more than this part of one task's fair share of the rows.
+HOT_SHARE = 1 / 4
+# Pieces reach their tasks by hash, which evens out only if each task gets many.
+PIECES_PER_TASK = 32
+
+
+def _sampled_keys(rows_by_column: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows of ``link`` and ``value``. Columns of the same table are sampled in one scan."""
+    columns = defaultdict(list)
+    for column, rows in rows_by_column.items():
+        columns[rows].append(f"'{column}', xxhash64({column})")
+    samples = [
+        rows.sample(SAMPLE_RATE, seed=1).selectExpr(
+            f"stack({len(pairs)}, {', '.join(pairs)}) as (link, value)"
+        )
+        for rows, pairs in columns.items()
+    ]
+    return reduce(DataFrame.union, samples)
 
 
 def find_hot_keys(**rows_by_column: DataFrame) -> HotKeys:
-    """Estimate, in one job, which values of each named column would overload a task.
+    """Estimate, in one query, which values of each named column would overload a task.
 
+    Values are chosen by their share of their own column, so a column has at most a few per task.
     The estimate only steers where rows are processed. A value that it misses is joined all the
     same, and is left to Spark's adaptive skew handling.
     """
-    samples = [
-        rows.selectExpr(f"'{column}' as link", f"xxhash64({column}) as value").sample(
-            SAMPLE_RATE, seed=1
-        )
-        for column, rows in rows_by_column.items()
-    ]
-    counts = (
-        reduce(DataFrame.union, samples)
-        .groupingSets([["link", "value"], ["link"]], "link", "value")
-        .agg(F.expr("count(*) as sampled"))
-        .where(f"sampled >= {MIN_SAMPLED_ROWS}")
-        .orderBy(F.desc("sampled"), "value")
-        .take(MAX_HOT_KEYS + len(samples))
+    sample = _sampled_keys(rows_by_column)
+    tasks = parallelism(sample.sparkSession)
+    counts = sample.groupBy("link", "value").agg(F.expr("count(*) as sampled"))
+    one_row_per_column = F.broadcast(counts.groupBy("link").agg(F.expr("sum(sampled) as total")))
+    shares = (
+        counts.join(one_row_per_column, "link")
+        .where(f"sampled >= {MIN_SAMPLED_ROWS} and sampled * {tasks} > total * {HOT_SHARE}")
+        .selectExpr("link", "value", "sampled / total")
     )
-    totals = {link: sampled for link, value, sampled in counts if value is None}
-    pieces = PIECES_PER_TASK * parallelism(samples[0].sparkSession)
     hot = {column: {} for column in rows_by_column}
-    for link, value, sampled in counts:
-        ways = math.ceil(pieces * sampled / totals[link])
-        if value is not None and ways > 1:
-            hot[link][value] = ways
+    for link, value, share in sorted(shares.collect()):
+        hot[link][value] = math.ceil(PIECES_PER_TASK * tasks * share)
     return hot
 
 

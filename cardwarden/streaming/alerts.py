@@ -17,7 +17,7 @@ from cardwarden.operators.enrichment import attach_city, enrich_transactions
 from cardwarden.operators.lookback import bursts
 from cardwarden.operators.report import hits
 from cardwarden.operators.rules import classify, flag_contract, flag_passport
-from cardwarden.operators.skew import HotKeys, find_hot_keys, join_alike
+from cardwarden.operators.skew import HotKeys, find_hot_keys, join_alike, spread_join
 from cardwarden.operators.transactions import type_transactions
 from cardwarden.plans.warehouse.bulk import BulkLoad
 from cardwarden.session import materialize
@@ -57,10 +57,16 @@ class PatternWatch:
 
     def _surroundings(self, stored: DataFrame, arrived: DataFrame) -> DataFrame:
         """The stored activity that is close enough to share a pattern with an arrived fact."""
-        slot = time_slot("trans_date", self.within)
+        slot, period = time_slot("trans_date", self.within), F.xxhash64("card_num", "slot")
         nearby = arrived.select("card_num", F.explode(F.sequence(slot - 1, slot + 1)).alias("slot"))
-        slotted = stored.withColumn("slot", slot)
-        return join_alike(slotted, nearby.distinct(), nearby.columns, "left_semi").drop("slot")
+        slotted, wanted = (
+            rows.withColumn("period", period)
+            for rows in (stored.withColumn("slot", slot), nearby.distinct())
+        )
+        close = spread_join(
+            slotted, wanted, "period", "*", how="left_semi", also_equal=nearby.columns
+        )
+        return close.drop("slot", "period")
 
     def observe(self, draft: Draft, facts: DataFrame) -> None:
         """Store the facts, and an alert for every fact whose pattern they complete."""

@@ -30,7 +30,7 @@ ODD_ZONES = {
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     settings = {"spark.sql.shuffle.partitions": "8"} | TINY_STAGES | ODD_ZONES
-    session = build_session("local[*]", settings)
+    session = build_session("local[8]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -62,6 +62,8 @@ def store(spark, tmp_path) -> Store:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Five days of realistic deliveries."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

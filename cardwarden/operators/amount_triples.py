@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cardwarden.functions.measures import REJECTED, SUCCEEDED
 from cardwarden.functions.times import MINUTE, epoch_second
-from cardwarden.operators.lookback import CARD, join_back
+from cardwarden.operators.lookback import CARD, in_slots, join_back
 from cardwarden.operators.skew import HotKeys
 
 AMOUNT_LIMIT = 20 * MINUTE
@@ -25,10 +25,10 @@ AMOUNT_LIMIT = 20 * MINUTE
 # More slots per time limit mean shorter lists to search, and more copies of each attempt. Single
 # rejects are common and few rows search them; pairs are rare and every success searches them.
 SLOTS_FOR_REJECTS = 2
-SLOTS_FOR_PAIRS = 10
+SLOTS_FOR_PAIRS = 20
 
 
-def _attempts_by_slot(
+def attempts_by_slot(
     attempts: DataFrame, within: int, keys: Sequence[str], width: int
 ) -> DataFrame:
     """Per card and time slot, the attempts that can still be continued in it, newest first.
@@ -57,6 +57,12 @@ def _attempts_by_slot(
     )
 
 
+def continued_attempt(within: int, where: str) -> str:
+    """SQL for the latest-begun of ``attempts`` that a row meeting the condition continues."""
+    continued = f"a.ended < second and second - a.began < {within} and a.last_amt > amt"
+    return f"if({where}, get(filter(attempts, a -> {continued}), 0), null)"
+
+
 def _with_latest_attempt(
     probes: DataFrame,
     attempts: DataFrame,
@@ -68,11 +74,9 @@ def _with_latest_attempt(
 ) -> DataFrame:
     """Add ``attempt``: the latest-begun one that each probe meeting the condition continues."""
     width = max(within // slots_per_limit, 1)
-    slotted = probes.selectExpr("*", f"floor(second / {width}) * {width} as slot_start")
-    lists = _attempts_by_slot(attempts, within, keys, width)
-    continued = f"a.ended < second and second - a.began < {within} and a.last_amt > amt"
-    return join_back(slotted, lists, keys, hot, second="slot_start").selectExpr(
-        *probes.columns, f"if({where}, get(filter(attempts, a -> {continued}), 0), null) as attempt"
+    lists = attempts_by_slot(attempts, within, keys, width)
+    return join_back(in_slots(probes, width), lists, keys, hot, second="slot_start").selectExpr(
+        *probes.columns, f"{continued_attempt(within, where)} as attempt"
     )
 
 

@@ -10,8 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwarden.functions.times import HOUR, epoch_second, from_epoch_second
-from cardwarden.operators.lookback import CARD, block_of, in_blocks, join_back
+from cardwarden.functions.times import HOUR, MINUTE, epoch_second, from_epoch_second
+from cardwarden.operators.lookback import CARD, block_of, in_blocks, in_slots, join_back
 from cardwarden.operators.skew import HotKeys
 
 CITY_LIMIT = HOUR
@@ -64,6 +64,23 @@ def latest_partners(
     )
 
 
+def paired_seconds(located: DataFrame, keys: Sequence[str] = CARD) -> DataFrame:
+    """Per card and minute: ``paired`` maps a city to one bit for each second with a partner.
+
+    A minute lies within a block, so these groupings need no shuffle.
+    """
+    own = f"partner is not null and block = {block_of('second', CITY_LIMIT)}"
+    minute = [*keys, "block", "slot_start"]
+    return (
+        in_slots(_uses_with_latest_partner(located, CITY_LIMIT, keys).where(own), MINUTE)
+        .groupBy(*minute, "city")
+        .agg(F.expr("bit_or(shiftleft(1L, int(second - slot_start))) as seconds"))
+        .groupBy(*minute)
+        .agg(F.expr("map_from_entries(collect_list(struct(city, seconds))) as paired"))
+        .drop("block")
+    )
+
+
 def with_city_gap(
     located: DataFrame,
     within: int = CITY_LIMIT,

@@ -6,6 +6,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardwarden.functions.measures import SUCCEEDED
 from cardwarden.functions.times import (
     BEGINNING,
     OPEN,
@@ -20,7 +21,9 @@ from cardwarden.operators.amount_triples import AMOUNT_LIMIT, with_latest_triple
 from cardwarden.operators.city_pairs import CITY_LIMIT, latest_partners
 from cardwarden.operators.enrichment import attach_city, enrich_transactions
 from cardwarden.operators.rules import WarehouseTables, classify, judge, with_labels
+from cardwarden.operators.skew import HotKeys
 from cardwarden.operators.temporal import during
+from cardwarden.session import materialize
 
 # How many seconds before a day a pattern that ends within it can begin.
 LOOKBACK = max(CITY_LIMIT, AMOUNT_LIMIT)
@@ -56,15 +59,20 @@ def order_report(report: DataFrame) -> DataFrame:
     return report.selectExpr(*REPORT.columns).hint("rebalance").orderBy("report_dt", "event_dt")
 
 
-def fraud_report(tables: WarehouseTables, day: date) -> DataFrame:
-    """One row per suspicious transaction of the day, under the first rule that it breaks.
+def day_hits(tables: WarehouseTables, day: date) -> DataFrame:
+    """The day's suspicious transactions, with all that they were judged on.
 
     Only the day's facts, the hour before them and the versions valid then are shuffled.
     """
     start, end = earliest_step(day), end_of_day(day)
     relevant = tables.with_histories(lambda history: during(history, start, end))
     judged = judge(replace(relevant, facts=report_window(tables.facts, start, end)))
-    return hits(report_window(judged, start_of_day(day), end)).selectExpr(*REPORT.columns)
+    return hits(report_window(judged, start_of_day(day), end))
+
+
+def fraud_report(tables: WarehouseTables, day: date) -> DataFrame:
+    """One row per suspicious transaction of the day, under the first rule that it breaks."""
+    return day_hits(tables, day).selectExpr(*REPORT.columns)
 
 
 def literal_fraud_report(tables: WarehouseTables, day: date) -> DataFrame:
@@ -78,11 +86,15 @@ def literal_fraud_report(tables: WarehouseTables, day: date) -> DataFrame:
     return with_labels(judge_literally(standing))
 
 
-def latest_first_steps(tables: WarehouseTables) -> DataFrame:
-    """Per ``run_dt``, the epoch second in which any card's last pattern of each kind began."""
-    located = attach_city(tables.facts, tables.terminals, tables.hot, at=_RUN_START)
+def latest_first_steps(facts: DataFrame, located: DataFrame, hot: HotKeys | None) -> DataFrame:
+    """Per ``run_dt``, the epoch second in which any card's last pattern of each kind began.
+
+    If any success of a card's second completes a triple, the one with the least amount does.
+    """
     pairs = latest_partners(located, keys=RUN_KEYS).selectExpr("run_dt", "first_second city_second")
-    triples = with_latest_triple(tables.facts, keys=RUN_KEYS, hot=tables.hot).selectExpr(
+    successes = facts.where(SUCCEEDED).groupBy(*RUN_KEYS, "trans_date", "oper_result")
+    least = successes.agg(F.expr("min(amt) as amt"))
+    triples = with_latest_triple(least, keys=RUN_KEYS, hot=hot, steps=facts).selectExpr(
         "run_dt", "attempt.began as amount_second"
     )
     return (
@@ -104,8 +116,10 @@ def judge_literally(tables: WarehouseTables) -> DataFrame:
     the table. A pattern that began before the reported period can flag nothing in it, so older
     facts are not searched.
     """
-    reported = replace(tables, facts=tables.facts.where(f"trans_date > {_RUN_START}"))
-    one_row_per_day = F.broadcast(latest_first_steps(reported))
+    judged_on = tables.facts.select(*RUN_KEYS, "trans_date", "terminal", "amt", "oper_result")
+    reported = materialize(judged_on.where(f"trans_date > {_RUN_START}"), "reported")
+    located = attach_city(reported, tables.terminals, tables.hot, at=_RUN_START)
+    one_row_per_day = F.broadcast(latest_first_steps(reported, located, tables.hot))
     event_type = classify(
         {
             "PASSPORT": "passport_valid_to < run_dt"
@@ -116,7 +130,7 @@ def judge_literally(tables: WarehouseTables) -> DataFrame:
         }
     )
     return (
-        enrich_transactions(reported.facts, tables.holders(), tables.hot, at=_RUN_START)
+        enrich_transactions(reported, tables.holders(), tables.hot, at=_RUN_START)
         .join(one_row_per_day, "run_dt", "left")
         .withColumn("event_type", event_type)
         .where("event_type is not null")

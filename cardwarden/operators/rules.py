@@ -6,16 +6,24 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardwarden.operators.amount_triples import with_latest_triple
-from cardwarden.operators.city_pairs import with_city_gap
+from cardwarden.functions.measures import SUCCEEDED
+from cardwarden.functions.times import MINUTE, epoch_second
+from cardwarden.operators.amount_triples import (
+    AMOUNT_LIMIT,
+    attempts_by_slot,
+    continued_attempt,
+    falling_pairs,
+)
+from cardwarden.operators.city_pairs import paired_seconds
 from cardwarden.operators.enrichment import (
     attach_city,
     enrich_transactions,
     flag_listed,
     holder_timeline,
 )
-from cardwarden.operators.lookback import CARD
+from cardwarden.operators.lookback import CARD, in_slots, join_back
 from cardwarden.operators.skew import HotKeys
+from cardwarden.session import materialize
 
 # The rule codes in order of priority, with the wording that the report's readers expect.
 LABELS = {
@@ -43,6 +51,10 @@ class WarehouseTables:
         names = ("terminals", "cards", "accounts", "clients")
         return replace(self, **{name: change(getattr(self, name)) for name in names})
 
+    def located(self) -> DataFrame:
+        """The facts with their cities, written down so that they are typed and located once."""
+        return materialize(attach_city(self.facts, self.terminals, self.hot), "located")
+
     def holders(self) -> DataFrame:
         """The holder timeline, with the day on which each passport was blacklisted."""
         clients = flag_listed(self.clients, self.blacklist, self.hot)
@@ -78,19 +90,42 @@ def flag_contract(enriched: DataFrame) -> DataFrame:
     return enriched.selectExpr("*", "(valid_to < cast(trans_date as date)) is true as contract_hit")
 
 
-def judge(tables: WarehouseTables, keys: Sequence[str] = CARD) -> DataFrame:
-    """Every fact with its city, its holder, the four ``*_hit`` flags and ``event_type``.
+def flag_patterns(
+    located: DataFrame,
+    keys: Sequence[str] = CARD,
+    hot: HotKeys | None = None,
+    steps: DataFrame | None = None,
+) -> DataFrame:
+    """Add ``city_hit`` and ``amount_hit``: whether a transaction completes such a pattern.
 
-    A sequence rule flags the transaction that completes the pattern; its steps must agree in
-    ``keys``. The holder's wide columns are joined last, so that they are never shuffled.
+    The earlier steps are looked for in ``steps``, by default the same rows, and must agree in
+    ``keys``. Both rules are summarised per card and minute, so the rows are shuffled once.
     """
-    located = attach_city(tables.facts, tables.terminals, tables.hot)
-    paired = with_city_gap(located, keys=keys, hot=tables.hot)
-    patterns = with_latest_triple(paired, keys=keys, hot=tables.hot, steps=tables.facts).selectExpr(
-        *tables.facts.columns,
-        "city",
-        "city_gap is not null as city_hit",
-        "amount_gap is not null as amount_hit",
+    steps = located if steps is None else steps
+    attempts = attempts_by_slot(
+        falling_pairs(steps, keys=keys, hot=hot), AMOUNT_LIMIT, keys, MINUTE
     )
+    minutes = attempts.join(paired_seconds(steps, keys), [*keys, "slot_start"], "full")
+    timed = in_slots(located.withColumn("second", epoch_second("trans_date")), MINUTE)
+    return join_back(timed, minutes, keys, hot, second="slot_start").selectExpr(
+        *located.columns,
+        "getbit(paired[city], int(second - slot_start)) <=> 1 as city_hit",
+        f"{continued_attempt(AMOUNT_LIMIT, SUCCEEDED)} is not null as amount_hit",
+    )
+
+
+def judge_located(
+    located: DataFrame, tables: WarehouseTables, keys: Sequence[str] = CARD
+) -> DataFrame:
+    """Add the holder, the four ``*_hit`` flags and ``event_type`` to facts with their cities.
+
+    The holder's wide columns are joined last, so that they are never shuffled.
+    """
+    patterns = flag_patterns(located, keys, tables.hot)
     enriched = enrich_transactions(patterns, tables.holders(), tables.hot)
     return flag_contract(flag_passport(enriched)).withColumn("event_type", classify(HIT_COLUMNS))
+
+
+def judge(tables: WarehouseTables, keys: Sequence[str] = CARD) -> DataFrame:
+    """Every fact with its city, its holder, the four ``*_hit`` flags and ``event_type``."""
+    return judge_located(tables.located(), tables, keys)

@@ -3,11 +3,13 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from cardwarden.model import BLACKLIST, DIMENSIONS
 from cardwarden.operators.amount_triples import with_latest_triple
 from cardwarden.operators.city_pairs import with_city_gap
 from cardwarden.operators.lookback import with_velocity
+from cardwarden.operators.rules import WarehouseTables, flag_patterns, judge
 from cardwarden.operators.skew import find_hot_keys, join_alike, spread_join
-from tests.support import bag, physical_plan
+from tests.support import OPEN, at, bag, frame, physical_plan
 
 ROWS = 60_000
 
@@ -55,12 +57,38 @@ def flooded_facts(session):
     )
 
 
-@pytest.mark.parametrize("operator", [with_city_gap, with_latest_triple, with_velocity])
-def test_a_flood_within_one_second_is_spread(wide, operator):
+@pytest.fixture(params=[4, 8, 32])
+def tasks(request, wide):
+    wide.conf.set("spark.sql.shuffle.partitions", request.param)
+    yield
+    wide.conf.set("spark.sql.shuffle.partitions", 8)
+
+
+def judged(facts):
+    session = facts.sparkSession
+    facts = facts.withColumnRenamed("city", "terminal")
+    histories = [
+        frame(session, d.history, [("0", *[None] * len(d.attributes), at("2020-01-01"), OPEN, "N")])
+        for d in DIMENSIONS
+    ]
+    return judge(WarehouseTables(facts, frame(session, BLACKLIST, []), *histories))
+
+
+@pytest.mark.parametrize(
+    "operator", [with_city_gap, with_latest_triple, with_velocity, flag_patterns, judged]
+)
+def test_a_flood_within_one_second_is_spread(wide, tasks, operator):
     sizes = partition_sizes(operator(flooded_facts(wide)))
     assert sum(sizes) == ROWS and max(sizes) < 0.3 * ROWS
 
 
+def test_a_hot_key_of_a_small_table_is_not_crowded_out(spark):
+    large = spark.range(10 * ROWS).selectExpr("id % 300 as card")
+    small = spark.range(3000).selectExpr("if(id % 2 = 0, 0, id) as account")
+    hot = find_hot_keys(card=large, account=small)
+    assert (len(hot["card"]), len(hot["account"])) == (0, 1)
+
+
 def test_spark_can_split_a_flood_when_alike_rows_are_joined(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -6,8 +6,10 @@ to the shared working folder, which keeps plans short and survives lost executor
 """
 
 import sys
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
+from heapq import heappop, heappush
 from itertools import count, cycle, islice
 
 import numpy as np
@@ -17,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwarden.operators.skew import find_hot_keys, spread_join
-from cardwarden.session import materialize, parallelism, work_folder
+from cardwarden.session import materialize
 
 # Task code travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -25,7 +27,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # How many edges a task can comfortably hold in memory.
 EDGES_PER_TASK = 1_000_000
 
-_FOUND_SCHEMA = "node string, distance int, seed string"
+_RELAXED_FROM = ("node", "neighbour", "distance", "seed")
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
@@ -61,8 +63,8 @@ def _leaders(edges: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"node": nodes, "leader": nodes[leader]})
 
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
-    """Label every ``node`` with its ``component``, which is named after one of its nodes.
+def _contractions(edges: DataFrame, edges_per_task: int) -> list[DataFrame]:
+    """Tables of ``node`` and ``component``, each over the components of the one before.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). Nodes get a fresh random rank,
     each joins the lowest-ranking node known to be connected to it, and the groups become the nodes
@@ -92,58 +94,43 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         )
         edges = materialize(between.distinct(), "edges")
         if edges.isEmpty():
-            break
+            return contractions
+
+
+def _lineages(edges: DataFrame, edges_per_task: int) -> DataFrame:
+    """Each ``node`` with its ``lineage``: the groups that it joined, from its component down."""
 
     def refine(coarse: DataFrame, fine: DataFrame) -> DataFrame:
-        merged = spread_join(fine, coarse.toDF("component", "merged"), "component", "node")
-        return materialize(merged.selectExpr("node", "nvl(merged, component) component"), "groups")
-
-    return reduce(refine, reversed(contractions))
-
-
-def _search_in_memory(links: pd.DataFrame) -> pd.DataFrame:
-    """Breadth-first search over whole components, on node numbers that sort like the names."""
-    numbers, names = pd.factorize(np.concatenate([links["node"], links["neighbour"]]), sort=True)
-    node, neighbour = numbers.reshape(2, -1)
-    order = np.argsort(node)
-    first = np.searchsorted(node[order], np.arange(len(names) + 1))
-    frontier = np.unique(node[links["is_seed"]])
-    distance, seed = np.full(len(names), -1, np.int32), np.full(len(names), len(names))
-    seed[frontier] = frontier
-    for level in count():
-        if not len(frontier):
-            break
-        distance[frontier] = level
-        out = np.concatenate([order[first[n] : first[n + 1]] for n in frontier])
-        out = out[distance[neighbour[out]] < 0]
-        np.minimum.at(seed, neighbour[out], seed[node[out]])
-        frontier = np.unique(neighbour[out])
-    found = distance >= 0
-    return pd.DataFrame(
-        {"node": names[found], "distance": distance[found], "seed": names[seed[found]]}
-    )
+        merged = spread_join(fine, coarse.toDF("component", "above"), "component", "node")
+        lineage = "array_append(nvl(above, array()), component) as lineage"
+        return materialize(merged.selectExpr("node", lineage), "groups")
 
+    coarsest, *finer = reversed(_contractions(edges, edges_per_task))
+    return reduce(refine, finer, coarsest.selectExpr("node", "array(component) as lineage"))
 
-def _search_by_joins(links: DataFrame) -> DataFrame:
-    """Breadth-first search with one join per level, for components of any size."""
-    spark, folder = links.sparkSession, work_folder(links.sparkSession, "levels")
-    hot = find_hot_keys(node=links)
-    frontier = links.where("is_seed").selectExpr("node", "0 as distance", "node as seed").distinct()
-    levels = []
-    for level in count():
-        levels.append(f"{folder}/{level}")
-        frontier.write.parquet(levels[-1])
-        frontier = spark.read.schema(_FOUND_SCHEMA).parquet(levels[-1])
-        if frontier.isEmpty():
-            return spark.read.schema(_FOUND_SCHEMA).parquet(*levels)
-        # A neighbour that was reached before lies in one of the last two levels.
-        frontier = (
-            spread_join(links, frontier, "node", "neighbour", hot, "inner")
-            .groupBy("neighbour")
-            .agg(F.expr("min(seed) as seed"))
-            .selectExpr("neighbour as node", f"{level + 1} as distance", "seed")
-            .join(spark.read.schema(_FOUND_SCHEMA).parquet(*levels[-2:]), "node", "left_anti")
-        )
+
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+    """Label every ``node`` with its ``component``, which is named after one of its nodes."""
+    return _lineages(edges, edges_per_task).selectExpr("node", "lineage[0] as component")
+
+
+def _relax(links: pd.DataFrame) -> pd.DataFrame:
+    """Carry the known distances as far as one block's links reach; null where none arrives."""
+    neighbours, waiting = defaultdict(list), set()
+    for node, neighbour, distance, seed in zip(*(links[c] for c in _RELAXED_FROM)):
+        neighbours[node].append(neighbour)
+        if pd.notna(seed):
+            waiting.add((int(distance), seed, node))
+    waiting, nearest = sorted(waiting), {}
+    while waiting:
+        distance, seed, node = heappop(waiting)
+        if node not in nearest:
+            nearest[node] = distance, seed
+            for neighbour in neighbours.get(node, ()):
+                if neighbour not in nearest:
+                    heappush(waiting, (distance + 1, seed, neighbour))
+    found = dict.fromkeys(neighbours, (None, None)) | nearest
+    return pd.DataFrame([(node, node in neighbours, *best) for node, best in found.items()])
 
 
 def nearest_seeds(
@@ -151,33 +138,38 @@ def nearest_seeds(
 ) -> DataFrame:
     """For each ``node`` that can reach a seed: the ``distance`` and the least ``seed`` at it.
 
-    A search by joins takes as many jobs as the longest path has edges. Components of a measured,
-    bounded size are therefore packed into groups and searched in memory; only the larger ones are
-    searched by joins. Seeds without an edge are not listed.
+    Links are cut into blocks of a bounded size in the order of their lineage, which keeps
+    neighbours together and still divides a hub. In each round every block relaxes its distances,
+    and the blocks' results are merged by their minimum. That ends when no block has worked from a
+    worse value, so a path takes one round per border that it crosses, and not one per edge. Seeds
+    without an edge are not listed.
     """
-    labels = connected_components(edges, edges_per_task).join(
-        seeds.selectExpr("node", "true as is_seed").distinct(), "node", "left"
-    )
-    labelled = spread_join(both_directions(edges), labels, "node", "neighbour", how="inner")
-    links = materialize(labelled.fillna(False, subset="is_seed"), "links")
-    sizes = (
-        links.groupBy("component")
-        .agg(F.expr("count(*) as size"), F.expr("any(is_seed) as seeded"))
-        .where("seeded")
-    )
-    # Components are packed by hash, which fills the groups unevenly, so they aim at a quarter.
-    limit = max(edges_per_task // 4, 1)
-    total, largest = sizes.selectExpr("nvl(sum(size), 0)", "nvl(max(size), 0)").collect()[0]
-    groups = max(total // limit + 1, parallelism(edges.sparkSession))
-    sized = spread_join(links, sizes, "component", "node, neighbour", how="inner")
-    found = (
-        sized.where(f"size <= {limit}")
-        .groupBy(F.expr(f"pmod(xxhash64(component), {groups})"))
-        .applyInPandas(_search_in_memory, _FOUND_SCHEMA)
+    hot = find_hot_keys(node=both_directions(edges))
+    lineages = _lineages(edges, edges_per_task)
+    placed = spread_join(both_directions(edges), lineages, "node", "neighbour", hot, "inner")
+    # The search holds a block as Python objects, so it takes a quarter of a task's links.
+    blocks = 8 * edges.count() // edges_per_task + 1
+    ordered = placed.repartitionByRange(blocks, "lineage", "node", "neighbour")
+    links = materialize(
+        ordered.selectExpr("node", "neighbour", "spark_partition_id() block"), "links"
     )
-    if largest <= limit:
-        return found
-    return found.union(_search_by_joins(materialize(sized.where(f"size > {limit}"), "links")))
+
+    found = seeds.selectExpr("node", "0 as distance", "node as seed").distinct()
+    while True:
+        merged = materialize(
+            spread_join(links, found, "node", "neighbour", hot)
+            .groupBy("block")
+            .applyInPandas(_relax, "node string, used boolean, distance int, seed string")
+            .selectExpr("node", "used", "struct(seed is null as unreached, distance, seed) as best")
+            .groupBy("node")
+            .agg(
+                F.expr("min(best) as best"), F.expr("max(best) filter (where used) as worst_used")
+            ),
+            "distances",
+        )
+        found = merged.where("not best.unreached").select("node", "best.distance", "best.seed")
+        if merged.where("best != worst_used").isEmpty():
+            return found
 
 
 def spread_scores(

@@ -57,6 +57,13 @@ def test_small_and_large_components_are_searched_alike(spark):
     assert bag(found) == bag((node, *nearest) for node, nearest in search(edges, seeds).items())
 
 
+def test_a_long_chain_on_a_hub_is_searched_across_blocks(wide):
+    edges = chain("c", 400) + star("hub", 500) + [("hub", "c0400")]
+    seeds = ["c0000", "hub leaf 77"]
+    found = nearest_seeds(frame(wide, EDGES, edges), frame(wide, "node string", zip(seeds)), 1200)
+    assert bag(found) == bag((node, *nearest) for node, nearest in search(edges, seeds).items())
+
+
 @pytest.mark.parametrize(("seed", "scores"), [("a", [0.625, 0.25, 0.125]), ("alone", [0, 0, 0])])
 def test_scores_after_two_steps(spark, seed, scores):
     edges = frame(spark, EDGES, [("a", "b"), ("c", "b")])

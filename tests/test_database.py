@@ -5,7 +5,7 @@ from datetime import date
 
 import pytest
 
-from cardwarden.model import CLIENTS
+from cardwarden.model import CLIENTS, Table
 from cardwarden.plans.database.transfer import extract_source, extract_tables, stage_rows
 from cardwarden.sources.database import Database, embedded_database
 from cardwarden.sources.mark_table import read_mark
@@ -25,11 +25,9 @@ def database(spark):
         yield embedded
 
 
-@pytest.mark.parametrize("slice_digits", [0, 1, 2])
-def test_extracts_go_on_from_the_mark_however_they_are_divided(
-    spark, store, database, slice_digits
-):
-    database = replace(database, slice_digits=slice_digits)
+@pytest.mark.parametrize("connections", [1, 3, 20])
+def test_extracts_go_on_from_the_mark_however_they_are_divided(spark, store, database, connections):
+    database = replace(database, connections=connections)
     old = [client("1", EARLY, None), client("22 ", EARLY, MARK), client("c", LATE, EARLY)]
     new = [client("30", LATE, None), client("", None, LATE)]
     skipped = [client("4", None, None), client("5", EARLY, MARK)]
@@ -45,6 +43,23 @@ def test_extracts_go_on_from_the_mark_however_they_are_divided(
     assert bag(store.read(KEYS)) == bag(row[:1] for row in old[1:] + new + skipped)
 
 
+def test_key_ranges_are_even_and_miss_no_row(spark, database):
+    keys = [f"{n:03d}" for n in range(397)] + [None, "", "it's \\ я"]
+    layout = Table("keyed", "k string, v string")
+    database.replace_rows(
+        "keyed", frame(spark, layout, [(key, "v") for key in keys]).repartition(9)
+    )
+    rows = database.read(spark, "keyed", layout, database.key_ranges(spark, "keyed", "k"))
+    assert bag(rows.select("k")) == bag(zip(keys))
+    assert all(98 <= size <= 102 for size in bag(rows.selectExpr("spark_partition_id()")).values())
+
+
+def test_only_a_missing_table_counts_as_missing(spark, database):
+    assert database.columns(spark, "absent") is None
+    with pytest.raises(Exception, match="not found|connect"):
+        replace(database, url="jdbc:derby:memory:absent").columns(spark, "absent")
+
+
 def test_staging_binds_by_position_and_repeats_a_doubled_load(spark, database, monkeypatch):
     database.replace_rows("stg", frame(spark, "b string, a string", [("old", "day")]))
     rows = frame(spark, "a string, b string", [("x", None), ("x", None), ("x ", "😀")])

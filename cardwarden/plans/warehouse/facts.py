@@ -1,9 +1,9 @@
 """Loads of the transaction and blacklist facts."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardwarden.model import BLACKLIST, BLACKLIST_DROPS, FACTS, QUARANTINE, TXN_DROPS, Table
-from cardwarden.operators.calendars import distinct_days
 from cardwarden.operators.transactions import (
     latest_per_id,
     malformed_transactions,
@@ -11,12 +11,11 @@ from cardwarden.operators.transactions import (
 )
 from cardwarden.plans.warehouse.loader import Warehouse
 from cardwarden.plans.warehouse.stored import store_transactions
+from cardwarden.session import materialize
 from cardwarden.sources.deliveries import Deliveries, on_day, read_table
 from cardwarden.sources.store import Store
 
-LATEST_FACTS = Table(
-    "latest_transactions", f"{FACTS.schema}, first_batch_dt date", day_column="first_batch_dt"
-)
+LATEST_FACTS = Table("latest_transactions", f"{FACTS.schema}, first_batch_dt date")
 
 
 def transaction_fact_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -44,17 +43,26 @@ def transaction_quarantine(
 def upsert_facts(store: Store, facts: DataFrame) -> None:
     """Merge facts into the table that has one row per id.
 
-    The table is stored by the day on which an id was first seen. Only the days that hold one of
-    the incoming ids are rewritten; of the others, only the id column is read.
+    Each file holds a range of ids in order. So the search for the incoming ids reads only the ids
+    within their range, and only the files that hold one of them are written anew.
     """
     draft = store.begin()
     incoming = facts.where("trans_id is not null").selectExpr("*", "batch_dt as first_batch_dt")
-    ids = incoming.select("trans_id").distinct()
-    known = draft.read(LATEST_FACTS).join(ids, "trans_id", "left_semi")
-    touched = distinct_days(known, "first_batch_dt")
-    merged = latest_per_id(draft.read(LATEST_FACTS, touched).unionByName(incoming))
-    draft.forget_days(LATEST_FACTS, touched)
-    draft.append(LATEST_FACTS, merged)
+    incoming = materialize(latest_per_id(incoming), "incoming")
+    least, greatest = incoming.selectExpr("min(trans_id)", "max(trans_id)").first()
+    if least is None:
+        return
+    known = (
+        draft.read(LATEST_FACTS)
+        .where(F.col("trans_id").between(least, greatest))
+        .selectExpr("trans_id", "substring_index(input_file_name(), '/', -2) as file")
+        .join(incoming, "trans_id", "left_semi")
+    )
+    touched = known.agg(F.collect_set("file")).first()[0]
+    rows = draft.scan(LATEST_FACTS, touched).unionByName(incoming)
+    draft.forget_files(LATEST_FACTS, touched)
+    merged = latest_per_id(rows.repartitionByRange("trans_id"))
+    draft.append(LATEST_FACTS, merged.sortWithinPartitions("trans_id"))
     draft.commit()
 
 

@@ -30,7 +30,7 @@ class ConcurrentCommitError(RuntimeError):
     """Another writer committed first; start again from the new state."""
 
 
-def _commit_file(version: int) -> str:
+def commit_file(version: int) -> str:
     return f"_commits/{version:010d}.json"
 
 
@@ -54,11 +54,11 @@ class Store:
     def version(self) -> int:
         """The number of the latest commit, found by bisection; 0 before the first."""
         found, missing = 0, 1
-        while self.folder.exists(_commit_file(missing)):
+        while self.folder.exists(commit_file(missing)):
             found, missing = missing, 2 * missing
         while missing - found > 1:
             middle = (found + missing) // 2
-            if self.folder.exists(_commit_file(middle)):
+            if self.folder.exists(commit_file(middle)):
                 found = middle
             else:
                 missing = middle
@@ -69,7 +69,11 @@ class Store:
         version = self.version() if version is None else version
         if version == 0:
             return Snapshot(self, 0, {"folders": {}, "control": {}, "progress": {}})
-        return Snapshot(self, version, json.loads(self.folder.read_text(_commit_file(version))))
+        return self.recorded(commit_file(version), version)
+
+    def recorded(self, name: str, version: int = 0) -> "Snapshot":
+        """The tables that a commit file, or a file of ``Draft.record_state``, names."""
+        return Snapshot(self, version, json.loads(self.folder.read_text(name)))
 
     def begin(self) -> "Draft":
         """Start a set of changes on top of the latest commit."""
@@ -116,7 +120,7 @@ class Snapshot:
         if days is not None:
             wanted = set(days)
             folders = [folder for folder in folders if _day_of_folder(folder) in wanted]
-        return self._scan(table, folders)
+        return self.scan(table, folders)
 
     def has(self, table: Table) -> bool:
         return table.name in self.folders or table.name in self.record["control"]
@@ -138,7 +142,8 @@ class Snapshot:
         """The current folder of an entry made with ``Draft.new_folder``."""
         return f"{self.store.root}/{name}/{self.folders[name][0]}"
 
-    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
+    def scan(self, table: Table, folders: list[str]) -> DataFrame:
+        """The rows in some of a table's folders or files."""
         if not folders:
             return empty_frame(self.spark, table)
         base = f"{self.store.root}/{table.name}"
@@ -157,7 +162,7 @@ class Draft(Snapshot):
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         written = self._write(table, rows)
         self.folders[table.name] = self.folders.get(table.name, []) + written
-        return self._scan(table, written)
+        return self.scan(table, written)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         self.folders[table.name] = self._write(table, rows)
@@ -168,7 +173,20 @@ class Draft(Snapshot):
         written = self._write(table, rows)
         self.forget_days(table, {*days, *map(_day_of_folder, written)})
         self.folders[table.name] += written
-        return self._scan(table, written)
+        return self.scan(table, written)
+
+    def split_days(self, tables: Sequence[Table], rows: DataFrame, days: Days) -> None:
+        """Replace days of several tables in one pass. ``target`` names the table of each row."""
+        write, day_column = f"write={uuid.uuid4().hex}", tables[0].day_column
+        staging = f"{tables[0].name}/{write}"
+        rows.write.parquet(f"{self.store.root}/{staging}", partitionBy=["target", day_column])
+        for table in tables:
+            source = f"{staging}/target={table.name}"
+            written = [name for name in self.store.folder.names(source) if "=" in name]
+            for name in written:
+                self.store.folder.move(f"{source}/{name}", f"{table.name}/{write}/{name}")
+            self.forget_days(table, {*days, *map(_day_of_folder, written)})
+            self.folders[table.name] += [f"{write}/{name}" for name in written]
 
     def replace_control_rows(self, table: Table, rows: Iterable[Sequence]) -> None:
         texts = [[None if value is None else str(value) for value in row] for row in rows]
@@ -182,17 +200,33 @@ class Draft(Snapshot):
         days, folders = set(days), self.folders.get(table.name, [])
         self.folders[table.name] = [name for name in folders if _day_of_folder(name) not in days]
 
+    def forget_files(self, table: Table, names: Collection[str]) -> None:
+        """Take single files out of a table without days. Their folder gives way to its others."""
+        gone, entries = set(names), self.folders.get(table.name, [])
+        opened = {name.split("/")[0] for name in gone}.intersection(entries)
+        listed = [
+            f"{w}/{name}" for w in opened for name in self.store.folder.names(f"{table.name}/{w}")
+        ]
+        files = [name for name in listed if name.endswith(".parquet")]
+        self.folders[table.name] = sorted({*entries, *files} - opened - gone)
+
     def new_folder(self, name: str) -> str:
         """Replace an entry that is no Parquet table, such as a model, and say where to write it."""
         self.folders[name] = [f"write={uuid.uuid4().hex}"]
         return self.location(name)
 
+    def record_state(self) -> str:
+        """Keep the present state readable without publishing it, and return its file's name."""
+        name = f"_states/{uuid.uuid4().hex}.json"
+        self.store.folder.publish_text(name, json.dumps(self.record, indent=1))
+        return name
+
     def commit(self, **progress) -> Snapshot:
         """Publish all changes at once, together with the given progress notes."""
         record = deepcopy(self.record | {"progress": self.progress | progress})
         version = self.version + 1
         try:
-            self.store.folder.publish_text(_commit_file(version), json.dumps(record, indent=1))
+            self.store.folder.publish_text(commit_file(version), json.dumps(record, indent=1))
         except FileExistsError as error:
             raise ConcurrentCommitError(f"{self.store.root} has a commit {version}") from error
         return Snapshot(self.store, version, record)

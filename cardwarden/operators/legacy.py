@@ -99,12 +99,13 @@ def audit_history(history: DataFrame, keys: Sequence[str]) -> DataFrame:
 def repair_history(history: DataFrame, dimension: Dimension) -> DataFrame:
     """Rebuild the end dates so that exactly one version is valid at any time.
 
-    Of several rows with one start, a deletion wins, and then the greatest attributes.
+    Of several rows with one start, a deletion wins, and then the greatest attributes, compared from
+    the last to the first.
     """
-    starts = [dimension.key, "effective_from"]
+    starts, attributes = [dimension.key, "effective_from"], reversed(dimension.attributes)
     return (
         history.groupBy(*starts)
-        .agg(F.expr(f"max(struct(deleted_flg, {', '.join(dimension.attributes)})) as winner"))
+        .agg(F.expr(f"max(struct(deleted_flg, {', '.join(attributes)})) as winner"))
         .join(next_starts(history, [dimension.key]), starts)
         .selectExpr(*starts, "winner.*", f"coalesce(next_from, {OPEN}) as effective_to")
         .selectExpr(*dimension.history.columns)

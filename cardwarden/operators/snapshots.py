@@ -90,7 +90,11 @@ def _merge_snapshots(
     add_dates: Callable[[DataFrame], DataFrame],
     scope: Sequence[str] = (),
 ) -> DataFrame:
-    """The stored live versions are treated as one more snapshot, older than all the others."""
+    """The stored live versions are treated as one more snapshot, older than all the others.
+
+    An inherited version may start after a snapshot's day. The new one then takes its place.
+    """
+    so_far = f"over (partition by {', '.join([*scope, dimension.key])} order by batch_dt)"
     listed = clean_snapshots(snapshots, dimension, scope)
     stored = current_rows(history).selectExpr("*", f"{_STORED_DAY} as batch_dt")
     live = stored.where("deleted_flg = 'N'").selectExpr(*listed.columns)
@@ -98,6 +102,7 @@ def _merge_snapshots(
         versions_from_snapshots(add_dates(live.union(listed)), dimension, scope)
         .where(f"batch_dt > {_STORED_DAY}")
         .unionByName(stored.drop("effective_to"))
+        .withColumn("effective_from", F.expr(f"max(effective_from) {so_far}"))
     )
     merged = close_versions(versions, [*scope, dimension.key]).drop("batch_dt")
     return history.where(f"effective_to != {OPEN}").unionByName(merged)

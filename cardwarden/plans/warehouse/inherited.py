@@ -4,6 +4,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardwarden.functions.text import empty_to_null
 from cardwarden.model import (
     AUDITED_DIMENSIONS,
     CARDS,
@@ -11,6 +12,7 @@ from cardwarden.model import (
     STORED_CARDS,
     STORED_MARKS,
     STORED_TERMINALS,
+    TERMINAL_FILE,
     TERMINALS,
     Dimension,
     Table,
@@ -24,6 +26,7 @@ from cardwarden.sources.mark_table import adopt_marks
 from cardwarden.sources.store import Store
 
 REPAIRED_CARDS = Table("dim_cards_repaired", CARDS.history.schema)
+UNKEYED_TERMINALS = Table("quarantine_terminal_history", TERMINALS.history.schema)
 
 
 def adopt_history(
@@ -83,6 +86,25 @@ def card_history_takeover(spark: SparkSession, data_dir: str, root: str | None =
     return validity_as_text(loaded.read(CARDS.history))
 
 
+def terminal_history_takeover(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
+    """Repair the inherited terminal history, and load every daily snapshot on top of it.
+
+    Inherited rows without a terminal are set aside. Each terminal ends up with one open version,
+    and with neither gaps nor overlaps.
+    """
+    texts = {column: empty_to_null(column) for column in TERMINAL_FILE.columns}
+    inherited = read_table(spark, data_dir, STORED_TERMINALS).withColumns(texts)
+    warehouse = Warehouse(spark, root, report=None, purpose=TERMINALS.name)
+    if not warehouse.begin().has(UNKEYED_TERMINALS):
+        warehouse.store.save(UNKEYED_TERMINALS, inherited.where("terminal_id is null"))
+    repaired = repair_history(inherited.where("terminal_id is not null"), TERMINALS)
+    adopt_history(warehouse, TERMINALS, repaired)
+    loaded = warehouse.catch_up(Deliveries(spark, data_dir, [TERMINALS.source]))
+    return validity_as_text(loaded.read(TERMINALS.history))
+
+
 def source_histories_literal(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:

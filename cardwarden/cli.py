@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import time
 from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
@@ -10,9 +11,11 @@ from pathlib import Path
 from cardwarden.catalog import jobs
 from cardwarden.model import ACCOUNTS, CARDS, CLIENTS, MARKS, REPORT
 from cardwarden.plans.inbox.branches import load_inbox
-from cardwarden.plans.warehouse.head_office import IncompleteDayError, run_drops
+from cardwarden.plans.warehouse.head_office import HELD_DAYS, run_drops
 from cardwarden.plans.warehouse.loader import Warehouse, default_report, literal_report
-from cardwarden.plans.warehouse.stored import EXPORT, export_report, table_counts
+from cardwarden.plans.warehouse.publishing import export_folder, publish_export, stage_export
+from cardwarden.plans.warehouse.recovery import recover_late_days
+from cardwarden.plans.warehouse.stored import table_counts
 from cardwarden.session import build_session
 from cardwarden.sources.database import Database, DatabaseTable
 from cardwarden.sources.deliveries import Deliveries
@@ -26,16 +29,17 @@ REPORT_MODES = {"default": default_report, "literal": literal_report}
 def _warehouse(args: argparse.Namespace) -> Warehouse:
     if args.legacy_dates and args.mode != "literal":
         raise SystemExit("--legacy-dates needs --mode literal")
-    return Warehouse(
-        build_session(), args.warehouse, REPORT_MODES[args.mode], args.legacy_dates, args.format
-    )
+    style = REPORT_MODES[args.mode], args.legacy_dates, args.format
+    return Warehouse(build_session(), args.warehouse, *style, export_dir=args.export)
 
 
 def _print_progress(store: Store) -> None:
     state = store.snapshot()
     print(f"loaded through: {state.progress.get('loaded_through', 'nothing yet')}")
-    if EXPORT in state.folders:
-        print(f"report export: {state.location(EXPORT)}")
+    if folder := export_folder(state):
+        print(f"report export: {folder}")
+    for day, reason in state.control_rows(HELD_DAYS):
+        print(f"held: {day} ({reason})")
 
 
 def _run(args: argparse.Namespace) -> None:
@@ -48,25 +52,32 @@ def _run(args: argparse.Namespace) -> None:
         raise SystemExit(f"nothing was delivered for {args.day}")
     elif (oldest := min(warehouse.pending_days(deliveries), default=args.day)) < args.day:
         raise SystemExit(f"{oldest} must be run before {args.day}")
-    else:
+    elif args.day not in warehouse.late_days(deliveries):
         warehouse.run_day(deliveries.inputs(args.day))
     _print_progress(warehouse.store)
+    if late := warehouse.late_days(deliveries):
+        raise SystemExit(f"never loaded: {', '.join(map(str, late))}; run 'recover'")
+
+
+def _recover(args: argparse.Namespace) -> None:
+    """Take in delivered days that were passed over, and show the changes to the report."""
+    warehouse = _warehouse(args)
+    recover_late_days(warehouse, Deliveries(warehouse.store.spark, args.data)).show()
+    _print_progress(warehouse.store)
 
 
 def _run_drops(args: argparse.Namespace) -> None:
-    """Run the days whose three files wait in a folder, against the live source database."""
+    """Run the days whose files wait in a folder, against the live source database."""
     warehouse, settings = _warehouse(args), json.loads(args.database.read_text("utf-8"))
     database = Database(**settings["connection"])
     sources = {
         dimension: DatabaseTable(warehouse.store.spark, database, settings[name], dimension.source)
         for name, dimension in {"cards": CARDS, "accounts": ACCOUNTS, "clients": CLIENTS}.items()
     }
-    try:
-        run_drops(warehouse, args.inbox, args.archive, sources)
-    except IncompleteDayError as error:
-        raise SystemExit(str(error)) from error
-    finally:
-        _print_progress(warehouse.store)
+    held = run_drops(warehouse, args.inbox, args.archive, lambda day: sources)
+    _print_progress(warehouse.store)
+    if held:
+        raise SystemExit(f"{min(held)} is held: {held[min(held)]}")
 
 
 def _load_branches(args: argparse.Namespace) -> None:
@@ -77,16 +88,18 @@ def _load_branches(args: argparse.Namespace) -> None:
 
 def _watch(args: argparse.Namespace) -> None:
     """Load transaction files as they land in a folder tree."""
-    trigger = args.every and {"processingTime": f"{args.every} seconds"}
     store = Store(build_session(), args.warehouse)
-    ingest_drops(store, args.inbox, args.archive, trigger).awaitTermination()
+    ingest_drops(store, args.inbox, args.archive)
+    while args.every:
+        time.sleep(args.every)
+        ingest_drops(store, args.inbox, args.archive)
 
 
 def _export(args: argparse.Namespace) -> None:
     """Export the cumulative report anew."""
     draft = Store(build_session(), args.warehouse).begin()
-    export_report(draft, draft.read(REPORT), args.format)
-    _print_progress(draft.commit().store)
+    stage_export(draft, draft.read(REPORT), args.format, args.export)
+    _print_progress(publish_export(draft.commit()).store)
 
 
 def _status(args: argparse.Namespace) -> None:
@@ -107,8 +120,8 @@ def _job(args: argparse.Namespace) -> None:
         for name, job in sorted(known.items()):
             print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
         return
-    if args.name not in known or args.data is None:
-        raise SystemExit("give --data and one of the names that 'job' alone lists")
+    if args.name not in known or not (args.data or args.root):
+        raise SystemExit("give --data or --root, and one of the names that 'job' alone lists")
     job = known[args.name]
     stores_tables = "root" in inspect.signature(job).parameters
     result = job(build_session(), args.data, **({"root": args.root} if stores_tables else {}))
@@ -124,6 +137,7 @@ def _parser() -> argparse.ArgumentParser:
     files.add_argument("--inbox", required=True, help="folder in which files are dropped")
     files.add_argument("--archive", required=True, help="folder for files that have been loaded")
     exported.add_argument("--format", choices=EXPORT_FORMATS, default="csv", help="of the export")
+    exported.add_argument("--export", help="folder that always holds the latest export")
     reported.add_argument("--mode", choices=REPORT_MODES, default="default", help="of the report")
     reported.add_argument("--legacy-dates", action="store_true", help="date history the old way")
 
@@ -138,6 +152,8 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run, stored, exported, reported)
     run.add_argument("--data", required=True, help="folder of Parquet deliveries")
     run.add_argument("--day", type=date.fromisoformat, help="run only this day, as YYYY-MM-DD")
+    recover = command("recover", _recover, stored, exported, reported)
+    recover.add_argument("--data", required=True, help="folder of Parquet deliveries")
     drops = command("run-drops", _run_drops, stored, files, exported, reported)
     drops.add_argument("--database", required=True, type=Path, help="JSON file of settings")
     command("load-branches", _load_branches, stored, files)
@@ -149,7 +165,7 @@ def _parser() -> argparse.ArgumentParser:
     job = command("job", _job)
     job.add_argument("name", nargs="?")
     job.add_argument("--data", help="folder of Parquet input tables")
-    job.add_argument("--root", help="folder for the tables that the job stores")
+    job.add_argument("--root", help="the job's store, or a loaded warehouse to analyse")
     job.add_argument("--output", help="new folder for the result, which is otherwise shown")
     return parser
 

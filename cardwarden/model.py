@@ -59,6 +59,7 @@ CARD_SOURCE = Table("card_source", f"card_num string, account string, {_AUDIT}")
 ACCOUNT_SOURCE = Table("account_source", f"account string, valid_to date, client string, {_AUDIT}")
 CLIENT_SOURCE = Table("client_source", f"{_CLIENT}, {_AUDIT}")
 INBOX_FILES = Table("inbox_files", "file_path string, arrived_at timestamp_ntz, file_bytes binary")
+HEAD_OFFICE_FILES = Table("head_office_files", INBOX_FILES.schema)
 DISPUTES = Table(
     "disputes", "dispute_id bigint, transaction_id string, opened_at timestamp_ntz, outcome string"
 )

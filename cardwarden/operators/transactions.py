@@ -1,5 +1,7 @@
 """Typing, quarantining and merging of delivered transactions."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,6 +55,28 @@ def malformed_transactions(raw: DataFrame) -> DataFrame:
     return check_transactions(raw).where(MALFORMED).selectExpr(*raw.columns, *_FAULTS)
 
 
+def sort_transactions(raw: DataFrame) -> DataFrame:
+    """The rows of both functions above from one parse, told apart by ``malformed``.
+
+    The columns that only the other kind of row has are null.
+    """
+    malformed = F.col("malformed")
+    only_facts = {value: F.when(~malformed, F.col(value)) for _, value in _FAULTS.values()}
+    only_faults = {text: F.when(malformed, F.col(text)) for text, _ in _FAULTS.values()}
+    texts = {f: F.when(malformed, F.col(f)).otherwise(empty_to_null(f)) for f in _TEXT_FIELDS}
+    checked = check_transactions(raw).withColumn("malformed", F.expr(MALFORMED))
+    return checked.withColumns(only_facts | only_faults | texts)
+
+
+def delivered_between(raw: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """Narrow delivered rows to a period before they are typed.
+
+    Well-formed times sort as text as they do in time, so the scan itself can apply this filter.
+    """
+    text = F.col("transaction_date")
+    return raw.where((text >= start.isoformat(" ")) & (text < end.isoformat(" ")))
+
+
 def latest_per_id(facts: DataFrame) -> DataFrame:
     """One row per ``trans_id``: its latest delivery, with the earliest ``first_batch_dt``.
 

@@ -1,4 +1,8 @@
-"""Analyses of all delivered days, judged with hindsight."""
+"""Analyses of all days, judged with hindsight.
+
+The jobs read the warehouse at ``root`` if one is loaded there, and otherwise the deliveries.
+Disputes are no part of the warehouse and always come from ``data_dir``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,56 +14,62 @@ from cardwarden.operators import insights
 from cardwarden.operators.disputes import terminals_before_fraud
 from cardwarden.operators.enrichment import holder_timeline
 from cardwarden.operators.temporal import join_as_of, with_latest_change
-from cardwarden.plans.warehouse.bulk import HOLDER_JOINS, RULE_JOINS, BulkLoad
+from cardwarden.plans.warehouse.bulk import open_warehouse
 from cardwarden.plans.warehouse.histories import live_holders
+from cardwarden.plans.warehouse.view import HOLDER_JOINS, RULE_JOINS
+from cardwarden.sources.deliveries import read_table
 
 
-def fraud_rate_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def fraud_rate_rollup(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Turnover and share of hits by day and city, with daily and overall totals."""
-    return insights.rates_by_day_and_city(BulkLoad(spark, data_dir).judged())
+    return insights.rates_by_day_and_city(open_warehouse(spark, data_dir, root).judged())
 
 
-def rule_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_overlap(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """How often each combination of rules fires, and so what the order of priority hides."""
-    return insights.rule_combinations(BulkLoad(spark, data_dir).judged())
+    return insights.rule_combinations(open_warehouse(spark, data_dir, root).judged())
 
 
-def rule_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_precision(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Precision and recall of each rule, and of all together, against confirmed disputes."""
-    bulk = BulkLoad(spark, data_dir)
-    hot = bulk.prepare_joins(*RULE_JOINS, "trans_id")
-    return insights.precision_and_recall(bulk.judged(), bulk.delivered(DISPUTES), hot)
+    view = open_warehouse(spark, data_dir, root)
+    hot = view.prepare_joins(*RULE_JOINS, "trans_id")
+    return insights.precision_and_recall(view.judged(), read_table(spark, data_dir, DISPUTES), hot)
 
 
-def repeat_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeat_offenders(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The passports reported on several days, with their longest run of consecutive days."""
-    return insights.recurring_passports(BulkLoad(spark, data_dir).judged())
+    return insights.recurring_passports(open_warehouse(spark, data_dir, root).judged())
 
 
-def riskiest_terminals(spark: SparkSession, data_dir: str, per_city: int = 10) -> DataFrame:
+def riskiest_terminals(
+    spark: SparkSession, data_dir: str, root: str | None = None, per_city: int = 10
+) -> DataFrame:
     """Rank the terminals with the most hits in each city."""
-    return insights.rank_terminals(BulkLoad(spark, data_dir).judged(), per_city)
+    return insights.rank_terminals(open_warehouse(spark, data_dir, root).judged(), per_city)
 
 
-def fraud_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+def fraud_cases(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """One item for investigators per burst of hits on a card, until an hour passes without one."""
-    return insights.bundle_cases(BulkLoad(spark, data_dir).judged())
+    return insights.bundle_cases(open_warehouse(spark, data_dir, root).judged())
 
 
-def common_points_of_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+def common_points_of_purchase(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Find where card data may be stolen: terminals that many cards used before being defrauded."""
-    bulk = BulkLoad(spark, data_dir)
-    hot = bulk.prepare_joins("trans_id")
-    return terminals_before_fraud(bulk.facts, bulk.delivered(DISPUTES), hot)
+    view = open_warehouse(spark, data_dir, root)
+    hot = view.prepare_joins("trans_id")
+    return terminals_before_fraud(view.facts, read_table(spark, data_dir, DISPUTES), hot)
 
 
-def blacklist_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+def blacklist_exposure(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """For each blacklisted passport in use: its card activity before and since the listing."""
-    bulk = BulkLoad(spark, data_dir)
-    listed = bulk.holders().where("listed_dt is not null")
+    view = open_warehouse(spark, data_dir, root)
+    listed = view.holders().where("listed_dt is not null")
     since = "cast(trans_date as date) >= listed_dt"
     return (
-        join_as_of(bulk.facts, listed, "card_num", bulk.prepare_joins(*HOLDER_JOINS))
+        join_as_of(view.facts, listed, "card_num", view.prepare_joins(*HOLDER_JOINS))
         .where("listed_dt is not null")
         .groupBy("passport_num", "listed_dt")
         .agg(
@@ -72,18 +82,20 @@ def blacklist_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def spending_after_detail_change(spark: SparkSession, data_dir: str, hours: int = 24) -> DataFrame:
+def spending_after_detail_change(
+    spark: SparkSession, data_dir: str, root: str | None = None, hours: int = 24
+) -> DataFrame:
     """Total what a client's cards spent just after the client's phone or passport changed.
 
     Hijacking an account often begins so. A transaction counts for the latest change before it.
     """
-    bulk = BulkLoad(spark, data_dir)
-    hot = bulk.prepare_joins("card_num", "account_num", "client")
-    clients = with_latest_change(bulk.history(CLIENTS), CLIENTS.key, ["passport_num", "phone"])
-    holders = holder_timeline(bulk.history(CARDS), bulk.history(ACCOUNTS), clients, hot)
+    view = open_warehouse(spark, data_dir, root)
+    hot = view.prepare_joins("card_num", "account_num", "client")
+    clients = with_latest_change(view.history(CLIENTS), CLIENTS.key, ["passport_num", "phone"])
+    holders = holder_timeline(view.history(CARDS), view.history(ACCOUNTS), clients, hot)
     recent = f"changed_dt + interval {hours} hours"
     return (
-        join_as_of(bulk.facts, holders.where(f"effective_from < {recent}"), "card_num", hot)
+        join_as_of(view.facts, holders.where(f"effective_from < {recent}"), "card_num", hot)
         .where(f"trans_date < {recent}")
         .groupBy("client", "changed_dt", "changed_columns")
         .agg(
@@ -96,11 +108,13 @@ def spending_after_detail_change(spark: SparkSession, data_dir: str, hours: int
     )
 
 
-def expiry_watchlist(spark: SparkSession, data_dir: str, horizon_days: int = 30) -> DataFrame:
+def expiry_watchlist(
+    spark: SparkSession, data_dir: str, root: str | None = None, horizon_days: int = 30
+) -> DataFrame:
     """The cards in use whose contract or holder's passport ends soon, before they raise hits."""
-    bulk = BulkLoad(spark, data_dir)
-    holders, today = live_holders(bulk), day_literal(bulk.last_day(CARDS.source))
-    usage = bulk.facts.groupBy("card_num").agg(
+    view = open_warehouse(spark, data_dir, root)
+    holders, today = live_holders(view), day_literal(view.last_day(CARDS.source))
+    usage = view.facts.groupBy("card_num").agg(
         F.expr("count(*) as txn_count"), F.expr("max(trans_date) as last_used_dt")
     )
     ends = "stack(2, 'CONTRACT', valid_to, 'PASSPORT', passport_valid_to) as (reason, expires_on)"

@@ -5,13 +5,18 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwarden.model import REPORT, TERMINAL_DROPS, Table
+from cardwarden.functions.times import end_of_day
+from cardwarden.model import REPORT, TERMINAL_DROPS, TXN_DROPS, Table
 from cardwarden.operators.calendars import distinct_days
-from cardwarden.operators.report import fraud_report, hits, order_report
+from cardwarden.operators.report import earliest_step, fraud_report, hits, order_report
 from cardwarden.operators.rules import with_labels
 from cardwarden.operators.skew import join_alike
-from cardwarden.plans.warehouse.bulk import RULE_JOINS, BulkLoad
-from cardwarden.plans.warehouse.stored import EXPORT, export_report, store_report
+from cardwarden.operators.transactions import delivered_between
+from cardwarden.plans.warehouse.bulk import BulkLoad, open_warehouse
+from cardwarden.plans.warehouse.loader import default_report
+from cardwarden.plans.warehouse.publishing import export_folder, publish_export, stage_export
+from cardwarden.plans.warehouse.stored import store_report
+from cardwarden.plans.warehouse.view import RULE_JOINS, StoredView
 from cardwarden.session import materialize, run_together
 from cardwarden.sources.export import read_text_export, read_workbook_export
 from cardwarden.sources.store import Store
@@ -32,13 +37,22 @@ def fraud_report_daily(
 ) -> DataFrame:
     """Report one day, by default the latest, and add its hits to the stored report.
 
-    Other days stay as they are, and a rerun replaces its own day even if it finds nothing.
+    A loaded warehouse at ``root`` is read only as far as it reaches the day. Without one, the
+    tables are derived from the deliveries, of whose transactions only that period is read. Other
+    days stay as they are, and a rerun replaces its own day even if it finds nothing.
     """
-    bulk, draft = BulkLoad(spark, data_dir), Store(spark, root).begin()
-    tables, day = bulk.tables(), day or bulk.last_day(TERMINAL_DROPS)
+    view, draft = open_warehouse(spark, data_dir, root), Store(spark, root).begin()
+    day = day or view.last_day(TERMINAL_DROPS)
     if day is None:
         return draft.read(REPORT, days=[])
-    stored = store_report(draft, fraud_report(tables, day), day)
+    if isinstance(view, BulkLoad):
+        view.narrow(
+            TXN_DROPS, lambda raw: delivered_between(raw, earliest_step(day), end_of_day(day))
+        )
+        report = fraud_report(view.tables(), day)
+    else:
+        report = default_report(draft, day)
+    stored = store_report(draft, report, day)
     draft.commit()
     return stored
 
@@ -48,11 +62,11 @@ def fraud_report_backfill(spark: SparkSession, data_dir: str, root: str | None =
 
     Every stored day for which a transaction was delivered is replaced, even if it has no hit left.
     """
-    bulk, draft = BulkLoad(spark, data_dir), Store(spark, root).begin()
+    view, draft = open_warehouse(spark, data_dir, root), Store(spark, root).begin()
     if draft.has(BACKFILL):
-        rebuilt = bulk.facts.selectExpr("cast(trans_date as date) + 1 as report_dt")
+        rebuilt = view.facts.selectExpr("cast(trans_date as date) + 1 as report_dt")
         draft.forget_days(BACKFILL, distinct_days(rebuilt, "report_dt"))
-    stored = draft.append(BACKFILL, hits(bulk.judged()))
+    stored = draft.append(BACKFILL, hits(view.judged()))
     draft.commit()
     return stored
 
@@ -66,20 +80,26 @@ def fraud_report_literal(spark: SparkSession, data_dir: str, root: str | None =
     return draft.commit().read(LITERAL_REPORT)
 
 
-def fraud_report_export(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def _export(store: Store, data_dir: str, file_format: str, export_dir: str | None) -> str:
+    draft = store.begin()
+    loaded = StoredView.fits(draft) and draft.has(REPORT)
+    report = draft.read(REPORT) if loaded else BulkLoad(store.spark, data_dir).published_hits()
+    stage_export(draft, report, file_format, export_dir)
+    return export_folder(publish_export(draft.commit()))
+
+
+def fraud_report_export(
+    spark: SparkSession, data_dir: str, root: str | None = None, export_dir: str | None = None
+) -> DataFrame:
     """Export the daily runs' cumulative report as labelled text files, and read them back."""
-    draft = Store(spark, root).begin()
-    export_report(draft, BulkLoad(spark, data_dir).published_hits())
-    return read_text_export(spark, draft.commit().location(EXPORT))
+    return read_text_export(spark, _export(Store(spark, root), data_dir, "csv", export_dir))
 
 
 def fraud_report_workbooks(
-    spark: SparkSession, data_dir: str, root: str | None = None
+    spark: SparkSession, data_dir: str, root: str | None = None, export_dir: str | None = None
 ) -> DataFrame:
     """Export the daily runs' cumulative report as labelled XLSX workbooks, and read them back."""
-    draft = Store(spark, root).begin()
-    export_report(draft, BulkLoad(spark, data_dir).published_hits(), "xlsx")
-    return read_workbook_export(spark, draft.commit().location(EXPORT))
+    return read_workbook_export(spark, _export(Store(spark, root), data_dir, "xlsx", export_dir))
 
 
 def report_restatement(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Each fraud rule on its own over all delivered days, and the evidence behind its hits."""
+"""Each fraud rule on its own over all days, and the evidence behind its hits.
+
+The jobs read the warehouse at ``root`` if one is loaded there, and otherwise the deliveries.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,35 +14,46 @@ from cardwarden.operators.enrichment import enrich_transactions, holder_timeline
 from cardwarden.operators.lookback import with_velocity
 from cardwarden.operators.rules import flag_contract, flag_passport
 from cardwarden.operators.temporal import join_as_of
-from cardwarden.plans.warehouse.bulk import HOLDER_JOINS, BulkLoad
+from cardwarden.plans.warehouse.bulk import open_warehouse
+from cardwarden.plans.warehouse.view import HOLDER_JOINS, WarehouseView
+from cardwarden.session import materialize
 
 TRANSACTION = ("trans_id", "trans_date", "card_num")
 
 
-def transactions_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
+def _places(view: WarehouseView) -> DataFrame:
+    """A sequence rule reads its facts several times, so they are typed and located beforehand."""
+    return materialize(view.located().select(*TRANSACTION, "terminal", "city"), "places")
+
+
+def _amounts(view: WarehouseView) -> DataFrame:
+    return view.typed(*TRANSACTION, "amt", "oper_result")
+
+
+def transactions_enriched(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Every transaction with the account and client that its card had at that moment."""
-    bulk = BulkLoad(spark, data_dir)
-    hot = bulk.prepare_joins("card_num", "account_num", "client")
-    timeline = holder_timeline(*map(bulk.history, AUDITED_DIMENSIONS), hot)
+    view = open_warehouse(spark, data_dir, root)
+    hot = view.prepare_joins("card_num", "account_num", "client")
+    timeline = holder_timeline(*map(view.history, AUDITED_DIMENSIONS), hot)
     holder = ("account_num", "valid_to", "client", "passport", "passport_valid_to", "fio", "phone")
-    return enrich_transactions(bulk.facts, timeline, hot).selectExpr(*TRANSACTION, *holder)
+    return enrich_transactions(view.facts, timeline, hot).selectExpr(*TRANSACTION, *holder)
 
 
-def rule_passport(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_passport(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The transactions made with a passport that was blacklisted or had expired by that day."""
-    bulk = BulkLoad(spark, data_dir)
-    enriched = enrich_transactions(bulk.facts, bulk.holders(), bulk.prepare_joins(*HOLDER_JOINS))
+    view = open_warehouse(spark, data_dir, root)
+    enriched = enrich_transactions(view.facts, view.holders(), view.prepare_joins(*HOLDER_JOINS))
     flagged = flag_passport(enriched).where("passport_hit")
     return flagged.selectExpr(*TRANSACTION, "passport", "blacklisted", "expired")
 
 
-def rule_contract(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_contract(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The transactions made on an account whose contract had ended, and by how many days."""
-    bulk = BulkLoad(spark, data_dir)
-    hot = bulk.prepare_joins("card_num", "account_num")
-    timeline = holder_timeline(bulk.history(CARDS), bulk.history(ACCOUNTS), hot=hot)
+    view = open_warehouse(spark, data_dir, root)
+    hot = view.prepare_joins("card_num", "account_num")
+    timeline = holder_timeline(view.history(CARDS), view.history(ACCOUNTS), hot=hot)
     return (
-        flag_contract(join_as_of(bulk.facts, timeline, "card_num", hot))
+        flag_contract(join_as_of(view.facts, timeline, "card_num", hot))
         .where("contract_hit")
         .selectExpr(
             *TRANSACTION,
@@ -50,24 +64,25 @@ def rule_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def rule_city(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_city(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The transactions made less than an hour after the card was used in another city."""
-    bulk = BulkLoad(spark, data_dir)
-    hot = bulk.prepare_joins("terminal", "burst")
-    return city_hits(bulk.located(), hot=hot).selectExpr(*TRANSACTION, "terminal", "city")
+    view = open_warehouse(spark, data_dir, root)
+    hot = view.prepare_joins("terminal", "burst")
+    return city_hits(_places(view), hot=hot).selectExpr(*TRANSACTION, "terminal", "city")
 
 
-def rule_amount(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_amount(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The successes that follow two rejects at falling amounts within twenty minutes."""
-    bulk = BulkLoad(spark, data_dir)
-    return amount_hits(bulk.facts, hot=bulk.prepare_joins("burst")).selectExpr(*TRANSACTION, "amt")
+    view = open_warehouse(spark, data_dir, root)
+    hot = view.prepare_joins("burst")
+    return amount_hits(_amounts(view), hot=hot).selectExpr(*TRANSACTION, "amt")
 
 
-def city_pair_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_pair_evidence(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """For each different-city hit: how often, where and when the card was used before it."""
-    bulk = BulkLoad(spark, data_dir)
-    hot = bulk.prepare_joins("terminal", "burst")
-    return with_partner_summary(bulk.located(), hot=hot).selectExpr(
+    view = open_warehouse(spark, data_dir, root)
+    hot = view.prepare_joins("terminal", "burst")
+    return with_partner_summary(_places(view), hot=hot).selectExpr(
         *TRANSACTION,
         "city",
         "partner_count",
@@ -78,10 +93,12 @@ def city_pair_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def amount_triple_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+def amount_triple_evidence(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """For each amount-guessing hit: the two rejects of the shortest attempt that led to it."""
-    bulk = BulkLoad(spark, data_dir)
-    return amount_hits(bulk.facts, hot=bulk.prepare_joins("burst")).select(
+    view = open_warehouse(spark, data_dir, root)
+    return amount_hits(_amounts(view), hot=view.prepare_joins("burst")).select(
         *TRANSACTION,
         "amt",
         from_epoch_second("attempt.began").alias("first_dt"),
@@ -109,6 +126,7 @@ def _alerts_by_limit(flagged: DataFrame, code: str, gap: str, limits: tuple[int,
 def rule_limit_sweep(
     spark: SparkSession,
     data_dir: str,
+    root: str | None = None,
     city_minutes: tuple[int, ...] = (15, 30, 60, 120),
     amount_minutes: tuple[int, ...] = (5, 10, 20, 40),
 ) -> DataFrame:
@@ -116,20 +134,21 @@ def rule_limit_sweep(
 
     Each rule runs once, with its longest limit; a hit's shortest pattern settles the others.
     """
-    bulk = BulkLoad(spark, data_dir)
-    hot = bulk.prepare_joins("terminal", "burst")
-    moves = city_hits(bulk.located(), max(city_minutes) * MINUTE, hot)
-    guesses = amount_hits(bulk.facts, max(amount_minutes) * MINUTE, hot)
+    view = open_warehouse(spark, data_dir, root)
+    hot = view.prepare_joins("terminal", "burst")
+    located = materialize(view.located(), "located")
+    moves = city_hits(located, max(city_minutes) * MINUTE, hot)
+    guesses = amount_hits(located, max(amount_minutes) * MINUTE, hot)
     return _alerts_by_limit(moves, "CITY", "city_gap", city_minutes).union(
         _alerts_by_limit(guesses, "AMOUNT", "amount_gap", amount_minutes)
     )
 
 
-def card_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+def card_velocity(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Each transaction with its card's activity in the hour before, for new rules and scores."""
-    bulk = BulkLoad(spark, data_dir)
-    facts = bulk.facts.dropna(subset=["card_num", "trans_date"])
-    return with_velocity(facts, hot=bulk.prepare_joins("burst")).selectExpr(
+    view = open_warehouse(spark, data_dir, root)
+    facts = _amounts(view).dropna(subset=["card_num", "trans_date"])
+    return with_velocity(facts, hot=view.prepare_joins("burst")).selectExpr(
         *TRANSACTION,
         "recent_txns as txns_1h",
         "recent_amt as amt_1h",

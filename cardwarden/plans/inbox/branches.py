@@ -27,8 +27,9 @@ from cardwarden.operators.marks import advance_marks
 from cardwarden.operators.snapshots import merge_sender_snapshots
 from cardwarden.session import materialize, run_together, work_folder
 from cardwarden.sources import inbox
+from cardwarden.sources.delimited import read_lines
 from cardwarden.sources.deliveries import read_table
-from cardwarden.sources.files import list_files, with_content, write_files
+from cardwarden.sources.files import write_files
 from cardwarden.sources.store import Draft, Store
 from cardwarden.sources.workbooks import bind_columns
 
@@ -104,9 +105,12 @@ def _day_totals(
     )
 
 
-def _load_days(draft: Draft, drops: DataFrame, sheets: DataFrame, due: DataFrame) -> None:
-    drops, sheets = (on_sender_days(rows, due, "folder") for rows in (drops, sheets))
-    lines, marks = inbox.transaction_lines(drops), draft.read(BRANCH_MARKS)
+def _load_days(draft: Draft, waiting: inbox.Waiting, due: DataFrame) -> None:
+    drops, blocks, sheets = (
+        on_sender_days(rows, due, "folder")
+        for rows in (waiting.drops, waiting.blocks, waiting.sheets)
+    )
+    lines, marks = read_lines(blocks, waiting.folder), draft.read(BRANCH_MARKS)
     snapshots, listed = (
         bind_columns(inbox.of_kind(sheets, layout), layout)
         for layout in (TERMINAL_FILE, BLACKLIST_FILE)
@@ -149,15 +153,12 @@ def load_inbox(store: Store, inbox_dir: str, archive_dir: str) -> DataFrame:
     day that the branch has already passed. The loaded days of all runs are listed as LOADED.
     """
     inbox.archive_committed(store, inbox_dir, archive_dir)
-    waiting = inbox.dated_drops(list_files(store.spark, inbox_dir))
-    drops = materialize(with_content(waiting, inbox_dir), "drops")
-    sheets = materialize(inbox.decode_sheets(drops), "sheets")
-    draft = store.begin()
-    readiness = inbox.day_readiness(drops, sheets)
+    waiting, draft = inbox.inspect_folder(store.spark, inbox_dir), store.begin()
+    readiness = inbox.day_readiness(waiting.drops, waiting.unreadable())
     days = materialize(schedule_days(readiness, draft.read(BRANCH_MARKS)), "days")
     due = days.where("due").select(*_DAY)
     if not due.isEmpty():
-        _load_days(draft, drops, sheets, due)
+        _load_days(draft, waiting, due)
         draft.commit()
         inbox.archive_committed(store, inbox_dir, archive_dir)
     loaded = draft.read(LOAD_LOG)

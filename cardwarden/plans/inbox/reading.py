@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cardwarden.model import BLACKLIST_FILE, INBOX_FILES, TERMINAL_FILE, TRANSACTION_FILE, Table
 from cardwarden.session import materialize
 from cardwarden.sources import inbox
-from cardwarden.sources.delimited import bind_fields, misshapen_lines
+from cardwarden.sources.delimited import IS_UTF8, bind_fields, misshapen_lines
 from cardwarden.sources.deliveries import read_table
 from cardwarden.sources.store import Store
 from cardwarden.sources.workbooks import bind_columns, unreadable_workbooks
@@ -25,7 +25,8 @@ def inbox_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
 def inbox_day_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that each branch's day has exactly one readable file of each kind."""
     drops = _drops(spark, data_dir)
-    return inbox.day_readiness(drops, inbox.decode_sheets(drops))
+    sheets, texts = inbox.decode_sheets(drops), inbox.of_kind(drops, TRANSACTION_FILE)
+    return inbox.day_readiness(drops, inbox.unreadable_drops(sheets, texts, IS_UTF8))
 
 
 def inbox_transactions_read(

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 from datetime import date, datetime
-from functools import cached_property, partial
+from functools import cache, cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,15 +32,16 @@ from cardwarden.operators.calendars import (
     read_calendar,
     with_calendar,
 )
-from cardwarden.operators.enrichment import attach_city, flag_listed, holder_timeline
 from cardwarden.operators.lookback import bursts
 from cardwarden.operators.report import LOOKBACK, RUN_KEYS, hits, judge_literally
 from cardwarden.operators.rules import WarehouseTables, judge
 from cardwarden.operators.skew import HotKeys, find_hot_keys
 from cardwarden.operators.snapshots import clean_snapshots, versions_from_snapshots
 from cardwarden.operators.transactions import type_transactions
+from cardwarden.plans.warehouse.view import RULE_JOINS, StoredView, WarehouseView
 from cardwarden.session import run_together
 from cardwarden.sources.deliveries import DAILY_TABLES, SOURCE_TABLES, read_table
+from cardwarden.sources.store import Store
 
 # The join keys, each with the delivery that refers by it and the delivery referred to.
 _JOINS = {
@@ -52,8 +53,6 @@ _JOINS = {
     "passport_num": (CLIENTS.source, BLACKLIST_DROPS),
     "trans_id": (TXN_DROPS, DISPUTES),
 }
-HOLDER_JOINS = ("card_num", "account_num", "client", "passport_num")
-RULE_JOINS = ("terminal", "burst", *HOLDER_JOINS)
 
 # The time by which each delivery that has a high-water mark is compared with it.
 _MARKED_BY: dict[Table, Callable[[], Column]] = {
@@ -62,7 +61,7 @@ _MARKED_BY: dict[Table, Callable[[], Column]] = {
 }
 
 
-class BulkLoad:
+class BulkLoad(WarehouseView):
     """Warehouse tables as lazy DataFrames over a folder of deliveries.
 
     They equal what the daily run stores, row for row, but the work does not repeat per day. That
@@ -82,6 +81,11 @@ class BulkLoad:
             self._delivered[table] = read_table(self.spark, self.data_dir, table)
         return self._delivered[table]
 
+    def narrow(self, table: Table, change: Callable[[DataFrame], DataFrame]) -> "BulkLoad":
+        """Use only some rows of a delivery, so that no scan or sample reads the others."""
+        self._delivered[table] = change(self.delivered(table))
+        return self
+
     def calendar(self, table: Table) -> Calendar:
         if table not in self._calendars:
             time = _MARKED_BY[table]() if table in _MARKED_BY else None
@@ -108,22 +112,22 @@ class BulkLoad:
             **{dim.name: final_mark(self.calendar(dim.source)) for dim in AUDITED_DIMENSIONS},
         }
 
-    def _referring_rows(self, key: str) -> DataFrame:
-        """Delivered rows with a join key: cheaper to sample than the tables made of them."""
-        rows = self.delivered(_JOINS[key][0])
-        if key == "burst":
-            return bursts(rows.withColumn("trans_date", parse_time("transaction_date")))
-        if key == "trans_id":
-            return rows.withColumn(key, parse_id("transaction_id"))
-        return rows.withColumnsRenamed(CARDS.renames)
+    def _with_join_keys(self, table: Table) -> DataFrame:
+        """Delivered rows with their join keys: cheaper to sample than the tables made of them."""
+        rows = self.delivered(table)
+        if table != TXN_DROPS:
+            return rows.withColumnsRenamed(CARDS.renames)
+        typed = {
+            "trans_id": parse_id("transaction_id"), "trans_date": parse_time("transaction_date")
+        }
+        return bursts(rows.withColumns(typed))
 
     def prepare_joins(self, *keys: str) -> HotKeys:
-        """Return the hot values of the join keys.
-
-        The calendars of the joined tables are read at the same time, as each is a small job too.
-        """
-        if samples := {key: self._referring_rows(key) for key in keys if key not in self._hot}:
-            joined = {table for key in samples for table in _JOINS[key]}
+        """The calendars of the joined tables are read meanwhile, as each is a small job too."""
+        if new := [key for key in keys if key not in self._hot]:
+            referring = cache(self._with_join_keys)
+            samples = {key: referring(_JOINS[key][0]) for key in new}
+            joined = {table for key in new for table in _JOINS[key]}
             steps = [partial(self.versions, dim) for dim in DIMENSIONS if dim.source in joined]
             steps += [partial(self.calendar, table) for table in joined & {BLACKLIST_DROPS}]
             hot, *_ = run_together(self.spark, [partial(find_hot_keys, **samples), *steps])
@@ -162,25 +166,6 @@ class BulkLoad:
         closed = history.close_versions(self.versions(dimension), [dimension.key])
         return closed.selectExpr(*dimension.history.columns)
 
-    def located(self) -> DataFrame:
-        """The facts with their cities."""
-        hot = self.prepare_joins("terminal")
-        return attach_city(self.facts, self.history(TERMINALS), hot)
-
-    def holders(self) -> DataFrame:
-        """The holder timeline, with the day on which each passport was blacklisted."""
-        hot = self.prepare_joins(*HOLDER_JOINS)
-        clients = flag_listed(self.history(CLIENTS), self.blacklist, hot)
-        return holder_timeline(self.history(CARDS), self.history(ACCOUNTS), clients, hot)
-
-    def tables(self) -> WarehouseTables:
-        hot = self.prepare_joins(*RULE_JOINS)
-        return WarehouseTables(self.facts, self.blacklist, *map(self.history, DIMENSIONS), hot)
-
-    def judged(self) -> DataFrame:
-        """Every fact judged with hindsight, against all that was delivered."""
-        return judge(self.tables())
-
     def published_hits(self) -> DataFrame:
         """The facts that the daily runs report, each judged on what was loaded by its own day.
 
@@ -216,3 +201,9 @@ class BulkLoad:
             hot,
         )
         return judge_literally(tables)
+
+
+def open_warehouse(spark: SparkSession, data_dir: str, root: str | None = None) -> WarehouseView:
+    """The stored tables if ``root`` is a loaded warehouse, else the same from the deliveries."""
+    state = Store(spark, root).snapshot() if root else None
+    return StoredView(state) if state and StoredView.fits(state) else BulkLoad(spark, data_dir)

@@ -8,17 +8,15 @@ from cardwarden.model import BLACKLIST, DIMENSIONS, FACTS, REPORT, TXN_DROPS, Di
 from cardwarden.operators.history import settle
 from cardwarden.operators.report import order_report
 from cardwarden.plans.warehouse.bulk import BulkLoad
-from cardwarden.plans.warehouse.loader import Warehouse
-from cardwarden.plans.warehouse.stored import (
-    MARKED_TABLES,
-    export_report,
-    store_transactions,
-    table_counts,
-)
+from cardwarden.plans.warehouse.loader import Warehouse, loaded_days, note_loaded
+from cardwarden.plans.warehouse.publishing import publish_export, stage_export
+from cardwarden.plans.warehouse.stored import MARKED_TABLES, store_transactions, table_counts
+from cardwarden.plans.warehouse.view import WITHOUT_REPORT
 from cardwarden.session import run_together
 from cardwarden.sources.deliveries import Deliveries
 from cardwarden.sources.frames import constant_frame
 from cardwarden.sources.mark_table import raise_marks, read_mark
+from cardwarden.sources.store import commit_file
 
 MARK_LOG = Table("mark_log", "batch_dt date, table_name string, last_update_dt timestamp_ntz")
 
@@ -27,7 +25,7 @@ def daily_warehouse_run(spark: SparkSession, data_dir: str, root: str | None = N
     """Run every delivered day that is not loaded yet and return the cumulative fraud report.
 
     Each day appends the facts, merges the four histories, advances the marks and adds its hits to
-    the report, judged on what is loaded through that day. The report is then exported.
+    the report, judged on what is loaded through that day. Each day then exports the whole report.
     """
     return Warehouse(spark, root).catch_up(Deliveries(spark, data_dir)).read(REPORT)
 
@@ -59,17 +57,19 @@ def warehouse_bulk_load(spark: SparkSession, data_dir: str, root: str | None = N
         ],
     )
     raise_marks(draft, marks)
-    export_report(draft, draft.read(REPORT))
-    return table_counts(draft.commit(loaded_through=days[-1].isoformat()))
+    stage_export(draft, draft.read(REPORT))
+    for day in days:
+        note_loaded(draft, day, commit_file(1) if day == days[-1] else None)
+    return table_counts(publish_export(draft.commit()))
 
 
 def load_marks_advance(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Load the pending days, and return a log of the six high-water marks after each day."""
-    warehouse = Warehouse(spark, root, report=None, purpose="all tables but the report")
-    deliveries, log = Deliveries(spark, data_dir), []
-    for day in warehouse.pending_days(deliveries):
-        state = warehouse.run_day(deliveries.inputs(day))
-        log += [(day, table.name, read_mark(state, table.name)) for table in MARKED_TABLES]
-    draft = warehouse.begin()
-    draft.append(MARK_LOG, constant_frame(spark, MARK_LOG, log))
-    return draft.commit().read(MARK_LOG)
+    """Load the pending days, and return a log of the six high-water marks after each day.
+
+    A day's marks are part of its commit, so the log is complete however often the run was stopped.
+    """
+    warehouse = Warehouse(spark, root, report=None, purpose=WITHOUT_REPORT)
+    days = loaded_days(warehouse.catch_up(Deliveries(spark, data_dir)))
+    states = {day: warehouse.store.recorded(name) for day, name in days.items()}
+    log = [(day, t.name, read_mark(state, t.name)) for day, state in states.items() for t in MARKED_TABLES]
+    return constant_frame(spark, MARK_LOG, log)

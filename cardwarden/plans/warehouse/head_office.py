@@ -1,92 +1,134 @@
-"""The daily run straight from head office's three files and the bank's live source tables."""
+"""The daily run straight from head office's files and the bank's live source tables."""
 
-from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwarden.functions.times import day_literal
-from cardwarden.model import BLACKLIST_FILE, TERMINAL_FILE, TRANSACTION_FILE, Dimension, Table
-from cardwarden.plans.warehouse.loader import Warehouse
-from cardwarden.session import materialize
+from cardwarden.model import (
+    BLACKLIST_FILE,
+    HEAD_OFFICE_FILES,
+    REPORT,
+    TERMINAL_FILE,
+    TRANSACTION_FILE,
+    Dimension,
+    Table,
+)
+from cardwarden.plans.warehouse.loader import Warehouse, late_days, loaded_days
+from cardwarden.plans.warehouse.publishing import export_folder
+from cardwarden.session import run_together, work_folder
 from cardwarden.sources import inbox
-from cardwarden.sources.delimited import read_delimited
-from cardwarden.sources.deliveries import AuditedSource, DayInputs, on_day
-from cardwarden.sources.files import with_content
+from cardwarden.sources.delimited import bind_fields, misshapen_lines, read_lines
+from cardwarden.sources.deliveries import (
+    SOURCE_TABLES,
+    AuditedSource,
+    DayInputs,
+    Deliveries,
+    on_day,
+    read_table,
+)
+from cardwarden.sources.export import read_text_export
+from cardwarden.sources.files import list_files, write_files
 from cardwarden.sources.folders import Folder
-from cardwarden.sources.frames import constant_frame
-from cardwarden.sources.workbooks import bind_columns, unreadable_workbooks
+from cardwarden.sources.store import Snapshot
+from cardwarden.sources.workbooks import bind_columns
 
-_WORKBOOKS = (TERMINAL_FILE, BLACKLIST_FILE)
+HELD_DAYS = Table("held_days", "batch_dt date, reason string")
 
+# The source tables as they stand on a day.
+Sources = Callable[[date], Mapping[Dimension, AuditedSource]]
 
-class IncompleteDayError(RuntimeError):
-    """A day lacks one of its three files, has one twice, or has one that cannot be read."""
 
-
-def _waiting_drops(spark: SparkSession, inbox_dir: str) -> DataFrame:
-    """The dated drops directly in the folder: three for each day that waits."""
-    names = [[name] for name in Folder(spark, inbox_dir).names()]
-    return inbox.dated_drops(constant_frame(spark, Table("names", "file_path string"), names))
-
-
-def _names_by_day(drops: DataFrame) -> dict[date, dict[str, list[str]]]:
-    days = defaultdict(lambda: {layout.name: [] for layout in inbox.EXTENSIONS})
-    for day, kind, name in sorted(drops.select("batch_dt", "kind", "file_path").collect()):
-        days[day][kind].append(name)
-    return days
-
-
-def _read_workbooks(drops: DataFrame, inbox_dir: str) -> list[DataFrame]:
-    workbooks = with_content(inbox.of_kind(drops, *_WORKBOOKS), inbox_dir)
-    sheets = materialize(inbox.decode_sheets(workbooks), "sheets")
-    if unreadable := unreadable_workbooks(sheets).collect():
-        raise IncompleteDayError("; ".join(f"{row.file_path}: {row.error}" for row in unreadable))
-    return [
-        bind_columns(inbox.of_kind(sheets, layout), layout).select(*layout.columns)
-        for layout in _WORKBOOKS
-    ]
-
-
-def _read_transactions(spark: SparkSession, inbox_dir: str, name: str) -> list[DataFrame]:
-    """The file's rows of seven fields, and its other lines."""
-    lines = materialize(read_delimited(spark, f"{inbox_dir}/{name}", TRANSACTION_FILE), "lines")
-    misshapen = lines.where("misshapen_line is not null").selectExpr(
-        "int(null) as line_number", "misshapen_line as line", "'bad_field_count' as reason"
+def _faults(waiting: inbox.Waiting) -> dict[date, str]:
+    """Each day that has drops, oldest first, with what keeps it from being ready, if anything."""
+    days = (
+        waiting.drops.select("batch_dt", "kind")
+        .unionByName(waiting.unreadable(), allowMissingColumns=True)
+        .groupBy("batch_dt")
+        .agg(F.collect_set("kind"), F.min("file_path"))
+    )
+    faults = {}
+    for day, kinds, unreadable in sorted(days.collect()):
+        missing = [f"no {kind.name} file" for kind in inbox.EXTENSIONS if kind.name not in kinds]
+        faults[day] = "; ".join(missing + [f"{unreadable} cannot be read"] * bool(unreadable))
+    return faults
+
+
+def _held_days(state: Snapshot, faults: dict[date, str]) -> dict[date, str]:
+    held, blocked_by = {}, None
+    loaded, late = loaded_days(state), late_days(state, faults)
+    for day, fault in faults.items():
+        if day in loaded:
+            held[day] = "the day was loaded before these files came"
+        elif day in late:
+            held[day] = "the day was never loaded, but later days were"
+        elif fault or blocked_by:
+            held[day] = fault or f"waits for {blocked_by}"
+            blocked_by = blocked_by or day
+    return held
+
+
+def _run_day(warehouse: Warehouse, waiting: inbox.Waiting, day: date, sources: Sources) -> None:
+    lines = read_lines(on_day(waiting.blocks, day), waiting.folder)
+    transactions = bind_fields(lines, TRANSACTION_FILE).select(*TRANSACTION_FILE.columns)
+    terminals, blacklist = (
+        bind_columns(inbox.of_kind(on_day(waiting.sheets, day), kind), kind).select(*kind.columns)
+        for kind in (TERMINAL_FILE, BLACKLIST_FILE)
     )
-    return [
-        lines.where("misshapen_line is null").drop("misshapen_line"),
-        misshapen.withColumn("file_path", F.lit(name)),
+    load = warehouse.begin_day(DayInputs(day, transactions, terminals, blacklist, sources(day)))
+    steps = [
+        partial(warehouse.write_day, load),
+        partial(load.draft.append, inbox.BAD_LINES, misshapen_lines(lines, TRANSACTION_FILE)),
+        partial(load.draft.append, inbox.TO_ARCHIVE, on_day(waiting.drops, day)),
     ]
+    run_together(load.draft.spark, steps)
+    load.commit()
 
 
 def run_drops(
-    warehouse: Warehouse,
-    inbox_dir: str,
-    archive_dir: str,
-    sources: Mapping[Dimension, AuditedSource],
-) -> None:
+    warehouse: Warehouse, inbox_dir: str, archive_dir: str, sources: Sources
+) -> dict[date, str]:
     """Run each new day whose files wait in a folder, oldest first, and archive the files.
 
-    An incomplete day raises ``IncompleteDayError`` before anything of it is written, and the days
-    after it wait. Files of a day that the warehouse has passed stay where they are.
+    A delivery may come in several volumes. A day that lacks a kind of file or has an unreadable one
+    is held before anything of it is written, and so are the days after it and any day that the
+    warehouse has passed. Their files stay. They are returned, and stored, with the reason.
     """
-    store, loaded = warehouse.store, warehouse.loaded_through()
+    store = warehouse.store
     inbox.archive_committed(store, inbox_dir, archive_dir)
-    waiting = _waiting_drops(store.spark, inbox_dir)
-    for day, names in _names_by_day(waiting).items():
-        if loaded and day <= loaded:
-            continue
-        if any(len(of_one_kind) != 1 for of_one_kind in names.values()):
-            raise IncompleteDayError(f"{day} needs one file of each kind, but has {names}")
-        drops, [text_file] = on_day(waiting, day), names[TRANSACTION_FILE.name]
-        terminals, blacklist = _read_workbooks(drops, inbox_dir)
-        transactions, misshapen = _read_transactions(store.spark, inbox_dir, text_file)
-        if load := warehouse.begin_day(DayInputs(day, transactions, terminals, blacklist, sources)):
-            warehouse.write_day(load)
-            load.draft.append(inbox.BAD_LINES, misshapen.withColumn("batch_dt", day_literal(day)))
-            load.draft.append(inbox.TO_ARCHIVE, drops)
-            load.commit()
+    waiting = inbox.inspect_folder(store.spark, inbox_dir)
+    faults = _faults(waiting)
+    held = _held_days(store.snapshot(), faults)
+    for day in faults:
+        if day not in held:
+            _run_day(warehouse, waiting, day, sources)
             inbox.archive_committed(store, inbox_dir, archive_dir)
+
+    draft = warehouse.begin()
+    listed = draft.control_rows(HELD_DAYS)
+    draft.replace_control_rows(HELD_DAYS, held.items())
+    if draft.control_rows(HELD_DAYS) != listed:
+        draft.commit()
+    return held
+
+
+def head_office_day_run(
+    spark: SparkSession, data_dir: str, root: str | None = None, export_dir: str | None = None
+) -> DataFrame:
+    """Unpack a table of head office's files, run their ready days, and read the export back.
+
+    Files that an earlier run archived are not unpacked again. On each day, that day's copies of the
+    source tables stand for the live ones.
+    """
+    site, warehouse = work_folder(spark, "inbox"), Warehouse(spark, root, export_dir=export_dir)
+    archive = Folder(spark, f"{warehouse.store.root}/archive").create()
+    done = list_files(spark, archive).selectExpr("file_path as backup_path")
+    files = read_table(spark, data_dir, HEAD_OFFICE_FILES)
+    write_files(files.join(done, F.expr("file_path || '.backup' = backup_path"), "left_anti"), site)
+    copies = Deliveries(spark, data_dir, SOURCE_TABLES)
+    run_drops(warehouse, site, archive, lambda day: copies.inputs(day).sources)
+    state = warehouse.store.snapshot()
+    folder = export_folder(state)
+    return read_text_export(spark, folder) if folder else state.read(REPORT)

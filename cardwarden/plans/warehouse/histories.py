@@ -23,6 +23,7 @@ from cardwarden.operators.snapshots import snapshot_changes, versions_from_snaps
 from cardwarden.operators.temporal import PERIOD, fold_runs
 from cardwarden.plans.warehouse.bulk import BulkLoad
 from cardwarden.plans.warehouse.loader import Warehouse
+from cardwarden.plans.warehouse.view import WarehouseView
 from cardwarden.session import run_together
 from cardwarden.sources.deliveries import Deliveries
 from cardwarden.sources.store import Store
@@ -129,11 +130,11 @@ def source_change_feed(spark: SparkSession, data_dir: str, root: str | None = No
     return reduce(DataFrame.union, feeds)
 
 
-def live_holders(bulk: BulkLoad) -> DataFrame:
+def live_holders(view: WarehouseView) -> DataFrame:
     """Every live card with its live account and client, or nulls from the first broken link on."""
-    hot = bulk.prepare_joins("account_num", "client")
+    hot = view.prepare_joins("account_num", "client")
     cards, accounts, clients = (
-        current_rows(bulk.history(dimension), live_only=True) for dimension in AUDITED_DIMENSIONS
+        current_rows(view.history(dimension), live_only=True) for dimension in AUDITED_DIMENSIONS
     )
     owners = spread_join(
         accounts.selectExpr("account_num", "valid_to", "client"),

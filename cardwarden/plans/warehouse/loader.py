@@ -1,6 +1,7 @@
 """The load of one business day into the stored warehouse."""
 
-from collections.abc import Callable
+import logging
+from collections.abc import Callable, Iterable
 from datetime import date, datetime
 from functools import partial
 
@@ -12,21 +13,39 @@ from cardwarden.model import BLACKLIST, FACTS, REPORT, TERMINALS, UNSETTLED, Dim
 from cardwarden.operators import history, legacy, snapshots
 from cardwarden.operators.marks import high_water_mark, rows_after_mark
 from cardwarden.operators.report import earliest_step, fraud_report, literal_fraud_report
-from cardwarden.plans.warehouse.stored import (
-    export_report,
-    store_report,
-    store_transactions,
-    stored_tables,
-)
+from cardwarden.plans.warehouse.publishing import publish_export, stage_export
+from cardwarden.plans.warehouse.stored import store_report, store_transactions, stored_tables
+from cardwarden.plans.warehouse.view import ALL_TABLES
 from cardwarden.session import run_together
 from cardwarden.sources.deliveries import DayInputs, Deliveries
 from cardwarden.sources.mark_table import raise_marks, read_mark
-from cardwarden.sources.store import Draft, Snapshot, Store
+from cardwarden.sources.store import Draft, Snapshot, Store, commit_file
 
 # Builds one day's report rows from the stored tables.
 Report = Callable[[Snapshot, date], DataFrame]
 
 
+class LateDayError(RuntimeError):
+    """A day that was never loaded has arrived after a later one; see ``recover_late_days``."""
+
+
+def loaded_days(state: Snapshot) -> dict[date, str | None]:
+    """Each loaded day, with the file that records the warehouse as of that day if there is one."""
+    noted = state.progress.get("loaded_days", {})
+    return {date.fromisoformat(day): name for day, name in sorted(noted.items())}
+
+
+def note_loaded(draft: Draft, day: date, state_file: str | None) -> None:
+    draft.progress.setdefault("loaded_days", {})[day.isoformat()] = state_file
+    draft.progress["loaded_through"] = max(draft.progress["loaded_days"])
+
+
+def late_days(state: Snapshot, days: Iterable[date]) -> list[date]:
+    """Those of the days that the warehouse has passed without loading them."""
+    loaded = loaded_days(state)
+    return sorted(day for day in set(days) - set(loaded) if day < max(loaded, default=date.min))
+
+
 def default_report(state: Snapshot, day: date) -> DataFrame:
     since = earliest_step(day)
     return fraud_report(stored_tables(state, facts_since=since, versions_since=since), day)
@@ -106,7 +125,8 @@ class DayLoad:
         raise_marks(self.draft, self.reached)
 
     def commit(self) -> Snapshot:
-        return self.draft.commit(loaded_through=self.day.isoformat())
+        note_loaded(self.draft, self.day, commit_file(self.draft.version + 1))
+        return publish_export(self.draft.commit())
 
 
 class Warehouse:
@@ -115,7 +135,8 @@ class Warehouse:
     ``report`` is None for a warehouse that only loads. With ``legacy_dates`` the histories follow
     the legacy loader's convention; they have gaps and overlaps, so only the literal report can be
     built on them. A store keeps to the convention and the ``purpose`` of its first load, because
-    loads of different tables would take each other's days for their own.
+    loads of different tables would take each other's days for their own. The export goes to
+    ``export_dir``; by default to where it went before, or to ``export`` in the store.
     """
 
     def __init__(
@@ -125,13 +146,15 @@ class Warehouse:
         report: Report | None = default_report,
         legacy_dates: bool = False,
         export_format: str = "csv",
-        purpose: str = "all tables",
+        purpose: str = ALL_TABLES,
+        export_dir: str | None = None,
     ):
         if legacy_dates and report is default_report:
             raise ValueError("the default report needs histories without gaps or overlaps")
         self.store = Store(spark, root)
         self.report = report
         self.export_format = export_format
+        self.export_dir = export_dir
         self.legacy_dates = legacy_dates
         self.purpose = f"{purpose} with legacy dates" if legacy_dates else purpose
 
@@ -144,25 +167,35 @@ class Warehouse:
         draft = self.store.begin()
         if (kept_for := draft.progress.setdefault("purpose", self.purpose)) != self.purpose:
             raise ValueError(f"{self.store.root} is kept for {kept_for}, not for {self.purpose}")
+        publish_export(draft)
         return draft
 
     def begin_day(self, inputs: DayInputs) -> DayLoad | None:
-        """Start a day's load, unless the warehouse has already come that far."""
+        """Start a day's load, unless it is loaded already. A late day is refused."""
         draft = self.begin()
-        if inputs.day.isoformat() <= draft.progress.get("loaded_through", ""):
+        if late_days(draft, [inputs.day]):
+            raise LateDayError(f"{inputs.day} was never loaded, but later days were")
+        if inputs.day in loaded_days(draft):
             return None
         return DayLoad(draft, inputs, self.legacy_dates)
 
-    def write_day(self, load: DayLoad, export: bool = True) -> None:
-        """Carry out all steps of a day except the commit."""
+    def write_tables(self, load: DayLoad) -> None:
+        """Write a day's facts, histories, marks and report."""
         load.load_tables()
         load.advance_marks()
         if self.report:
             store_report(load.draft, self.report(load.draft, load.day), load.day)
-            if export:
-                export_report(load.draft, load.draft.read(REPORT), self.export_format)
 
-    def run_day(self, inputs: DayInputs, export: bool = True) -> Snapshot:
+    def write_export(self, draft: Draft) -> None:
+        if self.report:
+            stage_export(draft, draft.read(REPORT), self.export_format, self.export_dir)
+
+    def write_day(self, load: DayLoad) -> None:
+        """Carry out all steps of a day except the commit."""
+        self.write_tables(load)
+        self.write_export(load.draft)
+
+    def run_day(self, inputs: DayInputs) -> Snapshot:
         """Load, report and export one day, completely or not at all.
 
         A day that failed is simply run again, and running a finished day changes nothing.
@@ -170,7 +203,7 @@ class Warehouse:
         load = self.begin_day(inputs)
         if load is None:
             return self.store.snapshot()
-        self.write_day(load, export)
+        self.write_day(load)
         return load.commit()
 
     def pending_days(self, deliveries: Deliveries) -> list[date]:
@@ -178,9 +211,14 @@ class Warehouse:
         loaded = self.begin().progress.get("loaded_through", "")
         return [day for day in deliveries.days() if day.isoformat() > loaded]
 
+    def late_days(self, deliveries: Deliveries) -> list[date]:
+        return late_days(self.store.snapshot(), deliveries.days())
+
     def catch_up(self, deliveries: Deliveries, through: date = date.max) -> Snapshot:
-        """Run the pending days, oldest first, and export after the last of them."""
-        pending = [day for day in self.pending_days(deliveries) if day <= through]
-        for day in pending:
-            self.run_day(deliveries.inputs(day), export=day == pending[-1])
+        """Run the pending days, oldest first. Late days do not hold them up, but are logged."""
+        for day in self.late_days(deliveries):
+            logging.getLogger(__name__).warning("%s was never loaded and needs a recovery", day)
+        for day in self.pending_days(deliveries):
+            if day <= through:
+                self.run_day(deliveries.inputs(day))
         return self.store.snapshot()

@@ -3,7 +3,7 @@
 from datetime import date, datetime, timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cardwarden.functions.times import OPEN, start_of_day
@@ -11,15 +11,12 @@ from cardwarden.model import BLACKLIST, DIMENSIONS, FACTS, QUARANTINE, REPORT, T
 from cardwarden.operators.calendars import final_mark, read_calendar
 from cardwarden.operators.lookback import bursts
 from cardwarden.operators.report import order_report
-from cardwarden.operators.rules import WarehouseTables, with_labels
+from cardwarden.operators.rules import WarehouseTables
 from cardwarden.operators.skew import find_hot_keys
-from cardwarden.operators.transactions import malformed_transactions, type_transactions
-from cardwarden.session import run_together
-from cardwarden.sources.export import EXPORT_FORMATS
+from cardwarden.operators.transactions import sort_transactions
 from cardwarden.sources.store import Days, Draft, Snapshot
 
 MARKED_TABLES = (FACTS, BLACKLIST, *(dimension.history for dimension in DIMENSIONS))
-EXPORT = "report_export"
 
 
 def store_transactions(draft: Draft, raw: DataFrame, days: Days) -> datetime | None:
@@ -27,14 +24,16 @@ def store_transactions(draft: Draft, raw: DataFrame, days: Days) -> datetime | N
 
     The commit also notes that time for each batch, which lets later reports skip the batch.
     """
-    facts, _ = run_together(
-        draft.spark,
-        [
-            lambda: draft.replace_days(FACTS, type_transactions(raw), days),
-            lambda: draft.replace_days(QUARANTINE, malformed_transactions(raw), days),
-        ],
-    )
-    latest = read_calendar(facts, F.col("trans_date"))
+    rows, observed = sort_transactions(raw), Observation()
+    if len(days) == 1:
+        rows = rows.observe(observed, F.expr("string(max(trans_date)) as latest"))
+    target = F.when(F.col("malformed"), QUARANTINE.name).otherwise(FACTS.name)
+    draft.split_days([FACTS, QUARANTINE], rows.withColumn("target", target), days)
+    if len(days) == 1:
+        text = observed.get["latest"]
+        latest = dict.fromkeys(days, text and datetime.fromisoformat(text))
+    else:
+        latest = read_calendar(draft.read(FACTS, days), F.col("trans_date"))
     notes = {day.isoformat(): (last or datetime.min).isoformat() for day, last in latest.items()}
     draft.progress.setdefault("latest_events", {}).update(notes)
     return final_mark(latest)
@@ -45,11 +44,6 @@ def store_report(draft: Draft, report: DataFrame, day: date) -> DataFrame:
     return draft.replace_days(REPORT, order_report(report), [day + timedelta(days=1)])
 
 
-def export_report(draft: Draft, report: DataFrame, file_format: str = "csv") -> None:
-    """Export a cumulative report with its labels. On commit it replaces the previous export."""
-    EXPORT_FORMATS[file_format](with_labels(report), draft.new_folder(EXPORT))
-
-
 def stored_tables(
     state: Snapshot, facts_since: datetime = datetime.min, versions_since: datetime = datetime.min
 ) -> WarehouseTables:
@@ -68,9 +62,7 @@ def stored_tables(
     facts = state.read(FACTS, batches)
     terminals, cards, accounts, clients = (versions(dim.history) for dim in DIMENSIONS)
     hot = find_hot_keys(
-        terminal=facts,
-        burst=bursts(facts),
-        card_num=facts,
+        **dict.fromkeys(["terminal", "burst", "card_num"], bursts(facts)),
         account_num=cards,
         client=accounts,
         passport_num=clients,

@@ -1,43 +1,97 @@
-"""Semicolon-separated text with a header line, bound to a declared layout by position."""
+"""Semicolon-separated text with a header line, bound to a declared layout by position.
 
-from pyspark.sql import DataFrame, SparkSession
+There is one parser, ``split_lines``, and it takes whole lines held as bytes. A file on disk reaches
+it in blocks, so that a file of any size is spread over many tasks.
+"""
+
+import sys
+from collections.abc import Iterator
+from io import BufferedReader
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cardwarden.model import Table
+from cardwarden.sources.files import inside, open_location, spread_files, with_content
+from cardwarden.sources.folders import Folder
+
+# Task code travels with the job, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # A field is enclosed in quotes, with doubled quotes inside, or does not begin with a quote.
 FIELD_FORM = r'"(?:[^"]++|"")*+"|(?!")[^;]*+'
 
 IS_UTF8 = "is_valid_utf8(string(file_bytes))"
+BLOCK_BYTES = 4 * 2**20
 
 
-def read_delimited(spark: SparkSession, paths: str | list[str], layout: Table) -> DataFrame:
-    """Scan files of any size, each split over many tasks.
+def _describe_block(file: BufferedReader, offset: int, size: int) -> tuple[int, int, int, bool]:
+    """The start, size, number and validity of the lines that begin within a range of bytes."""
+    if offset:
+        file.seek(offset - 1)
+        file.readline(size + 1)
+    start = file.tell()
+    lines = file.read(offset + size - start)
+    if lines and not lines.endswith(b"\n"):
+        lines += file.readline()
+    is_utf8 = lines.decode(errors="ignore").encode() == lines
+    return start, len(lines), lines.count(b"\n"), is_utf8
 
-    ``misshapen_line`` is null, or holds a line that has another number of fields.
+
+def line_blocks(files: DataFrame, root: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """Cut listed files into blocks of whole lines, given by ``offset`` and ``size_bytes``.
+
+    A block also has the number of ``lines_before`` it, and says whether its whole file ``is_utf8``.
     """
-    return spark.read.options(
-        sep=";",
-        header=True,
-        escape='"',
-        columnNameOfCorruptRecord="misshapen_line",
-        columnPruning=False,
-    ).csv(paths, f"{layout.schema}, misshapen_line string")
+    location = Folder(files.sparkSession, root).location
+    layout = {"offset": pa.int64(), "size": pa.int64(), "lines": pa.int64(), "valid": pa.bool_()}
+
+    @F.arrow_udf("offset long, size long, lines long, valid boolean")
+    def describe(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        system, base = open_location(location)
+        for paths, offsets in batches:
+            blocks = []
+            for path, offset in zip(paths.to_pylist(), offsets.to_pylist()):
+                with BufferedReader(system.open_input_file(inside(base, path))) as file:
+                    blocks.append(_describe_block(file, offset, block_bytes))
+            yield pa.array(blocks, pa.struct(layout))
+
+    offsets = F.expr(f"explode(sequence(0, greatest(size_bytes - 1, 0), {block_bytes}))")
+    in_file = "partition by file_path"
+    return (
+        spread_files(files.withColumn("offset", offsets))
+        .withColumn("block", describe("file_path", "offset"))
+        .selectExpr(
+            "* except (offset, size_bytes, block)",
+            f"sum(block.lines) over ({in_file} order by offset) - block.lines as lines_before",
+            f"every(block.valid) over ({in_file}) as is_utf8",
+            "block.size as size_bytes",
+            "block.offset",
+        )
+    )
+
+
+def read_lines(blocks: DataFrame, root: str) -> DataFrame:
+    """``split_lines`` for the ``line_blocks`` of files on disk."""
+    return split_lines(with_content(blocks.where("is_utf8"), root), "lines_before")
 
 
-def split_lines(files: DataFrame) -> DataFrame:
+def split_lines(files: DataFrame, lines_before: str = "0") -> DataFrame:
     """The non-empty data lines of files held as bytes; a file that is not UTF-8 has none.
 
     ``file_bytes`` gives way to ``line_number``, ``line`` and ``fields``, which is null if the
-    line's quotes do not close.
+    line's quotes do not close. The first line is the header, even if it is blank.
     """
     kept = [column for column in files.columns if column != "file_bytes"]
     lines = r"split(replace(try_validate_utf8(string(file_bytes)), '\r\n', '\n'), '\n')"
     return (
         files.selectExpr(*kept, f"posexplode({lines}) as (position, line)")
-        .where("position > 0 and line != ''")
+        .where(f"{lines_before} + position > 0 and line != ''")
         .selectExpr(
             *kept,
-            "position + 1 as line_number",
+            f"{lines_before} + position + 1L as line_number",
             "line",
             rf"""case
                 when not contains(line, '"') then split(line, ';')

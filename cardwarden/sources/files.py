@@ -29,7 +29,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 Batches = Iterator[pa.RecordBatch]
 
 # During a listing, an entry without a time is a folder.
-_ENTRIES = Table("entries", "file_path string, modified_ns bigint")
+_ENTRIES = Table("entries", "file_path string, modified_ns bigint, size_bytes bigint")
 _BYTES_PER_BATCH = 16 * 2**20
 
 
@@ -40,7 +40,7 @@ def open_location(location: str) -> tuple[arrow_fs.FileSystem, str]:
     return arrow_fs.FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
 
 
-def _inside(root: str, relative: str) -> str:
+def inside(root: str, relative: str) -> str:
     if relative.startswith("/") or ".." in relative.split("/"):
         raise ValueError(f"{relative!r} leads out of its folder")
     return f"{root}/{relative}"
@@ -60,12 +60,13 @@ def _for_each(files: DataFrame, action: Callable[[pa.RecordBatch], None]) -> Non
 
 
 def spread_files(files: DataFrame) -> DataFrame:
-    """Deal files out over all cores. The size of their rows says little about the work to come."""
-    return files.repartition(files.sparkSession.sparkContext.defaultParallelism, "file_path")
+    """Deal files, or their blocks, out over all cores. A row's size says little about its work."""
+    keys = [column for column in ("file_path", "offset") if column in files.columns]
+    return files.repartition(files.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every file below a folder, without its content.
+    """Every file below a folder, with its ``size_bytes`` and without its content.
 
     The top levels are listed one by one, and each time the folders found are dealt out anew.
     """
@@ -80,28 +81,32 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
                 found = system.get_file_info(below)
                 paths = [entry.path[len(base) + 1 :] for entry in found]
                 times = [entry.mtime_ns if entry.is_file else None for entry in found]
-                yield pa.record_batch([paths, times], schema=batch.schema)
+                sizes = [entry.size for entry in found]
+                yield pa.record_batch([paths, times, sizes], schema=batch.schema)
 
-    entries = constant_frame(spark, _ENTRIES, [("", None)])
+    entries = constant_frame(spark, _ENTRIES, [("", None, None)])
     for recursive in (False, False, True):
         listing = partial(descend, recursive=recursive)
         entries = spread_files(entries.mapInArrow(listing, _ENTRIES.schema))
     return entries.where("modified_ns is not null").selectExpr(
-        "file_path", "cast(timestamp_micros(modified_ns div 1000) as timestamp_ntz) as arrived_at"
+        "file_path",
+        "cast(timestamp_micros(modified_ns div 1000) as timestamp_ntz) as arrived_at",
+        "size_bytes",
     )
 
 
 def with_content(files: DataFrame, root: str) -> DataFrame:
-    """Read the listed files and add their ``file_bytes``."""
+    """Add the listed files' ``file_bytes``: all, or ``size_bytes`` from an ``offset`` if given."""
     location = Folder(files.sparkSession, root).location
 
     def read(batches: Batches) -> Batches:
         system, base = open_location(location)
         for batch in batches:
             contents, size = [], 0
-            for done, path in enumerate(batch["file_path"].to_pylist(), start=1):
-                with system.open_input_file(_inside(base, path)) as file:
-                    contents.append(file.read())
+            for done, row in enumerate(batch.to_pylist(), start=1):
+                with system.open_input_file(inside(base, row["file_path"])) as file:
+                    file.seek(row.get("offset", 0))
+                    contents.append(file.read(row.get("size_bytes")))
                 size += len(contents[-1])
                 if size >= _BYTES_PER_BATCH or done == len(batch):
                     rows = batch[done - len(contents) : done]
@@ -119,7 +124,7 @@ def write_files(files: DataFrame, root: str) -> None:
     def write(batch: pa.RecordBatch) -> None:
         system, base = open_location(location)
         for file in batch.to_pylist():
-            target = _inside(base, file["file_path"])
+            target = inside(base, file["file_path"])
             if _exists(system, target):
                 continue
             hidden = f"{posixpath.dirname(target)}/.{uuid.uuid4().hex}"
@@ -142,8 +147,8 @@ def archive_files(files: DataFrame, root: str, archive: str, suffix: str = ".bac
     def move(batch: pa.RecordBatch) -> None:
         (system, source_root), (_, target_root) = open_location(source), open_location(target)
         for path in batch["file_path"].to_pylist():
-            if _exists(system, current := _inside(source_root, path)):
-                stem = _inside(target_root, path)
+            if _exists(system, current := inside(source_root, path)):
+                stem = inside(target_root, path)
                 names = (f"{stem}.{n}{suffix}" if n else stem + suffix for n in count())
                 system.create_dir(posixpath.dirname(stem))
                 system.move(current, next(name for name in names if not _exists(system, name)))

@@ -1,14 +1,17 @@
 """The drops among an inbox's files: finding them, checking each day's set, and reading them."""
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwarden.functions.measures import count_where
 from cardwarden.functions.text import parse_day
 from cardwarden.model import BLACKLIST_FILE, TERMINAL_FILE, TRANSACTION_FILE, Table
 from cardwarden.operators.transactions import FAULT_NAMES, malformed_transactions, type_transactions
-from cardwarden.sources.delimited import IS_UTF8, bind_fields, misshapen_lines, split_lines
-from cardwarden.sources.files import archive_files
+from cardwarden.session import materialize, run_together
+from cardwarden.sources.delimited import bind_fields, line_blocks, misshapen_lines, split_lines
+from cardwarden.sources.files import archive_files, list_files, with_content
 from cardwarden.sources.store import Store
 from cardwarden.sources.workbooks import decode_workbooks, unreadable_workbooks
 
@@ -17,7 +20,7 @@ EXTENSIONS = {TRANSACTION_FILE: ".csv", TERMINAL_FILE: ".xlsx", BLACKLIST_FILE:
 
 BAD_LINES = Table(
     "quarantine_lines",
-    "file_path string, line_number int, line string, reason string, batch_dt date",
+    "file_path string, line_number bigint, line string, reason string, batch_dt date",
     "batch_dt",
 )
 TO_ARCHIVE = Table("files_to_archive", "file_path string")
@@ -78,16 +81,41 @@ def decode_sheets(drops: DataFrame) -> DataFrame:
     return decode_workbooks(workbooks, width=len(TERMINAL_FILE.columns))
 
 
-def day_readiness(drops: DataFrame, sheets: DataFrame) -> DataFrame:
+def unreadable_drops(sheets: DataFrame, texts: DataFrame, is_utf8: str = "is_utf8") -> DataFrame:
+    """The workbooks that could not be decoded, and the text files that are not UTF-8."""
+    named = ["folder", "batch_dt", "file_path"]
+    misencoded = texts.where(f"not {is_utf8}").select(*named).distinct()
+    return unreadable_workbooks(sheets).select(*named).union(misencoded)
+
+
+@dataclass(frozen=True)
+class Waiting:
+    """The dated ``drops`` in a folder, the ``blocks`` of their text and the ``sheets``' cells."""
+
+    folder: str
+    drops: DataFrame
+    blocks: DataFrame
+    sheets: DataFrame
+
+    def unreadable(self) -> DataFrame:
+        return unreadable_drops(self.sheets, self.blocks)
+
+
+def inspect_folder(spark: SparkSession, folder: str) -> Waiting:
+    """List and check a folder's drops once, so that files which land meanwhile change nothing."""
+    drops = materialize(dated_drops(list_files(spark, folder)), "drops")
+    workbooks = with_content(of_kind(drops, TERMINAL_FILE, BLACKLIST_FILE), folder)
+    steps = [
+        lambda: materialize(line_blocks(of_kind(drops, TRANSACTION_FILE), folder), "blocks"),
+        lambda: materialize(decode_sheets(workbooks), "sheets"),
+    ]
+    return Waiting(folder, drops, *run_together(spark, steps))
+
+
+def day_readiness(drops: DataFrame, unreadable: DataFrame) -> DataFrame:
     """Per folder and day: is there exactly one drop of each kind, and can all be decoded?"""
-    arrivals = drops.selectExpr(
-        "folder",
-        "batch_dt",
-        "kind",
-        "arrived_at",
-        f"kind = '{TRANSACTION_FILE.name}' and not {IS_UTF8} as unreadable",
-    )
-    broken = unreadable_workbooks(sheets).selectExpr("folder", "batch_dt", "true as unreadable")
+    arrivals = drops.select("folder", "batch_dt", "kind", "arrived_at")
+    broken = unreadable.selectExpr("folder", "batch_dt", "true as unreadable")
     counts = {
         "transaction_files": TRANSACTION_FILE,
         "terminal_files": TERMINAL_FILE,

@@ -5,7 +5,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from cardwarden.functions.measures import REJECTED, SUCCEEDED, money_total
 from cardwarden.functions.times import day_of, moment, start_of_hour
@@ -25,10 +24,12 @@ from cardwarden.operators.history import settle, validity_as_text
 from cardwarden.operators.skew import join_alike
 from cardwarden.operators.snapshots import merge_snapshots
 from cardwarden.operators.transactions import type_transactions
-from cardwarden.session import run_together
+from cardwarden.plans.warehouse.loader import late_days, loaded_days, note_loaded
+from cardwarden.session import materialize, run_together
 from cardwarden.sources import inbox
+from cardwarden.sources.delimited import line_blocks, read_lines
 from cardwarden.sources.deliveries import read_table
-from cardwarden.sources.files import spread_files, write_files
+from cardwarden.sources.files import list_files, write_files
 from cardwarden.sources.folders import Folder
 from cardwarden.sources.store import Draft, Store
 from cardwarden.streaming.runner import replay, start_stream
@@ -46,38 +47,59 @@ TERMINAL_HOURS = Table(
     "event_day",
 )
 
+LOADED_FILES = Table("loaded_files", "file_path string, batch_dt date", "batch_dt")
+LATE_SNAPSHOTS = Table("late_terminal_snapshots", TERMINAL_DROPS.schema, "batch_dt")
 
-def append_files(draft: Draft, files: DataFrame) -> None:
-    """Append the transaction files' facts and bad lines, and list the files for archiving."""
-    drops = spread_files(inbox.of_kind(inbox.dated_drops(files), TRANSACTION_FILE)).persist()
-    lines = inbox.transaction_lines(drops)
+FILES_PER_BATCH = 10_000
+
+
+def append_files(inbox_dir: str, draft: Draft, files: DataFrame) -> None:
+    """Append new transaction files' facts and bad lines, and list the files for archiving.
+
+    A file that comes again under a path that was loaded is left where it is.
+    """
+    drops = materialize(inbox.of_kind(inbox.dated_drops(files), TRANSACTION_FILE), "drops")
+    known = draft.read(LOADED_FILES, distinct_days(drops, "batch_dt"))
+    new = drops.join(known, "file_path", "left_anti")
+    if new.isEmpty():
+        return
+    lines = read_lines(materialize(line_blocks(new, inbox_dir), "blocks"), inbox_dir)
     tables = {
         FILE_FACTS: inbox.facts_in(lines),
         inbox.BAD_LINES: inbox.bad_lines(lines),
-        inbox.TO_ARCHIVE: drops,
+        LOADED_FILES: new,
+        inbox.TO_ARCHIVE: new,
     }
-    try:
-        run_together(draft.spark, [partial(draft.append, *entry) for entry in tables.items()])
-    finally:
-        drops.unpersist()
+    run_together(draft.spark, [partial(draft.append, *entry) for entry in tables.items()])
 
 
 def ingest_drops(
-    store: Store, inbox_dir: str, archive_dir: str, trigger: dict | None = None
-) -> StreamingQuery:
-    """Watch a folder tree, load each transaction file once, and archive it after the commit."""
-    location = Folder(store.spark, inbox_dir).location
-    # Spark would ignore a file dated a week before the newest, but a late drop must still count.
+    store: Store, inbox_dir: str, archive_dir: str, files_per_batch: int = FILES_PER_BATCH
+) -> None:
+    """Load each transaction file that has landed in a folder tree once, and then archive it.
+
+    The stream carries only names, in bounded batches, and forgets them after a week. It does not
+    see files older than that, nor folders whose names begin with ``_`` or ``.``. So what it leaves
+    behind is then listed and loaded by the same step.
+    """
+    location, step = Folder(store.spark, inbox_dir).location, partial(append_files, inbox_dir)
+    archive = partial(inbox.archive_committed, store, inbox_dir, archive_dir)
+    archive()
     files = store.spark.readStream.load(
         location,
         format="binaryFile",
         schema="path string, modificationTime timestamp, length bigint, content binary",
         recursiveFileLookup=True,
         pathGlobFilter=f"{TRANSACTION_FILE.name}*{inbox.EXTENSIONS[TRANSACTION_FILE]}",
-        maxFileAge="36500d",
-    ).selectExpr(f"substring(path, {len(location) + 2}) as file_path", "content as file_bytes")
-    archive = partial(inbox.archive_committed, store, inbox_dir, archive_dir)
-    return start_stream(files, store, append_files, trigger, after_commit=archive)
+        maxFilesPerTrigger=files_per_batch,
+    ).selectExpr(f"substring(path, {len(location) + 2}) as file_path", "length as size_bytes")
+    start_stream(files, store, step, after_commit=archive).awaitTermination()
+
+    draft = store.begin()
+    step(draft, list_files(store.spark, inbox_dir))
+    if draft.has(inbox.TO_ARCHIVE):
+        draft.commit()
+        archive()
 
 
 def stream_inbox_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -91,7 +113,7 @@ def stream_inbox_ingest(spark: SparkSession, data_dir: str, root: str | None = N
         early = F.col("arrived_at") <= moment(first + (last - first) / 2)
         for arriving in (early, ~early):
             write_files(files.where(arriving), f"{store.root}/landing")
-            ingest_drops(store, f"{store.root}/landing", f"{store.root}/archive").awaitTermination()
+            ingest_drops(store, f"{store.root}/landing", f"{store.root}/archive")
     return store.read(FILE_FACTS)
 
 
@@ -149,15 +171,20 @@ def stream_terminal_rejects(
 
 
 def merge_arrived_snapshots(draft: Draft, snapshots: DataFrame) -> None:
-    """Merge whole daily snapshots in the order of their days, skipping days merged before."""
-    merged_through = draft.progress.get("loaded_through", "")
+    """Merge whole daily snapshots in the order of their days, skipping days merged before.
+
+    The snapshot of a day that was passed over cannot be merged any more and is set aside.
+    """
     arrived = distinct_days(snapshots, "batch_dt")
-    if days := [day for day in arrived if day.isoformat() > merged_through]:
+    if late := late_days(draft, arrived):
+        draft.replace_days(LATE_SNAPSHOTS, snapshots.where(F.col("batch_dt").isin(late)))
+    if days := sorted(set(arrived) - set(late) - set(loaded_days(draft))):
         stored = draft.read(TERMINALS.history, UNSETTLED)
         new = snapshots.where(F.col("batch_dt").isin(days))
         merged = settle(merge_snapshots(stored, new, TERMINALS, days), max(days), datetime.max)
         draft.replace_days(TERMINALS.history, merged, UNSETTLED)
-        draft.progress["loaded_through"] = max(days).isoformat()
+        for day in days:
+            note_loaded(draft, day, state_file=None)
 
 
 def stream_terminal_history(

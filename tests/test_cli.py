@@ -8,7 +8,6 @@ import pytest
 from cardwarden import cli
 from cardwarden.model import ACCOUNTS, CARDS, CLIENTS, QUARANTINE
 from cardwarden.operators.rules import LABELS
-from cardwarden.plans.warehouse.stored import EXPORT
 from cardwarden.sources import inbox
 from cardwarden.sources.database import embedded_database
 from cardwarden.sources.export import read_text_export, read_workbook_export
@@ -51,16 +50,18 @@ def test_drops_become_a_report_and_an_incomplete_day_waits(
     stored = f"--warehouse={store.root}"
     folders = [f"--inbox={site}", f"--archive={site}/archive", f"--database={settings_file}"]
 
-    with pytest.raises(SystemExit, match="2024-01-02 needs one file of each kind"):
-        cli.main(["run-drops", stored, *folders, "--format=xlsx", *style])
+    with pytest.raises(SystemExit, match="2024-01-02 is held: no terminals file"):
+        cli.main(
+            ["run-drops", stored, *folders, "--format=xlsx", f"--export={tmp_path}/out", *style]
+        )
 
     report = bag([(at("2024-01-01 10:00:00"), "X1", "A B C", "+0", LABELS["PASSPORT"], TUESDAY)])
-    assert bag(read_workbook_export(spark, store.snapshot().location(EXPORT))) == report
+    assert bag(read_workbook_export(spark, f"{tmp_path}/out")) == report
     assert store.read(QUARANTINE).count() == store.read(inbox.BAD_LINES).count() == 1
     assert len(files_below(site / "archive")) == 3 == len(files_below(site)) - 1
 
     cli.main(["export", stored])
-    assert bag(read_text_export(spark, store.snapshot().location(EXPORT))) == report
+    assert bag(read_text_export(spark, f"{tmp_path}/out")) == report
     cli.main(["status", stored])
     assert "loaded through: 2024-01-01" in capsys.readouterr().out
 

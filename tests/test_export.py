@@ -1,6 +1,10 @@
 from datetime import date, timedelta
 
+import pytest
+
 from cardwarden.model import REPORT
+from cardwarden.plans.warehouse.loader import Warehouse
+from cardwarden.plans.warehouse.publishing import stage_export
 from cardwarden.sources import export, xlsx
 from tests.support import at, bag, frame
 
@@ -38,3 +42,20 @@ def test_an_empty_report_exports_and_reads_back(spark, tmp_path):
         write(frame(spark, REPORT, []), str(tmp_path / name))
     assert export.read_text_export(spark, str(tmp_path / "csv")).isEmpty()
     assert export.read_workbook_export(spark, str(tmp_path / "xlsx")).isEmpty()
+
+
+def test_the_export_folder_holds_only_the_latest_export(spark, store, tmp_path):
+    folder = str(tmp_path / "for readers")
+    for texts in (["old", "older"], ["new"]):
+        draft = store.begin()
+        stage_export(draft, frame(spark, REPORT, report_rows(texts)), folder=folder)
+        draft.commit()
+        # The writer stops here, and the next load completes the change.
+        Warehouse(spark, store.root).begin()
+        assert bag(export.read_text_export(spark, folder).select("fio")) == bag(zip(texts * 2))
+
+
+def test_a_folder_with_other_files_is_not_taken_for_the_export(spark, store, tmp_path):
+    (tmp_path / "notes.txt").write_text("unrelated")
+    with pytest.raises(ValueError, match="more than an export"):
+        stage_export(store.begin(), frame(spark, REPORT, []), folder=str(tmp_path))

@@ -1,3 +1,4 @@
+import os
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
@@ -72,7 +73,7 @@ def test_files_are_archived_once_their_rows_are_stored(tmp_path, store):
     for number in (1, 2):
         drop_day(site / "branch", date(2024, 1, number), [f"{number};;;;;;", "made-up bad line"])
         (site / f"transactions {number}.csv").write_text("header\n9;;;;;;")
-        loads.ingest_drops(store, str(site), str(archive)).awaitTermination()
+        loads.ingest_drops(store, str(site), str(archive))
 
     assert bag(store.read(loads.FILE_FACTS).select("trans_id")) == bag([(1,), (2,)])
     assert store.read(inbox.BAD_LINES).count() == 2
@@ -80,6 +81,25 @@ def test_files_are_archived_once_their_rows_are_stored(tmp_path, store):
     assert len(files_below(site)) == 6
 
 
+def test_hidden_folders_and_old_files_are_loaded_and_nothing_twice(tmp_path, store):
+    site, folders = tmp_path / "inbox", ["b1", "_b2", ".b3", "b 4"]
+    for arrivals in (folders, ["b1", "_b2", "ancient"]):
+        for folder in arrivals:
+            drop_day(site / folder, date(2024, 1, 1), ["1;;;;;;"])
+        for old in site.glob("ancient/*"):
+            os.utime(old, (0, 0))
+        loads.ingest_drops(store, str(site), str(tmp_path / "archive"), files_per_batch=1)
+    expected = [(f"{folder}/transactions_01012024.csv",) for folder in [*folders, "ancient"]]
+    assert bag(store.read(loads.FILE_FACTS).select("file_path")) == bag(expected)
+
+
+def test_a_snapshot_that_was_passed_over_is_set_aside(spark, awkward_dir, store):
+    draft, snapshots = store.begin(), read_table(spark, awkward_dir, TERMINAL_DROPS)
+    loads.merge_arrived_snapshots(draft, snapshots.where("batch_dt != '2024-03-09'"))
+    loads.merge_arrived_snapshots(draft, snapshots)
+    assert draft.days(loads.LATE_SNAPSHOTS) == {date(2024, 3, 9)}
+
+
 def test_sample_files_become_the_facts_of_their_lines(spark, sample_dir, tmp_path):
     drops = sample_drops(sample_dir, r"transactions.*_(\d{8})\.csv")
     lines = [(*line, day) for _, day, content in drops for line in read_lines(content)]

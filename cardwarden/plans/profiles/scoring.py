@@ -1,5 +1,7 @@
 """Scores for the fraud that fixed rules do not describe: learned from disputes, or from habits."""
 
+from collections.abc import Sequence
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -7,44 +9,52 @@ from pyspark.sql import functions as F
 
 from cardwarden.functions.measures import REJECTED
 from cardwarden.functions.times import day_literal
-from cardwarden.model import DISPUTES, TXN_DROPS
+from cardwarden.model import DISPUTES, TXN_DROPS, Table
 from cardwarden.operators.disputes import flag_confirmed
 from cardwarden.operators.habits import with_habits
 from cardwarden.operators.lookback import bursts, with_velocity
-from cardwarden.operators.skew import HotKeys, find_hot_keys
-from cardwarden.plans.warehouse.bulk import BulkLoad
+from cardwarden.operators.skew import HotKeys, find_hot_keys, spread_join
+from cardwarden.plans.warehouse.bulk import BulkLoad, open_warehouse
 from cardwarden.session import materialize, run_together
 from cardwarden.sources.store import Store
 
 FRAUD_MODEL = "fraud_model"
+SIGNAL_TABLE = Table("fraud_model_signals", "question string")
 
-# The model's inputs, each a yes-or-no question. Steps let a linear model follow a curve.
-SIGNALS = (
-    "hour(trans_date) < 5",
-    "hour(trans_date) in (5, 23)",
-    "oper_type = 'WITHDRAW'",
-    "oper_type = 'DEPOSIT'",
-    "oper_type = 'REFUND'",
+# A signal is a yes-or-no question. Steps let a linear model follow a curve.
+FIXED_SIGNALS = (
+    *[f"hour(trans_date) div 3 = {band}" for band in range(7)],
+    *[f"oper_type = '{kind}'" for kind in ("WITHDRAW", "DEPOSIT", "REFUND")],
     REJECTED,
     "amt % 100 = 0",
-    *[f"abs(amt) >= {amount}" for amount in (300, 1000, 3000, 10000, 30000)],
-    *[f"amount_z >= {deviations}" for deviations in (0, 1, 2)],
-    *[f"city_surprise >= {surprise}" for surprise in (0.1, 0.7, 2)],
-    *[f"idle_seconds < {seconds}" for seconds in (20, 900, 3600)],
-    *[f"recent_txns >= {txns}" for txns in (2, 20)],
-    *[f"recent_rejects >= {rejects}" for rejects in (1, 2)],
 )
+MEASURES = (
+    "abs(amt)", "amount_z", "city_surprise", "idle_seconds", "recent_txns", "recent_rejects"
+)
+STEP_QUANTILES = (0.1, 0.25, 0.5, 0.75, 0.9, 0.97)
+MAX_SIGNALS = len(FIXED_SIGNALS) + len(MEASURES) * len(STEP_QUANTILES)
+
+
+def with_measures(located: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+    return with_habits(with_velocity(located, hot=hot), hot, baseline=located)
 
 
-def with_signals(located: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+def derive_signals(training: DataFrame) -> list[str]:
+    """The fixed signals, and steps at the quantiles of each measure. No label is looked at."""
+    measured = training.selectExpr(*[f"double({m}) as m{n}" for n, m in enumerate(MEASURES)])
+    quantiles = measured.approxQuantile(measured.columns, list(STEP_QUANTILES), 1e-4)
+    steps = (f"{measure} > {cut:.3g}" for measure, cuts in zip(MEASURES, quantiles) for cut in cuts)
+    return [*FIXED_SIGNALS, *dict.fromkeys(steps)]
+
+
+def with_signals(measured: DataFrame, signals: Sequence[str]) -> DataFrame:
     """Add ``signals``, a number with one bit for each answer."""
-    bits = " + ".join(f"if({signal}, {1 << bit}L, 0)" for bit, signal in enumerate(SIGNALS))
-    described = with_habits(with_velocity(located, hot=hot), hot, baseline=located)
-    return described.selectExpr(*located.columns, f"{bits} as signals")
+    bits = " + ".join(f"if({signal}, {1 << bit}L, 0)" for bit, signal in enumerate(signals))
+    return measured.withColumn("signals", F.expr(bits))
 
 
 def _with_features(rows: DataFrame) -> DataFrame:
-    answers = ", ".join(f"double(getbit(signals, {bit}))" for bit in range(len(SIGNALS)))
+    answers = ", ".join(f"double(getbit(signals, {bit}))" for bit in range(MAX_SIGNALS))
     return rows.withColumn("features", array_to_vector(F.expr(f"array({answers})")))
 
 
@@ -76,38 +86,66 @@ def fraud_score_model(spark: SparkSession, data_dir: str, root: str | None = Non
     """Learn from the disputes on earlier batches, save the model, and score the latest batch."""
     bulk, draft = BulkLoad(spark, data_dir), Store(spark, root).begin()
     located, disputes = materialize(bulk.located(), "located"), bulk.delivered(DISPUTES)
-    hot = find_hot_keys(card_num=located, trans_id=located, burst=bursts(located))
+    hot = find_hot_keys(**dict.fromkeys(["card_num", "trans_id", "burst"], bursts(located)))
     is_latest = F.col("batch_dt") == day_literal(bulk.last_day(TXN_DROPS))
 
     def train() -> None:
-        earlier = flag_confirmed(with_signals(located.where(~is_latest), hot), disputes, hot)
-        train_fraud_model(earlier).save(draft.new_folder(FRAUD_MODEL))
-
-    def describe_latest() -> DataFrame:
-        return materialize(with_signals(located, hot).where(is_latest), "latest")
-
-    _, latest = run_together(spark, [train, describe_latest])
-    model = LogisticRegressionModel.load(draft.commit().location(FRAUD_MODEL))
+        earlier = materialize(with_measures(located.where(~is_latest), hot), "earlier")
+        signals = derive_signals(earlier)
+        draft.replace_control_rows(SIGNAL_TABLE, zip(signals))
+        labelled = flag_confirmed(with_signals(earlier, signals), disputes, hot)
+        train_fraud_model(labelled).save(draft.new_folder(FRAUD_MODEL))
+
+    def measure_latest() -> DataFrame:
+        return materialize(with_measures(located, hot).where(is_latest), "latest")
+
+    _, latest = run_together(spark, [train, measure_latest])
+    saved = draft.commit()
+    model = LogisticRegressionModel.load(saved.location(FRAUD_MODEL))
+    latest = with_signals(latest, [question for (question,) in saved.control_rows(SIGNAL_TABLE)])
     return flag_confirmed(score_transactions(model, latest), disputes, hot).selectExpr(
         "trans_id", "trans_date", "card_num", "confirmed", "score"
     )
 
 
+def _with_batch_rank(scored: DataFrame) -> DataFrame:
+    """Rank each batch by falling score without sorting it in one task. Ties share a rank.
+
+    Scores have six decimals. Their counts are added up within bands of 0.01, and only one row per
+    band is added up across the batch.
+    """
+
+    def above(keys: str, order: str) -> str:
+        return f"sum(count) over (partition by {keys} order by {order} desc) - count"
+
+    scores = scored.groupBy("batch_dt", "anomaly_score").count()
+    scores = scores.withColumn("band", F.expr("floor(anomaly_score * 100)"))
+    bands = (
+        scores.groupBy("batch_dt", "band")
+        .agg(F.expr("sum(count) as count"))
+        .selectExpr("batch_dt", "band", f"{above('batch_dt', 'band')} as in_higher_bands")
+    )
+    ranks = scores.join(bands, ["batch_dt", "band"]).selectExpr(
+        "batch_dt",
+        "anomaly_score",
+        f"1 + in_higher_bands + {above('batch_dt, band', 'anomaly_score')} as batch_rank",
+    )
+    return spread_join(scored, ranks, "anomaly_score", "*", also_equal=["batch_dt"])
+
+
 def transaction_anomaly_scores(
-    spark: SparkSession, data_dir: str, per_batch: int = 200
+    spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
-    """Rank each batch's most unusual transactions among those that break none of the four rules.
+    """Score and rank, per batch, every transaction that breaks none of the four rules.
 
     No labels are used. ``anomaly_score`` adds up how unlikely the amount, the time of day and the
-    city are for the card, and ``main_reason`` names the largest part.
+    city are for the card, and ``main_reason`` names the largest part. Without a card it is 0.
     """
-    bulk = BulkLoad(spark, data_dir)
     shown = ("batch_dt", "trans_id", "trans_date", "card_num", "amt", "city")
-    judged = materialize(bulk.judged().selectExpr(*shown, "event_type"), "judged")
-    ranking = f"partition by batch_dt order by anomaly_score desc, {', '.join(shown[1:])}"
-    return (
-        with_habits(judged)
-        .where("event_type is null and card_num is not null")
+    judged = open_warehouse(spark, data_dir, root).judged().selectExpr(*shown, "event_type")
+    scored = (
+        with_habits(materialize(judged, "judged"))
+        .where("event_type is null")
         .selectExpr("*", "pow(amount_z, 2) / 2 as amount_surprise")
         .selectExpr(
             *shown,
@@ -119,6 +157,5 @@ def transaction_anomaly_scores(
             " when amount_surprise then 'AMOUNT' when city_surprise then 'CITY' else 'HOUR' end"
             " as main_reason",
         )
-        .selectExpr("*", f"row_number() over ({ranking}) as batch_rank")
-        .where(F.col("batch_rank") <= per_batch)
     )
+    return _with_batch_rank(materialize(scored, "scored"))

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwarden.model import TERMINALS, Table
-from cardwarden.operators.enrichment import attach_city
+from cardwarden.model import TXN_DROPS, Table
 from cardwarden.plans.warehouse.bulk import BulkLoad
 from cardwarden.sources.store import Store
 
@@ -27,10 +26,10 @@ def approx_active_cards(spark: SparkSession, data_dir: str, root: str | None = N
     cumulative figures are unions of the stored sketches.
     """
     bulk, draft = BulkLoad(spark, data_dir), Store(spark, root).begin()
-    hot = bulk.prepare_joins("terminal")
-    new_facts = bulk.facts.where(~F.col("batch_dt").isin(draft.days(CARD_SKETCHES)))
+    sketched = F.col("batch_dt").isin(draft.days(CARD_SKETCHES))
     sketches = (
-        attach_city(new_facts, bulk.history(TERMINALS), hot)
+        bulk.narrow(TXN_DROPS, lambda raw: raw.where(~sketched))
+        .located()
         .dropna(subset=["card_num", "city"])
         .groupBy("city", "batch_dt")
         .agg(F.hll_sketch_agg("card_num", REGISTER_BITS).alias("cards"))

@@ -131,7 +131,8 @@ def test_segments_explain_the_cards_and_fit_new_ones(spark, sample_dir, tmp_path
 
 
 def test_anomalies_pass_the_rules_and_are_often_disputed(spark, sample_dir):
-    ranked = scoring.transaction_anomaly_scores(spark, sample_dir, per_batch=50).collect()
+    everything = scoring.transaction_anomaly_scores(spark, sample_dir)
+    ranked, table = everything.where("batch_rank <= 50").collect(), everything.toArrow().to_pandas()
     passed = over(
         sample_dir,
         "judged_facts",
@@ -140,7 +141,9 @@ def test_anomalies_pass_the_rules_and_are_often_disputed(spark, sample_dir):
     )
     confirmed = dict(passed)
 
-    assert bag((row.batch_rank,) for row in ranked) == bag([(n,) for n in range(1, 51)] * 5)
+    assert bag(everything.select("trans_id")) == bag(row[:1] for row in passed)
+    by_score = table.groupby("batch_dt").anomaly_score.rank(method="min", ascending=False)
+    assert (table.batch_rank == by_score).all()
     base_rate = sum(confirmed.values()) / len(confirmed)
     assert sum(confirmed[row.trans_id] for row in ranked) / len(ranked) > 5 * base_rate
 

@@ -1,6 +1,7 @@
 """What the daily run guarantees about its stored state."""
 
 import csv
+import shutil
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from pathlib import Path
@@ -8,16 +9,21 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from cardwarden.catalog import jobs
 from cardwarden.model import CARDS, FACTS, MARKS, QUARANTINE, REPORT, STORED_MARKS, TRANSACTION_FILE
 from cardwarden.operators.insights import bundle_cases
-from cardwarden.operators.rules import judge
+from cardwarden.operators.rules import judge, with_labels
+from cardwarden.plans.fraud.audit import report_audit_trail
 from cardwarden.plans.fraud.reports import CORRECTIONS, fraud_report_daily, report_restatement
-from cardwarden.plans.warehouse.daily import warehouse_bulk_load
+from cardwarden.plans.warehouse.daily import load_marks_advance, warehouse_bulk_load
 from cardwarden.plans.warehouse.drills import daily_run_atomic_commit
 from cardwarden.plans.warehouse.histories import card_history_load
 from cardwarden.plans.warehouse.inherited import card_history_merge
-from cardwarden.plans.warehouse.loader import Warehouse
-from cardwarden.plans.warehouse.stored import EXPORT, MARKED_TABLES, stored_tables
+from cardwarden.plans.warehouse.loader import LateDayError, Warehouse
+from cardwarden.plans.warehouse.publishing import export_folder
+from cardwarden.plans.warehouse.recovery import recover_late_days
+from cardwarden.plans.warehouse.stored import MARKED_TABLES, stored_tables
+from cardwarden.plans.warehouse.view import WITHOUT_REPORT
 from cardwarden.sources.deliveries import DAILY_TABLES, DayInputs, Deliveries, read_table
 from cardwarden.sources.export import read_text_export
 from cardwarden.sources.store import Store
@@ -31,10 +37,15 @@ def power_cut(state, day):
     raise InterruptedError
 
 
+def exported(state):
+    return bag(read_text_export(state.spark, f"{state.store.root}/export"))
+
+
 @pytest.fixture(scope="module")
 def loaded(spark, awkward_dir, tmp_path_factory):
-    """The same deliveries loaded in three ways, and what the reader of one of them saw."""
-    roots = {way: str(tmp_path_factory.mktemp(way)) for way in ("daily", "interrupted", "bulk")}
+    """The same deliveries loaded in four ways, and what the reader of one of them saw."""
+    ways = ("daily", "interrupted", "bulk", "recovered")
+    roots = {way: str(tmp_path_factory.mktemp(way)) for way in ways}
     deliveries = Deliveries(spark, awkward_dir)
 
     def interrupted():
@@ -44,6 +55,7 @@ def loaded(spark, awkward_dir, tmp_path_factory):
             Warehouse(spark, roots["interrupted"], report=power_cut).catch_up(deliveries)
         assert warehouse.store.snapshot().record == before.record
         assert warehouse.pending_days(deliveries) == DAYS[2:]
+        assert exported(before) == bag(with_labels(before.read(REPORT)))
         after = warehouse.catch_up(deliveries)
         assert set(before.folders[FACTS.name]) < set(after.folders[FACTS.name])
 
@@ -54,22 +66,73 @@ def loaded(spark, awkward_dir, tmp_path_factory):
         warehouse_bulk_load(spark, str(first_days), roots["bulk"])
         Warehouse(spark, roots["bulk"]).catch_up(deliveries)
 
+    def with_a_late_day():
+        warehouse = Warehouse(spark, roots["recovered"])
+        for day in (*DAYS[:2], *DAYS[3:]):
+            published = warehouse.run_day(deliveries.inputs(day))
+        assert warehouse.late_days(deliveries) == [DAYS[2]]
+        with pytest.raises(LateDayError):
+            warehouse.run_day(deliveries.inputs(DAYS[2]))
+        with pytest.raises(InterruptedError):
+            recover_late_days(Warehouse(spark, roots["recovered"], report=power_cut), deliveries)
+        assert warehouse.store.snapshot().record == published.record
+        recover_late_days(warehouse, deliveries)
+
     with ThreadPoolExecutor() as pool:
         runs = [
             pool.submit(daily_run_atomic_commit, spark, awkward_dir, roots["daily"]),
             pool.submit(in_bulk_and_then_daily, tmp_path_factory.mktemp("first_days")),
             pool.submit(interrupted),
+            pool.submit(with_a_late_day),
         ]
     seen, *_ = (run.result() for run in runs)
     return {way: Store(spark, root).snapshot() for way, root in roots.items()} | {"seen": seen}
 
 
 @pytest.mark.parametrize("table", ALL_TABLES, ids=lambda table: table.name)
-def test_interrupted_and_bulk_loads_equal_the_daily_load(loaded, table):
+def test_interrupted_bulk_and_recovered_loads_equal_the_daily_load(loaded, table):
     expected = bag(loaded["daily"].read(table))
     assert expected
     assert bag(loaded["interrupted"].read(table)) == expected
     assert bag(loaded["bulk"].read(table)) == expected
+    assert bag(loaded["recovered"].read(table)) == expected
+
+
+def test_a_recovery_lists_its_changes_and_leaves_earlier_days_alone(spark, awkward_dir, loaded):
+    recovered, warehouse = loaded["recovered"], Warehouse(spark, loaded["recovered"].store.root)
+    published = warehouse.store.snapshot(recovered.version - 1)
+    before, after = bag(published.read(REPORT)), bag(recovered.read(REPORT))
+    expected = [
+        (*row, before[row], after[row]) for row in before | after if before[row] != after[row]
+    ]
+
+    changes = recover_late_days(warehouse, Deliveries(spark, awkward_dir))
+    assert expected and bag(changes) == bag(expected)
+    assert warehouse.store.version() == recovered.version
+    assert recovered.changed_days(FACTS, since=published) == set(DAYS[2:])
+    assert exported(recovered) == exported(loaded["daily"])
+
+
+def test_a_recovered_warehouse_can_be_audited_without_deliveries(spark, awkward_dir, loaded):
+    trail = report_audit_trail(spark, "no deliveries", loaded["recovered"].store.root)
+    assert bag(trail) == bag(defined(awkward_dir, "report_audit_trail"))
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["fraud_report_daily", "fraud_report_backfill", "rule_city", "rule_amount", "expiry_watchlist"],
+)
+def test_reports_and_rules_need_no_deliveries(spark, awkward_dir, loaded, tmp_path, name):
+    shutil.copytree(loaded["daily"].store.root.removeprefix("file:"), tmp_path / "copy")
+    result = jobs()[name](spark, "no deliveries", str(tmp_path / "copy"))
+    assert bag(result) == bag(defined(awkward_dir, name))
+
+
+def test_the_log_of_marks_is_complete_after_a_stop(spark, awkward_dir, store):
+    stopped = Warehouse(spark, store.root, report=None, purpose=WITHOUT_REPORT)
+    stopped.catch_up(Deliveries(spark, awkward_dir), through=DAYS[2])
+    log = load_marks_advance(spark, awkward_dir, store.root)
+    assert bag(log) == bag(defined(awkward_dir, "load_marks_advance"))
 
 
 def test_a_reader_sees_nothing_of_a_day_until_its_commit(loaded):
@@ -108,7 +171,7 @@ def test_analyses_run_on_the_stored_tables(awkward_dir, loaded):
 
 
 def test_the_whole_report_is_exported_with_headers_and_in_order(spark, awkward_dir, loaded):
-    location = loaded["daily"].location(EXPORT)
+    location = export_folder(loaded["daily"])
     expected = defined(awkward_dir, "fraud_report_export")
     assert bag(read_text_export(spark, location)) == bag(expected)
     files = list(Path(location.removeprefix("file:")).glob("report_dt=*/*.csv"))

@@ -14,7 +14,6 @@ from cardwarden.llm.packing import Layout, pack, plan_steps
 from cardwarden.llm.vocabulary import tokenizer_file
 from cardwarden.llm.word_tokens import WordEncoder
 from tests.llm.corpus import ODD_DOCUMENTS, documents
-from tests.support import bag
 
 
 @pytest.fixture(scope="module")

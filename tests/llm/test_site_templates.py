@@ -2,7 +2,6 @@ import re
 from html import unescape
 
 import pyarrow.parquet as pq
-import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 

@@ -32,7 +32,7 @@ def join_as_of(
         facts,
         history.withColumnsRenamed(_RENAMED),
         key,
-        spread_by="trans_date",
+        spread_by="trans_date, trans_id" if "trans_id" in facts.columns else "*",
         hot=hot,
         condition=F.expr(f"_from <= {at} and {at} < _to"),
     ).drop(*_RENAMED.values())

@@ -71,5 +71,9 @@ def load_marks_advance(spark: SparkSession, data_dir: str, root: str | None = No
     warehouse = Warehouse(spark, root, report=None, purpose=WITHOUT_REPORT)
     days = loaded_days(warehouse.catch_up(Deliveries(spark, data_dir)))
     states = {day: warehouse.store.recorded(name) for day, name in days.items()}
-    log = [(day, t.name, read_mark(state, t.name)) for day, state in states.items() for t in MARKED_TABLES]
+    log = [
+        (day, table.name, read_mark(state, table.name))
+        for day, state in states.items()
+        for table in MARKED_TABLES
+    ]
     return constant_frame(spark, MARK_LOG, log)

@@ -25,8 +25,7 @@ def transaction_fact_load(spark: SparkSession, data_dir: str, root: str | None =
     one pass, each replacing only what an earlier load stored for that same day.
     """
     draft = Store(spark, root).begin()
-    days = Deliveries(spark, data_dir, [TXN_DROPS]).days()
-    store_transactions(draft, read_table(spark, data_dir, TXN_DROPS), days)
+    store_transactions(draft, read_table(spark, data_dir, TXN_DROPS))
     return draft.commit().read(FACTS)
 
 

@@ -3,7 +3,7 @@
 from datetime import date, datetime, timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwarden.functions.times import OPEN, start_of_day
@@ -19,21 +19,16 @@ from cardwarden.sources.store import Days, Draft, Snapshot
 MARKED_TABLES = (FACTS, BLACKLIST, *(dimension.history for dimension in DIMENSIONS))
 
 
-def store_transactions(draft: Draft, raw: DataFrame, days: Days) -> datetime | None:
+def store_transactions(draft: Draft, raw: DataFrame, days: Days = ()) -> datetime | None:
     """Replace the days' facts and quarantined rows, and return the time of the latest fact.
 
-    The commit also notes that time for each batch, which lets later reports skip the batch.
+    The rows are parsed once for both tables. The commit also notes that time for each batch, which
+    lets later reports skip the batch.
     """
-    rows, observed = sort_transactions(raw), Observation()
-    if len(days) == 1:
-        rows = rows.observe(observed, F.expr("string(max(trans_date)) as latest"))
     target = F.when(F.col("malformed"), QUARANTINE.name).otherwise(FACTS.name)
-    draft.split_days([FACTS, QUARANTINE], rows.withColumn("target", target), days)
-    if len(days) == 1:
-        text = observed.get["latest"]
-        latest = dict.fromkeys(days, text and datetime.fromisoformat(text))
-    else:
-        latest = read_calendar(draft.read(FACTS, days), F.col("trans_date"))
+    rows = sort_transactions(raw).withColumn("target", target)
+    facts, _ = draft.split_days([FACTS, QUARANTINE], rows, days)
+    latest = read_calendar(facts, F.col("trans_date"))
     notes = {day.isoformat(): (last or datetime.min).isoformat() for day, last in latest.items()}
     draft.progress.setdefault("latest_events", {}).update(notes)
     return final_mark(latest)

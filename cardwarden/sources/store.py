@@ -175,18 +175,23 @@ class Draft(Snapshot):
         self.folders[table.name] += written
         return self.scan(table, written)
 
-    def split_days(self, tables: Sequence[Table], rows: DataFrame, days: Days) -> None:
-        """Replace days of several tables in one pass. ``target`` names the table of each row."""
-        write, day_column = f"write={uuid.uuid4().hex}", tables[0].day_column
-        staging = f"{tables[0].name}/{write}"
-        rows.write.parquet(f"{self.store.root}/{staging}", partitionBy=["target", day_column])
+    def split_days(self, tables: Sequence[Table], rows: DataFrame, days: Days) -> list[DataFrame]:
+        """``replace_days`` for several tables in one pass. ``target`` names each row's table."""
+        write, folder = f"write={uuid.uuid4().hex}", self.store.folder
+        staging, written = f"{tables[0].name}/{write}", {}
+        layout = ["target", tables[0].day_column]
+        rows.write.parquet(f"{self.store.root}/{staging}", partitionBy=layout)
         for table in tables:
             source = f"{staging}/target={table.name}"
-            written = [name for name in self.store.folder.names(source) if "=" in name]
-            for name in written:
-                self.store.folder.move(f"{source}/{name}", f"{table.name}/{write}/{name}")
-            self.forget_days(table, {*days, *map(_day_of_folder, written)})
-            self.folders[table.name] += [f"{write}/{name}" for name in written]
+            names = [name for name in folder.names(source) if "=" in name]
+            for name in names:
+                folder.move(f"{source}/{name}", f"{table.name}/{write}/{name}")
+            written[table] = [f"{write}/{name}" for name in names]
+            days = {*days, *map(_day_of_folder, names)}
+        for table in tables:
+            self.forget_days(table, days)
+            self.folders[table.name] += written[table]
+        return [self.scan(table, written[table]) for table in tables]
 
     def replace_control_rows(self, table: Table, rows: Iterable[Sequence]) -> None:
         texts = [[None if value is None else str(value) for value in row] for row in rows]

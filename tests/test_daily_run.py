@@ -109,7 +109,7 @@ def test_a_recovery_lists_its_changes_and_leaves_earlier_days_alone(spark, awkwa
     changes = recover_late_days(warehouse, Deliveries(spark, awkward_dir))
     assert expected and bag(changes) == bag(expected)
     assert warehouse.store.version() == recovered.version
-    assert recovered.changed_days(FACTS, since=published) == set(DAYS[2:])
+    assert recovered.changed_days(FACTS, since=published) == recovered.days(FACTS) - set(DAYS[:2])
     assert exported(recovered) == exported(loaded["daily"])
 
 

@@ -13,11 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwarden.llm.columns import batched, bind
-from cardwarden.llm.html_blocks import ARTICLE, BLOCKS, read_blocks
+from cardwarden.llm.html_blocks import ARTICLE, BLOCKS, MAIN, PAGE, read_blocks
 from cardwarden.llm.tables import SALT, lookup, salted, stored
 
 _HOST = r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
 
+# An article or main part with less of a page's prose than this is not taken for its content.
+_LEAST_ZONE_SHARE = 0.1
+
 
 @dataclass(frozen=True)
 class Recurrence:
@@ -33,12 +36,21 @@ class Recurrence:
 
 
 def _content(blocks: Column) -> Column:
-    """The blocks of the innermost zone that has text. Outside articles, links are menus."""
+    """The blocks of the innermost zone that is more than a teaser. Outside articles, links go."""
+
+    def prose_in(zone: int) -> Column:
+        prose = F.filter(blocks, lambda block: (block["zone"] >= zone) & ~block["linked"])
+        return F.length(F.array_join(prose["text"], ""))
+
+    def is_content(zone: int) -> Column:
+        is_marked = F.array_max(blocks["zone"]) >= zone
+        return is_marked & (prose_in(zone) >= _LEAST_ZONE_SHARE * prose_in(PAGE))
 
-    def of_zone(zone: Column) -> Column:
-        return F.filter(blocks, lambda b: (b["zone"] == zone) & ((zone == ARTICLE) | ~b["linked"]))
+    def within(zone: Column) -> Column:
+        return F.filter(blocks, lambda b: (b["zone"] >= zone) & ((zone == ARTICLE) | ~b["linked"]))
 
-    return bind(F.array_max(blocks["zone"]), of_zone)
+    innermost = F.when(is_content(ARTICLE), ARTICLE).when(is_content(MAIN), MAIN).otherwise(PAGE)
+    return bind(innermost, within)
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:

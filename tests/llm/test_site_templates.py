@@ -23,6 +23,7 @@ MARKED_UP = {
     "<p>teaser</p><article><header><h1>T</h1></header><ul><li>a<li>b</ul></article>": "T\n\na\n\nb",
     "<main><p>text</p><div class=comments><article>a longer comment</article></div></main>": "text",
     '<form><div class="page has-sidebar"><main>all the text</main></div></form>': "all the text",
+    f"<p>{prose(1, 40)}</p><article>Next</article>": f"{prose(1, 40)}\n\nNext",
     "<table><tr><td>a<td>b<tr><td>c</table><svg/><p>d": "a\n\nb\n\nc\n\nd",
     "<div>" * 20_000 + "deep": "deep",
     "<p>word</p>" * 30_000: "\n\n".join(["word"] * 30_000),

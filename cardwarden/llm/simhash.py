@@ -157,7 +157,7 @@ def drop_near_duplicates(
     key, copy = unused_name(docs, "key"), unused_name(docs, "copy")
     grouped = _grouped(docs, shingle_words, max_distance)
     leaders = grouped.groupBy("component").agg(F.min("doc").alias(key))
-    others = [docs[position] for position, name in enumerate(docs.columns) if name != "text"]
+    others = [f"`{name.replace('`', '``')}`" for name in docs.columns if name != "text"]
     copies = Window.partitionBy(key).orderBy(F.struct(*others).cast("string"))
     return (
         docs.withColumn(key, document_key())

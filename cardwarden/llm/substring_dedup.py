@@ -99,8 +99,8 @@ def _with_bodies(pieces: DataFrame, texts: DataFrame) -> DataFrame:
             "pieces", lambda p: p.withField("body", F.substring(data, p["start"] + 1, p["size"]))
         )
 
-    bodies = texts.join(wanted, "doc").select(F.inline(bind(F.col("data"), cut_from)))
-    return bodies.select(*kept, "body")
+    sources = texts.join(wanted, "doc").dropDuplicates(["doc"])
+    return sources.select(F.inline(bind(F.col("data"), cut_from))).select(*kept, "body")
 
 
 def _transform_shard(pieces: pa.Table) -> pa.Table:

@@ -21,7 +21,8 @@ def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     try:
         yield
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+        if before != "true":
+            spark.conf.set(_RELEASE_SHUFFLES, before)
 
 
 def stored(rows: DataFrame, label: str) -> DataFrame:

@@ -14,8 +14,8 @@ DOCUMENTS = Table("documents", "doc_id bigint, text string, lang string, source
 LABELS = Table("labels", "doc_id bigint, toxic bigint")
 PAGES = Table("pages", "page_id bigint, url string, html string")
 
-# Names that the operators use for their own working columns.
-CLASHING = "doc key KEY_ copy salt score runs runs_key spans start end ids pool group data".split()
+# Names that the operators use for their own working columns, and one that needs quoting.
+CLASHING = "doc key KEY_ copy salt score runs runs_key spans start end ids pool group a.b".split()
 
 _SYLLABLES = "ba ce di fo gu ha je ki lo mu na pé ri sö tu".split()
 
@@ -62,5 +62,5 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
 
 
 def keeps_other_columns(before: DataFrame, after: DataFrame) -> bool:
-    untouched = {tuple(row) for row in after.select(*CLASHING).collect()} == {tuple(CLASHING)}
-    return untouched and after.dtypes == before.dtypes
+    values = {tuple(row[name] for name in CLASHING) for row in after.collect()}
+    return values == {tuple(CLASHING)} and after.dtypes == before.dtypes

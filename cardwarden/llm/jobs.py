@@ -8,6 +8,7 @@ from cardwarden.llm.columns import text_bytes, text_or_empty
 from cardwarden.llm.quality import judge_quality
 from cardwarden.llm.site_templates import extract_main_text
 from cardwarden.llm.spans import covered
+from cardwarden.llm.syncmers import trace_passages
 from cardwarden.llm.vocabulary import tokenizer_file
 from cardwarden.llm.word_tokens import word_token_ids
 from cardwarden.session import work_folder
@@ -123,7 +124,8 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizers: str | None = N
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document and judge it by the thresholds of its language and source."""
-    return judge_quality(read_table(spark, data_dir, "documents"))
+    judged = judge_quality(read_table(spark, data_dir, "documents"))
+    return judged.withColumn("failed_rules", F.array_join("failed_rules", ","))
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,6 +144,11 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def borrowed_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each passage that an earlier document had first, with its place in both."""
+    return trace_passages(read_table(spark, data_dir, "documents"))
+
+
 def removed_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What removing all long repeated strings takes from each text, and a digest of the rest."""
     kept = substring_dedup.without_spans(text_bytes(), F.col("spans"))

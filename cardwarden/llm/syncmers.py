@@ -107,9 +107,7 @@ def compare(text: Column, *others: Column, scheme: Scheme = Scheme()) -> Column:
     return batched(lambda: partial(compared, RollingHash(scheme.k)), returns, text, *others)
 
 
-def borrowed_passages(
-    docs: DataFrame, min_anchors: int = 8, scheme: Scheme = Scheme()
-) -> DataFrame:
+def trace_passages(docs: DataFrame, min_anchors: int = 8, scheme: Scheme = Scheme()) -> DataFrame:
     """Trace text to the document that had it first.
 
     Each anchor is matched with its first occurrence in the corpus, so no pairs of copies are

@@ -68,11 +68,11 @@ def test_odd_documents_are_like_themselves(odd_docs):
 def test_a_passage_is_traced_to_its_first_holder(wide):
     passage = prose(1, 100)
     rows = [(n, f"{str(n) * 10 * n}{passage}{prose(n + 10, 30)}") for n in (1, 2, 3)]
-    found = syncmers.borrowed_passages(documents(wide, [*rows, (4, None), (5, "")])).collect()
+    found = syncmers.trace_passages(documents(wide, [*rows, (4, None), (5, "")])).collect()
     shifts = sorted((row.doc_id, row.source_id, row.start - row.source_start) for row in found)
     assert shifts == [(2, 1, 10), (3, 1, 20)]
     assert all(row.end - row.start > len(passage.encode()) - 2 * 18 for row in found)
 
 
 def test_no_documents_borrow_nothing(no_docs):
-    assert syncmers.borrowed_passages(no_docs).collect() == []
+    assert syncmers.trace_passages(no_docs).collect() == []

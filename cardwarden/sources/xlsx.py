@@ -7,6 +7,7 @@ import zipfile
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from datetime import date, datetime, timedelta
+from string import ascii_uppercase
 from xml.etree import ElementTree
 from xml.sax.saxutils import escape
 
@@ -125,26 +126,31 @@ def first_sheet(content: bytes, width: int) -> list[tuple[int, list[str | None],
         return rows
 
 
-def _cell(value: str | date | datetime | None) -> str:
+def _cell(address: str, value: str | date | datetime | None) -> str:
     if value is None:
-        return "<c/>"
+        return ""
     if isinstance(value, datetime):
-        return f'<c s="2"><v>{(value - DAY_ZERO) / timedelta(days=1)}</v></c>'
+        return f'<c r="{address}" s="2"><v>{(value - DAY_ZERO) / timedelta(days=1)}</v></c>'
     if isinstance(value, date):
-        return f'<c s="1"><v>{(value - DAY_ZERO.date()).days}</v></c>'
+        return f'<c r="{address}" s="1"><v>{(value - DAY_ZERO.date()).days}</v></c>'
     unsafe = r"[\x00-\x08\x0b-\x1f￾￿]|_(?=x[0-9A-Fa-f]{4})"
     text = re.sub(unsafe, lambda match: f"_x{ord(match[0]):04X}_", escape(value))
-    return f'<c t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>'
+    return f'<c r="{address}" t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>'
+
+
+def _row(number: int, values: Sequence) -> str:
+    cells = (_cell(f"{ascii_uppercase[n]}{number}", value) for n, value in enumerate(values))
+    return f'<row r="{number}">{"".join(cells)}</row>'
 
 
 def workbook(rows: Iterable[Sequence]) -> bytes:
-    """A workbook with the rows of text, dates and times on its only sheet."""
+    """A workbook with the rows of up to 26 texts, dates and times on its only sheet."""
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         for name, part in _FIXED_PARTS.items():
             archive.writestr(name, part)
         with io.TextIOWrapper(archive.open("xl/worksheets/sheet1.xml", "w"), "utf-8") as sheet:
             sheet.write(f'<worksheet xmlns="{_MAIN}"><sheetData>')
-            sheet.writelines(f"<row>{''.join(map(_cell, row))}</row>" for row in rows)
+            sheet.writelines(_row(number, row) for number, row in enumerate(rows, start=1))
             sheet.write("</sheetData></worksheet>")
     return content.getvalue()

@@ -1,4 +1,8 @@
+import io
+import re
+import zipfile
 from datetime import date, timedelta
+from xml.dom import minidom
 
 import pytest
 
@@ -6,6 +10,7 @@ from cardwarden.model import REPORT
 from cardwarden.plans.warehouse.loader import Warehouse
 from cardwarden.plans.warehouse.publishing import stage_export
 from cardwarden.sources import export, xlsx
+from tests.drops import read_sheet
 from tests.support import at, bag, frame
 
 # Text that is made up to trip a writer or a reader.
@@ -59,3 +64,19 @@ def test_a_folder_with_other_files_is_not_taken_for_the_export(spark, store, tmp
     (tmp_path / "notes.txt").write_text("unrelated")
     with pytest.raises(ValueError, match="more than an export"):
         stage_export(store.begin(), frame(spark, REPORT, []), folder=str(tmp_path))
+
+
+def test_a_workbook_is_a_complete_package_for_another_reader():
+    content = xlsx.workbook([["a header"], ["й", "<&>"]])
+    package = zipfile.ZipFile(io.BytesIO(content))
+    parts = {name: minidom.parseString(package.read(name)) for name in package.namelist()}
+
+    def listed(part, tag, attribute):
+        return {entry.getAttribute(attribute) for entry in parts[part].getElementsByTagName(tag)}
+
+    related = listed("_rels/.rels", "Relationship", "Target") | {
+        f"xl/{name}" for name in listed("xl/_rels/workbook.xml.rels", "Relationship", "Target")
+    }
+    typed = {name.lstrip("/") for name in listed("[Content_Types].xml", "Override", "PartName")}
+    assert related == typed == {name for name in parts if re.fullmatch(r"xl/.*\.xml", name)}
+    assert read_sheet(content, "AB") == {2: ["й", "<&>"]}

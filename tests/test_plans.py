@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from cardwarden.catalog import jobs
+from cardwarden.operators.skew import find_hot_keys
+from cardwarden.plans.warehouse import bulk
 from tests.support import physical_plan
 
 
@@ -62,3 +64,16 @@ def test_a_daily_report_scans_only_its_period(plan_of):
     (scan,) = transaction_scans(plan_of("fraud_report_daily", day=date(2024, 3, 12)))
     assert "GreaterThanOrEqual(transaction_date,2024-03-11 23:00:00)" in scan
     assert "LessThan(transaction_date,2024-03-13 00:00:00)" in scan
+
+
+def test_sketched_batches_are_neither_read_nor_sampled_again(plan_of, store, monkeypatch):
+    plan_of("approx_active_cards", root=store.root)
+    sampled = []
+
+    def recording(**rows_by_column):
+        sampled.extend(rows.count() for rows in rows_by_column.values())
+        return find_hot_keys(**rows_by_column)
+
+    monkeypatch.setattr(bulk, "find_hot_keys", recording)
+    (scan,) = transaction_scans(plan_of("approx_active_cards", root=store.root))
+    assert "Not(In(batch_dt" in scan and sampled == [0]

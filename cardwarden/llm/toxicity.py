@@ -14,7 +14,7 @@ shuffle.
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain
@@ -89,7 +89,7 @@ def _terms(word: str) -> list[str]:
     return [word, *(f"{word[:length]}-" for length in _STEM_LENGTHS if length <= len(word))]
 
 
-def _term_lister():
+def _term_lister() -> Callable[[str], list[str]]:
     terms = Memo(_terms, 100_000)
     return lambda text: list(set(chain.from_iterable(map(terms.__getitem__, set(_words(text))))))
 
@@ -133,7 +133,11 @@ class Encoder:
 
 
 def _sample(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
-    """The ``text`` and ``toxic`` of the sampled ids. An id with both labels counts as toxic."""
+    """The ``text`` and ``toxic`` of the sampled ids. An id with both labels counts as toxic.
+
+    Copies of a text count once, with the label of their majority. Otherwise every word of a much
+    copied text would look like evidence.
+    """
     chosen = (
         labels.where("doc_id is not null and toxic is not null")
         .groupBy("doc_id")
@@ -142,7 +146,14 @@ def _sample(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
         .limit(limit)
     )
     texts = docs.select("doc_id", text_or_empty().alias("text"))
-    return texts.join(F.broadcast(stored(chosen, "toxicity-labels")), "doc_id")
+    distinct = (
+        texts.join(F.broadcast(chosen), "doc_id")
+        .groupBy(F.xxhash64("text"))
+        .agg(F.min("doc_id").alias("doc_id"), F.expr("2 * count_if(toxic) >= count(*) as toxic"))
+        .groupBy("doc_id")
+        .agg(F.max("toxic").alias("toxic"))
+    )
+    return texts.join(F.broadcast(stored(distinct, "toxicity-labels")), "doc_id")
 
 
 def _select_terms(examples: DataFrame, training: Training) -> dict[str, float]:

@@ -67,6 +67,10 @@ def test_odd_labels_are_no_obstacle(odd_docs):
     assert all(0 < score < 0.5 for score in scores(spark, model, [None, "", "one"]))
 
 
+def test_a_much_copied_example_counts_once(spark, model):
+    assert fitted(spark, BIASED + BIASED[50:51] * 150) == model
+
+
 def test_without_examples_nothing_is_rejected(spark, no_docs, model):
     assert scores(spark, fitted(spark, []), ["idiot"])[0] < 0.5
     assert drop_toxic(no_docs, model).collect() == []

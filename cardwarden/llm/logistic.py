@@ -49,20 +49,21 @@ def fit_paired_logistic(
 
     The objective is the log loss, the two penalties, and for each row of ``changes`` its cost times
     the square of what it changes the logit by. Features only count towards the label 1, and the
-    size only discounts the features that a row has. One imagined row without features and with the
+    size can discount their sum down to zero. One imagined row without features and with the
     label 0 keeps the bias defined.
     """
     parameters = np.r_[np.zeros(features.shape[1]), 0.0, -1.0]
     mean, variance = np.zeros_like(parameters), np.zeros_like(parameters)
     weights = parameters[:-2]
     for step in range(1, _ITERATIONS + 1):
-        evidence = features.times(weights)
-        discounted = sizes * (evidence > 0)
-        errors = sigmoid(evidence + parameters[-2] * discounted + parameters[-1]) - labels
+        evidence = features.times(weights) + parameters[-2] * sizes
+        errors = sigmoid(parameters[-1] + np.maximum(evidence, 0)) - labels
+        # A row with the label 1 keeps pulling even while its evidence is wholly discounted.
+        pulling = errors * ((evidence > 0) | labels)
         pairing = changes.transposed_times(2 * change_costs * changes.times(weights))
         gradient = np.r_[
-            features.transposed_times(errors) + pairing + sparsity + shrinkage * weights,
-            errors @ discounted + shrinkage * parameters[-2],
+            features.transposed_times(pulling) + pairing + sparsity + shrinkage * weights,
+            errors @ (sizes * (evidence > 0)) + shrinkage * parameters[-2],
             errors.sum() + sigmoid(parameters[-1]),
         ]
         mean += 0.1 * (gradient - mean)

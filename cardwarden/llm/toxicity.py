@@ -15,7 +15,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import chain
 
@@ -74,9 +74,14 @@ class Training:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Term weights, which apply to log(1 + count), and the weight of the log of a text's words."""
+    """A term's weight applies to the log of how much more often it occurs than chance explains.
+
+    ``chances`` are the frequencies per word that harmless text is allowed. The log of a text's
+    number of words discounts the sum further, though never below zero.
+    """
 
     weights: dict[str, float]
+    chances: dict[str, float]
     size_weight: float
     bias: float
 
@@ -192,10 +197,30 @@ def _matrix(lists: pa.ChunkedArray, width: int) -> SparseRows:
     return SparseRows.from_occurrences(rows, columns, (len(lists), width))
 
 
+def _chances(
+    counts: SparseRows, words: np.ndarray, toxic: np.ndarray, doubt: np.ndarray
+) -> np.ndarray:
+    """Each term's frequency in harmless text.
+
+    As far as a term is in doubt, its uses in toxic text count too, and two standard errors more.
+    """
+    uses = replace(counts, values=np.expm1(counts.values))
+    harmless, others = uses.transposed_times(~toxic), uses.transposed_times(toxic)
+    allowed = harmless + doubt * (others + 2 * np.sqrt(harmless + others))
+    return allowed / max(words[~toxic].sum(), 1)
+
+
+def _beyond_chance(log_counts: np.ndarray, expected: np.ndarray) -> np.ndarray:
+    """Counts up to two standard deviations above what is expected are no evidence."""
+    return np.maximum(log_counts - 2 * np.log1p(np.sqrt(expected)), 0)
+
+
 def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
     """Fit a model to the documents whose ``doc_id`` has a non-null ``toxic`` in ``labels``.
 
-    Only texts are features. Without toxic examples the model rejects nothing.
+    Among many terms some look toxic by luck, and a long text contains them all. So the weaker a
+    term's evidence, the more its weight is penalised and the more of its uses are put down to
+    chance. Only texts are features. Without toxic examples the model rejects nothing.
     """
     examples = _sample(docs, labels, training.max_examples)
     evidence = _select_terms(examples, training)
@@ -213,32 +238,41 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
     )
     swaps = encoded.select(F.inline("e.swaps")).groupBy("lost", "won").count()
     swaps = swaps.orderBy("lost", "won").toArrow()
-    # An adaptive lasso: a term that chance could explain pays in full, a well-attested one little.
     doubt = (training.min_evidence / np.array(list(evidence.values()))) ** 4
+    counts, sizes = _matrix(rows["terms"], len(terms)), rows["size"].to_numpy()
+    toxic, words = rows["toxic"].to_numpy(), np.expm1(sizes)
+    chances = _chances(counts, words, toxic, doubt)
+    by_chance = chances[counts.columns] * words[counts.rows]
     weights, size_weight, bias = fit_paired_logistic(
-        _matrix(rows["terms"], len(terms)),
-        rows["size"].to_numpy(),
-        rows["toxic"].to_numpy(),
+        replace(counts, values=_beyond_chance(counts.values, by_chance)),
+        sizes,
+        toxic,
         changes=_matrix(swaps["lost"], len(terms)) - _matrix(swaps["won"], len(terms)),
         change_costs=training.pairing * swaps["count"].to_numpy(),
         sparsity=training.sparsity * doubt,
         shrinkage=training.shrinkage,
     )
     used = {term: weight for term, weight in zip(terms, weights.tolist()) if weight}
-    return ToxicityModel(used, size_weight, bias)
+    return ToxicityModel(used, dict(zip(terms, chances.tolist())), size_weight, bias)
+
+
+def _scorer(model: ToxicityModel) -> Callable[[str | None], float]:
+    encoder, weights = Encoder(list(model.weights)), np.array(list(model.weights.values()))
+    chances = np.array([model.chances[term] for term in model.weights])
 
+    def score(text: str | None) -> float:
+        words = _words(text or "")
+        terms, counts = np.unique(np.array(encoder.terms(words), int), return_counts=True)
+        evidence = weights[terms] @ _beyond_chance(np.log1p(counts), chances[terms] * len(words))
+        discounted = evidence + model.size_weight * math.log1p(len(words))
+        return float(sigmoid(model.bias + max(discounted, 0)))
 
-def _score(model: ToxicityModel, encoder: Encoder, weights: list[float], text: str | None) -> float:
-    words = _words(text or "")
-    evidence = sum(weights[t] * math.log1p(n) for t, n in Counter(encoder.terms(words)).items())
-    logit = model.bias + model.size_weight * math.log1p(len(words)) * bool(evidence) + evidence
-    return float(sigmoid(np.float64(logit)))
+    return score
 
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:
-    """The probability that a whole text is toxic. Null and empty texts get that of no evidence."""
-    terms, weights = list(model.weights), list(model.weights.values())
-    return batched(lambda: partial(_score, model, Encoder(terms), weights), "double", text)
+    """The probability that a whole text is toxic. Null and empty texts get the least there is."""
+    return batched(partial(_scorer, model), "double", text)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:

@@ -14,7 +14,7 @@ new ring is laid over the bits in which its members may differ, until all bucket
 """
 
 from functools import partial, reduce
-from itertools import accumulate, repeat
+from itertools import accumulate, count, repeat, starmap
 
 import numpy as np
 import xxhash
@@ -23,9 +23,7 @@ from pyspark.sql import functions as F
 
 from cardwarden.llm.columns import batched, document_key, text_bytes, unused_name
 from cardwarden.llm.tables import lookup, stored, with_group_totals
-from cardwarden.model import Table
 from cardwarden.operators.graph import connected_components
-from cardwarden.sources.frames import constant_frame
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -35,7 +33,6 @@ _SEED = 42
 _BITS = 64
 _PARTS = 3
 _SHINGLES_PER_BLOCK = 2**15
-_PROBES = Table("probes", "probe int, free bigint, still_free bigint, chains array<bigint>")
 
 
 def _simhash(size: int, data: bytes) -> int:
@@ -43,15 +40,15 @@ def _simhash(size: int, data: bytes) -> int:
     if not words:
         return 0
     size = min(size, len(words))
-    count = len(words) - size + 1
+    total = len(words) - size + 1
     ones = np.zeros(_BITS, np.int64)
-    for first in range(0, count, _SHINGLES_PER_BLOCK):
+    for first in range(0, total, _SHINGLES_PER_BLOCK):
         block = words[first : first + _SHINGLES_PER_BLOCK + size - 1]
         shingles = map(b" ".join, zip(*(block[skip:] for skip in range(size))))
         digests = b"".join(map(xxhash.xxh64_digest, shingles, repeat(_SEED)))
         bits = np.unpackbits(np.frombuffer(digests, np.uint8)).reshape(-1, _BITS)
         ones += bits.sum(axis=0, dtype=np.uint16)
-    return int.from_bytes(np.packbits(2 * ones > count), signed=True)
+    return int.from_bytes(np.packbits(2 * ones > total), signed=True)
 
 
 def simhash(data: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -85,12 +82,18 @@ def ring_probes(free: int, max_distance: int) -> list[tuple[int, list[int]]]:
 
 def _into_buckets(members: DataFrame, masks: list[int], max_distance: int) -> DataFrame:
     """Put each fingerprint into one bucket per probe, and keep the buckets of two or more."""
-    probes = [(free, *probe) for free in masks for probe in ring_probes(free, max_distance)]
-    numbered = [(number, *probe) for number, probe in enumerate(probes)]
-    table = constant_frame(members.sparkSession, _PROBES, numbered)
-    keyed = members.join(F.broadcast(table), "free").selectExpr(
-        "fingerprint", "probe", "fingerprint & ~still_free as key", "still_free as free", "chains"
+    numbers = count()
+
+    def literal(still_free: int, chains: list[int]) -> str:
+        listed = ", ".join(f"{chain}L" for chain in [0, *chains])
+        return f"struct({next(numbers)} as probe, {still_free}L as free, array({listed}) as chains)"
+
+    probes = ", ".join(
+        f"{free}L, array({', '.join(starmap(literal, ring_probes(free, max_distance)))})"
+        for free in masks
     )
+    probed = members.selectExpr("fingerprint", f"inline(map({probes})[free])")
+    keyed = probed.selectExpr("*", "fingerprint & ~free as key")
     size = F.count("*")
     return with_group_totals(keyed, ["probe", "key"], ["fingerprint"], size > 1, size=size)
 
@@ -101,7 +104,7 @@ def _links_within(buckets: DataFrame, max_distance: int) -> DataFrame:
     differing = F.col("a").bitwiseXOR(F.col("b"))
     candidates = left.join(right, ["probe", "key"]).where("a < b")
     for segments in range(2, max_distance + 1):
-        in_chain = F.bit_count(differing.bitwiseAND(F.col("chains")[segments - 1]))
+        in_chain = F.bit_count(differing.bitwiseAND(F.col("chains")[segments]))
         candidates = candidates.where(in_chain <= segments * max_distance // (max_distance + 1))
     return candidates.where(F.bit_count(differing) <= max_distance).select("a", "b")
 

@@ -23,12 +23,13 @@ def text_bytes(name: str = "text") -> Column:
 
 
 def document_key() -> Column:
-    """What tells documents apart and orders them: the id, nulls last, then a hash of the text."""
-    return F.struct(
-        F.isnull("doc_id").alias("no_id"),
-        F.col("doc_id"),
-        F.xxhash64(text_or_empty()).alias("text_hash"),
-    )
+    """What tells documents apart and orders them: the id, nulls last, then a hash of the text.
+
+    It has the type that a stored key has. A join would otherwise convert it, and Spark would not
+    see that the result is still partitioned by it.
+    """
+    key = F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64(text_or_empty()))
+    return key.cast("struct<no_id boolean, doc_id long, text_hash long>")
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -69,17 +69,19 @@ def _contractions(edges: DataFrame, edges_per_task: int) -> list[DataFrame]:
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). Nodes get a fresh random rank,
     each joins the lowest-ranking node known to be connected to it, and the groups become the nodes
     of the next, smaller graph. The expected number of iterations is logarithmic, also for a chain.
-    A task first connects the edges that it happens to hold, which saves most of them.
+    A task first connects the edges that it holds, and tasks are kept full as the graph shrinks,
+    which saves most iterations.
     """
 
     def lead(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         return map(_leaders, _chunks(frames, edges_per_task))
 
-    kind, contractions = dict(edges.dtypes)["a"], []
+    kind, contractions, remaining = dict(edges.dtypes)["a"], [], edges.count()
     for iteration in count():
         ranks = [f"xxhash64({iteration}, {end}) as {end}_rank" for end in "ab"]
         groups = materialize(
             edges.selectExpr("a", "b", *ranks)
+            .coalesce(remaining // edges_per_task + 1)
             .mapInPandas(lead, f"node {kind}, leader {kind}")
             .groupBy("node")
             .agg(F.expr(f"min_by(leader, xxhash64({iteration}, leader)) as component")),
@@ -93,7 +95,7 @@ def _contractions(edges: DataFrame, edges_per_task: int) -> list[DataFrame]:
             "least(new_a, new_b) as a", "greatest(new_a, new_b) as b"
         )
         edges = materialize(between.distinct(), "edges")
-        if edges.isEmpty():
+        if not (remaining := edges.count()):
             return contractions
 
 

@@ -13,8 +13,9 @@ import xxhash
 
 BLOCKS = "array<struct<text string, element long, container long, zone int, linked boolean>>"
 
-# Where a block stands: anywhere, in the page's main part, or in an article.
-PAGE, MAIN, ARTICLE = range(3)
+# Where a block stands: anywhere, in the page's main part, in the unmarked element that holds the
+# headline and the longest text, or in a marked article.
+PAGE, MAIN, HEADLINED, ARTICLE = range(4)
 
 # Elements by their part in a page.
 _PARAGRAPHS = set("p h1 h2 h3 h4 h5 h6 li dt dd tr td th pre caption figcaption summary".split())
@@ -36,12 +37,12 @@ _ENDS = {
 }
 
 # Words in a class, id or role that mark comments, other furniture, or an article's body.
-_COMMENT_NAMES = {"comment", "comments", "replies", "disqus"}
+_COMMENT_NAMES = {"comment", "comments", "reply", "replies", "disqus"}
 _FURNITURE_NAMES = _COMMENT_NAMES | set(
     """nav navbar navigation menu breadcrumb breadcrumbs pagination header masthead banner footer
     contentinfo sidebar complementary widget related share social notice cookie cookies consent
     popup modal newsletter subscribe ad ads advert adverts advertisement promo sponsor sponsored
-    """.split()
+    topbar toolbar copyright disclaimer recommended""".split()
 )
 _ARTICLE_NAME = re.compile(r"\b(?:article|post|entry|story)[-_]?(?:body|content|text)\b")
 
@@ -51,10 +52,11 @@ _MARKUP = re.compile(
     re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_CAMEL_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
 _LAYOUT_SWITCH = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+")
 
 
-@dataclass(slots=True)
+@dataclass(slots=True, eq=False)
 class Element:
     tag: str
     parent: "Element | None" = None
@@ -71,9 +73,8 @@ class Element:
 def _new_element(tag: str, attributes: str, parent: Element) -> Element:
     zone, names, hidden = _LANDMARKS.get(tag, PAGE), set(), False
     if attributes:
-        values = {
-            name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())
-        }
+        listed = _ATTRIBUTE.findall(_CAMEL_HUMP.sub("-", attributes).lower())
+        values = {name: value.strip("\"'") for name, value in listed}
         naming = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
         names = set(re.findall("[a-z]+", _LAYOUT_SWITCH.sub("", naming))) & _FURNITURE_NAMES
         hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
@@ -175,6 +176,17 @@ def _parse(html: str) -> _Tree:
     return tree
 
 
+def _headlined(blocks: list[tuple[str, Element, bool]]) -> Element | None:
+    """The element that holds a headline and, directly or in a child, the longest run of text."""
+    prose = Counter()
+    for text, element, linked in blocks:
+        if not linked and element.tag != "h1":
+            prose[element.parent if element.tag in _PARAGRAPHS else element] += len(text)
+    longest = max(prose, key=prose.get, default=Element(""))
+    holders = (element.parent for _, element, _ in blocks if element.tag == "h1")
+    return next((holder for holder in holders if holder in (longest, longest.parent)), None)
+
+
 def read_blocks(html: str | None) -> list[tuple]:
     """The ``BLOCKS`` of a page that its own markup does not mark as furniture.
 
@@ -192,8 +204,8 @@ def read_blocks(html: str | None) -> list[tuple]:
             element.container = element.hash
         elif element.tag not in _LANDMARKS:
             element.container = element.parent.container
-    return [
-        (text, element.hash, element.container, element.zone, linked)
-        for text, element, linked in tree.blocks
-        if not element.furniture
-    ]
+    blocks = [block for block in tree.blocks if not block[1].furniture]
+    headlined = _headlined(blocks)
+    for element in elements:
+        element.zone = max(element.zone, HEADLINED if element is headlined else element.parent.zone)
+    return [(text, e.hash, e.container, e.zone, linked) for text, e, linked in blocks]

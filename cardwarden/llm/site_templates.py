@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwarden.llm.columns import batched, bind
-from cardwarden.llm.html_blocks import ARTICLE, BLOCKS, MAIN, PAGE, read_blocks
+from cardwarden.llm.html_blocks import ARTICLE, BLOCKS, HEADLINED, MAIN, PAGE, read_blocks
 from cardwarden.llm.tables import SALT, lookup, salted, stored
 
 _HOST = r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
@@ -49,8 +49,8 @@ def _content(blocks: Column) -> Column:
     def within(zone: Column) -> Column:
         return F.filter(blocks, lambda b: (b["zone"] >= zone) & ((zone == ARTICLE) | ~b["linked"]))
 
-    innermost = F.when(is_content(ARTICLE), ARTICLE).when(is_content(MAIN), MAIN).otherwise(PAGE)
-    return bind(innermost, within)
+    zones = (F.when(is_content(zone), zone) for zone in (ARTICLE, HEADLINED, MAIN))
+    return bind(F.coalesce(*zones, F.lit(PAGE)), within)
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:

@@ -24,6 +24,9 @@ MARKED_UP = {
     "<main><p>text</p><div class=comments><article>a longer comment</article></div></main>": "text",
     '<form><div class="page has-sidebar"><main>all the text</main></div></form>': "all the text",
     f"<p>{prose(1, 40)}</p><article>Next</article>": f"{prose(1, 40)}\n\nNext",
+    "<div>Buy</div><div><h1>T</h1><p>the story</div><div><p>first!</div>": "T\n\nthe story",
+    "<div><h1>T</h1><p>lead</div><div><p>the story</div>": "T\n\nlead\n\nthe story",
+    '<p>text<div class="userComments">first!</div>': "text",
     "<table><tr><td>a<td>b<tr><td>c</table><svg/><p>d": "a\n\nb\n\nc\n\nd",
     "<div>" * 20_000 + "deep": "deep",
     "<p>word</p>" * 30_000: "\n\n".join(["word"] * 30_000),

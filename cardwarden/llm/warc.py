@@ -129,14 +129,15 @@ def _record_head(head: dict, record_id: str, date: str) -> bytes:
     return f"WARC/1.1\r\n{lines}\r\n".encode() + http
 
 
-def _write_record(stream: BinaryIO, record_id: str, rows: Iterator[dict], date: str) -> None:
-    """Write a head and the chunks that follow it, each once, as one gzip member."""
+def _write_record(stream: BinaryIO, record_id: str, rows: Iterator[dict], date: str) -> bytes:
+    """Write a head and the chunks after it, each once, as one gzip member. Returns the header."""
     distinct = (next(copies) for _, copies in groupby(rows, itemgetter("chunk_no")))
     head = next(distinct)["head"]
     if head is None:
         raise ValueError(f"record {record_id} lacks its last chunk")
     member = zlib.compressobj(zlib.Z_BEST_SPEED, wbits=_GZIP_FORMAT)
-    stream.write(member.compress(_record_head(head, record_id, date)))
+    header = _record_head(head, record_id, date)
+    stream.write(member.compress(header))
     if head["original"] in (None, record_id):
         written = 0
         for row in distinct:
@@ -145,6 +146,7 @@ def _write_record(stream: BinaryIO, record_id: str, rows: Iterator[dict], date:
         if written != head["payload_bytes"]:
             raise ValueError(f"record {record_id} lacks a chunk")
     stream.write(member.compress(b"\r\n\r\n") + member.flush())
+    return header
 
 
 def _heads(chunks: DataFrame, min_revisit_bytes: int) -> DataFrame:
@@ -173,8 +175,8 @@ def write_archives(
     (nulls last, then by record id) is the response and the others revisit it. A repeated record is
     written once. Addresses are percent-encoded where they need it.
 
-    A file is closed once it exceeds ``file_bytes``. It is named after its first record and appears
-    whole, so a task that runs again replaces its own files with equal ones.
+    A file is closed once it exceeds ``file_bytes``. It appears whole and is named after a hash of
+    its records, so a task that runs again adds nothing, and no file with other content is replaced.
     """
     location = Folder(chunks.sparkSession, folder).create()
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -184,13 +186,13 @@ def write_archives(
         rows = (row for batch in batches for part in slices(batch) for row in part.to_pylist())
         records = groupby(rows, itemgetter("record_id"))
         for first in records:
-            name = f"{uuid.uuid5(uuid.NAMESPACE_URL, first[0])}.warc.gz"
-            hidden = f"{base}/.{uuid.uuid4().hex}"
+            hidden, headers = f"{base}/.{uuid.uuid4().hex}", xxhash.xxh3_128()
             with system.open_output_stream(hidden, None, _BYTES_PER_BATCH) as stream:
                 for record_id, its_rows in chain([first], records):
-                    _write_record(stream, record_id, its_rows, date)
+                    headers.update(_write_record(stream, record_id, its_rows, date))
                     if stream.tell() > file_bytes:
                         break
+            name = f"{headers.hexdigest()}.warc.gz"
             system.move(hidden, f"{base}/{name}")
             yield pa.record_batch({"file_path": [name]})
 

@@ -141,9 +141,9 @@ def nearest_seeds(
     """For each ``node`` that can reach a seed: the ``distance`` and the least ``seed`` at it.
 
     Links are cut into blocks of a bounded size in the order of their lineage, which keeps
-    neighbours together and still divides a hub. In each round every block relaxes its distances,
+    neighbours together and still divides a hub. In each pass every block relaxes its distances,
     and the blocks' results are merged by their minimum. That ends when no block has worked from a
-    worse value, so a path takes one round per border that it crosses, and not one per edge. Seeds
+    worse value, so a path takes one pass per border that it crosses, and not one per edge. Seeds
     without an edge are not listed.
     """
     hot = find_hot_keys(node=both_directions(edges))

@@ -14,6 +14,8 @@ import json
 import re
 import sys
 from array import array
+from collections.abc import Callable
+from pathlib import Path
 
 import ahocorasick
 import numpy as np
@@ -24,7 +26,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from cardwarden.llm.columns import batched, vectorised
 from cardwarden.llm.memo import Memo
-from cardwarden.llm.vocabulary import BYTE_ALPHABET, PLAIN_WORD, share_tokenizer, spell_bytes
+from cardwarden.llm.vocabulary import BYTE_ALPHABET, PLAIN_WORD, once_per_worker, spell_bytes
 
 _BYTES = 256
 
@@ -162,14 +164,17 @@ class Decoder:
         return [data.decode(errors="replace") for data in texts.to_pylist()]
 
 
+def _prepared(kind: type[Encoder | Decoder], tokenizer_path: str) -> Callable[[], Callable]:
+    _check_supported(json.loads(Path(tokenizer_path).read_text("utf-8")))
+    return once_per_worker(tokenizer_path, lambda definition: kind(json.loads(definition)))
+
+
 def encode(text: Column, tokenizer_path: str) -> Column:
     """The token ids of a text, as the ``tokenizers`` library gives them without special tokens.
 
     A null or empty text has no ids. The string of an added token is encoded as that token.
     """
-    shared = share_tokenizer(tokenizer_path)
-    _check_supported(json.loads(shared.value))
-    return batched(lambda: Encoder(json.loads(shared.value)), "array<int>", text)
+    return batched(_prepared(Encoder, tokenizer_path), "array<int>", text)
 
 
 def decode(ids: Column, tokenizer_path: str) -> Column:
@@ -178,6 +183,4 @@ def decode(ids: Column, tokenizer_path: str) -> Column:
     Null and unknown ids add nothing, a null array gives the empty text, and bytes that are not
     UTF-8 become U+FFFD.
     """
-    shared = share_tokenizer(tokenizer_path)
-    _check_supported(json.loads(shared.value))
-    return vectorised(lambda: Decoder(json.loads(shared.value)), "string", ids.cast("array<int>"))
+    return vectorised(_prepared(Decoder, tokenizer_path), "string", ids.cast("array<int>"))

@@ -4,7 +4,10 @@ from collections.abc import Callable, Hashable
 
 
 class Memo(dict):
-    """Computes a missing value from its key. It starts afresh when full, so memory is bounded."""
+    """Computes a missing value from its key, and holds a bounded number of them.
+
+    When full it forgets its newer half. Frequent keys tend to be met early, so most of them stay.
+    """
 
     def __init__(self, compute: Callable, capacity: int = 600_000, longest_text: int = 48):
         super().__init__()
@@ -13,7 +16,8 @@ class Memo(dict):
     def __missing__(self, key: Hashable):
         value = self._compute(key)
         if len(self) >= self._capacity:
-            self.clear()
+            for _ in range(self._capacity // 2):
+                self.popitem()
         if not isinstance(key, str) or len(key) <= self._longest_text:
             self[key] = value
         return value

@@ -3,11 +3,14 @@
 import os
 import re
 from itertools import count
+from collections.abc import Callable
 from pathlib import Path
+from typing import TypeVar
 
-from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
 # Latin-1 letters and the punctuation after them, which all Unicode versions split and fold alike.
 PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,:;!?]*)")
 
@@ -17,9 +20,21 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def share_tokenizer(path: str) -> Broadcast:
-    """Send a tokenizer's JSON to the executors. Its size does not depend on the data."""
-    return SparkSession.active().sparkContext.broadcast(Path(path).read_text("utf-8"))
+def once_per_worker(path: str, build: Callable[[str], T]) -> Callable[[], T]:
+    """A function that gives a task what ``build`` makes of a tokenizer's JSON.
+
+    The file is broadcast; its size does not depend on the data. A Python worker keeps a broadcast
+    while its tasks use it, so what is built there, caches included, serves the next task too.
+    """
+    shared = SparkSession.active().sparkContext.broadcast({"json": Path(path).read_text("utf-8")})
+
+    def built() -> T:
+        held = shared.value
+        if "built" not in held:
+            held["built"] = build(held["json"])
+        return held["built"]
+
+    return built
 
 
 def _byte_alphabet() -> str:

@@ -1,7 +1,7 @@
 """Token ids from a BPE tokenizer that folds case, drops white space and marks the ends of words.
 
 Such a tokenizer encodes each word on its own, so the ``tokenizers`` library is asked only about
-words that a task has not met before.
+words that a worker has not met before.
 """
 
 import struct
@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from cardwarden.llm.columns import batched
 from cardwarden.llm.memo import Memo
-from cardwarden.llm.vocabulary import PLAIN_WORD, share_tokenizer, spell_bytes
+from cardwarden.llm.vocabulary import PLAIN_WORD, once_per_worker, spell_bytes
 
 # Python takes these four separators for white space, and the tokenizer does not.
 _SEPARATORS = "\x1c\x1d\x1e\x1f"
@@ -53,5 +53,4 @@ class WordEncoder:
 
 def word_token_ids(text: Column, tokenizer_path: str) -> Column:
     """The ids of a text, without special tokens, as little-endian unsigned 32-bit integers."""
-    shared = share_tokenizer(tokenizer_path)
-    return batched(lambda: WordEncoder(shared.value), "binary", text)
+    return batched(once_per_worker(tokenizer_path, WordEncoder), "binary", text)

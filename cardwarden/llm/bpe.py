@@ -26,9 +26,10 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from cardwarden.llm.columns import batched, vectorised
 from cardwarden.llm.memo import Memo
-from cardwarden.llm.vocabulary import BYTE_ALPHABET, PLAIN_WORD, once_per_worker, spell_bytes
+from cardwarden.llm.vocabulary import BYTE_ALPHABET, PLAIN_LETTERS, once_per_worker, spell_bytes
 
 _BYTES = 256
+_PLAIN_WORD = re.compile(f"([{PLAIN_LETTERS}]+)([.,:;!?]*)")
 
 # The byte-level split never joins what stands before and after such a space.
 _SPACE_BEFORE_WORD = re.compile(r" (?=\S)")
@@ -127,7 +128,7 @@ class Encoder:
 
     def _encode_after_space(self, chunk: str) -> bytes:
         """A plain word needs no splitting, and is encoded once whatever punctuation follows."""
-        plain = PLAIN_WORD.fullmatch(chunk)
+        plain = _PLAIN_WORD.fullmatch(chunk)
         if not plain:
             return self._encode_chunk(" " + chunk)
         if plain[2]:

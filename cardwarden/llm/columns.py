@@ -61,7 +61,7 @@ def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 
 
 def vectorised(prepare: Callable[[], Callable], returns: str, *arguments: Column) -> Column:
-    """Apply a function that takes one Arrow array per argument and returns a list of results.
+    """Apply a function that takes one Arrow array per argument and returns a result for each row.
 
     ``prepare`` makes the function once per task, so it can load a vocabulary or keep a cache.
     """

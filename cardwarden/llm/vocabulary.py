@@ -1,18 +1,18 @@
 """Tokenizer files in the JSON format of the ``tokenizers`` library."""
 
 import os
-import re
-from itertools import count
 from collections.abc import Callable
+from itertools import count
 from pathlib import Path
+from string import ascii_letters
 from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-# Latin-1 letters and the punctuation after them, which all Unicode versions split and fold alike.
-PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,:;!?]*)")
+# The letters of ASCII and from À to ÿ, which all Unicode versions split and fold alike.
+PLAIN_LETTERS = ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

@@ -1,20 +1,20 @@
 """Token ids from a BPE tokenizer that folds case, drops white space and marks the ends of words.
 
-Such a tokenizer encodes each word on its own, so the ``tokenizers`` library is asked only about
-words that a worker has not met before.
+Such a tokenizer encodes each word on its own. Arrow therefore reduces a batch to its different
+words, and the ``tokenizers`` library is asked only about those that a worker has not met before.
 """
 
+import string
 import struct
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from tokenizers import Tokenizer
 
-from cardwarden.llm.columns import batched
+from cardwarden.llm.columns import vectorised
 from cardwarden.llm.memo import Memo
-from cardwarden.llm.vocabulary import PLAIN_WORD, once_per_worker, spell_bytes
-
-# Python takes these four separators for white space, and the tokenizer does not.
-_SEPARATORS = "\x1c\x1d\x1e\x1f"
+from cardwarden.llm.vocabulary import PLAIN_LETTERS, once_per_worker, spell_bytes
 
 _PROBE = "The ÉTÉ of 1999,\tit's  over!\nStraße. x"
 
@@ -23,34 +23,43 @@ def _packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
+def _looked_up(known: Memo, words: pa.Array) -> pa.Array:
+    coded = words.dictionary_encode()
+    ids = map(known.__getitem__, coded.dictionary.to_numpy(zero_copy_only=False))
+    return pa.array(list(ids), pa.binary()).take(coded.indices)
+
+
 class WordEncoder:
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._merge = self._tokenizer.model.tokenize
-        self._known = Memo(self._encode_word)
-        if self(_PROBE) != self._encode_fully(_PROBE):
+        self._plain, self._other = Memo(self._encode_plain), Memo(self._encode_fully, 100_000)
+        if self(pa.array([_PROBE]))[0].as_py() != self._encode_fully(_PROBE):
             raise ValueError("the tokenizer does not encode lower-cased words one by one")
 
     def _encode_fully(self, text: str) -> bytes:
         return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
-    def _encode_word(self, word: str) -> bytes:
-        """A plain word goes straight to the merges, which saves most of the library's time."""
-        plain = PLAIN_WORD.fullmatch(word)
-        if not plain:
-            return self._encode_fully(word)
-        letters = plain[1].lower()
-        if letters != word:
-            return self._known[letters] + self._known[plain[2]]
-        tokens = self._merge(word if word.isascii() else spell_bytes(word))
+    def _encode_plain(self, letters: str) -> bytes:
+        tokens = self._merge(letters if letters.isascii() else spell_bytes(letters))
         return _packed([token.id for token in tokens])
 
-    def __call__(self, text: str | None) -> bytes:
-        text = text or ""
-        words = text.split(" " if any(map(text.__contains__, _SEPARATORS)) else None)
-        return b"".join(map(self._known.__getitem__, words))
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Plain letters with only punctuation after them go straight to the merges."""
+        letters = pc.ascii_rtrim(words, string.punctuation)
+        is_plain = pc.match_substring_regex(letters, f"^[{PLAIN_LETTERS}]+$")
+        plain = pc.utf8_lower(pc.if_else(is_plain, letters, ""))
+        other = pc.if_else(is_plain, pc.utf8_ltrim(words, PLAIN_LETTERS), words)
+        parts = _looked_up(self._plain, plain), _looked_up(self._other, other)
+        return pc.binary_join_element_wise(*parts, b"")
+
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        words = pc.ascii_split_whitespace(texts.cast(pa.string()).fill_null(""))
+        coded = words.values.dictionary_encode()
+        ids = self._encode_words(coded.dictionary).take(coded.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"")
 
 
 def word_token_ids(text: Column, tokenizer_path: str) -> Column:
     """The ids of a text, without special tokens, as little-endian unsigned 32-bit integers."""
-    return batched(once_per_worker(tokenizer_path, WordEncoder), "binary", text)
+    return vectorised(once_per_worker(tokenizer_path, WordEncoder), "binary", text)

@@ -3,6 +3,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -38,7 +39,7 @@ def letters_as_ids():
 @settings(max_examples=500, deadline=None)
 @given(st.text() | st.text("aSsÉß '.,\n\x1c\x85 ́ İΣ1"))
 def test_cached_words_give_the_ids_of_the_library(encoder, library, text):
-    assert encoder(text) == packed_ids(library, text)
+    assert encoder(pa.array([text, None])).to_pylist() == [packed_ids(library, text), b""]
 
 
 @given(st.lists(st.integers(1, 100)))

@@ -3,12 +3,13 @@
 import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardwarden.session import parallelism
+from cardwarden.session import parallelism, run_together
 
 # For each key column: the hash of a hot value, and over how many tasks to spread it.
 HotKeys = Mapping[str, Mapping[int, int]]
@@ -22,40 +23,38 @@ HOT_SHARE = 1 / 4
 PIECES_PER_TASK = 32
 
 
-def _sampled_keys(rows_by_column: Mapping[str, DataFrame]) -> DataFrame:
-    """Rows of ``link`` and ``value``. Columns of the same table are sampled in one scan."""
-    columns = defaultdict(list)
-    for column, rows in rows_by_column.items():
-        columns[rows].append(f"'{column}', xxhash64({column})")
-    samples = [
-        rows.sample(SAMPLE_RATE, seed=1).selectExpr(
-            f"stack({len(pairs)}, {', '.join(pairs)}) as (link, value)"
-        )
-        for rows, pairs in columns.items()
-    ]
-    return reduce(DataFrame.union, samples)
+def _hot_values(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
+    """Sample some columns of one table in one scan. An entry without a link counts the rows."""
+    tasks = parallelism(rows.sparkSession)
+    pairs = ", ".join(f"'{column}', xxhash64({column})" for column in columns)
+    commonest = (
+        rows.sample(SAMPLE_RATE, seed=1)
+        .selectExpr(f"stack({len(columns) + 1}, {pairs}, null, null) as (link, value)")
+        .groupBy("link", "value")
+        .agg(F.expr("count(*) as sampled"))
+        .where(f"sampled >= {MIN_SAMPLED_ROWS}")
+        .orderBy(F.desc("sampled"), "link", "value")
+        .take(len(columns) * math.ceil(tasks / HOT_SHARE) + 1)
+    )
+    hot = {column: {} for column in columns}
+    for link, value, sampled in commonest[1:]:
+        if (fair_shares := tasks * sampled / commonest[0].sampled) > HOT_SHARE:
+            hot[link][value] = math.ceil(PIECES_PER_TASK * fair_shares)
+    return hot
 
 
 def find_hot_keys(**rows_by_column: DataFrame) -> HotKeys:
-    """Estimate, in one query, which values of each named column would overload a task.
+    """Estimate which values of each named column would overload a task.
 
-    Values are chosen by their share of their own column, so a column has at most a few per task.
-    The estimate only steers where rows are processed. A value that it misses is joined all the
-    same, and is left to Spark's adaptive skew handling.
+    Values are chosen by their share of their own column, which only a few per task can reach. The
+    estimate only steers where rows are processed. A value that it misses is joined all the same,
+    and is left to Spark's adaptive skew handling.
     """
-    sample = _sampled_keys(rows_by_column)
-    tasks = parallelism(sample.sparkSession)
-    counts = sample.groupBy("link", "value").agg(F.expr("count(*) as sampled"))
-    one_row_per_column = F.broadcast(counts.groupBy("link").agg(F.expr("sum(sampled) as total")))
-    shares = (
-        counts.join(one_row_per_column, "link")
-        .where(f"sampled >= {MIN_SAMPLED_ROWS} and sampled * {tasks} > total * {HOT_SHARE}")
-        .selectExpr("link", "value", "sampled / total")
-    )
-    hot = {column: {} for column in rows_by_column}
-    for link, value, share in sorted(shares.collect()):
-        hot[link][value] = math.ceil(PIECES_PER_TASK * tasks * share)
-    return hot
+    tables = defaultdict(list)
+    for column, rows in rows_by_column.items():
+        tables[rows].append(column)
+    steps = [partial(_hot_values, rows, columns) for rows, columns in tables.items()]
+    return reduce(or_, run_together(next(iter(tables)).sparkSession, steps))
 
 
 def _ways(key: str, hot: Mapping[int, int]) -> str:

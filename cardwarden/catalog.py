@@ -11,13 +11,16 @@ from cardwarden import plans, streaming
 
 
 def _is_job(function: Callable) -> bool:
-    parameters = inspect.signature(function).parameters.values()
-    required = [parameter.name for parameter in parameters if parameter.default is parameter.empty]
-    return required == ["spark", "data_dir"] and not function.__name__.startswith("_")
+    signature = inspect.signature(function)
+    required = [
+        name for name, given in signature.parameters.items() if given.default is given.empty
+    ]
+    fits = required == ["spark", "data_dir"] and signature.return_annotation is DataFrame
+    return fits and not function.__name__.startswith("_")
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function that needs only a session and a folder of input tables."""
+    """Every public function that makes a DataFrame of only a session and a folder of tables."""
     modules = [
         importlib.import_module(module.name)
         for package in (plans, streaming)

@@ -81,7 +81,10 @@ def ring_probes(free: int, max_distance: int) -> list[tuple[int, list[int]]]:
 
 
 def _into_buckets(members: DataFrame, masks: list[int], max_distance: int) -> DataFrame:
-    """Put each fingerprint into one bucket per probe, and keep the buckets of two or more."""
+    """Put each fingerprint into one bucket per probe, and keep the buckets of two or more.
+
+    ``chains[n]`` is the mask of the probe's first ``n`` segments.
+    """
     numbers = count()
 
     def literal(still_free: int, chains: list[int]) -> str:
@@ -159,12 +162,12 @@ def drop_near_duplicates(
     """Keep one row of each group, with all its columns: the first document, and that only once."""
     key, copy = unused_name(docs, "key"), unused_name(docs, "copy")
     grouped = _grouped(docs, shingle_words, max_distance)
-    leaders = grouped.groupBy("component").agg(F.min("doc").alias(key))
+    leaders = grouped.groupBy("component").agg(F.min("doc").alias(key)).select(key)
     others = [f"`{name.replace('`', '``')}`" for name in docs.columns if name != "text"]
     copies = Window.partitionBy(key).orderBy(F.struct(*others).cast("string"))
     return (
         docs.withColumn(key, document_key())
-        .join(leaders, key, "left_semi")
+        .join(leaders, key)
         .withColumn(copy, F.row_number().over(copies))
         .where(F.col(copy) == 1)
         .drop(key, copy)

@@ -13,7 +13,7 @@ from cardwarden.llm.simhash import (
     ring_probes,
 )
 from tests.llm.corpus import ODD_DOCUMENTS, documents, keeps_other_columns, prose, words_of
-from tests.support import bag, frame
+from tests.support import bag, frame, physical_plan
 
 
 def signed(value: int) -> int:
@@ -86,3 +86,9 @@ def test_the_job_matches_comparing_all_pairs(compiled, sample_dir, sample_docs):
 
 def test_no_documents_form_no_groups(no_docs):
     assert near_duplicate_groups(no_docs).collect() == drop_near_duplicates(no_docs).collect() == []
+
+
+def test_texts_are_shuffled_once(wide):
+    kept = drop_near_duplicates(documents(wide, ODD_DOCUMENTS[:5]))
+    above_the_join = physical_plan(kept).split("SortMergeJoin")[0]
+    assert "Window" in above_the_join and "Exchange" not in above_the_join

@@ -19,12 +19,6 @@ class SparseRows:
     values: np.ndarray
     shape: tuple[int, int]
 
-    @classmethod
-    def from_occurrences(cls, rows: np.ndarray, columns: np.ndarray, shape: tuple[int, int]):
-        """A cell is log(1 + n) if its row and column are listed n times."""
-        cells, counts = np.unique(rows.astype(np.int64) << 32 | columns, return_counts=True)
-        return cls(cells >> 32, cells & 2**32 - 1, np.log1p(counts), shape)
-
     def __sub__(self, other: "SparseRows") -> "SparseRows":
         rows, columns = np.r_[self.rows, other.rows], np.r_[self.columns, other.columns]
         return SparseRows(rows, columns, np.r_[self.values, -other.values], self.shape)

@@ -47,7 +47,8 @@ _WORD = re.compile(r"\w+")
 _SENTENCE_END = re.compile(r"[.!?\n]+")
 _STEM_LENGTHS = (4, 5, 6, 7)
 _EXAMPLE = """struct<
-    terms array<int>, size double, swaps array<struct<lost array<int>, won array<int>>>
+    terms array<int>, uses array<int>, size double,
+    swaps array<struct<lost array<int>, won array<int>, sentences int>>
 >"""
 
 
@@ -56,10 +57,12 @@ class Training:
     """How a model is fitted.
 
     At most ``max_examples`` labelled documents are used, chosen by a hash of their id, and at most
-    ``max_terms`` terms. A term must multiply the odds of toxicity by ``min_odds_ratio``, with a
-    G statistic of ``min_evidence``; the default is the 1 % level. ``sparsity`` and ``shrinkage``
-    weigh the L1 and L2 penalties against the loss of one example, and ``pairing`` weighs the
-    squared change of the logit by one swap.
+    ``max_terms`` terms. The fit holds one count per document and term, however long the texts are.
+
+    A term must multiply the odds of toxicity by ``min_odds_ratio``, with a G statistic of
+    ``min_evidence``; the default is the 1 % level. ``sparsity`` and ``shrinkage`` weigh the L1 and
+    L2 penalties against the loss of one example, and ``pairing`` weighs the squared change of the
+    logit by one swap.
     """
 
     max_examples: int = 50_000
@@ -121,20 +124,23 @@ class Encoder:
     def terms(self, words: list[str]) -> list[int]:
         return list(chain.from_iterable(map(self._known.__getitem__, words)))
 
-    def _swaps(self, sentence: list[str]) -> Iterator[tuple[list[int], list[int]]]:
+    def _swaps(self, sentence: list[str]) -> Iterator[tuple[tuple[int, ...], tuple[int, ...]]]:
         """The terms that a sentence loses and wins with each swap of an identity term."""
         for mention in self._substitutes.keys() & sentence:
             original = Counter(self.terms(sentence))
             for substitute in self._substitutes[mention]:
                 swapped = Counter(self.terms([substitute if w == mention else w for w in sentence]))
-                yield sorted(original - swapped), sorted(swapped - original)
+                yield tuple(sorted(original - swapped)), tuple(sorted(swapped - original))
 
     def example(self, text: str) -> tuple:
-        words, swaps = _words(text), []
+        """A text's different terms and swaps, each with its count, and the log of its length."""
+        words, swaps = _words(text), Counter()
         if not self._substitutes.keys().isdisjoint(words):
             sentences = map(_words, _SENTENCE_END.split(text))
-            swaps = [swap for sentence in sentences for swap in self._swaps(sentence) if any(swap)]
-        return self.terms(words), math.log1p(len(words)), swaps
+            swaps.update(filter(any, chain.from_iterable(map(self._swaps, sentences))))
+        uses = Counter(sorted(self.terms(words)))
+        counted_swaps = [(*swap, count) for swap, count in swaps.items()]
+        return list(uses), list(uses.values()), math.log1p(len(words)), counted_swaps
 
 
 def _sample(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
@@ -191,10 +197,12 @@ def _select_terms(examples: DataFrame, training: Training) -> dict[str, float]:
     return {row["term"]: row["g"] for row in best}
 
 
-def _matrix(lists: pa.ChunkedArray, width: int) -> SparseRows:
-    lists = lists.combine_chunks()
-    rows, columns = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()
-    return SparseRows.from_occurrences(rows, columns, (len(lists), width))
+def _matrix(terms: pa.ChunkedArray, width: int, uses: pa.ChunkedArray | None = None) -> SparseRows:
+    """A row per list of different terms. A cell is log(1 + n) for n uses, by default one."""
+    terms = terms.combine_chunks()
+    rows, columns = terms.value_parent_indices().to_numpy(), terms.flatten().to_numpy()
+    counts = np.ones(len(rows)) if uses is None else uses.combine_chunks().flatten().to_numpy()
+    return SparseRows(rows, columns, np.log1p(counts), (len(terms), width))
 
 
 def _chances(
@@ -231,15 +239,20 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
     encoded = stored(examples.select("doc_id", "toxic", example.alias("e")), "toxicity-examples")
     # Several documents may share a sampled id, so the bound is applied again.
     rows = (
-        encoded.select("doc_id", "toxic", "e.terms", "e.size")
-        .orderBy(F.xxhash64("doc_id", "terms", "size"))
+        encoded.select("doc_id", "toxic", "e.terms", "e.uses", "e.size")
+        .orderBy(F.xxhash64("doc_id", "terms", "uses", "size"))
         .limit(training.max_examples)
         .toArrow()
     )
-    swaps = encoded.select(F.inline("e.swaps")).groupBy("lost", "won").count()
-    swaps = swaps.orderBy("lost", "won").toArrow()
+    swaps = (
+        encoded.select(F.inline("e.swaps"))
+        .groupBy("lost", "won")
+        .agg(F.sum("sentences").alias("sentences"))
+        .orderBy("lost", "won")
+        .toArrow()
+    )
     doubt = (training.min_evidence / np.array(list(evidence.values()))) ** 4
-    counts, sizes = _matrix(rows["terms"], len(terms)), rows["size"].to_numpy()
+    counts, sizes = _matrix(rows["terms"], len(terms), rows["uses"]), rows["size"].to_numpy()
     toxic, words = rows["toxic"].to_numpy(), np.expm1(sizes)
     chances = _chances(counts, words, toxic, doubt)
     by_chance = chances[counts.columns] * words[counts.rows]
@@ -248,7 +261,7 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
         sizes,
         toxic,
         changes=_matrix(swaps["lost"], len(terms)) - _matrix(swaps["won"], len(terms)),
-        change_costs=training.pairing * swaps["count"].to_numpy(),
+        change_costs=training.pairing * swaps["sentences"].to_numpy(),
         sparsity=training.sparsity * doubt,
         shrinkage=training.shrinkage,
     )

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardwarden.llm import jobs
-from cardwarden.llm.toxicity import ToxicityModel, Training, drop_toxic, toxicity, train
+from cardwarden.llm.toxicity import Encoder, ToxicityModel, Training, drop_toxic, toxicity, train
 from tests.llm.corpus import (
     DOCUMENTS,
     LABELS,
@@ -82,6 +82,13 @@ def test_the_model_is_bounded_by_its_parameters(spark):
     assert not fitted(spark, BIASED, replace(small, max_examples=4)).weights
 
 
+def test_a_longer_text_gives_greater_counts_but_no_larger_example():
+    encoder = Encoder(["gay", "baker"], [("gay", "straight")])
+    for copies in (1, 5_000):
+        terms, uses, _, swaps = encoder.example("That gay neighbour is a baker. " * copies)
+        assert (terms, uses, swaps) == ([0, 1], [copies, copies], [((0,), (), 2 * copies)])
+
+
 def test_held_out_labels_do_not_reach_the_model(spark, tmp_path):
     docs = [(n, text, None, None) for n, (text, _) in enumerate(BIASED)]
     held = {row.doc_id for row in documents(spark, docs).where(jobs.held_out()).collect()}

@@ -165,7 +165,17 @@ class Decoder:
         return [data.decode(errors="replace") for data in texts.to_pylist()]
 
 
-def _prepared(kind: type[Encoder | Decoder], tokenizer_path: str) -> Callable[[], Callable]:
+class RoundTrip:
+    def __init__(self, config: dict):
+        self._encode, self._decode = Encoder(config), Decoder(config)
+
+    def __call__(self, texts: pa.Array) -> pa.StructArray:
+        ids = pa.array(list(map(self._encode, texts.to_pylist())), pa.list_(pa.int32()))
+        decoded = pa.array(self._decode(ids), pa.string())
+        return pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
+
+
+def _prepared(kind: Callable[[dict], Callable], tokenizer_path: str) -> Callable[[], Callable]:
     _check_supported(json.loads(Path(tokenizer_path).read_text("utf-8")))
     return once_per_worker(tokenizer_path, lambda definition: kind(json.loads(definition)))
 
@@ -185,3 +195,12 @@ def decode(ids: Column, tokenizer_path: str) -> Column:
     UTF-8 become U+FFFD.
     """
     return vectorised(_prepared(Decoder, tokenizer_path), "string", ids.cast("array<int>"))
+
+
+def round_trip(text: Column, tokenizer_path: str) -> Column:
+    """A struct of a text's ``ids`` and of the text that is ``decoded`` from them.
+
+    This gives what ``encode`` and ``decode`` give, with one Python worker per task instead of two.
+    """
+    returns = "struct<ids array<int>, decoded string>"
+    return vectorised(_prepared(RoundTrip, tokenizer_path), returns, text)

@@ -68,12 +68,13 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizers: str | None =
     path = tokenizer_file(BYTE_TOKENIZER, tokenizers)
     return (
         read_table(spark, data_dir, "documents")
-        .select("doc_id", bpe.encode(F.col("text"), path).alias("ids"))
+        .select("doc_id", bpe.round_trip(F.col("text"), path).alias("trip"))
+        .select("doc_id", "trip.*")
         .select(
             "doc_id",
             F.size("ids").cast("long").alias("n_tokens"),
             F.expr("sha2(array_join(cast(ids as array<string>), ','), 256) as ids_sha256"),
-            F.sha2(bpe.decode(F.col("ids"), path), 256).alias("decoded_sha256"),
+            F.sha2("decoded", 256).alias("decoded_sha256"),
         )
     )
 

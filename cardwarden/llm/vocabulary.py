@@ -1,5 +1,6 @@
 """Tokenizer files in the JSON format of the ``tokenizers`` library."""
 
+import gc
 import os
 from collections.abc import Callable
 from itertools import count
@@ -31,6 +32,8 @@ def once_per_worker(path: str, build: Callable[[str], T]) -> Callable[[], T]:
     def built() -> T:
         held = shared.value
         if "built" not in held:
+            # An earlier job's encoder and its caches refer to each other, and would linger.
+            gc.collect()
             held["built"] = build(held["json"])
         return held["built"]
 

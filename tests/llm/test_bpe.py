@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from cardwarden.llm import bpe, jobs
 from cardwarden.llm.vocabulary import BYTE_ALPHABET, tokenizer_file
 from tests.llm.corpus import ODD_DOCUMENTS
-from tests.support import bag
+from tests.support import bag, physical_plan
 
 
 @pytest.fixture(scope="module")
@@ -62,6 +62,17 @@ def test_odd_documents_survive_a_round_trip(odd_docs, library, path):
         assert decoded == (text or "")
 
 
+def test_both_directions_can_share_one_python_worker(odd_docs, library, path):
+    trips = odd_docs.select("text", bpe.round_trip(F.col("text"), path).alias("trip"))
+    trips = trips.select("text", "trip.*")
+    assert physical_plan(trips).count("ArrowEvalPython") == 1
+    rows = trips.collect()
+    assert len(rows) == len(ODD_DOCUMENTS)
+    for text, ids, decoded in rows:
+        assert ids == library.encode(text or "", add_special_tokens=False).ids
+        assert decoded == (text or "")
+
+
 def test_ids_that_are_no_text_decode_like_the_library(spark, library, path):
     lists = [[158, 224], [50256, 64, 10**6], [255, 64, 172, 253]]
     rows = spark.createDataFrame(
@@ -82,6 +93,7 @@ def test_the_job_digests_what_the_library_gives(spark, sample_dir, sample_docs,
 
 def test_no_documents_give_no_ids(no_docs, path):
     assert no_docs.select(bpe.decode(bpe.encode(F.col("text"), path), path)).collect() == []
+    assert no_docs.select(bpe.round_trip(F.col("text"), path)).collect() == []
 
 
 def test_other_kinds_of_tokenizer_are_refused(spark):

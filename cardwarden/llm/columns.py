@@ -11,6 +11,9 @@ from pyspark.sql.types import DataType
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+# So many equal words in a row are a copied passage, however few lines or bytes they take.
+PASSAGE_WORDS = 51
+
 _BYTES_PER_SLICE = 2**21
 
 

@@ -37,14 +37,17 @@ DEDUPLICATED_LINES_SQL = r"""
 WITH lines AS (
     SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS number
     FROM (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS parts FROM documents)
-), triples AS (
-    SELECT doc_id, number, lead(number, 2) OVER w AS last_number,
-           [line, lead(line) OVER w, lead(line, 2) OVER w] AS run
+), pairs AS (
+    SELECT doc_id, number, lead(number) OVER w AS last_number, [line, lead(line) OVER w] AS run
     FROM lines
     WHERE regexp_matches(line, '[^\x20\x09-\x0D]')
     WINDOW w AS (PARTITION BY doc_id ORDER BY number)
+), long_lines AS (
+    SELECT doc_id, number, number AS last_number, [line] AS run
+    FROM lines
+    WHERE len(regexp_extract_all(line, '[^\x20\x09-\x0D]+')) > 50
 ), later AS (
-    SELECT * FROM triples
+    SELECT * FROM (SELECT * FROM pairs UNION ALL SELECT * FROM long_lines)
     WHERE last_number IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, number) > 1
 ), deleted AS (

@@ -4,34 +4,45 @@ Of every ``window`` consecutive lines, the one with the least hash is a fingerpr
 of that many lines are therefore sure to share one. Positions with the same fingerprint are joined,
 and each is extended backwards and forwards to a whole window. Positions whose extensions agree are
 a match, which is charged to all but the earliest of them, so no pairs are listed. The matches of a
-longer run overlap and merge into that run.
+longer run overlap and merge into that run. A long line, of over 50 words, is always a fingerprint
+and is a match by itself.
 
 A line is deleted exactly if it lies in ``window`` consecutive lines that also start at an earlier
-place, in this or an earlier document. So the first occurrence of every line stays. Lines end at
-``\\n`` and are compared by 64-bit hashes. Blank lines are skipped when matching, and go with a run
-that surrounds them.
+place, in this or an earlier document, or if it is long and also stands at an earlier place. So the
+first occurrence of every line stays, and so does a short line that recurs alone, like a heading.
+Lines end at ``\\n`` and are compared by 64-bit hashes. Blank lines are skipped when matching, and go
+with a run that surrounds them.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardwarden.llm.columns import WORD, bind, document_key, indices, text_or_empty, unused_name
+from cardwarden.llm.columns import (
+    PASSAGE_WORDS,
+    WORD,
+    bind,
+    document_key,
+    indices,
+    text_or_empty,
+    unused_name,
+)
 from cardwarden.llm.spans import gaps, with_spans
 from cardwarden.llm.tables import stored, with_group_totals
 
-WINDOW = 3
+WINDOW = 2
 
 
 def _hashed_lines() -> Column:
     def hashed(line: Column, number: Column) -> Column:
-        entry = F.struct(number.alias("number"), F.xxhash64(line).alias("hash"))
+        is_long = (F.regexp_count(line, F.lit(WORD)) >= PASSAGE_WORDS).alias("is_long")
+        entry = F.struct(number.alias("number"), F.xxhash64(line).alias("hash"), is_long)
         return F.when(line.rlike(WORD), entry)
 
     return F.array_compact(F.transform(F.split(text_or_empty(), "\n"), hashed))
 
 
 def _winnow(lines: Column, window: int) -> Column:
-    """The window minima, each with the lines to which a match could extend from it."""
+    """The window minima and long lines, each with the lines to which a match could extend."""
 
     def least_from(first: Column) -> Column:
         hashes = F.slice(lines, first + 1, window)["hash"]
@@ -41,20 +52,22 @@ def _winnow(lines: Column, window: int) -> Column:
         before = F.least(at, F.lit(window - 1))
         return F.struct(
             lines[at]["hash"].alias("fingerprint"),
-            at.alias("position"),
+            lines[at]["number"].alias("number"),
+            lines[at]["is_long"].alias("is_long"),
             F.slice(lines, at - before + 1, before + window).alias("around"),
         )
 
-    chosen = F.array_distinct(F.transform(indices(F.size(lines) - window + 1), least_from))
-    return F.transform(chosen, fingerprint)
+    minima = F.transform(indices(F.size(lines) - window + 1), least_from)
+    long_lines = F.filter(indices(F.size(lines)), lambda at: lines[at]["is_long"])
+    return F.transform(F.array_union(minima, long_lines), fingerprint)
 
 
 def _extensions(window: int) -> Column:
-    """Each way to extend a fingerprint backwards and forwards to a window whose minimum it is."""
+    """Each window around a fingerprint whose minimum it is, and its own line if that is long."""
     runs = F.transform(
         indices(F.size("around") - window + 1), lambda first: F.slice("around", first + 1, window)
     )
-    return F.transform(
+    windows = F.transform(
         F.filter(runs, lambda run: F.array_min(run["hash"]) == F.col("fingerprint")),
         lambda run: F.struct(
             run["hash"].alias("hashes"),
@@ -62,13 +75,19 @@ def _extensions(window: int) -> Column:
             (run[window - 1]["number"] + 1).alias("end"),
         ),
     )
+    alone = F.struct(
+        F.array("fingerprint").alias("hashes"),
+        F.col("number").alias("start"),
+        (F.col("number") + 1).alias("end"),
+    )
+    return F.when(F.col("is_long"), F.concat(windows, F.array(alone))).otherwise(windows)
 
 
 def with_repeated_runs(docs: DataFrame, name: str = "runs", window: int = WINDOW) -> DataFrame:
-    """Add the ranges of line numbers, from 0, that repeat an earlier run of lines.
+    """Add the ranges of line numbers, from 0, that repeat an earlier run of lines or long line.
 
-    A null, empty or shorter text has none. Rows with the same id and text are at the same place, so
-    neither repeats the other.
+    A null or empty text has none. Rows with the same id and text are at the same place, so neither
+    repeats the other.
     """
     if window < 1:
         raise ValueError("a window has at least one line")
@@ -77,7 +96,7 @@ def with_repeated_runs(docs: DataFrame, name: str = "runs", window: int = WINDOW
     fingerprints = stored(keyed.select("doc", F.inline(winnowed)), "line-fingerprints")
 
     several = F.count("*") > 1
-    joined = with_group_totals(fingerprints, ["fingerprint"], ["doc", "position"], several)
+    joined = with_group_totals(fingerprints, ["fingerprint"], ["doc", "number"], several)
     extended = joined.select("doc", F.inline(_extensions(window)))
     place = F.struct("doc", "start")
     matches = with_group_totals(extended, ["hashes"], ["doc", "start"], several, first=F.min(place))

@@ -25,7 +25,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete runs of three or more lines that occurred earlier. Every row stays, even if empty."""
+    """Delete later copies of two or more lines, or of a line of over 50 words. Every row stays."""
     return _recounted(line_dedup.delete_repeated_runs(docs))
 
 

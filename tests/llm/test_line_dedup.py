@@ -4,12 +4,12 @@ import pytest
 
 from cardwarden.llm import jobs
 from cardwarden.llm.line_dedup import delete_repeated_runs
-from tests.llm.corpus import ODD_DOCUMENTS, documents, keeps_other_columns, words_of
+from tests.llm.corpus import ODD_DOCUMENTS, documents, keeps_other_columns, prose, words_of
 from tests.support import bag, query
 
 
 def without_later_runs(rows: list[tuple], window: int) -> list[tuple]:
-    """Read the documents in order and remember every run of lines."""
+    """Read the documents in order and remember every run of lines and every long line."""
     seen, results = set(), {}
     for doc_id, text in sorted(set(rows), key=lambda row: (row[0] is None, row[0])):
         lines, gone = (text or "").split("\n"), set()
@@ -18,22 +18,52 @@ def without_later_runs(rows: list[tuple], window: int) -> list[tuple]:
             if (run := tuple(lines[n] for n in numbers)) in seen:
                 gone.update(range(numbers[0], numbers[-1] + 1))
             seen.add(run)
+        for n in (n for n in filled if len(words_of(lines[n])) > 50):
+            if lines[n] in seen:
+                gone.add(n)
+            seen.add(lines[n])
         results[doc_id, text] = text and "\n".join(s for n, s in enumerate(lines) if n not in gone)
     return [(row[0], results[row]) for row in rows]
 
 
-def test_a_run_is_extended_both_ways_and_kept_where_it_came_first(spark):
+@pytest.mark.parametrize(("window", "third"), [(2, "other"), (3, "a\nb\nother\nd\ne")])
+def test_a_run_is_extended_both_ways_and_kept_where_it_came_first(spark, window, third):
     rows = [
         (2, "own\na\nb\n\nc\nd\ne\nend"),
         (1, "a\nb\nc\nd\ne"),
         (3, "a\nb\nother\nd\ne"),
         (4, "x\nx\nx\nx\nx"),
     ]
-    expected = [(2, "own\nend"), rows[1], rows[2], (4, "x")]
-    cleaned = delete_repeated_runs(documents(spark, rows))
+    expected = [(2, "own\nend"), rows[1], (3, third), (4, "x")]
+    cleaned = delete_repeated_runs(documents(spark, rows), window)
     assert bag(cleaned.select("doc_id", "text")) == bag(expected)
 
 
+def test_copies_of_two_lines_or_of_one_long_line_are_deleted(spark):
+    long, short, other = prose(1, 51), prose(2, 50), prose(3, 51)
+    cases = [
+        ("a\nb", "a\nb"),
+        ("a\nb", ""),
+        ("c\na\n\nb\nd", "c\nd"),
+        (long, long),
+        (long, ""),
+        (f"e\n{long}\nf", "e\nf"),
+        (f"{other}\ng\n{other}", f"{other}\ng"),
+        (short, short),
+        (f"h\n{short}\ni", f"h\n{short}\ni"),
+    ]
+    texts, expected = zip(*cases)
+    cleaned = delete_repeated_runs(documents(spark, enumerate(texts)))
+    assert bag(cleaned.select("doc_id", "text")) == bag(enumerate(expected))
+
+
+def test_long_lines_among_short_ones_are_all_found(wide):
+    rng, lines = random.Random(0), [*"abcdefghijkl", "", *(prose(n, 48 + n) for n in range(8))]
+    rows = [(n, "\n".join(rng.choices(lines, k=n % 9))) for n in range(80)]
+    cleaned = delete_repeated_runs(documents(wide, rows))
+    assert bag(cleaned.select("doc_id", "text")) == bag(without_later_runs(rows, 2))
+
+
 @pytest.mark.parametrize("window", [1, 3, 5])
 def test_winnowing_misses_no_run(wide, window):
     rng = random.Random(window)
@@ -44,7 +74,7 @@ def test_winnowing_misses_no_run(wide, window):
 
 def test_odd_documents(odd_docs):
     cleaned = delete_repeated_runs(odd_docs)
-    assert bag(cleaned.select("doc_id", "text")) == bag(without_later_runs(ODD_DOCUMENTS, 3))
+    assert bag(cleaned.select("doc_id", "text")) == bag(without_later_runs(ODD_DOCUMENTS, 2))
     assert keeps_other_columns(odd_docs, cleaned)
 
 

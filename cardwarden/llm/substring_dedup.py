@@ -191,19 +191,10 @@ def _repeated_ranges(pieces: DataFrame, length: int, width: int, limit: int) ->
     )
 
 
-def with_repeated_spans(
-    docs: DataFrame,
-    name: str = "spans",
-    length: int = LENGTH,
-    pieces_per_anchor: int = PIECES_PER_ANCHOR,
+def find_repeats(
+    docs: DataFrame, length: int = LENGTH, pieces_per_anchor: int = PIECES_PER_ANCHOR
 ) -> DataFrame:
-    """Add the maximal ranges of UTF-8 bytes that repeated strings of ``length`` bytes cover.
-
-    A string is repeated if it also starts anywhere else, in the same document or overlapping too.
-    Every occurrence counts, the first included, and so a repeated row is covered whole. A null,
-    empty or shorter text has no spans. ``pieces_per_anchor`` bounds a task's memory and does not
-    change the result.
-    """
+    """Rows of ``doc``, ``start`` and ``end`` that cover all repeated strings, and may overlap."""
     if length < 1:
         raise ValueError("a repeat has at least one byte")
     texts = docs.select(document_key().alias("doc"), text_bytes().alias("data"))
@@ -217,10 +208,25 @@ def with_repeated_spans(
     pieces = _with_bodies(_distinct(occurrences, "doc", "start", "size", "lead"), texts)
     width = length - _anchor_length(length) + 1
     found = _repeated_ranges(pieces, length, width, pieces_per_anchor)
-    ranges = lookup(occurrences, found, _PIECE, ["doc"]).selectExpr(
+    return lookup(occurrences, found, _PIECE, ["doc"]).selectExpr(
         "doc", "start + low as start", "last_start + high as end"
     )
-    return with_spans(docs, ranges, name)
+
+
+def with_repeated_spans(
+    docs: DataFrame,
+    name: str = "spans",
+    length: int = LENGTH,
+    pieces_per_anchor: int = PIECES_PER_ANCHOR,
+) -> DataFrame:
+    """Add the maximal ranges of UTF-8 bytes that repeated strings of ``length`` bytes cover.
+
+    A string is repeated if it also starts anywhere else, in the same document or overlapping too.
+    Every occurrence counts, the first included, and so a repeated row is covered whole. A null,
+    empty or shorter text has no spans. ``pieces_per_anchor`` bounds a task's memory and does not
+    change the result.
+    """
+    return with_spans(docs, find_repeats(docs, length, pieces_per_anchor), name)
 
 
 def _inside_character(data: Column, position: Column) -> Column:

@@ -8,7 +8,7 @@ treated as the operators in ``cardwarden.llm`` describe, and no documents give n
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwarden.llm import jobs, line_dedup, simhash, substring_dedup, toxicity
+from cardwarden.llm import jobs, line_dedup, passage_dedup, simhash, toxicity
 from cardwarden.llm.tables import stored
 
 
@@ -35,8 +35,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove all strings of 400 bytes that occur twice. Every row stays, even if empty."""
-    return _recounted(substring_dedup.remove_repeats(docs))
+    """Remove strings of 400 bytes that occur twice, and shared passages of over 50 words.
+
+    Every row stays, even if empty.
+    """
+    return _recounted(passage_dedup.remove_repeats_and_passages(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

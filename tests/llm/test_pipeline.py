@@ -9,7 +9,7 @@ from tests.llm.corpus import (
     paragraphs,
     prose,
 )
-from tests.support import write_table
+from tests.support import bag, write_table
 
 
 def test_each_stage_takes_effect(spark, sample_dir):
@@ -35,6 +35,14 @@ def test_each_stage_takes_effect(spark, sample_dir):
     assert {piece.doc_id for piece in pieces} == set(texts)
 
 
+def test_a_shared_passage_of_51_short_words_is_removed(spark, sample_dir):
+    passage, phrase = (" ".join(f"{c}{n}" for n in range(k)) for c, k in (("a", 51), ("b", 50)))
+    assert len(passage) < 400
+    rows = [(1, f"x {passage} y"), (2, f"z {passage}"), (3, f"x {phrase} y"), (4, f"z {phrase}")]
+    cleaned = corpus_pipeline.remove_repeated_passages(spark, documents(spark, rows), sample_dir)
+    assert bag(cleaned.select("doc_id", "text")) == bag([(1, "x  y"), (2, "z "), *rows[2:]])
+
+
 def test_odd_documents_pass_all_stages(compiled, odd_docs, sample_dir):
     docs = odd_docs
     for _, stage in corpus_pipeline.STAGES[:-1]:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cardwarden.llm.columns import batched, bind
 from cardwarden.llm.html_blocks import ARTICLE, BLOCKS, HEADLINED, MAIN, PAGE, read_blocks
-from cardwarden.llm.tables import SALT, lookup, salted, stored
+from cardwarden.llm.tables import lookup, stored
 
 _HOST = r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
 
@@ -27,12 +27,16 @@ class Recurrence:
     """On how many of a host's different pages a subtree must stand to be template.
 
     Articles do share a sentence or a heading now and then, so a lone paragraph needs a greater
-    share than a whole division, list or table.
+    share than a whole division, list or table. On a large host with several layouts, none need
+    reach that share, so ``container_pages`` are enough on any host. A common headline reaches any
+    count on a large enough host, so a paragraph on ``paragraph_pages`` still needs the lower share.
     """
 
     min_pages: int = 4
     container_share: float = 0.25
     paragraph_share: float = 0.7
+    container_pages: int = 100
+    paragraph_pages: int = 1000
 
 
 def _content(blocks: Column) -> Column:
@@ -64,26 +68,44 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     )
 
 
+def _subtrees() -> Column:
+    hashes = F.array_compact(F.array_union("blocks.element", "blocks.container"))
+    return F.explode(hashes).alias("subtree")
+
+
 def find_templates(parsed: DataFrame, recurrence: Recurrence = Recurrence()) -> DataFrame:
-    """Per ``host`` that has any: the hashes of its template ``containers`` and ``paragraphs``.
+    """Each ``host`` and ``subtree`` that is template ``as_container``, ``as_paragraph`` or both.
 
     Pages with equal content count once, so an article is not template for having many addresses.
-    A template holds at most as many hashes as the host's average page, divided by the share.
     """
     hosted = parsed.where("host != ''")
     sizes = hosted.groupBy("host").agg(F.count_distinct("content").alias("host_pages"))
-    subtrees = F.array_compact(F.array_union("blocks.element", "blocks.container"))
     recurring = (
-        hosted.select("host", "content", F.explode(subtrees).alias("subtree"))
+        hosted.select("host", "content", _subtrees())
         .groupBy("host", "subtree")
         .agg(F.count_distinct("content").alias("pages"))
         .where(F.col("pages") >= recurrence.min_pages)
     )
-    share = F.col("pages") / F.col("host_pages")
-    least = {"containers": recurrence.container_share, "paragraphs": recurrence.paragraph_share}
-    hashes = [F.collect_list(F.when(share >= least[n], F.col("subtree"))).alias(n) for n in least]
-    frequent = lookup(recurring, sizes, ["host"], ["subtree"]).where(share >= min(least.values()))
-    return frequent.groupBy("host").agg(*hashes)
+    pages, share = F.col("pages"), F.col("pages") / F.col("host_pages")
+    common = share >= recurrence.container_share
+    notice = common & (pages >= recurrence.paragraph_pages)
+    judged = lookup(recurring, sizes, ["host"], ["subtree"]).select(
+        "host",
+        "subtree",
+        (common | (pages >= recurrence.container_pages)).alias("as_container"),
+        (notice | (share >= recurrence.paragraph_share)).alias("as_paragraph"),
+    )
+    return judged.where("as_container or as_paragraph")
+
+
+def _templates_by_page(keyed: DataFrame, templates: DataFrame) -> DataFrame:
+    """A host may have any number of templates, so each page gets only those that it holds."""
+    subtrees = keyed.select("host", "page", _subtrees())
+    held = lookup(subtrees, templates, ["host", "subtree"], ["page"])
+    return held.groupBy("host", "page").agg(
+        F.collect_set(F.when(F.col("as_container"), F.col("subtree"))).alias("containers"),
+        F.collect_set(F.when(F.col("as_paragraph"), F.col("subtree"))).alias("paragraphs"),
+    )
 
 
 def _is_template(block: Column) -> Column:
@@ -99,12 +121,12 @@ def extract_main_text(pages: DataFrame, recurrence: Recurrence = Recurrence()) -
     text. A page whose address is null or has no host belongs to no site and has no template.
     """
     parsed = stored(parse_pages(pages), "page-blocks")
-    spread = salted(parsed, ["page_id", "content"])
+    keyed = parsed.withColumn("page", F.xxhash64("page_id", "url", "content"))
+    templates = stored(find_templates(parsed, recurrence), "site-templates")
     # Stored first, so that Spark knows their size and moves the pages only if they are large.
-    occupied = spread.select("host", SALT).distinct()
-    templates = stored(occupied.join(find_templates(parsed, recurrence), "host"), "site-templates")
+    held = stored(_templates_by_page(keyed, templates), "page-templates")
     return (
-        spread.join(templates, ["host", SALT], "left")
+        keyed.join(held, ["host", "page"], "left")
         .withColumn("kept", F.filter("blocks", lambda block: ~_is_template(block)))
         .select(
             "page_id",

@@ -84,6 +84,23 @@ def test_a_box_within_some_articles_is_template(spark):
     assert extracted(spark, rows) == {n: prose(n, 9) for n in range(12)}
 
 
+def test_each_layout_of_a_large_host_loses_its_template(wide):
+    box, notice = "<div><h3>Offer</h3><p>Half price</p></div>", "<p>Prices may change.</p>"
+    extras = [box] * 400 + [notice] * 1_200 + ["<p>Shared.</p>"] * 200 + [""] * 200
+    rows = [
+        (n, f"http://a.example/{n}", f"<article><p>Story {n}</p>{extra}</article>")
+        for n, extra in enumerate(extras)
+    ]
+    expected = {n: f"Story {n}" + "\n\nShared." * ("Shared" in e) for n, e in enumerate(extras)}
+    assert extracted(wide, rows) == expected
+
+
+def test_a_common_headline_on_a_large_host_stays(spark):
+    titles = ["Weather"] * 1_000 + [f"Title {n}" for n in range(4_000)]
+    rows = [(n, "http://a.example/", f"<h1>{t}</h1><p>Story {n}") for n, t in enumerate(titles)]
+    assert extracted(spark, rows) == {n: f"{t}\n\nStory {n}" for n, t in enumerate(titles)}
+
+
 def test_the_job_returns_the_articles(compiled, sample_dir):
     expected = []
     for page in pq.read_table(f"{sample_dir}/pages.parquet").to_pylist():

@@ -25,7 +25,7 @@ from cardwarden.operators.skew import join_alike
 from cardwarden.operators.snapshots import merge_snapshots
 from cardwarden.operators.transactions import type_transactions
 from cardwarden.plans.warehouse.loader import late_days, loaded_days, note_loaded
-from cardwarden.session import materialize, run_together
+from cardwarden.session import listing_in_few_tasks, materialize, run_together
 from cardwarden.sources import inbox
 from cardwarden.sources.delimited import line_blocks, read_lines
 from cardwarden.sources.deliveries import read_table
@@ -85,15 +85,16 @@ def ingest_drops(
     location, step = Folder(store.spark, inbox_dir).location, partial(append_files, inbox_dir)
     archive = partial(inbox.archive_committed, store, inbox_dir, archive_dir)
     archive()
-    files = store.spark.readStream.load(
-        location,
-        format="binaryFile",
-        schema="path string, modificationTime timestamp, length bigint, content binary",
-        recursiveFileLookup=True,
-        pathGlobFilter=f"{TRANSACTION_FILE.name}*{inbox.EXTENSIONS[TRANSACTION_FILE]}",
-        maxFilesPerTrigger=files_per_batch,
-    ).selectExpr(f"substring(path, {len(location) + 2}) as file_path", "length as size_bytes")
-    start_stream(files, store, step, after_commit=archive).awaitTermination()
+    with listing_in_few_tasks(store.spark):
+        files = store.spark.readStream.load(
+            location,
+            format="binaryFile",
+            schema="path string, modificationTime timestamp, length bigint, content binary",
+            recursiveFileLookup=True,
+            pathGlobFilter=f"{TRANSACTION_FILE.name}*{inbox.EXTENSIONS[TRANSACTION_FILE]}",
+            maxFilesPerTrigger=files_per_batch,
+        ).selectExpr(f"substring(path, {len(location) + 2}) as file_path", "length as size_bytes")
+        start_stream(files, store, step, after_commit=archive).awaitTermination()
 
     draft = store.begin()
     step(draft, list_files(store.spark, inbox_dir))

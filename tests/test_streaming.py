@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from cardwarden.model import FACTS, TERMINAL_DROPS, TERMINALS, TXN_DROPS, Table
 from cardwarden.sources import inbox
 from cardwarden.sources.deliveries import read_table
+from cardwarden.sources.store import Store
 from cardwarden.streaming import alerts, loads
 from cardwarden.streaming.runner import start_stream
 from tests.drops import drop_day, files_below, read_lines, sample_drops
@@ -106,3 +107,25 @@ def test_sample_files_become_the_facts_of_their_lines(spark, sample_dir, tmp_pat
     write_table(tmp_path, TXN_DROPS, lines)
     stored = loads.stream_inbox_ingest(spark, sample_dir).select(*FACTS.columns)
     assert bag(stored) == bag(defined(str(tmp_path), "transaction_fact_load"))
+
+
+def test_a_stream_does_not_start_a_task_for_each_file(spark, tmp_path):
+    session, context = spark.newSession(), spark.sparkContext
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    session.conf.set(setting, "10000")
+    for branch in range(60):
+        drop_day(tmp_path / f"inbox/{branch}", date(2024, 1, 1), ["1;;;;;;"])
+    store, tracker = Store(session, str(tmp_path / "store")), context.statusTracker()
+    started = []
+
+    def recording(*arguments, **options):
+        started.append(start_stream(*arguments, **options))
+        return started[-1]
+
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(loads, "start_stream", recording)
+        loads.ingest_drops(store, str(tmp_path / "inbox"), str(tmp_path / "archive"))
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(started[0].runId))
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert max(stage.numTasks for stage in stages if stage) < 60
+    assert store.read(loads.FILE_FACTS).count() == 60 and session.conf.get(setting) == "10000"

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwarden.operators.skew import HotKeys, spread_join
+from cardwarden.operators.skew import HotKeys, is_even, spread_join
 
 LOG_AMOUNT = "log1p(abs(double(amt)))"
 HOURS_PER_BAND = 6
@@ -12,6 +12,14 @@ HOURS_PER_BAND = 6
 PRIOR_VARIANCE = 1.0
 PRIOR_WEIGHT = 3
 
+# What one transaction adds to each total of its card.
+_SUMMANDS = {
+    "txns": "1",
+    "amounts": "int(log_amt is not null)",
+    "total": "log_amt",
+    "squares": "log_amt * log_amt",
+}
+
 
 def _placed(located: DataFrame) -> DataFrame:
     return located.selectExpr(
@@ -22,6 +30,17 @@ def _placed(located: DataFrame) -> DataFrame:
     )
 
 
+def _with_totals(parts: DataFrame, kept: list[str]) -> DataFrame:
+    """Add up parts of a card's activity over the card, and their ``txns`` per place and band."""
+    card = "over (partition by card_num)"
+    return parts.selectExpr(
+        *kept,
+        *[f"sum({name}) {card} as {name}" for name in _SUMMANDS],
+        "sum(txns) over (partition by card_num, place) as place_txns",
+        "sum(txns) over (partition by card_num, band) as band_txns",
+    )
+
+
 def with_habits(
     located: DataFrame, hot: HotKeys | None = None, baseline: DataFrame | None = None
 ) -> DataFrame:
@@ -31,38 +50,31 @@ def with_habits(
     minus the logarithm of the smoothed share of the card's transactions in that quarter of the day
     or that city. Each transaction is left out of its own baseline, or an outlier would excuse
     itself. A card's habits are one row per city and quarter, however busy the card is. They are
-    learned from ``baseline`` if the caller has a cheaper table of the same transactions.
+    learned from ``baseline`` if the caller has a cheaper table of the same transactions. If no
+    card is hot, they are added up over the rows themselves, which takes one shuffle and no join.
     """
     placed = _placed(located)
-    card = "over (partition by card_num)"
-    habits = (
-        (placed if baseline is None else _placed(baseline))
-        .where("card_num is not null")
-        .groupBy("card_num", "place", "band")
-        .agg(
-            F.expr("count(*) as txns"),
-            F.expr("count(log_amt) as amounts"),
-            F.expr("sum(log_amt) as total"),
-            F.expr("sum(log_amt * log_amt) as squares"),
-        )
-        .selectExpr(
-            "card_num",
-            "place",
-            "band",
-            *[f"sum({name}) {card} as {name}" for name in ("txns", "amounts", "total", "squares")],
-            "sum(txns) over (partition by card_num, place) as place_txns",
-            "sum(txns) over (partition by card_num, band) as band_txns",
+    summands = {name: F.expr(summand) for name, summand in _SUMMANDS.items()}
+    if is_even("card_num", hot):
+        compared = _with_totals(placed.withColumns(summands), placed.columns)
+    else:
+        keys = ["card_num", "place", "band"]
+        parts = (
+            (placed if baseline is None else _placed(baseline))
+            .where("card_num is not null")
+            .groupBy(*keys)
+            .agg(*[F.sum(summand).alias(name) for name, summand in summands.items()])
         )
-    )
+        habits = _with_totals(parts, keys)
+        compared = spread_join(placed, habits, "card_num", "trans_date", hot, also_equal=keys[1:])
     scatter = "squares - log_amt * log_amt - (amounts - 1) * usual * usual"
     variance = f"({scatter} + {PRIOR_WEIGHT * PRIOR_VARIANCE}) / (amounts - 1 + {PRIOR_WEIGHT})"
-    return (
-        spread_join(placed, habits, "card_num", "trans_date", hot, also_equal=["place", "band"])
-        .selectExpr("*", "try_divide(total - log_amt, amounts - 1) as usual")
-        .selectExpr(
-            *located.columns,
-            f"coalesce((log_amt - usual) / sqrt({variance}), 0) as amount_z",
-            "coalesce(if(band >= 0, ln(txns / band_txns), null), 0) as hour_surprise",
-            "coalesce(if(place != '', ln(txns / place_txns), null), 0) as city_surprise",
-        )
+    measures = {
+        "amount_z": f"(log_amt - usual) / sqrt({variance})",
+        "hour_surprise": "if(band >= 0, ln(txns / band_txns), null)",
+        "city_surprise": "if(place != '', ln(txns / place_txns), null)",
+    }
+    return compared.selectExpr("*", "try_divide(total - log_amt, amounts - 1) as usual").selectExpr(
+        *located.columns,
+        *[f"coalesce(if(card_num is null, null, {m}), 0) as {n}" for n, m in measures.items()],
     )

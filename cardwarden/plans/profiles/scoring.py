@@ -13,7 +13,7 @@ from cardwarden.model import DISPUTES, TXN_DROPS, Table
 from cardwarden.operators.disputes import flag_confirmed
 from cardwarden.operators.habits import with_habits
 from cardwarden.operators.lookback import bursts, with_velocity
-from cardwarden.operators.skew import HotKeys, find_hot_keys, spread_join
+from cardwarden.operators.skew import HotKeys, find_hot_keys, hot_apart, spread_join
 from cardwarden.plans.warehouse.bulk import BulkLoad, open_warehouse
 from cardwarden.session import materialize, run_together
 from cardwarden.sources.store import Store
@@ -36,7 +36,14 @@ MAX_SIGNALS = len(FIXED_SIGNALS) + len(MEASURES) * len(STEP_QUANTILES)
 
 
 def with_measures(located: DataFrame, hot: HotKeys | None = None) -> DataFrame:
-    return with_habits(with_velocity(located, hot=hot), hot, baseline=located)
+    """Add velocity and habits. For all but the hot cards, the two share a single shuffle."""
+
+    def measure(rows: DataFrame, hot: HotKeys) -> DataFrame:
+        return with_habits(with_velocity(rows, hot=hot), hot, baseline=rows)
+
+    if hot is None or "card_num" not in hot:
+        hot = {**(hot or {}), **find_hot_keys(card_num=located)}
+    return hot_apart(located, "card_num", hot, measure)
 
 
 def derive_signals(training: DataFrame) -> list[str]:

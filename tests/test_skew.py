@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from cardwarden.model import BLACKLIST, DIMENSIONS
 from cardwarden.operators.amount_triples import with_latest_triple
 from cardwarden.operators.city_pairs import with_city_gap
+from cardwarden.operators.habits import with_habits
 from cardwarden.operators.lookback import with_velocity
 from cardwarden.operators.rules import WarehouseTables, flag_patterns, judge
 from cardwarden.operators.skew import find_hot_keys, join_alike, spread_join
+from cardwarden.plans.profiles.scoring import with_measures
 from tests.support import OPEN, at, bag, frame, physical_plan
 
 ROWS = 60_000
@@ -100,3 +102,26 @@ def test_spark_can_split_a_flood_when_alike_rows_are_joined(spark):
     joined = join_alike(facts, facts.groupBy(*keys).count(), keys, "left")
     assert joined.toArrow().num_rows == ROWS
     assert "skew=true" in physical_plan(joined)
+
+
+def test_ordinary_cards_get_the_same_measures_in_one_shuffle(wide):
+    gaps = {"card_num": 17, "trans_date": 13, "city": 11, "amt": 7}
+    facts = wide.range(400).selectExpr(
+        "id as trans_id",
+        "string(id % 5) as card_num",
+        "timestamp_ntz'2024-01-01 05:00' + interval 10 minutes * pmod(hash(id), 20) as trans_date",
+        "string(id % 3) as city",
+        "cast(pmod(hash(id, 1), 100) as decimal(10,2)) as amt",
+        "if(id % 4 = 0, 'REJECT', 'SUCCESS') as oper_result",
+    )
+    for column, every in gaps.items():
+        facts = facts.withColumn(column, F.expr(f"if(trans_id % {every} = 0, null, {column})"))
+    one_hot = {"burst": {}, "card_num": {wide.sql("select xxhash64('0')").first()[0]: 4}}
+
+    def rounded(rows):
+        return bag(rows.withColumn("amount_z", F.round("amount_z", 6)))
+
+    joined = with_habits(with_velocity(facts, hot=one_hot), one_hot)
+    assert rounded(with_measures(facts, one_hot)) == rounded(joined)
+    even = with_measures(facts, {"burst": {}, "card_num": {}})
+    assert physical_plan(even).count("Exchange") == 1

@@ -5,11 +5,12 @@ from decimal import Decimal
 
 import pytest
 
-from cardwarden.model import BLACKLIST, DIMENSIONS, FACTS
+from cardwarden.model import BLACKLIST, DIMENSIONS, FACTS, REPORT
 from cardwarden.operators import report, screening
 from cardwarden.operators.rules import WarehouseTables
+from cardwarden.plans.warehouse.bulk import BulkLoad
 from cardwarden.plans.warehouse.view import RULE_JOINS
-from tests.support import OPEN, at, bag, frame
+from tests.support import OPEN, at, bag, defined, frame
 
 DAY, PAST = date(2024, 3, 12), date(2024, 3, 11)
 SUSPECTS = ["listed", "expired", "ended", "travels", "guesses"]
@@ -68,3 +69,12 @@ def test_only_suspects_reach_the_wide_joins_of_a_day(tables, monkeypatch):
     assert bag(found) == bag(zip(SUSPECTS, ["PASSPORT", "PASSPORT", "CONTRACT", "CITY", "AMOUNT"]))
     assert set(bag(judged[0].facts.select("card_num"))) == set(zip(SUSPECTS))
     assert bag(judged[0].clients.select("passport_num")) == bag(zip(SUSPECTS))
+
+
+def test_a_screened_bulk_load_publishes_the_same_report(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(screening, "MIN_SCREENED_FACTS", 0)
+    bulk = BulkLoad(spark, awkward_dir)
+    published = bulk.published_hits().select(*REPORT.columns)
+    assert bag(published) == bag(defined(awkward_dir, "daily_warehouse_run"))
+    (delivered,) = [file for file in published.inputFiles() if awkward_dir in file]
+    assert delivered.endswith("blacklist_drops.parquet")

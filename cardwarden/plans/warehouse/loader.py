@@ -95,7 +95,7 @@ class DayLoad:
         """Changes are found by the mark, and deletions by the list of live keys."""
         source, mark = self.inputs.sources[dimension], read_mark(self.draft, dimension.name)
         stored, changes = self.draft.read(dimension.history, UNSETTLED), source.changes(mark)
-        merge = legacy.merge_changes if self.legacy_dates else history.merge_changes
+        merge = legacy.merge_changes if self.legacy_dates else history.merge_touched
         merged = merge(stored, changes, source.live_keys(), dimension, self.day)
         versions = self._settled(merged, mark)
         _, self.reached[dimension.name] = run_together(

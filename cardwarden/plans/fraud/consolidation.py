@@ -16,6 +16,7 @@ from cardwarden.operators.rules import (
     flag_patterns,
     judge_located,
 )
+from cardwarden.operators.screening import screen
 from cardwarden.operators.skew import find_hot_keys, spread_join
 from cardwarden.plans.inbox import branches
 from cardwarden.plans.warehouse.loader import Warehouse
@@ -77,8 +78,8 @@ def consolidate(store: Store, head_office: Snapshot, others: Snapshot) -> DataFr
         **find_hot_keys(**dict.fromkeys(["terminal", "burst", "card_num"], bursts(facts))),
         **shared.prepare_joins("account_num", "client", "passport_num"),
     }
-    tables = WarehouseTables(
-        facts, blacklist, terminals, *map(shared.history, AUDITED_DIMENSIONS), hot
+    tables = screen(
+        WarehouseTables(facts, blacklist, terminals, *map(shared.history, AUDITED_DIMENSIONS), hot)
     )
 
     located = tables.located()

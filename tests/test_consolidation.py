@@ -3,6 +3,8 @@
 from datetime import date
 
 from cardwarden import model
+from cardwarden.operators import screening
+from cardwarden.operators.rules import judge_located
 from cardwarden.plans.fraud.consolidation import branch_consolidation
 from cardwarden.sources.store import Store
 from tests.drops import drop_day
@@ -80,3 +82,19 @@ def test_the_bank_sees_what_no_office_sees_alone(spark, tmp_path, store):
     again = branch_consolidation(spark, "no deliveries", store.root, *(o.root for o in offices))
     assert bag(again) == expected
     assert [office.version() for office in offices] == versions
+
+
+def test_only_suspect_cards_are_judged_across_offices(spark, tmp_path, monkeypatch):
+    write_bank(tmp_path)
+    judged = []
+
+    def recording(located, tables):
+        judged.append(located)
+        return judge_located(located, tables)
+
+    monkeypatch.setattr(screening, "MIN_SCREENED_FACTS", 0)
+    monkeypatch.setattr("cardwarden.plans.fraud.consolidation.judge_located", recording)
+    found = branch_consolidation(spark, str(tmp_path))
+    expected = [(*case[:2], *case[-2:]) for case in CASES if case[-2]]
+    assert bag(found.select("office", "card_num", "event_type", "local_type")) == bag(expected)
+    assert judged[0].where("card_num = 'one city'").isEmpty()

@@ -78,3 +78,10 @@ def test_a_screened_bulk_load_publishes_the_same_report(spark, awkward_dir, monk
     assert bag(published) == bag(defined(awkward_dir, "daily_warehouse_run"))
     (delivered,) = [file for file in published.inputFiles() if awkward_dir in file]
     assert delivered.endswith("blacklist_drops.parquet")
+
+
+def test_the_legacy_report_keeps_clean_cards_used_in_a_flagged_second(tables, monkeypatch):
+    enriched = first_arguments(monkeypatch, "enrich_transactions")
+    found = report.literal_fraud_report(tables, DAY).select("passport")
+    assert bag(found) == bag(zip([*SUSPECTS, "bystander"]))
+    assert enriched[0].where("card_num = 'clean'").isEmpty()

@@ -80,3 +80,15 @@ def test_a_workbook_is_a_complete_package_for_another_reader():
     typed = {name.lstrip("/") for name in listed("[Content_Types].xml", "Override", "PartName")}
     assert related == typed == {name for name in parts if re.fullmatch(r"xl/.*\.xml", name)}
     assert read_sheet(content, "AB") == {2: ["й", "<&>"]}
+
+
+def test_one_day_is_shared_by_several_workbook_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(export, "WORKBOOK_ROWS_PER_TASK", 20, raising=False)
+    rows = report_rows(["a"] * 90)[::2]
+    export.export_workbooks(frame(spark, REPORT, rows), str(tmp_path))
+
+    files = sorted(tmp_path.glob("*/*.xlsx"))
+    sheets = [xlsx.first_sheet(file.read_bytes(), 6)[1:] for file in files]
+    times = [float(cells[0]) for sheet in sheets for _, cells, _ in sheet]
+    assert max(map(len, sheets)) <= 20 and times == sorted(times)
+    assert bag(export.read_workbook_export(spark, str(tmp_path))) == bag(rows)

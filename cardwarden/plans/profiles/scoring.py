@@ -149,9 +149,10 @@ def transaction_anomaly_scores(
     city are for the card, and ``main_reason`` names the largest part. Without a card it is 0.
     """
     shown = ("batch_dt", "trans_id", "trans_date", "card_num", "amt", "city")
-    judged = open_warehouse(spark, data_dir, root).judged().selectExpr(*shown, "event_type")
+    judged = open_warehouse(spark, data_dir, root).labelled().selectExpr(*shown, "event_type")
+    judged = materialize(judged, "judged")
     scored = (
-        with_habits(materialize(judged, "judged"))
+        hot_apart(judged, "card_num", find_hot_keys(card_num=judged), with_habits)
         .where("event_type is null")
         .selectExpr("*", "pow(amount_z, 2) / 2 as amount_surprise")
         .selectExpr(

@@ -85,3 +85,8 @@ def test_the_legacy_report_keeps_clean_cards_used_in_a_flagged_second(tables, mo
     found = report.literal_fraud_report(tables, DAY).select("passport")
     assert bag(found) == bag(zip([*SUSPECTS, "bystander"]))
     assert enriched[0].where("card_num = 'clean'").isEmpty()
+
+
+def test_clean_facts_get_their_city_and_no_label(tables):
+    labelled = screening.label_facts(tables, screening.suspect_cards(tables))
+    assert bag(labelled) == bag(report.judge(tables).select(*labelled.columns))

@@ -174,6 +174,16 @@ def nearest_seeds(
             return found
 
 
+def numbered_edges(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The edges, written down with each end's ``name`` replaced by its number in ``node``."""
+    hot = find_hot_keys(a=edges, b=edges)
+    for end, other in ("ab", "ba"):
+        numbers = nodes.selectExpr(f"name as {end}", "node")
+        joined = spread_join(edges, numbers, end, other, hot, "inner")
+        edges = joined.selectExpr(other, f"node as {end}")
+    return materialize(edges, "edges")
+
+
 def spread_scores(
     edges: DataFrame, seeds: DataFrame, steps: int = 10, damping: float = 0.85
 ) -> DataFrame:
@@ -184,17 +194,20 @@ def spread_scores(
     its neighbours, and the rest returns to the seeds.
 
     The score is a weighted sum of where a walk from the seeds stands after each step. That is on
-    one side at a time, so a step follows each edge in one direction only.
+    one side at a time, so a step follows each edge in one direction only. Nodes are numbered
+    first, as every step shuffles the edges.
     """
-    hot = find_hot_keys(a=edges, b=edges)
     marked = seeds.selectExpr("node", "'a' as side", "true as is_seed").distinct()
     nodes = materialize(
         edges.selectExpr("stack(2, a, 'a', b, 'b') as (node, side)")
         .groupBy("node", "side")
         .agg(F.expr("count(*) as degree"))
-        .join(marked, ["node", "side"], "left"),
+        .join(marked, ["node", "side"], "left")
+        .withColumns({"name": F.col("node"), "node": F.monotonically_increasing_id()}),
         "nodes",
     )
+    edges = numbered_edges(edges, nodes)
+    hot = find_hot_keys(a=edges, b=edges)
     starts = nodes.where("is_seed")
     walks = [starts.select("node", "degree", F.lit(1 / max(starts.count(), 1)).alias("chance"))]
     for here, there in islice(cycle(["ab", "ba"]), steps):
@@ -212,4 +225,6 @@ def spread_scores(
         reduce(DataFrame.union, parts, nodes.selectExpr("node", "degree", "0D as score"))
         .groupBy("node", "degree")
         .agg(F.expr("sum(score) as score"))
+        .join(nodes.select("node", "name"), "node")
+        .selectExpr("name as node", "degree", "score")
     )

@@ -3,6 +3,7 @@ from collections import defaultdict
 
 import pytest
 
+from cardwarden.operators import graph
 from cardwarden.operators.graph import connected_components, nearest_seeds, spread_scores
 from tests.support import bag, frame
 
@@ -69,3 +70,15 @@ def test_scores_after_two_steps(spark, seed, scores):
     edges = frame(spark, EDGES, [("a", "b"), ("c", "b")])
     scored = spread_scores(edges, frame(spark, "node string", [[seed]]), steps=2, damping=0.5)
     assert bag(scored) == bag(zip("abc", [1, 2, 1], scores))
+
+
+def test_a_step_shuffles_numbers_and_no_names(spark, monkeypatch):
+    joined, join = [], graph.spread_join
+
+    def recording(left, *others):
+        joined.append(left)
+        return join(left, *others)
+
+    monkeypatch.setattr(graph, "spread_join", recording)
+    spread_scores(frame(spark, EDGES, [("a", "b")]), frame(spark, "node string", [["a"]]), steps=1)
+    assert dict(joined[-1].dtypes) == {"a": "bigint", "b": "bigint"}

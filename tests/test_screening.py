@@ -1,12 +1,13 @@
 """Screening sets clean cards aside and changes no hit. All cards and people are made up."""
 
+from dataclasses import replace
 from datetime import date, timedelta
 from decimal import Decimal
 
 import pytest
 
 from cardwarden.model import BLACKLIST, DIMENSIONS, FACTS, REPORT
-from cardwarden.operators import report, screening
+from cardwarden.operators import bitmaps, report, rules, screening
 from cardwarden.operators.rules import WarehouseTables
 from cardwarden.plans.warehouse.bulk import BulkLoad
 from cardwarden.plans.warehouse.view import RULE_JOINS
@@ -90,3 +91,28 @@ def test_the_legacy_report_keeps_clean_cards_used_in_a_flagged_second(tables, mo
 def test_clean_facts_get_their_city_and_no_label(tables):
     labelled = screening.label_facts(tables, screening.suspect_cards(tables))
     assert bag(labelled) == bag(report.judge(tables).select(*labelled.columns))
+
+
+def test_a_bitmap_of_a_million_keys_admits_few_others(compiled):
+    members, others = compiled.range(1_000_000), compiled.range(-100_000, 0)
+    bitmap = bitmaps.bitmap_of(members, "id")
+    assert bitmaps.not_in(members, "id", bitmap).count() == 0
+    assert bitmaps.maybe_in(others, "id", bitmap).count() < 1_500
+
+
+def test_patterns_are_searched_only_in_the_hours_around_a_sign(tables, monkeypatch):
+    searched, search = [], rules.flag_patterns
+
+    def recording(located, *others):
+        searched.append(located)
+        return search(located, *others)
+
+    def later(facts, minutes):
+        return facts.withColumn("trans_date", facts.trans_date + timedelta(minutes=minutes))
+
+    lone = later(tables.facts.where("card_num = 'travels' and terminal = 'north'"), 360)
+    across_hours = replace(tables, facts=later(tables.facts, 45).union(lone))
+    expected = bag(report.hits(rules.judge(across_hours)))
+    monkeypatch.setattr(rules, "flag_patterns", recording)
+    assert bag(report.day_hits(across_hours, DAY)) == expected and len(expected) == 5
+    assert bag(searched[0].select("card_num")) == bag(zip(["travels", "guesses"] * 3))

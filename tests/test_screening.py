@@ -116,3 +116,22 @@ def test_patterns_are_searched_only_in_the_hours_around_a_sign(tables, monkeypat
     monkeypatch.setattr(rules, "flag_patterns", recording)
     assert bag(report.day_hits(across_hours, DAY)) == expected and len(expected) == 5
     assert bag(searched[0].select("card_num")) == bag(zip(["travels", "guesses"] * 3))
+
+
+@pytest.mark.parametrize(
+    ("again", "flagged", "searches"),
+    [(["travels", "guesses"], SUSPECTS, 1), (["guesses"], [*SUSPECTS, "bystander"], 2)],
+)
+def test_a_legacy_day_is_searched_whole_only_if_its_evening_lacks_a_pattern(
+    tables, monkeypatch, again, flagged, searches
+):
+    repeated = tables.facts.where(tables.facts.card_num.isin(again))
+    evening = repeated.withColumn("trans_date", repeated.trans_date + timedelta(hours=12))
+    tables = replace(tables, facts=tables.facts.union(evening))
+    searched = first_arguments(monkeypatch, "latest_first_steps")
+    found = bag(report.literal_fraud_report(tables, DAY))
+    assert sorted(row[1] for row in found.elements()) == sorted(flagged)
+    assert len(searched) == searches and searched[0].count() == evening.count()
+
+    monkeypatch.setattr(screening, "MIN_SCREENED_FACTS", 1000)
+    assert found == bag(report.literal_fraud_report(tables, DAY))

@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from cardwarden.model import BLACKLIST, DIMENSIONS, FACTS, REPORT, TXN_DROPS, Dimension, Table
 from cardwarden.operators.history import settle
 from cardwarden.operators.report import order_report
+from cardwarden.operators.rules import JUDGED_ON
 from cardwarden.plans.warehouse.bulk import BulkLoad
 from cardwarden.plans.warehouse.loader import Warehouse, loaded_days, note_loaded
 from cardwarden.plans.warehouse.publishing import publish_export, stage_export
 from cardwarden.plans.warehouse.stored import MARKED_TABLES, store_transactions, table_counts
 from cardwarden.plans.warehouse.view import WITHOUT_REPORT
-from cardwarden.session import run_together
+from cardwarden.session import joining_unsorted, loading_unsorted, run_together
 from cardwarden.sources.deliveries import Deliveries
 from cardwarden.sources.frames import constant_frame
 from cardwarden.sources.mark_table import raise_marks, read_mark
@@ -39,7 +40,7 @@ def warehouse_bulk_load(spark: SparkSession, data_dir: str, root: str | None = N
     bulk, draft = BulkLoad(spark, data_dir), Warehouse(spark, root).begin()
     if draft.version > 0:
         raise ValueError(f"{draft.store.root} is not empty; continue it with daily runs")
-    report, days, marks = bulk.published_hits(), bulk.run_days(), bulk.marks()
+    days, marks = bulk.run_days(), bulk.marks()
     if not days:
         return table_counts(draft)
 
@@ -47,15 +48,19 @@ def warehouse_bulk_load(spark: SparkSession, data_dir: str, root: str | None = N
         versions = settle(bulk.history(dimension), days[-1], marks[dimension.name])
         draft.replace(dimension.history, versions)
 
-    marks[FACTS.name], *_ = run_together(
-        spark,
-        [
-            partial(store_transactions, draft, bulk.delivered(TXN_DROPS), days),
-            partial(draft.replace, REPORT, order_report(report)),
-            partial(draft.replace, BLACKLIST, bulk.blacklist),
-            *[partial(store_history, dimension) for dimension in DIMENSIONS],
-        ],
-    )
+    with loading_unsorted(spark):
+        marks[FACTS.name] = store_transactions(draft, bulk.delivered(TXN_DROPS), days)
+    with joining_unsorted(spark):
+        facts = draft.read(FACTS).select(*JUDGED_ON, "batch_dt")
+        report = bulk.with_stored_facts(facts).published_hits()
+        run_together(
+            spark,
+            [
+                partial(draft.replace, REPORT, order_report(report)),
+                partial(draft.replace, BLACKLIST, bulk.blacklist),
+                *[partial(store_history, dimension) for dimension in DIMENSIONS],
+            ],
+        )
     raise_marks(draft, marks)
     stage_export(draft, draft.read(REPORT))
     for day in days:

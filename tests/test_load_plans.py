@@ -6,10 +6,13 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from cardwarden.model import FACTS, REPORT
+from cardwarden.operators import screening
+from cardwarden.plans.warehouse.daily import warehouse_bulk_load
 from cardwarden.plans.warehouse.loader import Warehouse
 from cardwarden.sources.deliveries import Deliveries
 from cardwarden.sources.frames import empty_frame
-from tests.support import physical_plan
+from tests.support import bag, defined, physical_plan
+from tests.test_plans import transaction_scans, written_plans
 
 DAY = date(2024, 3, 12)
 WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
@@ -43,3 +46,13 @@ def test_tables_are_written_unsorted_by_default(spark, awkward_dir, monkeypatch,
     monkeypatch.setattr(DataFrameWriter, "parquet", recording)
     Warehouse(session, report=None).run_day(Deliveries(session, awkward_dir).inputs(DAY))
     assert seen == {used} and session.conf.get(WRITERS, None) == chosen
+
+
+def test_a_bulk_load_parses_and_writes_its_facts_once(spark, awkward_dir, store, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    monkeypatch.setattr(screening, "MIN_SCREENED_FACTS", 0)
+    with written_plans(monkeypatch) as plans:
+        warehouse_bulk_load(session, awkward_dir, store.root)
+    assert len(transaction_scans("\n".join(plans))) == 1
+    assert bag(store.read(REPORT)) == bag(defined(awkward_dir, "daily_warehouse_run"))

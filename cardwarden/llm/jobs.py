@@ -154,14 +154,19 @@ def borrowed_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def removed_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What removing all long repeated strings takes from each text, and a digest of the rest."""
+    """What removing all long repeated strings takes from each text, and what it leaves.
+
+    The digest is of the remaining bytes. ``text`` also lacks the rest of any character that is cut.
+    """
     kept = substring_dedup.without_spans(text_bytes(), F.col("spans"))
+    readable = substring_dedup.without_spans(text_bytes(), F.col("spans"), whole_characters=True)
     return substring_dedup.with_repeated_spans(read_table(spark, data_dir, "documents")).select(
         "doc_id",
         F.length(text_bytes()).cast("long").alias("n_bytes"),
         covered(F.col("spans")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2(kept, 256).alias("kept_sha256"),
+        readable.cast("string").alias("text"),
     )
 
 

@@ -108,10 +108,19 @@ def test_a_character_that_a_repeat_cuts_goes_whole(spark):
 def test_the_job_matches_counting_all_windows(compiled, sample_dir, sample_docs):
     expected = [
         (n, len(data), cut.sum(), sum(g for g, _ in groupby(cut)), sha256(data[~cut]).hexdigest())
+        + (data[~cut].tobytes().decode(errors="ignore"),)
         for n, data, cut in removed_bytes(sample_docs, 400)
     ]
     assert bag(jobs.removed_repeats(compiled, sample_dir)) == bag(expected)
 
 
+def test_the_job_returns_each_text_without_its_shared_passage(spark, tmp_path):
+    passage, clean = prose(3, 90), prose(4, 90)
+    rows = [(1, f"aé{passage}😀b"), (2, f"cĩ{passage}😁d"), (3, clean), (4, None)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    texts = jobs.removed_repeats(spark, str(tmp_path)).select("doc_id", "text")
+    assert bag(texts) == bag([(1, "ab"), (2, "cd"), (3, clean), (4, "")])
+
+
 def test_no_documents_have_no_repeats(no_docs):
     assert remove_repeats(no_docs).collect() == []

@@ -13,7 +13,7 @@ from cardwarden.plans.warehouse.loader import Warehouse, loaded_days, note_loade
 from cardwarden.plans.warehouse.publishing import publish_export, stage_export
 from cardwarden.plans.warehouse.stored import MARKED_TABLES, store_transactions, table_counts
 from cardwarden.plans.warehouse.view import WITHOUT_REPORT
-from cardwarden.session import joining_unsorted, loading_unsorted, run_together
+from cardwarden.session import joining_unsorted, run_together
 from cardwarden.sources.deliveries import Deliveries
 from cardwarden.sources.frames import constant_frame
 from cardwarden.sources.mark_table import raise_marks, read_mark
@@ -48,8 +48,7 @@ def warehouse_bulk_load(spark: SparkSession, data_dir: str, root: str | None = N
         versions = settle(bulk.history(dimension), days[-1], marks[dimension.name])
         draft.replace(dimension.history, versions)
 
-    with loading_unsorted(spark):
-        marks[FACTS.name] = store_transactions(draft, bulk.delivered(TXN_DROPS), days)
+    marks[FACTS.name] = store_transactions(draft, bulk.delivered(TXN_DROPS), days)
     with joining_unsorted(spark):
         facts = draft.read(FACTS).select(*JUDGED_ON, "batch_dt")
         report = bulk.with_stored_facts(facts).published_hits()

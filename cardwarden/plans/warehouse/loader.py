@@ -16,7 +16,7 @@ from cardwarden.operators.report import earliest_step, fraud_report, literal_fra
 from cardwarden.plans.warehouse.publishing import publish_export, stage_export
 from cardwarden.plans.warehouse.stored import store_report, store_transactions, stored_tables
 from cardwarden.plans.warehouse.view import ALL_TABLES
-from cardwarden.session import joining_unsorted, loading_unsorted, run_together
+from cardwarden.session import joining_unsorted, run_together
 from cardwarden.sources.deliveries import DayInputs, Deliveries
 from cardwarden.sources.mark_table import raise_marks, read_mark
 from cardwarden.sources.store import Draft, Snapshot, Store, commit_file
@@ -119,7 +119,7 @@ class DayLoad:
         }
         steps = [step for step, rows in files.items() if rows is not None]
         steps += [partial(self.load_dimension, dimension) for dimension in self.inputs.sources]
-        with loading_unsorted(self.draft.spark), joining_unsorted(self.draft.spark):
+        with joining_unsorted(self.draft.spark):
             run_together(self.draft.spark, steps)
 
     def advance_marks(self) -> None:

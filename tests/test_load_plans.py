@@ -33,8 +33,9 @@ def test_a_days_report_joins_small_partitions_without_sorting(wide, awkward_dir)
     assert wide.conf.getAll == before
 
 
-@pytest.mark.parametrize(("chosen", "used"), [(None, "8"), ("0", "0")])
+@pytest.mark.parametrize(("chosen", "used"), [(None, "0"), ("0", "0")])
 def test_tables_are_written_unsorted_by_default(spark, awkward_dir, monkeypatch, chosen, used):
+    """A load leaves the writers to the session: with several open, writing a history can fail."""
     session, write, seen = spark.newSession(), DataFrameWriter.parquet, set()
     if chosen:
         session.conf.set(WRITERS, chosen)

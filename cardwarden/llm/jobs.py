@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from cardwarden.llm import bpe, line_dedup, packing, simhash, substring_dedup, toxicity, warc
 from cardwarden.llm.columns import text_bytes, text_or_empty
+from cardwarden.llm.passage_dedup import with_repeats_and_passages
 from cardwarden.llm.quality import judge_quality
 from cardwarden.llm.site_templates import extract_main_text
-from cardwarden.llm.spans import covered
+from cardwarden.llm.spans import covered, united
 from cardwarden.llm.syncmers import trace_passages
 from cardwarden.llm.vocabulary import tokenizer_file
 from cardwarden.llm.word_tokens import word_token_ids
@@ -156,17 +157,22 @@ def borrowed_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def removed_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What removing all long repeated strings takes from each text, and what it leaves.
 
-    The digest is of the remaining bytes. ``text`` also lacks the rest of any character that is cut.
+    ``n_removed``, ``n_spans`` and the digest of the remaining bytes are about repeats of 400 bytes.
+    ``text`` also lacks the passages of over 50 words that another document shares, and the rest of
+    any character that is cut. ``n_passage_bytes`` measures those passages, in a repeat or not.
     """
-    kept = substring_dedup.without_spans(text_bytes(), F.col("spans"))
-    readable = substring_dedup.without_spans(text_bytes(), F.col("spans"), whole_characters=True)
-    return substring_dedup.with_repeated_spans(read_table(spark, data_dir, "documents")).select(
+    repeats, passages = F.col("spans.repeats"), F.col("spans.passages")
+    kept = substring_dedup.without_spans(text_bytes(), repeats)
+    either = united(repeats, passages)
+    readable = substring_dedup.without_spans(text_bytes(), either, whole_characters=True)
+    return with_repeats_and_passages(read_table(spark, data_dir, "documents")).select(
         "doc_id",
         F.length(text_bytes()).cast("long").alias("n_bytes"),
-        covered(F.col("spans")).alias("n_removed"),
-        F.size("spans").cast("long").alias("n_spans"),
+        covered(repeats).alias("n_removed"),
+        F.size(repeats).cast("long").alias("n_spans"),
         F.sha2(kept, 256).alias("kept_sha256"),
         readable.cast("string").alias("text"),
+        covered(passages).alias("n_passage_bytes"),
     )
 
 

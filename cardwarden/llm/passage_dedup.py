@@ -2,11 +2,14 @@
 
 Every window of ``PASSAGE_WORDS`` words has an *anchor*: the least hash of its phrases of a quarter
 of that length. Equal windows have equal anchors, so only windows whose anchor is in several
-documents have to be compared. Windows are compared by 64-bit hashes of their words, whatever white
-space lies between those.
+documents have to be compared. Consecutive windows with one anchor form a *piece*. A piece that is
+*copied*, which means that several documents have it, is shared whole, and only the other pieces are
+judged window by window. Both are compared by 64-bit hashes of their words, whatever white space
+lies between those.
 """
 
 from functools import partial
+from itertools import repeat
 
 import numpy as np
 import xxhash
@@ -15,13 +18,14 @@ from pyspark.sql import functions as F
 
 from cardwarden.llm.columns import PASSAGE_WORDS, batched, document_key, text_bytes, unused_name
 from cardwarden.llm.rolling import WINDOWS_PER_BLOCK, RollingHash, sliding_minimum
-from cardwarden.llm.spans import with_spans
+from cardwarden.llm.spans import spans_by_document, with_spans
 from cardwarden.llm.substring_dedup import find_repeats, without_spans
-from cardwarden.llm.tables import stored, with_group_totals
+from cardwarden.llm.tables import in_groups, stored, with_finding, with_group_totals
 
 _ANCHOR_WORDS = PASSAGE_WORDS // 4
-_IN_WORD = np.array([not bytes([value]).isspace() for value in range(256)])
-_WINDOWS = "array<struct<digest long, start int, end int>>"
+_IN_WORD = bytes(not bytes([value]).isspace() for value in range(256))
+_PIECES = "array<struct<anchor long, digest long, start int, end int>>"
+_WINDOWS = "array<struct<digest long, start int, end int, copied boolean>>"
 
 
 def _word_hashes(data: bytes) -> np.ndarray:
@@ -39,48 +43,85 @@ def _window_anchors(rolling: RollingHash, words: np.ndarray) -> np.ndarray:
     return sliding_minimum(phrases, PASSAGE_WORDS - _ANCHOR_WORDS + 1)
 
 
-def _anchors(rolling: RollingHash, data: bytes) -> list[int]:
-    """The different anchors of a text."""
-    words = _word_hashes(data)
-    if len(words) < PASSAGE_WORDS:
-        return []
-    return np.unique(_window_anchors(rolling, words)).tolist()
+def _window_bounds(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes at which each window starts and ends."""
+    in_word = np.frombuffer(b"\0" + data.translate(_IN_WORD) + b"\0", bool)
+    starts, ends = np.flatnonzero(in_word[1:] != in_word[:-1]).reshape(-1, 2).T
+    return starts[: 1 - PASSAGE_WORDS], ends[PASSAGE_WORDS - 1 :]
 
 
-def _windows(rolling: RollingHash, data: bytes, anchors: list[int]) -> list[tuple]:
-    """The hash and the range of bytes of each window that has one of these anchors of the text."""
+def _pieces(rolling: RollingHash, data: bytes) -> list[tuple]:
+    """The anchor, the hash and the range of bytes of each piece of a text."""
     words = _word_hashes(data)
-    firsts = np.flatnonzero(np.isin(_window_anchors(rolling, words), anchors))
-    in_word = _IN_WORD[np.frombuffer(data, np.uint8)]
-    starts, ends = np.flatnonzero(np.diff(in_word, prepend=False, append=False)).reshape(-1, 2).T
-    fields = _phrase_hashes(rolling, words, PASSAGE_WORDS), starts, ends[PASSAGE_WORDS - 1 :]
-    return list(zip(*(field[firsts].tolist() for field in fields)))
+    if len(words) < PASSAGE_WORDS:
+        return []
+    anchors, (starts, ends) = _window_anchors(rolling, words), _window_bounds(data)
+    changes = np.flatnonzero(anchors[1:] != anchors[:-1])
+    firsts, lasts = [0, *(changes + 1).tolist()], [*changes.tolist(), len(anchors) - 1]
+    digests = [
+        xxhash.xxh3_64_intdigest(words[first : last + PASSAGE_WORDS].tobytes()) - 2**63
+        for first, last in zip(firsts, lasts)
+    ]
+    bounds = starts[firsts].tolist(), ends[lasts].tolist()
+    return list(zip(anchors[firsts].tolist(), digests, *bounds))
+
+
+def _windows(rolling: RollingHash, data: bytes, pieces: list[dict]) -> list[tuple]:
+    """The hash and the range of bytes of each window in these pieces of a text."""
+    digests = _phrase_hashes(rolling, _word_hashes(data), PASSAGE_WORDS)
+    windows, (starts, ends) = [], _window_bounds(data)
+    for piece in pieces:
+        own = slice(starts.searchsorted(piece["start"]), ends.searchsorted(piece["end"]) + 1)
+        fields = (field[own].tolist() for field in (digests, starts, ends))
+        windows += zip(*fields, repeat(piece["copied"]))
+    return windows
 
 
 def find_shared_passages(docs: DataFrame) -> DataFrame:
-    """``doc``, ``start`` and ``end`` in bytes of each window that another document has too.
+    """Rows of ``doc``, ``start`` and ``end`` that cover all shared windows, and may overlap.
 
     Every occurrence counts, the first included. Rows with the same id and text are one document,
     and a null, empty or shorter text has no windows.
     """
     texts = docs.select(document_key().alias("doc"), text_bytes().alias("data"))
-    in_several = F.min("doc") != F.max("doc")
-    anchors = batched(
-        lambda: partial(_anchors, RollingHash(PASSAGE_WORDS)), "array<long>", F.col("data")
+    in_several = F.min(F.xxhash64("doc")) != F.max(F.xxhash64("doc"))
+    undecided = ~F.bool_and("copied") & (F.bool_or("copied") | in_several)
+
+    cut = batched(lambda: partial(_pieces, RollingHash(PASSAGE_WORDS)), _PIECES, F.col("data"))
+    everywhere = stored(texts.select("doc", F.inline(cut)), "word-anchors")
+    shared = stored(in_groups(everywhere, "anchor", ["doc"], in_several), "shared-word-anchors")
+    pieces = with_group_totals(
+        shared, ["anchor", "digest"], ["doc"], copied=in_several, first=F.min("doc")
     )
-    everywhere = stored(texts.select("doc", F.explode(anchors).alias("anchor")), "word-anchors")
-    shared = with_group_totals(everywhere, ["anchor"], ["doc"], F.count("*") > 1)
-    wanted = stored(shared.groupBy("doc").agg(F.collect_set("anchor").alias("anchors")), "wanted")
+    pieces = stored(pieces.withColumn("first", F.col("doc") == F.col("first")), "word-pieces")
 
-    cut = batched(
+    # One document stands in for all that have a copied piece.
+    compared = in_groups(pieces.where(F.col("first")), "anchor", ["doc"], undecided)
+    listed = F.collect_set(F.struct("start", "end", "copied")).alias("pieces")
+    wanted = stored(compared.groupBy("doc").agg(listed), "wanted")
+    expand = batched(
         lambda: partial(_windows, RollingHash(PASSAGE_WORDS)),
         _WINDOWS,
         F.col("data"),
-        F.col("anchors"),
+        F.col("pieces"),
     )
-    windows = stored(texts.join(wanted, "doc").select("doc", F.inline(cut)), "word-windows")
-    found = with_group_totals(windows, ["digest"], ["doc", "start"], in_several)
-    return found.select("doc", "start", "end")
+    windows = stored(texts.join(wanted, "doc").select("doc", F.inline(expand)), "word-windows")
+    found = in_groups(windows, "digest", ["doc", "start"], undecided)
+    place, copied = ["doc", "start", "end"], F.col("copied")
+    return pieces.where(copied).select(place).union(found.where(~copied).select(place))
+
+
+def with_repeats_and_passages(docs: DataFrame, name: str = "spans") -> DataFrame:
+    """Add a struct of each text's maximal ranges of bytes in long ``repeats`` and in ``passages``.
+
+    Both are looked for in the given texts, so they may overlap. Either array may be empty.
+    """
+    passages = stored(spans_by_document(find_shared_passages(docs), "passages"), "shared-passages")
+    both = spans_by_document(find_repeats(docs), "repeats").join(passages, "doc", "full")
+    kinds = ["repeats", "passages"]
+    marked = with_finding(docs, both.select("doc", F.struct(*kinds)), name)
+    filled = [F.coalesce(F.col(name)[kind], F.array()).alias(kind) for kind in kinds]
+    return marked.withColumn(name, F.struct(*filled))
 
 
 def remove_repeats_and_passages(docs: DataFrame) -> DataFrame:

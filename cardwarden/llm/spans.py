@@ -24,16 +24,28 @@ def _maximal_runs(bounds: Column) -> Column:
     )
 
 
+def _runs(starts: Column, ends: Column) -> Column:
+    bounds = F.struct(F.sort_array(starts).alias("starts"), F.sort_array(ends).alias("ends"))
+    return bind(bounds, _maximal_runs)
+
+
+def spans_by_document(ranges: DataFrame, name: str) -> DataFrame:
+    """The maximal runs that rows of ``doc``, ``start`` and ``end`` cover, in a row per ``doc``."""
+    runs = _runs(F.collect_list("start"), F.collect_list("end"))
+    return ranges.groupBy("doc").agg(runs.alias(name))
+
+
 def with_spans(docs: DataFrame, ranges: DataFrame, name: str) -> DataFrame:
     """Add the maximal runs that rows of ``doc``, ``start`` and ``end`` cover in each document."""
-    bounds = F.struct(
-        F.sort_array(F.collect_list("start")).alias("starts"),
-        F.sort_array(F.collect_list("end")).alias("ends"),
-    )
-    runs = ranges.groupBy("doc").agg(bind(bounds, _maximal_runs))
+    runs = spans_by_document(ranges, name)
     return with_finding(docs, runs, name).withColumn(name, F.coalesce(name, F.array()))
 
 
+def united(one: Column, other: Column) -> Column:
+    """The maximal runs that either array of spans covers."""
+    return _runs(F.concat(one["start"], other["start"]), F.concat(one["end"], other["end"]))
+
+
 def covered(spans: Column) -> Column:
     """The number of positions in disjoint spans."""
     return F.aggregate(spans, F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])

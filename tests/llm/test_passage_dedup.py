@@ -2,10 +2,16 @@ import random
 import re
 from collections import defaultdict
 
-from cardwarden.llm.passage_dedup import remove_repeats_and_passages
+import numpy as np
+
+from cardwarden.llm.passage_dedup import (
+    find_shared_passages,
+    remove_repeats_and_passages,
+    with_repeats_and_passages,
+)
 from cardwarden.llm.rolling import WINDOWS_PER_BLOCK
 from tests.llm.corpus import ODD_DOCUMENTS, documents, prose
-from tests.llm.test_substring_dedup import removed_bytes
+from tests.llm.test_substring_dedup import passage_bytes, removed_bytes
 from tests.support import bag
 
 
@@ -37,3 +43,29 @@ def test_every_shared_window_is_removed_and_nothing_else(wide):
         rows.append((100 + n, f"{prose(n, n % 4)} {passage} {prose(50 + n, n % 3)}".strip()))
     cleaned = remove_repeats_and_passages(documents(wide, rows))
     assert bag(cleaned.select("doc_id", "text")) == bag(without_shared_text(rows))
+
+
+def test_repeats_and_passages_are_told_apart_among_exact_and_edited_copies(compiled):
+    rng, rows = random.Random(2), list(ODD_DOCUMENTS)
+    for n in range(100, 200, 5):
+        words = rng.choices("abcdé漢", k=300)
+        start, edit = rng.randrange(240), rng.randrange(300)
+        whole, part = " ".join(words), " ".join(words[start : start + rng.randint(50, 55)])
+        edited = "\n".join([*words[:edit], "x", *words[edit + 1 :]])
+        texts = [f"{whole} y {part} y {part} y {part}", whole, whole, edited, f"z {part} z"]
+        rows += enumerate(texts[: rng.randint(1, 5)], n)
+
+    def spans(marks: np.ndarray) -> tuple:
+        return tuple(np.flatnonzero(np.diff(np.r_[0, marks, 0])).tolist())
+
+    expected = [
+        (doc_id, spans(repeated), spans(shared))
+        for (doc_id, _, repeated), shared in zip(removed_bytes(rows, 400), passage_bytes(rows))
+    ]
+    found = with_repeats_and_passages(documents(compiled, rows)).collect()
+    assert bag((r.doc_id, *(sum(kind, ()) for kind in r.spans)) for r in found) == bag(expected)
+
+
+def test_exact_copies_are_not_listed_window_by_window(spark):
+    copies = documents(spark, [(n, prose(1, 1_050)) for n in range(10)])
+    assert 0 < find_shared_passages(copies).count() < 1_000

@@ -1,5 +1,6 @@
 import random
-from collections import Counter
+import re
+from collections import Counter, defaultdict
 from hashlib import sha256
 from itertools import groupby
 from os.path import commonprefix
@@ -31,6 +32,22 @@ def removed_bytes(rows: list[tuple], length: int) -> list[tuple[int, np.ndarray,
     return results
 
 
+def passage_bytes(rows: list[tuple]) -> list[np.ndarray]:
+    """Which bytes of each row lie in 51 words that another document has too, by listing all."""
+    marks, places = [], defaultdict(list)
+    for row in rows:
+        data = (row[1] or "").encode()
+        marks.append(np.zeros(len(data), bool))
+        words, spelt = list(re.finditer(rb"\S+", data)), tuple(data.split())
+        for n, (first, last) in enumerate(zip(words, words[50:])):
+            places[spelt[n : n + 51]].append((row, marks[-1], first.start(), last.end()))
+    for found in places.values():
+        if len({row for row, *_ in found}) > 1:
+            for _, shared, start, end in found:
+                shared[start:end] = True
+    return marks
+
+
 def assert_spans_are_exact(spark, rows: list[tuple], length: int, **options) -> None:
     expected = [
         (doc_id, *np.flatnonzero(np.diff(np.r_[0, gone, 0])).tolist())
@@ -108,8 +125,10 @@ def test_a_character_that_a_repeat_cuts_goes_whole(spark):
 def test_the_job_matches_counting_all_windows(compiled, sample_dir, sample_docs):
     expected = [
         (n, len(data), cut.sum(), sum(g for g, _ in groupby(cut)), sha256(data[~cut]).hexdigest())
-        + (data[~cut].tobytes().decode(errors="ignore"),)
-        for n, data, cut in removed_bytes(sample_docs, 400)
+        + (data[~cut & ~shared].tobytes().decode(errors="ignore"), shared.sum())
+        for (n, data, cut), shared in zip(
+            removed_bytes(sample_docs, 400), passage_bytes(sample_docs)
+        )
     ]
     assert bag(jobs.removed_repeats(compiled, sample_dir)) == bag(expected)
 
@@ -122,5 +141,17 @@ def test_the_job_returns_each_text_without_its_shared_passage(spark, tmp_path):
     assert bag(texts) == bag([(1, "ab"), (2, "cd"), (3, clean), (4, "")])
 
 
+def test_a_short_shared_passage_leaves_the_text_but_is_no_long_repeat(spark, tmp_path):
+    passage, too_few = (" ".join(f"{c}{n}" for n in range(k)) for c, k in [("é", 51), ("w", 50)])
+    rows = [(1, f"a {passage} b"), (2, f"c {passage} d"), (3, f"e {too_few}"), (4, f"f {too_few}")]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    found = sorted(jobs.removed_repeats(spark, str(tmp_path)).collect())
+    assert [row.text for row in found] == ["a  b", "c  d", f"e {too_few}", f"f {too_few}"]
+    assert [row.n_passage_bytes for row in found] == [len(passage.encode())] * 2 + [0, 0]
+    assert [row[:5] for row in found] == [
+        (n, len(text.encode()), 0, 0, sha256(text.encode()).hexdigest()) for n, text in rows
+    ]
+
+
 def test_no_documents_have_no_repeats(no_docs):
     assert remove_repeats(no_docs).collect() == []

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwarden.llm.tables import lookup, with_group_totals
+from cardwarden.llm.tables import in_groups, lookup, with_group_totals
 
 ROWS = 60_000
 
@@ -31,3 +31,11 @@ def test_a_lookup_does_not_gather_a_hot_key(half_on_one_key):
     joined = lookup(half_on_one_key, table, ["key"], ["id"], "left")
     assert (joined.count(), joined.where("known").count()) == (ROWS, ROWS // 2 + 5)
     assert largest_task(joined) < 0.15 * ROWS
+
+
+def test_wanted_groups_stay_whole_with_more_salts_than_bits(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "150")
+    rows = session.range(3_000).selectExpr("id", "greatest(id, 1999) as key")
+    kept = in_groups(rows, "key", ["id"], F.count("*") > 1)
+    assert sorted(row.id for row in kept.collect()) == list(range(2_000))
